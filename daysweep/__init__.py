@@ -9,15 +9,17 @@ from daysweep.errors import (
     TableLocked,
     TablesFailed,
 )
-from daysweep.jobs.archive import archive_and_purge, create_archive, read_archive
+from daysweep.jobs.archive import archive_and_purge, archiving, create_archive
 from daysweep.jobs.batch import apply_requests, purge_tables
-from daysweep.jobs.change import PendingPurge, PurgeResult, time_limit
+from daysweep.jobs.change import PendingPurge, PurgeResult, stop_at, time_limit
+from daysweep.jobs.database import purge_database_table
 from daysweep.jobs.folders import purge_exports, purge_folder
 from daysweep.jobs.purge import (
     purge,
     purge_older_than,
     purge_table,
     purge_with_ledger,
+    repair_finished_days,
     resume_purge,
 )
 from daysweep.jobs.reclaim import reclaim_storage, unused_folders
@@ -28,11 +30,13 @@ from daysweep.operators.rows import delete_day, deleted_rows, on_day, surviving_
 from daysweep.operators.spine import day_spine, delete_log
 from daysweep.rules import STANDARD_POLICY, Expiry, Match, Policy
 from daysweep.session import build_session
+from daysweep.sources.database import Database
 from daysweep.sources.log import append_log, read_log
 
 __all__ = [
     "STANDARD_POLICY",
     "CountMismatch",
+    "Database",
     "Expiry",
     "InvalidArgument",
     "Match",
@@ -49,6 +53,7 @@ __all__ = [
     "append_log",
     "apply_requests",
     "archive_and_purge",
+    "archiving",
     "build_session",
     "create_archive",
     "day_spine",
@@ -58,16 +63,18 @@ __all__ = [
     "deleted_rows",
     "on_day",
     "purge",
+    "purge_database_table",
     "purge_exports",
     "purge_folder",
     "purge_older_than",
     "purge_table",
     "purge_tables",
     "purge_with_ledger",
-    "read_archive",
     "read_log",
     "reclaim_storage",
+    "repair_finished_days",
     "resume_purge",
+    "stop_at",
     "surviving_rows",
     "time_limit",
     "unused_folders",

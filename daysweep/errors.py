@@ -31,10 +31,3 @@ class TablesFailed(RetentionError):
     def __init__(self, errors: dict[str, BaseException]) -> None:
         super().__init__("; ".join(f"{table}: {error}" for table, error in errors.items()))
         self.errors = errors
-
-
-def confirm_counts(subject: str, total: int, **parts: int) -> None:
-    """Raise CountMismatch unless the named parts add up to the total."""
-    if sum(parts.values()) != total:
-        accounted = " + ".join(f"{count} {name}" for name, count in parts.items())
-        raise CountMismatch(f"{subject}: expected {total} rows, but found {accounted}")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from daysweep.rules import DAY_PATTERN
 
-_NAMES_A_DAY = r"\A[ \t\r\n]*(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T]|[ \t\r\n]*\z)"
+_NAMES_A_DAY = r"\A[ \t\r\n]*(?!0000)\d\d\d\d-\d\d?-\d\d?(?:[ T]|[ \t\r\n]*\z)"
+_SECONDS_PER_DAY = 86_400
 
 
 def day_literal(day: date) -> Column:
@@ -15,6 +16,16 @@ def day_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def epoch_day(day: date) -> int:
+    """The number of days since 1970-01-01, as `unix_date` counts them."""
+    return (day - date(1970, 1, 1)).days
+
+
+def utc_midnight(day: date, days_later: int = 0) -> Column:
+    """The constant instant at which a day begins in UTC."""
+    return F.timestamp_seconds(F.lit((epoch_day(day) + days_later) * _SECONDS_PER_DAY))
+
+
 def iso_day(text: Column) -> Column:
     """The day if the text is a real date written exactly YYYY-MM-DD, else null."""
     return _day_if(text, rf"\A{DAY_PATTERN}\z")
@@ -29,15 +40,20 @@ def named_day(text: Column) -> Column:
     return _day_if(text, _NAMES_A_DAY)
 
 
-def wall_clock(instant: Column, zone: str | None) -> Column:
-    """What a clock in the zone (default: the session's) shows at the instant, as timestamp_ntz.
+def local_day(instant: Column, zone: str | None) -> Column:
+    """The date in the zone (default: the session's) at the instant."""
+    days = F.floor(F.unix_seconds(_shifted(instant, zone)) / _SECONDS_PER_DAY)
+    return F.date_from_unix_date(days.cast("int"))
 
-    It is counted from the epoch, because a cast would pass through the session's zone and be an
-    hour off when that zone changes its clocks.
-    """
-    shifted = F.from_utc_timestamp(instant, F.lit(zone) if zone else F.current_timezone())
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(shifted), epoch)
+
+def is_local_midnight(instant: Column, zone: str | None) -> Column:
+    """Whether clocks in the zone (default: the session's) show exactly midnight at the instant."""
+    return F.unix_micros(_shifted(instant, zone)) % (_SECONDS_PER_DAY * 1_000_000) == 0
+
+
+def _shifted(instant: Column, zone: str | None) -> Column:
+    """The instant plus the zone's offset. Count from the epoch: a cast adds the session's too."""
+    return F.from_utc_timestamp(instant, F.lit(zone) if zone else F.current_timezone())
 
 
 def _day_if(text: Column, pattern: str) -> Column:

@@ -1,6 +1,7 @@
-"""Write and read the lines of a progress log."""
+"""Write and read the lines of a progress log. Both follow from the same three templates."""
 
 import re
+from collections.abc import Callable
 from string import Formatter
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ FINISH_LINE = (
 )
 CLOSING_LINE = "Delete record job finished..."
 
+_DAY_WIDTH = len("YYYY-MM-DD")
+
 
 class DayLine(NamedTuple):
     """A line read as one kind. The table and the day mean something only where it `matches`."""
@@ -26,12 +29,19 @@ class DayLine(NamedTuple):
     day: Column
 
 
-def line_at(seq: Column, table: Column, start: Column, n_days: Column, date_column: str) -> Column:
+def line_at(
+    seq: Column,
+    table: Column,
+    n_days: Column,
+    nth_day: Callable[[Column], Column],
+    date_column: str,
+) -> Column:
     """Line `seq` (from 1) of a run's log: a start and a finish line per day, then the closing line.
 
-    Each line follows from its position alone, so a log of any length is written in parallel.
+    `nth_day` gives the run's day for an index from 0. Each line follows from its position alone, so
+    a log of any length is written in parallel.
     """
-    day = F.date_add(start, F.shiftright(seq - 1, 1).cast("int"))
+    day = nth_day(F.shiftright(seq - 1, 1).cast("int"))
     values = {
         "column": F.lit(date_column),
         "table": table,
@@ -45,39 +55,56 @@ def line_at(seq: Column, table: Column, start: Column, n_days: Column, date_colu
     )
 
 
-def as_start_line(line: Column, date_column: str) -> DayLine:
-    """Read each line as a start line. Its day must be a real date."""
-    day = F.substring(F.substring_index(line, " ,table=", 1), -10, 10).try_cast("date")
-    matches = line.rlike(_pattern(START_LINE, date_column)) & day.isNotNull()
-    return DayLine(matches, F.substring_index(line, "=", -1), day)
+def read_as(line: Column, template: str, date_column: str) -> DayLine:
+    """Read each line as a START_LINE or as a FINISH_LINE.
+
+    All of the line must fit, and each day in it must be a real date. The two days of a finish line
+    need not be adjacent.
+    """
+    fields = _fields(line, template, date_column)
+    days = {name: fields[name].try_cast("date") for name in ("day", "next_day") if name in fields}
+    matches = line.rlike(_pattern(template, date_column))
+    for day in days.values():
+        matches &= day.isNotNull()
+    return DayLine(matches, fields["table"], days["day"])
 
 
-def as_finish_line(line: Column, date_column: str) -> DayLine:
-    """Read each line as a finish line. Both its days must be real dates, adjacent or not."""
-    day = F.substring(F.substring_index(line, "'", -2), 1, 10).try_cast("date")
-    next_day = _word(line, 2).try_cast("date")
-    well_formed = line.rlike(_pattern(FINISH_LINE, date_column))
-    return DayLine(well_formed & day.isNotNull() & next_day.isNotNull(), _word(line, 8), day)
+def _parts(template: str) -> list[tuple[str, str | None]]:
+    """The template as pairs of a fixed text and the name of the field after it, if any."""
+    return [(text, name) for text, name, _, _ in Formatter().parse(template)]
 
 
 def _filled(template: str, values: dict[str, Column]) -> Column:
     pieces = []
-    for text, name, _, _ in Formatter().parse(template):
+    for text, name in _parts(template):
         pieces += [F.lit(text), values[name]] if name else [F.lit(text)]
     return F.concat(*pieces)
 
 
 def _pattern(template: str, date_column: str) -> str:
-    """One anchored pattern checks a line; its fields are then cut out with no further matching."""
-    fields = {
+    patterns = {
         "column": re.escape(date_column),
         "table": TABLE_PATTERN,
         "day": DAY_PATTERN,
         "next_day": DAY_PATTERN,
     }
-    pieces = (re.escape(text) + fields.get(name, "") for text, name, _, _ in Formatter().parse(template))
+    pieces = (re.escape(text) + patterns.get(name, "") for text, name in _parts(template))
     return rf"\A{''.join(pieces)}\z"
 
 
-def _word(line: Column, position: int) -> Column:
-    return F.substring_index(F.substring_index(line, " ", position), " ", -1)
+def _fields(line: Column, template: str, date_column: str) -> dict[str, Column]:
+    """Cut the fields out of a line that fits the template, with no further matching.
+
+    Only the table's name varies in length, so every other field lies a fixed number of bytes from
+    one end of the line.
+    """
+    widths = {"column": len(date_column.encode()), "day": _DAY_WIDTH, "next_day": _DAY_WIDTH}
+    fixed = sum(len(text) + widths.get(name, 0) for text, name in _parts(template))
+    data, position, fields = line.cast("binary"), F.lit(1), {}
+    for text, name in _parts(template):
+        position += len(text)
+        if name:
+            width = F.length(data) - fixed if name == "table" else F.lit(widths[name])
+            fields[name] = data.substr(position, width).cast("string")
+            position += width
+    return fields

@@ -1,11 +1,10 @@
 """Turn an Expiry into predicates for a date, timestamp or text column.
 
-A run of consecutive days is a range, so no list of days is ever built or joined. Wherever the type
+A run of consecutive days is a range, so no list of days is built or joined. Wherever the type
 allows, the range is stated on the bare column: Spark can then prune partitions and skip row groups.
 """
 
 from dataclasses import replace
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +20,26 @@ from pyspark.sql.types import (
 
 from daysweep.errors import InvalidArgument
 from daysweep.functions.columns import column, field_of
-from daysweep.functions.dates import day_literal, iso_day, named_day, wall_clock
+from daysweep.functions.dates import (
+    day_literal,
+    epoch_day,
+    is_local_midnight,
+    iso_day,
+    local_day,
+    named_day,
+    utc_midnight,
+)
 from daysweep.rules import Expiry, Match
 
-_TEXT_TYPES = (StringType, CharType, VarcharType)
-_SECONDS_PER_DAY = 86_400
+DATE, TEXT, WALL_CLOCK, INSTANT = DateType(), StringType(), TimestampNTZType(), TimestampType()
 
 
 def date_type(rows: DataFrame, name: str) -> DataType:
     """The type of a date column. Raises InvalidArgument if it is missing or cannot hold days."""
     data_type = field_of(rows, name).dataType
-    if isinstance(data_type, _TEXT_TYPES):
-        return StringType()
-    if isinstance(data_type, (DateType, TimestampNTZType, TimestampType)):
+    if isinstance(data_type, (StringType, CharType, VarcharType)):
+        return TEXT
+    if data_type in (DATE, WALL_CLOCK, INSTANT):
         return data_type
     raise InvalidArgument(
         f"column {name!r} is {data_type.simpleString()}, not a date, a timestamp or a string"
@@ -43,13 +49,13 @@ def date_type(rows: DataFrame, name: str) -> DataType:
 def matched_day(rows: DataFrame, expiry: Expiry) -> Column:
     """The day, in or outside the range, to which each row belongs; null if there is none."""
     value, kind = column(expiry.column), date_type(rows, expiry.column)
-    if kind == DateType():
+    exact = expiry.match is Match.EXACT
+    if kind == DATE:
         return value
-    if kind == StringType():
-        return iso_day(value) if expiry.match is Match.EXACT else named_day(value)
-    clock = wall_clock(value, expiry.zone) if kind == TimestampType() else value
-    day = clock.cast("date")
-    return F.when(_is_midnight(clock), day) if expiry.match is Match.EXACT else day
+    if kind == TEXT:
+        return iso_day(value) if exact else named_day(value)
+    day = local_day(value, expiry.zone) if kind == INSTANT else value.cast(DATE)
+    return F.when(_is_midnight(value, kind, expiry), day) if exact else day
 
 
 def calendar_day(rows: DataFrame, expiry: Expiry) -> Column:
@@ -60,36 +66,24 @@ def calendar_day(rows: DataFrame, expiry: Expiry) -> Column:
 def is_expired(rows: DataFrame, expiry: Expiry) -> Column:
     """True for the rows to delete and false for all others; never null."""
     value, kind = column(expiry.column), date_type(rows, expiry.column)
-    exact = expiry.match is Match.EXACT
     if expiry.n_days == 0:
         return F.lit(False)
-    if kind == DateType():
-        expired = _in_range(value, expiry, kind)
-    elif kind == TimestampNTZType():
-        expired = _in_range(value, expiry, kind) & (_is_midnight(value) if exact else F.lit(True))
-    elif kind == TimestampType():
-        near = _in_utc_range(value, expiry, margin_days=1)
-        expired = near & _day_in_range(matched_day(rows, expiry), expiry)
-    elif exact:
-        expired = _in_range(value, expiry, kind) & iso_day(value).isNotNull()
-    else:
-        expired = _day_in_range(named_day(value), expiry)
-    return value.isNotNull() & expired
+    expired = value.isNotNull() & _in_range(value, kind, expiry)
+    if expiry.match is Match.EXACT and kind in (WALL_CLOCK, INSTANT):
+        expired &= _is_midnight(value, kind, expiry)
+    if expiry.only is not None:
+        expired &= F.unix_date(matched_day(rows, expiry)).isin(*map(epoch_day, expiry.days()))
+    return expired
 
 
 def survives(rows: DataFrame, expiry: Expiry) -> Column:
     """True for the rows to keep, those without a date among them; never null."""
     value, kind = column(expiry.column), date_type(rows, expiry.column)
-    if kind == TimestampType() and expiry.match is Match.DAY:
+    kept = ~is_expired(rows, expiry)
+    if kind == INSTANT and expiry.match is Match.DAY and expiry.only is None:
         # The scan cannot evaluate a time zone, but it can skip what expires in every zone.
-        far = value.isNull() | ~_in_utc_range(value, expiry, margin_days=-1)
-        return far & ~_day_in_range(matched_day(rows, expiry), expiry)
-    return ~is_expired(rows, expiry)
-
-
-def expired_day(rows: DataFrame, expiry: Expiry) -> Column:
-    """The day whose deletion removes the row; null for rows that survive."""
-    return F.when(is_expired(rows, expiry), matched_day(rows, expiry))
+        kept &= value.isNull() | ~_in_utc_range(value, expiry, margin_days=-1)
+    return kept
 
 
 def months_touched(month_column: str, expiry: Expiry) -> Column:
@@ -98,31 +92,35 @@ def months_touched(month_column: str, expiry: Expiry) -> Column:
     return (month >= day_literal(expiry.start.replace(day=1))) & (month < day_literal(expiry.end))
 
 
-def _is_midnight(clock: Column) -> Column:
-    return clock == clock.cast("date").cast("timestamp_ntz")
+def _in_range(value: Column, kind: DataType, expiry: Expiry) -> Column:
+    if kind == INSTANT:
+        # Only instants within a day of either end need their zone worked out.
+        possibly = _in_utc_range(value, expiry, margin_days=1)
+        certainly = _in_utc_range(value, expiry, margin_days=-1)
+        return possibly & (certainly | _day_in_range(local_day(value, expiry.zone), expiry))
+    if kind == TEXT and expiry.match is Match.DAY:
+        return _day_in_range(named_day(value), expiry)
+    # The cast drops a text's collation, under which other spellings could compare equal.
+    plain = value.cast(kind)
+    first, end = (F.lit(day.isoformat()).cast(kind) for day in (expiry.start, expiry.end))
+    between = (plain >= first) & (plain < end)
+    return between & iso_day(value).isNotNull() if kind == TEXT else between
 
 
-def _in_range(value: Column, expiry: Expiry, kind: DataType) -> Column:
-    first, end = (F.lit(day.isoformat()).cast(kind) for day in (expiry.start, expiry.end))
-    return (value >= first) & (value < end)
+def _is_midnight(value: Column, kind: DataType, expiry: Expiry) -> Column:
+    if kind == INSTANT:
+        return is_local_midnight(value, expiry.zone)
+    return value == value.cast(DATE).cast(WALL_CLOCK)
 
 
 def _in_utc_range(instant: Column, expiry: Expiry, margin_days: int) -> Column:
     """The range in UTC, widened at both ends. No zone is a whole day away from UTC."""
-
-    def midnight(day: date, shift: int) -> Column:
-        return F.timestamp_seconds(
-            F.lit(((day - date(1970, 1, 1)).days + shift) * _SECONDS_PER_DAY)
-        )
-
-    return (instant >= midnight(expiry.start, -margin_days)) & (
-        instant < midnight(expiry.end, margin_days)
-    )
+    first, end = utc_midnight(expiry.start, -margin_days), utc_midnight(expiry.end, margin_days)
+    return (instant >= first) & (instant < end)
 
 
 def _day_in_range(day: Column, expiry: Expiry) -> Column:
     """A range test that is false for null, and works out a costly `day` once rather than twice."""
-    if expiry.n_days == 0:
-        return F.lit(False)
-    whole_ranges_away = F.floor(F.datediff(day, day_literal(expiry.start)) / expiry.n_days)
+    length = (expiry.end - expiry.start).days
+    whole_ranges_away = F.floor(F.datediff(day, day_literal(expiry.start)) / length)
     return whole_ranges_away.eqNullSafe(0)

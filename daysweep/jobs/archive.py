@@ -2,34 +2,27 @@
 
 Two tables cannot change in one step, so a run may stop with its rows in both. Comparing values
 would not tell the next run what is archived already, because equal rows may be separate rows. So
-each archived row records the file and the position from which it came, and a run adds what is
-missing. Nothing in the archive is ever rewritten or removed.
+the archive's files also record from which file and position each row came, and a run adds what is
+missing. The archive table does not show those two columns, and is only ever appended to.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daysweep.errors import CountMismatch, InvalidArgument
 from daysweep.jobs.change import Guard, PendingPurge, PurgeResult, no_guard
-from daysweep.jobs.purge import purge_table, purgeable_table
+from daysweep.jobs.purge import purge_table
 from daysweep.jobs.run import Run
 from daysweep.operators.rows import deleted_rows
 from daysweep.rules import Expiry
 from daysweep.sources.catalog import StoredTable
 
-ORIGIN_COLUMN = "archived_from"
-_ORIGIN_TYPE = "struct<file:string,modified:bigint,position:bigint>"
+_SOURCE_FILE, _SOURCE_ROW = "_source_file", "_source_row"
 
 
 def create_archive(run: Run, table: str, archive: str) -> StoredTable:
-    """Make an empty archive for a table: its columns, and the origin of each row."""
-    no_rows = run.read(table).limit(0)
-    return run.store(archive, no_rows.withColumn(ORIGIN_COLUMN, F.lit(None).cast(_ORIGIN_TYPE)))
-
-
-def read_archive(run: Run, archive: str) -> DataFrame:
-    """The archived rows, with the columns that they had in their table."""
-    return run.read(archive).drop(ORIGIN_COLUMN)
+    """An archive with the columns of the table; made empty unless it exists."""
+    return run.ensure_table(archive, run.table(table).schema)
 
 
 def archive_and_purge(
@@ -37,34 +30,51 @@ def archive_and_purge(
 ) -> PurgeResult:
     """Purge a Parquet table once the archive is confirmed to hold every row that will go.
 
-    The guard is called between the two writes; other options are as for `purge_table`. Finish a
-    stopped run before purging the table in any other way: a rewrite gives its rows new origins.
+    The guard is called between the two writes; other options are as for `purge_table`.
+    """
+    return purge_table(run, table, expiry, guard=archiving(run, table, archive, guard), **options)
+
+
+def archiving(run: Run, table: str, archive: str, then: Guard = no_guard) -> Guard:
+    """A guard, for any purge of the table, that completes the archive before each change.
+
+    Finish a stopped run before rewriting the table or the archive in any other way: a rewrite
+    loses track of which rows are in both.
     """
-    source, target = purgeable_table(run, table, expiry), run.table(archive)
+    source, target = run.table(table), run.table(archive)
+    if source.name == target.name:
+        raise InvalidArgument(f"{source.name} cannot be its own archive")
     if source.file_format != "parquet":
         raise InvalidArgument(f"{source.name} is not Parquet, so its rows have no known positions")
-    if dict(target.read().dtypes) != {**dict(source.read().dtypes), ORIGIN_COLUMN: _ORIGIN_TYPE}:
-        raise InvalidArgument(f"{target.name} does not have the columns of an archive of {table}")
+    if target.file_format != "parquet" or target.partition_columns or target.bucketed:
+        raise InvalidArgument(f"{target.name} must be Parquet, without partitions or buckets")
+    if _column_types(source) != _column_types(target):
+        raise InvalidArgument(f"{target.name} does not have the columns of {source.name}")
 
-    def archive_first(pending: PendingPurge) -> None:
+    def guard(pending: PendingPurge) -> None:
         if pending.n_deleted:
             with run.lock(target):
-                _complete_archive(target, pending)
-        guard(pending)
+                _complete_archive(target.current(), pending)
+        then(pending)
+
+    return guard
+
 
-    return purge_table(run, table, expiry, guard=archive_first, **options)
+def _column_types(table: StoredTable) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in table.schema}
 
 
 def _complete_archive(archive: StoredTable, pending: PendingPurge) -> None:
-    rows = pending.rows.withColumn(ORIGIN_COLUMN, _origin(pending.rows))
-    expired = deleted_rows(rows, pending.expiry)
+    rows = _with_origin(pending.rows)
     n_archived = _count_archived(archive, rows)
     if n_archived < pending.n_deleted:
+        missing = deleted_rows(rows, pending.expiry)
         if n_archived:
             # Only a run that stopped inside its write, or rows loaded since, make this join needed.
-            archived = deleted_rows(archive.read(), pending.expiry).select(ORIGIN_COLUMN)
-            expired = expired.join(archived, ORIGIN_COLUMN, "left_anti")
-        archive.insert(expired)
+            origin = [_SOURCE_FILE, _SOURCE_ROW]
+            archived = deleted_rows(archive.snapshot(rows.schema), pending.expiry)
+            missing = missing.join(archived.select(origin), origin, "left_anti")
+        archive.add_files(missing)
         n_archived = _count_archived(archive, rows)
     if n_archived != pending.n_deleted:
         raise CountMismatch(
@@ -73,18 +83,15 @@ def _complete_archive(archive: StoredTable, pending: PendingPurge) -> None:
         )
 
 
-def _origin(rows: DataFrame) -> Column:
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """The time of writing is part of a file's identity, because some loaders reuse file names."""
     metadata = rows.metadataColumn("_metadata")
-    return F.struct(
-        metadata["file_path"].alias("file"),
-        F.unix_millis(metadata["file_modification_time"]).alias("modified"),
-        metadata["row_index"].alias("position"),
-    )
+    file = F.xxhash64(metadata["file_path"], metadata["file_modification_time"])
+    return rows.withColumns({_SOURCE_FILE: file, _SOURCE_ROW: metadata["row_index"]})
 
 
 def _count_archived(archive: StoredTable, rows: DataFrame) -> int:
     """How many archived rows came from the files behind `rows`. One row per file is joined."""
-    file = [F.col(f"{ORIGIN_COLUMN}.file"), F.col(f"{ORIGIN_COLUMN}.modified")]
-    per_file = archive.read().groupBy(*file).count()
-    present = per_file.join(rows.select(*file).distinct(), ["file", "modified"], "left_semi")
-    return present.agg(F.sum("count")).first()[0] or 0
+    per_file = archive.snapshot(rows.schema).groupBy(_SOURCE_FILE).count()
+    present = rows.where(F.col(_SOURCE_ROW) == 0).select(_SOURCE_FILE)
+    return per_file.join(present, _SOURCE_FILE, "left_semi").agg(F.sum("count")).first()[0] or 0

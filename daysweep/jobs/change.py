@@ -51,6 +51,16 @@ def no_guard(pending: PendingPurge) -> None:
     """Let every change through."""
 
 
+def stop_at(day: date) -> Guard:
+    """A guard that lets the steps before a day through, and stops the first that reaches it."""
+
+    def guard(pending: PendingPurge) -> None:
+        if pending.expiry.end > day:
+            raise PurgeStopped(f"stopped for {pending.table} at {pending.expiry.start}")
+
+    return guard
+
+
 def time_limit(seconds: float) -> Guard:
     """A guard for a maintenance window: no change is made once the time has passed."""
     deadline = time.monotonic() + seconds

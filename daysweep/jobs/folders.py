@@ -3,21 +3,17 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from daysweep.errors import InvalidArgument, confirm_counts
+from daysweep.errors import InvalidArgument
 from daysweep.functions.columns import field_of
-from daysweep.functions.matching import is_expired
-from daysweep.operators.counts import totals
-from daysweep.operators.exports import PLAY_DAY_FIELDS, typed_lines, unreadable_lines
-from daysweep.operators.rows import surviving_rows
+from daysweep.jobs.counting import confirm_counts, count_rows
+from daysweep.operators.exports import DROPPED, KEPT, PLAY_DAY_FIELDS, QUARANTINED, judge_lines
+from daysweep.operators.rows import deleted_rows, surviving_rows
 from daysweep.rules import Expiry
-from daysweep.sources.storage import Storage, file_path, is_within, without_globs
-
-KEPT_FOLDER = "kept"
-QUARANTINE_FOLDER = "quarantined"
+from daysweep.sources.storage import Storage, file_path, is_within, unmarked_writer, without_globs
 
 
 class FolderCounts(NamedTuple):
@@ -48,10 +44,10 @@ def purge_folder(
     survivors = surviving_rows(rows, expiry)
 
     with storage.publishing(target) as hidden:
-        n_rows, n_deleted = totals(rows, expiry).first()
+        n_rows, n_deleted = count_rows(rows, deleted_rows(rows, expiry))
         # A partitioned write of no rows would leave no file, and so no schema.
         layout = subfolders if n_deleted < n_rows else []
-        _writer(survivors).format(file_format).partitionBy(*layout).save(hidden)
+        unmarked_writer(survivors).format(file_format).partitionBy(*layout).save(hidden)
         written = spark.read.format(file_format).schema(rows.schema).load(without_globs(hidden))
         counts = FolderCounts(written.count(), n_deleted)
         confirm_counts(source, n_rows, **counts._asdict())
@@ -61,41 +57,30 @@ def purge_folder(
 def purge_exports(
     lines: DataFrame, target: str, expiry: Expiry, fields: Mapping[str, str] = PLAY_DAY_FIELDS
 ) -> FolderCounts:
-    """Sort export lines (`file_id`, `line_no`, `line`) into a new folder.
+    """Sort export lines into a new folder, reading them once. Other columns than `line` are kept.
 
-    Surviving lines are typed and go to its subfolder 'kept'. Lines that cannot be read have no
-    trustworthy date, so they go unchanged to 'quarantined'. Both appear together, once confirmed.
+    Surviving lines go, typed, to its subfolder `status=kept`. Unreadable lines go unchanged to
+    `status=quarantined`. Both appear together, once confirmed.
     """
-    spark = lines.sparkSession
-    typed = typed_lines(lines, fields)
-    expired = is_expired(typed, expiry)
-
-    def write(rows: DataFrame, folder: str) -> int:
-        _writer(rows).parquet(folder)
-        return spark.read.schema(rows.schema).parquet(without_globs(folder)).count()
+    spark, status, dropped = lines.sparkSession, F.col("status"), Observation()
+    judged = judge_lines(lines, expiry, fields)
+    to_store = judged.withColumn("line", F.when(status == QUARANTINED, F.col("line")))
 
     with Storage(spark).publishing(target) as hidden:
-        counts = FolderCounts(
-            kept=write(surviving_rows(typed, expiry), f"{hidden}/{KEPT_FOLDER}"),
-            deleted=typed.where(expired).count(),
-            quarantined=write(unreadable_lines(lines, fields), f"{hidden}/{QUARANTINE_FOLDER}"),
+        watched = to_store.observe(dropped, F.count_if(status == DROPPED).alias("n_lines"))
+        unmarked_writer(watched.where(status != DROPPED)).partitionBy("status").parquet(hidden)
+        written = spark.read.schema(to_store.schema).parquet(without_globs(hidden))
+        n_lines, n_kept, n_quarantined = count_rows(
+            lines, written.where(status == KEPT), written.where(status == QUARANTINED)
         )
-        confirm_counts("export lines", lines.count(), **counts._asdict())
+        counts = FolderCounts(n_kept, dropped.get["n_lines"] if n_lines else 0, n_quarantined)
+        confirm_counts("export lines", n_lines, **counts._asdict())
+        if not n_kept:
+            # An empty file gives readers the schema.
+            unmarked_writer(to_store.drop("status").limit(0)).parquet(f"{hidden}/status={KEPT}")
     return counts
 
 
-def read_sorted_exports(spark: SparkSession, target: str) -> DataFrame:
-    """What `purge_exports` stored, with a `status` of 'kept' or 'quarantined'.
-
-    Kept lines have the typed fields and no `line`; quarantined ones the reverse.
-    """
-    kept, quarantined = (
-        spark.read.parquet(without_globs(f"{target}/{name}")).withColumn("status", F.lit(name))
-        for name in (KEPT_FOLDER, QUARANTINE_FOLDER)
-    )
-    return kept.unionByName(quarantined, allowMissingColumns=True)
-
-
 def _read_folder(
     spark: SparkSession, folder: str, file_format: str, date_column: str
 ) -> tuple[DataFrame, list[str]]:
@@ -115,8 +100,3 @@ def _read_folder(
         ]
         rows = reader.schema(StructType(schema)).load(without_globs(folder))
     return rows, subfolders
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves marking the folder as complete to whoever publishes it."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)

@@ -7,32 +7,44 @@ partitions as they were, and a failure midway loses the others.
 Only one figure per partition and one per day leave the cluster.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daysweep.errors import InvalidArgument, TableChanged, confirm_counts
+from daysweep.errors import InvalidArgument, TableChanged
 from daysweep.functions.columns import column, field_of
-from daysweep.functions.matching import expired_day, is_expired
+from daysweep.functions.matching import calendar_day, is_expired
 from daysweep.jobs.change import Guard, PendingPurge
+from daysweep.jobs.counting import confirm_counts
 from daysweep.jobs.run import Run
-from daysweep.operators.rows import surviving_rows
+from daysweep.operators.rows import deleted_rows, surviving_rows
 from daysweep.rules import Expiry
 from daysweep.sources.catalog import PARTITION_NAME, StoredTable, files_of
 
 
-@dataclass
-class _Tally:
-    """Rows counted per partition key, and expired rows per day."""
+@dataclass(frozen=True)
+class _Cut:
+    """A partition, by its name in the catalog, that loses some of its rows but not all."""
 
-    n_rows: dict[str, int] = field(default_factory=dict)
-    n_deleted: dict[str, int] = field(default_factory=dict)
-    deleted_by_day: dict[date, int] = field(default_factory=dict)
+    name: str
+    n_rows: int
+    n_deleted: int
+
+
+@dataclass(frozen=True)
+class _Changes:
+    """The partitions to drop and to cut, a condition that selects both, and their counted files."""
+
+    emptied: list[str]
+    cuts: dict[str, _Cut]
+    touched: Column
+    files: frozenset[str]
+    deleted_by_day: dict[date, int]
 
 
 def purge_partitions(
@@ -49,44 +61,60 @@ def purge_partitions(
     does, if one of them has been written to since it was counted.
     """
     rows = table.read()
-    by_date = field_of(rows, expiry.column).name in table.partition_columns
-    scope = F.lit(True) if scope is None else scope
-    if by_date:
-        scope &= is_expired(rows, expiry)
-    names = _partition_names(table, scope)
-    rows = rows.where(scope)
-    counted_files = files_of(rows)
-    tally = _count(rows, table, expiry)
-    if not tally.n_rows.keys() <= names.keys():
-        raise TableChanged(f"{table.name} gained a partition while it was being counted")
-
-    cut = [key for key, n in tally.n_deleted.items() if 0 < n < tally.n_rows[key]]
-    emptied = [key for key, n in tally.n_deleted.items() if n == tally.n_rows[key]]
-    if by_date:
-        # An expired day goes even if its partition holds no rows.
-        emptied, touched = list(names), scope
-    else:
-        touched = _among(table, cut + emptied)
-    touched_rows = table.spark.table(table.sql_name).where(touched)
-    pending = PendingPurge(table.name, expiry, touched_rows, sum(tally.deleted_by_day.values()))
-    if not cut and not emptied:
+    changes = _find_changes(table, rows, expiry, F.lit(True) if scope is None else scope)
+    n_deleted = sum(changes.deleted_by_day.values())
+    pending = PendingPurge(table.name, expiry, rows.where(changes.touched), n_deleted)
+    if not changes.cuts and not changes.emptied:
         guard(pending)
         return {}
 
-    files = files_of(touched_rows)
-    cut_rows = rows.where(_among(table, cut))
-    left_behind = files_of(cut_rows) if table.managed else files
-    with run.staging(table) if cut else nullcontext() as version:
-        staged_names = _stage(version.staged, cut_rows, cut, tally, expiry) if cut else {}
+    cut_rows = rows.where(_among(table, changes.cuts))
+    left_behind = files_of(cut_rows) if table.managed else changes.files
+    with run.staging(table) if changes.cuts else nullcontext() as version:
+        survivors = surviving_rows(cut_rows, expiry)
+        staged_names = _stage(version.staged, survivors, changes.cuts) if version else {}
         guard(pending)
         with commit_lock:
-            if not files <= counted_files or files_of(table.read().where(touched)) != files:
+            table.check_unchanged()
+            if files_of(table.read().where(changes.touched)) != changes.files:
                 raise TableChanged(f"{table.name} was written to while it was being purged")
-            for key in cut:
-                version.publish((names[key], staged_names[key]))
-            table.drop_partitions(sorted(names[key] for key in emptied))
+            for key, cut in changes.cuts.items():
+                version.replace_partition(cut.name, staged_names[key])
+            table.drop_partitions(changes.emptied)
     run.retire(table, left_behind)
-    return tally.deleted_by_day
+    return changes.deleted_by_day
+
+
+def _find_changes(table: StoredTable, rows: DataFrame, expiry: Expiry, scope: Column) -> _Changes:
+    by_date = field_of(rows, expiry.column).name in table.partition_columns
+    if by_date:
+        scope &= is_expired(rows, expiry)
+    names = _partition_names(table, scope)
+    counted_files = files_of(rows.where(scope))
+    expired, deleted_by_day = _count_expired(table, rows.where(scope), expiry)
+    if not expired.keys() <= names.keys():
+        raise TableChanged(f"{table.name} gained a partition while it was being counted")
+    if by_date:
+        # Such a partition goes whole, and goes even if it holds no rows.
+        return _Changes(sorted(names.values()), {}, scope, counted_files, deleted_by_day)
+
+    touched = _among(table, expired)
+    sizes = _count_per_partition(table, rows.where(touched))
+    files = files_of(rows.where(touched))
+    if not files <= counted_files or sizes.keys() != expired.keys():
+        raise TableChanged(f"{table.name} was written to while it was being counted")
+    cuts = {key: _Cut(names[key], sizes[key], n) for key, n in expired.items() if n != sizes[key]}
+    emptied = sorted(names[key] for key in expired.keys() - cuts.keys())
+    return _Changes(emptied, cuts, touched, files, deleted_by_day)
+
+
+def _stage(staged: StoredTable, survivors: DataFrame, cuts: Mapping[str, _Cut]) -> dict[str, str]:
+    """Write and confirm the survivors of the cut partitions; return their names in the stage."""
+    staged.insert(survivors)
+    kept = _count_per_partition(staged, staged.read())
+    for key, cut in cuts.items():
+        confirm_counts(cut.name, cut.n_rows, kept=kept.get(key, 0), deleted=cut.n_deleted)
+    return _partition_names(staged, F.lit(True))
 
 
 def _key(table: StoredTable) -> Column:
@@ -100,48 +128,36 @@ def _among(table: StoredTable, keys: Iterable[str]) -> Column:
 
 def _partition_names(table: StoredTable, scope: Column) -> dict[str, str]:
     """The catalog's name for each partition key in scope."""
+    partitions = table.partitions()
     try:
-        listed = table.partitions().where(scope).select(_key(table), PARTITION_NAME)
+        in_scope = partitions.where(scope)
     except AnalysisException as error:
         raise InvalidArgument(
             f"the scope may use only the partition columns {table.partition_columns}"
         ) from error
-    pairs = listed.collect()
+    pairs = in_scope.select(_key(table), PARTITION_NAME).collect()
     names = dict(pairs)
     if len(names) != len(pairs):
         raise InvalidArgument(f"{table.name} has several partitions for the same values")
     return names
 
 
-def _count(rows: DataFrame, table: StoredTable, expiry: Expiry) -> _Tally:
-    """One scan of the date column gives the figures both per partition and per day."""
-    partition_columns = [column(name) for name in table.partition_columns]
+def _count_per_partition(table: StoredTable, rows: DataFrame) -> dict[str, int]:
+    counted = rows.groupBy(*map(column, table.partition_columns)).agg(F.count("*").alias("_n"))
+    return dict(counted.select(_key(table), "_n").collect())
+
+
+def _count_expired(
+    table: StoredTable, rows: DataFrame, expiry: Expiry
+) -> tuple[dict[str, int], dict[date, int]]:
+    """The expired rows per partition key and per day, from one scan of the date column."""
     cells = (
-        rows.groupBy(*partition_columns, expired_day(rows, expiry).alias("_day"))
+        deleted_rows(rows, expiry)
+        .groupBy(*map(column, table.partition_columns), calendar_day(rows, expiry).alias("_day"))
         .agg(F.count("*").alias("_n"))
-        .select(_key(table).alias("key"), F.col("_day").alias("day"), F.col("_n").alias("n"))
-        .withColumn("expired", F.when(F.col("day").isNotNull(), F.col("n")).otherwise(0))
+        .select(_key(table).alias("_key"), "_day", "_n")
     )
-    totals = cells.groupingSets([["key"], ["day"]], "key", "day").agg(F.sum("n"), F.sum("expired"))
-    tally = _Tally()
-    for key, day, n_rows, n_deleted in totals.collect():
-        if key is not None:
-            tally.n_rows[key], tally.n_deleted[key] = n_rows, n_deleted
-        elif day is not None:
-            tally.deleted_by_day[day] = n_deleted
-    return tally
-
-
-def _stage(
-    staged: StoredTable, cut_rows: DataFrame, cut: list[str], tally: _Tally, expiry: Expiry
-) -> dict[str, str]:
-    """Write and confirm the survivors of the cut partitions; return their names in the stage."""
-    staged.insert(surviving_rows(cut_rows, expiry))
-    partition_columns = [column(name) for name in staged.partition_columns]
-    written = staged.read().groupBy(*partition_columns).agg(F.count("*").alias("_n"))
-    kept = dict(written.select(_key(staged), "_n").collect())
-    for key in cut:
-        confirm_counts(
-            f"partition {key}", tally.n_rows[key], kept=kept.get(key, 0), deleted=tally.n_deleted[key]
-        )
-    return _partition_names(staged, F.lit(True))
+    totals = cells.groupingSets([["_key"], ["_day"]], "_key", "_day").agg(F.sum("_n")).collect()
+    per_partition = {key: n_rows for key, _, n_rows in totals if key is not None}
+    per_day = {day: n_rows for key, day, n_rows in totals if key is None}
+    return per_partition, per_day

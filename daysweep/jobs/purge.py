@@ -1,5 +1,6 @@
 """Purge one stored table: the central job, and the ways of choosing its range."""
 
+import logging
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from datetime import date
@@ -8,17 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daysweep.errors import InvalidArgument, TableChanged
+from daysweep.functions.dates import day_literal
 from daysweep.functions.matching import calendar_day, date_type
 from daysweep.jobs.change import Guard, PurgeResult, no_guard
 from daysweep.jobs.partitioned import purge_partitions
 from daysweep.jobs.run import Run
 from daysweep.jobs.unpartitioned import rewrite_table
 from daysweep.operators.counts import day_ledger
-from daysweep.operators.logs import finished_ranges
+from daysweep.operators.logs import audit_finished, resume_days
 from daysweep.rules import DEFAULT_COLUMN, STANDARD_POLICY, Expiry, Match, Policy
 from daysweep.sources.catalog import StoredTable
 from daysweep.sources.log import new_log_id
 
+logger = logging.getLogger(__name__)
+
 
 def purge(
     run: Run,
@@ -59,6 +63,7 @@ def purge_table(
     for step in expiry.steps(step_days):
         deleted |= delete_expired(run, stored.name, step, scope=scope, guard=guard)
         run.log_days(stored.name, expiry, step, log_id)
+        logger.info("%s: %d rows deleted up to %s", stored.name, sum(deleted.values()), step.end)
     return PurgeResult(stored.name, expiry, deleted)
 
 
@@ -76,8 +81,22 @@ def resume_purge(run: Run, table: str, expiry: Expiry, **options) -> PurgeResult
     reported too. With nothing in the log, it is the start of the expiry.
     """
     name = purgeable_table(run, table, expiry).name
-    first_gap = finished_ranges(run.log(), expiry.column, name).agg(F.min("end_day")).first()[0]
-    return purge_table(run, name, expiry.starting(first_gap or expiry.start), **options)
+    first_gap = F.least("resume_day", day_literal(date.max))
+    reported = resume_days(run.log(), expiry, name).select(first_gap).first()
+    return purge_table(run, name, expiry.starting(reported[0]) if reported else expiry, **options)
+
+
+def repair_finished_days(run: Run, table: str, expiry: Expiry, **options) -> PurgeResult:
+    """Purge again the days that are logged as finished but hold rows; options as for `purge_table`.
+
+    However scattered these days are, the table is rewritten once. Days that no log reports are
+    left alone, and so are those from the end of the expiry on, whatever a log may claim.
+    """
+    stored = purgeable_table(run, table, expiry)
+    audit = audit_finished(run.log(), stored.read(), stored.name, expiry)
+    unclean = audit.where((F.col("rows_left") > 0) & (F.col("day") < day_literal(expiry.end)))
+    days = [day for (day,) in unclean.select("day").collect()]
+    return purge_table(run, stored.name, expiry.on_days(days), **options)
 
 
 def purge_older_than(
@@ -99,9 +118,8 @@ def purge_older_than(
         raise InvalidArgument(f"cannot keep {keep_days} days")
     rule = Expiry(column=date_column, match=Match.DAY, zone=zone)
     rows = purgeable_table(run, table, rule).read()
-    earliest, latest_load = rows.agg(
-        F.min(calendar_day(rows, rule)), F.max(calendar_day(rows, replace(rule, column=clock_column)))
-    ).first()
+    day, load_day = calendar_day(rows, rule), calendar_day(rows, replace(rule, column=clock_column))
+    earliest, latest_load = rows.agg(F.min(day), F.max(load_day)).first()
     start = end = earliest or rule.end
     if earliest and latest_load:
         end = date.fromordinal(max(latest_load.toordinal() - keep_days, start.toordinal()))
@@ -112,8 +130,8 @@ def purgeable_table(run: Run, name: str, expiry: Expiry) -> StoredTable:
     """The table, if it exists and has a usable date column. Raises InvalidArgument otherwise."""
     table = run.table(name)
     if run.storage.exists(f"{table.location}/_spark_metadata"):
-        raise InvalidArgument(f"{table.name} is a stream's file sink, whose files only it may manage")
-    date_type(run.spark.table(table.sql_name), expiry.column)
+        raise InvalidArgument(f"{table.name} is a stream's file sink, which tracks its own files")
+    date_type(table.read(), expiry.column)
     return table
 
 
@@ -134,6 +152,8 @@ def delete_expired(
     table = run.table(name)
     try:
         return attempt(table, run.lock(table))
-    except TableChanged:
+    except TableChanged as conflict:
+        logger.warning("%s; starting again with the table locked", conflict)
         with run.lock(table):
+            table.refresh()
             return attempt(table.current(), nullcontext())

@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from daysweep.functions.columns import column
 from daysweep.operators.spine import delete_log
 from daysweep.rules import Expiry
-from daysweep.sources.catalog import StoredTable, create_table
+from daysweep.sources.catalog import PARTITION_NAME, StoredTable, create_table
 from daysweep.sources.lock import table_lock
 from daysweep.sources.log import append_log, new_log_id, read_log
 from daysweep.sources.storage import Storage, parent_of
@@ -26,21 +28,30 @@ class RetiredFolder:
 
 @dataclass
 class StagedVersion:
-    """New contents for a table or for some of its partitions, not yet visible to anyone."""
+    """New contents for a table or for some of its partitions, not yet visible to anyone.
+
+    `in_use` is set before the catalog is asked: if that fails midway, it may have switched anyway.
+    """
 
     table: StoredTable
     staged: StoredTable
     in_use: bool = False
 
-    def publish(self, partitions: tuple[str, str] | None = None) -> None:
-        """Switch the table to the staged files, or one partition (as named by table and stage)."""
-        # Set first: if the catalog fails midway, the switch may have happened all the same.
+    def replace_table(self) -> None:
+        """Switch an unpartitioned table to the staged files."""
+        self.in_use = True
+        self.table.set_location(self.staged.location)
+
+    def replace_partition(self, partition: str, staged_partition: str) -> None:
+        """Switch one of the table's partitions to a staged one."""
         self.in_use = True
-        if partitions is None:
-            self.table.set_location(self.staged.location)
-        else:
-            in_table, in_stage = partitions
-            self.table.set_location(f"{self.staged.location}/{in_stage}", in_table)
+        self.table.set_location(f"{self.staged.location}/{staged_partition}", partition)
+
+    def add_partitions(self) -> None:
+        """Give the table those staged partitions that it does not have yet."""
+        for (partition,) in self.staged.partitions().select(PARTITION_NAME).collect():
+            self.in_use = True
+            self.table.add_partition(partition, f"{self.staged.location}/{partition}")
 
 
 class Run:
@@ -73,8 +84,20 @@ class Run:
         return self.table(name).read()
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
-        """Store rows as a new table."""
-        return create_table(self.spark, self.database, name, rows, partition_by)
+        """Store rows as a new table.
+
+        Rows are gathered by partition to avoid a small file per task and partition. The rebalance
+        lets Spark split an oversized partition over many tasks again.
+        """
+        table = create_table(self.spark, self.database, name, rows.schema, partition_by)
+        table.insert(rows.hint("rebalance", *map(column, partition_by)) if partition_by else rows)
+        return table
+
+    def ensure_table(
+        self, name: str, schema: StructType, partition_by: Sequence[str] = ()
+    ) -> StoredTable:
+        """The table of that name, made empty if there is none."""
+        return create_table(self.spark, self.database, name, schema, partition_by, exist_ok=True)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that may be being purged. Loaders should write through this."""
@@ -90,7 +113,7 @@ class Run:
 
     @contextmanager
     def staging(self, table: StoredTable) -> Iterator[StagedVersion]:
-        """An empty new version of the table. Unless it gets published, it is removed again."""
+        """An empty new version of the table. Unless the table comes to use it, it is removed."""
         folder = self.storage.new_folder(table.versions_folder)
         version = None
         try:

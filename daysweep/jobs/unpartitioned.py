@@ -1,17 +1,17 @@
 """Delete from a table without partitions, by writing its survivors and switching to them.
 
-The table is read twice: the date column to count, then everything to write. No row is shuffled.
+The date column is read once to count and the survivors once to write, both skipping the row groups
+that cannot matter. No row is shuffled, and a table without expired rows is not written at all.
 """
 
 from contextlib import AbstractContextManager
 from datetime import date
 
-from pyspark.sql import DataFrame
-
-from daysweep.errors import TableChanged, confirm_counts
-from daysweep.functions.matching import expired_day
+from daysweep.errors import TableChanged
 from daysweep.jobs.change import Guard, PendingPurge
+from daysweep.jobs.counting import confirm_counts, count_rows
 from daysweep.jobs.run import Run, StagedVersion
+from daysweep.operators.counts import expired_per_day
 from daysweep.operators.rows import surviving_rows
 from daysweep.rules import Expiry
 from daysweep.sources.catalog import StoredTable, files_of
@@ -25,9 +25,8 @@ def rewrite_table(
     Loaders are held up only for the switch. Files that they add during the rewrite are carried
     over whole, as if they had come just after the purge.
     """
-    rows = _snapshot(run, table)
-    deleted = dict(rows.groupBy(expired_day(rows, expiry)).count().collect())
-    n_surviving = deleted.pop(None, 0)
+    rows = table.snapshot()
+    deleted = dict(expired_per_day(rows, expiry).collect())
     pending = PendingPurge(table.name, expiry, rows, sum(deleted.values()))
     if not deleted:
         guard(pending)
@@ -35,32 +34,28 @@ def rewrite_table(
 
     with run.staging(table) as version:
         version.staged.insert(surviving_rows(rows, expiry))
-        n_kept = version.staged.read().count()
-        rows_before = n_surviving + pending.n_deleted
+        rows_before, n_kept = count_rows(rows, version.staged.read())
         confirm_counts(table.name, rows_before, kept=n_kept, deleted=pending.n_deleted)
         guard(pending)
         with commit_lock:
-            files = _carry_over_appends(run, version, files_of(rows), n_kept)
-            version.publish()
+            files = _carry_over_appends(version, files_of(rows), n_kept)
+            version.replace_table()
     run.retire(table, files, table.location)
     return deleted
 
 
-def _snapshot(run: Run, table: StoredTable) -> DataFrame:
-    return table.read_files([table.location] if run.storage.exists(table.location) else [])
-
-
 def _carry_over_appends(
-    run: Run, version: StagedVersion, counted: frozenset[str], n_kept: int
+    version: StagedVersion, counted: frozenset[str], n_kept: int
 ) -> frozenset[str]:
     """Copy the files that came after the count, and return all files now accounted for."""
     table = version.table
-    files = files_of(_snapshot(run, table))
-    if table.current().location != table.location or not counted <= files:
+    table.check_unchanged()
+    files = files_of(table.snapshot())
+    if not counted <= files:
         raise TableChanged(f"{table.name} was rewritten while it was being purged")
     if files != counted:
         appended = table.read_files(files - counted)
         version.staged.insert(appended)
-        n_staged = version.staged.read().count()
-        confirm_counts(table.name, n_staged, kept=n_kept, appended=appended.count())
+        n_staged, n_appended = count_rows(version.staged.read(), appended)
+        confirm_counts(table.name, n_staged, kept=n_kept, appended=n_appended)
     return files

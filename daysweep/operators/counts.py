@@ -4,6 +4,7 @@ Rows are counted per day before any shuffle, so a day that holds much of the tab
 than any other. Windows only ever see one row per calendar day.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -32,14 +33,32 @@ def rows_per_day(rows: DataFrame, expiry: Expiry) -> DataFrame:
     return rows.groupBy(calendar_day(rows, expiry).alias("day")).agg(F.count("*").alias("n_rows"))
 
 
+def expired_per_day(rows: DataFrame, expiry: Expiry) -> DataFrame:
+    """`day`, `n_rows` for the days of the range that have rows. Other row groups are not read."""
+    return rows_per_day(deleted_rows(rows, expiry), expiry)
+
+
 def deleted_counts(rows: DataFrame, expiry: Expiry) -> DataFrame:
     """`day`, `n_deleted` for every day of the range, with 0 for days that would lose nothing."""
     deleted = deleted_rows(rows, expiry).select(
-        matched_day(rows, expiry).alias("day"), F.lit(1).alias("n_deleted")
+        calendar_day(rows, expiry).alias("day"), F.lit(1).alias("n_deleted")
     )
     return _sum_per_day(deleted, expiry)
 
 
+def partition_changes(rows: DataFrame, expiry: Expiry, partition_by: Sequence[str]) -> DataFrame:
+    """What a purge would do to each partition, and so how much it would have to write.
+
+    Columns: the partition columns, `n_rows`, `n_deleted`, and `action`, which is 'keep', 'drop' or
+    'rewrite'. Only the survivors of a partition to rewrite are ever copied.
+    """
+    n_rows, n_deleted = F.count("*"), F.count_if(is_expired(rows, expiry))
+    action = F.when(n_deleted == 0, "keep").when(n_deleted == n_rows, "drop").otherwise("rewrite")
+    return rows.groupBy(*map(column, partition_by)).agg(
+        n_rows.alias("n_rows"), n_deleted.alias("n_deleted"), action.alias("action")
+    )
+
+
 def day_ledger(deleted: DataFrame, expiry: Expiry, rows_before: int) -> DataFrame:
     """`day`, `n_deleted`, `rows_after`: a purge as if it had taken the days one at a time.
 
@@ -78,14 +97,14 @@ def unmatched_texts(rows: DataFrame, date_column: str = DEFAULT_COLUMN) -> DataF
     return counted.select(text, named_day(text).alias("named_day"), "n_rows")
 
 
-def purge_impact(rows: DataFrame, expiry: Expiry, distinct: dict[str, str]) -> DataFrame:
+def purge_impact(rows: DataFrame, expiry: Expiry, distinct: Mapping[str, str]) -> DataFrame:
     """Per month that would lose rows: `month_start`, `n_rows`, and estimated distinct values.
 
     `distinct` maps the name of each estimate to an integer or string column. One more row, with a
     null month, covers the whole range. It is merged from the months' sketches, so the table is read
     once and only sketches are shuffled.
     """
-    month = F.trunc(matched_day(rows, expiry), "month").alias("month_start")
+    month = F.trunc(calendar_day(rows, expiry), "month").alias("month_start")
     sketches = [
         F.hll_sketch_agg(column(source), _SKETCH_BITS).alias(name)
         for name, source in distinct.items()
@@ -110,4 +129,5 @@ def _sum_per_day(amounts: DataFrame, expiry: Expiry) -> DataFrame:
     """Sum every column but `day`. A row of zeros per day stands in for an outer join."""
     names = [name for name in amounts.columns if name != "day"]
     zeros = day_spine(amounts.sparkSession, expiry).withColumns({name: F.lit(0) for name in names})
-    return amounts.unionByName(zeros).groupBy("day").agg(*(F.sum(name).alias(name) for name in names))
+    sums = [F.sum(name).alias(name) for name in names]
+    return amounts.unionByName(zeros).groupBy("day").agg(*sums)

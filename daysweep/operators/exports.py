@@ -1,4 +1,4 @@
-"""Type the lines of tab-separated exports, given as `file_id`, `line_no`, `line`.
+"""Type the lines of tab-separated exports, and decide what becomes of each.
 
 Spark's CSV reader trims, unquotes and forgives. Retention must not act on a guess, so a line is
 readable only if every field is written exactly as its declared type demands.
@@ -6,11 +6,13 @@ readable only if every field is written exactly as its declared type demands.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daysweep.errors import InvalidArgument
-from daysweep.rules import DAY_PATTERN
+from daysweep.functions.columns import column
+from daysweep.functions.matching import is_expired
+from daysweep.rules import DAY_PATTERN, Expiry
 
 # The fields of an export of daily plays, in order, and the text that stands for a null.
 PLAY_DAY_FIELDS = {
@@ -22,38 +24,49 @@ PLAY_DAY_FIELDS = {
 }
 NULL_TEXT = "NULL"
 
-# How each type is written. Eighteen digits always fit into a bigint.
-_FIELD_PATTERNS = {"bigint": r"-?[0-9]{1,18}", "date": DAY_PATTERN, "string": r"[^\t]*"}
-
+KEPT, DROPPED, QUARANTINED = "kept", "dropped", "quarantined"
 
-def is_readable(fields: Mapping[str, str]) -> Column:
-    """Whether `line` has exactly the declared fields, each a valid value or the null text."""
-    unsupported = sorted(set(fields.values()) - set(_FIELD_PATTERNS))
-    if unsupported:
-        raise InvalidArgument(f"export fields must be {sorted(_FIELD_PATTERNS)}, not {unsupported}")
-    shapes = (f"(?:{_FIELD_PATTERNS[kind]}|{NULL_TEXT})" for kind in fields.values())
-    readable = F.col("line").rlike(r"\A" + r"\t".join(shapes) + r"\z")
-    for position, kind in enumerate(fields.values(), start=1):
-        if kind == "date":
-            text = _field_text(position)
-            readable &= (text == NULL_TEXT) | text.try_cast("date").isNotNull()
-    return readable
+# How each type is written. Eighteen digits always fit into a bigint.
+_FIELD_PATTERNS = {"bigint": r"-?\d{1,18}+", "date": DAY_PATTERN, "string": r"[^\t]*+"}
 
 
-def typed_lines(lines: DataFrame, fields: Mapping[str, str] = PLAY_DAY_FIELDS) -> DataFrame:
-    """The readable lines as `file_id`, `line_no` and one typed column per field."""
-    values = []
-    for position, (name, kind) in enumerate(fields.items(), start=1):
-        text = _field_text(position)
-        values.append(F.when(text != NULL_TEXT, text.try_cast(kind)).alias(name))
-    return lines.where(is_readable(fields)).select("file_id", "line_no", *values)
+def judge_lines(
+    lines: DataFrame, expiry: Expiry, fields: Mapping[str, str] = PLAY_DAY_FIELDS
+) -> DataFrame:
+    """Add one typed column per field, and a `status`, to rows that hold a `line`.
 
+    A readable line is 'dropped' if it has expired and 'kept' otherwise. Headers, blanks, cut or
+    glued lines and those with a bad number or date have no date to trust: they are 'quarantined',
+    and their fields are null. Each line is matched once and split once.
+    """
+    _check_fields(lines, fields)
+    line, texts = F.col("line"), F.col("_texts")
+    shapes = (f"(?:{_FIELD_PATTERNS[kind]}|{NULL_TEXT})" for kind in fields.values())
+    well_formed = line.rlike(r"\A" + r"\t".join(shapes) + r"\z")
 
-def unreadable_lines(lines: DataFrame, fields: Mapping[str, str] = PLAY_DAY_FIELDS) -> DataFrame:
-    """All other lines, unchanged: headers, blanks, cut or glued lines, bad numbers or dates."""
-    unreadable = F.col("line").isNull() | ~is_readable(fields)
-    return lines.where(unreadable).select("file_id", "line_no", "line")
+    values, readable = {}, texts.isNotNull()
+    for index, (name, kind) in enumerate(fields.items()):
+        values[name] = F.when(texts[index] != NULL_TEXT, texts[index].try_cast(kind))
+        readable &= column(name).isNotNull() | (texts[index] == NULL_TEXT)
+    typed = (
+        lines.withColumn("_texts", F.when(well_formed, F.split(line, "\t")))
+        .withColumns(values)
+        .withColumn("_readable", readable)
+        .withColumns({name: F.when(F.col("_readable"), column(name)) for name in fields})
+    )
+    status = (
+        F.when(~F.col("_readable"), QUARANTINED)
+        .when(is_expired(typed, expiry), DROPPED)
+        .otherwise(KEPT)
+    )
+    return typed.withColumn("status", status).drop("_texts", "_readable")
 
 
-def _field_text(position: int) -> Column:
-    return F.substring_index(F.substring_index("line", "\t", position), "\t", -1)
+def _check_fields(lines: DataFrame, fields: Mapping[str, str]) -> None:
+    unsupported = sorted(set(fields.values()) - set(_FIELD_PATTERNS))
+    if unsupported:
+        raise InvalidArgument(f"export fields must be {sorted(_FIELD_PATTERNS)}, not {unsupported}")
+    names = [name.lower() for name in (*lines.columns, *fields, "status", "_texts", "_readable")]
+    taken = sorted({name for name in names if names.count(name) > 1})
+    if taken:
+        raise InvalidArgument(f"the names {taken} are taken; give those fields other names")

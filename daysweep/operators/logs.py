@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daysweep.functions.dates import day_literal
-from daysweep.functions.log_lines import CLOSING_LINE, as_finish_line, as_start_line
+from daysweep.functions.log_lines import CLOSING_LINE, FINISH_LINE, START_LINE, read_as
 from daysweep.operators.counts import rows_per_day
 from daysweep.rules import DEFAULT_COLUMN, Expiry
 
@@ -20,7 +20,7 @@ def parse_log(log: DataFrame, date_column: str = DEFAULT_COLUMN) -> DataFrame:
     The kind is 'start', 'finish', 'closing' or 'other'; only the first two have a table and a day.
     """
     line, kind = F.col("line"), F.col("kind")
-    start, finish = as_start_line(line, date_column), as_finish_line(line, date_column)
+    start, finish = read_as(line, START_LINE, date_column), read_as(line, FINISH_LINE, date_column)
     classified = log.withColumn(
         "kind",
         F.when(start.matches, "start")
@@ -42,7 +42,7 @@ def finish_lines(
     log: DataFrame, date_column: str = DEFAULT_COLUMN, table: str | None = None
 ) -> DataFrame:
     """`log_id`, `line_no`, `table_name`, `day` of the finish lines, of all tables or of one."""
-    finish = as_finish_line(F.col("line"), date_column)
+    finish = read_as(F.col("line"), FINISH_LINE, date_column)
     wanted = finish.matches
     if table is not None:
         # A plain substring search discards the other tables' lines before the pattern runs.
@@ -55,9 +55,9 @@ def finish_lines(
 def finished_ranges(
     log: DataFrame, date_column: str = DEFAULT_COLUMN, table: str | None = None
 ) -> DataFrame:
-    """`table_name`, `start_day`, `end_day` (exclusive), `n_days` per unbroken run of finished days.
+    """`table_name`, `start_day`, `end_day` (exclusive), `n_days` per stretch of finished days.
 
-    Within such a run, a day minus its rank is constant. The window sees distinct days only.
+    Within a stretch, a day minus its rank is constant. The window sees distinct days only.
     """
     days = finish_lines(log, date_column, table).select("table_name", "day").distinct()
     rank = F.row_number().over(Window.partitionBy("table_name").orderBy("day"))
@@ -73,6 +73,27 @@ def finished_ranges(
     )
 
 
+def resume_days(log: DataFrame, expiry: Expiry, table: str | None = None) -> DataFrame:
+    """Where to take up the purge of each table that the logs report on, or of one.
+
+    Columns: `table_name`; `resume_day`, the first unreported day after the earliest reported one,
+    even if later days are reported too; `days_to_go` from there to the end of the range; and
+    `n_unreported`, how many of those days no log reports.
+    """
+    end = day_literal(expiry.end)
+    reported_before_end = F.datediff(F.least("end_day", end), F.least("start_day", end))
+    days_before_end = F.datediff(end, F.least(F.min("start_day"), end))
+    return (
+        finished_ranges(log, expiry.column, table)
+        .groupBy("table_name")
+        .agg(
+            F.min("end_day").alias("resume_day"),
+            F.greatest(F.datediff(end, F.min("end_day")), F.lit(0)).alias("days_to_go"),
+            (days_before_end - F.sum(reported_before_end)).cast("int").alias("n_unreported"),
+        )
+    )
+
+
 def stopped_days(log: DataFrame, date_column: str = DEFAULT_COLUMN) -> DataFrame:
     """The days that a log started more often than it finished them.
 
@@ -100,6 +121,7 @@ def audit_finished(log: DataFrame, rows: DataFrame, table: str, expiry: Expiry)
 
     Rows are left on a finished day if they came late, if a delete failed unnoticed, or if exact
     matching passed them over. The expiry supplies the column and the zone; its range plays no part.
+    Both sides are reduced to one row per day before they are joined.
     """
     reported = (
         finish_lines(log, expiry.column, table)
@@ -114,8 +136,8 @@ def audit_finished(log: DataFrame, rows: DataFrame, table: str, expiry: Expiry)
 def log_progress(log: DataFrame, expiry: Expiry) -> DataFrame:
     """How far each log has come with each table. Works on a stream, in any order of arrival.
 
-    Columns: `log_id`, `table_name`, `n_finish_lines`, `last_line_no`, `last_day` (the day which that
-    line reports) and `days_to_go` (the days after it and before the end of the range).
+    Columns: `log_id`, `table_name`, `n_finish_lines`, `last_line_no`, `last_day` (the day which
+    that line reports) and `days_to_go` (the days after it and before the end of the range).
     """
     progress = (
         finish_lines(log, expiry.column)

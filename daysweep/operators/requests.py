@@ -3,6 +3,8 @@
 The arguments stay data throughout. They are compared and parsed, never put into a statement.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from daysweep.rules import STANDARD_POLICY, Policy
 
 REQUEST_SCHEMA = "request_id bigint, start_arg string, table_arg string"
 
+_POSITIONS_PER_BLOCK = 4096
+
 
 def resolve_requests(requests: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Apply the defaults and judge each request. Nothing is trimmed, and case matters.
@@ -20,10 +24,11 @@ def resolve_requests(requests: DataFrame, policy: Policy = STANDARD_POLICY) -> D
     that applies of 'bad_start', 'bad_table', 'nothing_to_do' and 'ready'. A bad argument resolves
     to null, and so does the number of days of its request.
     """
+    start = _or_default(F.col("start_arg"), policy.expiry.start.isoformat())
     table = _or_default(F.col("table_arg"), policy.default_table)
     resolved = requests.select(
         "request_id",
-        iso_day(_or_default(F.col("start_arg"), policy.expiry.start.isoformat())).alias("start_day"),
+        iso_day(start).alias("start_day"),
         F.when(table.isin(*policy.tables), table).alias("table_name"),
     )
     days_to_end = F.datediff(day_literal(policy.expiry.end), "start_day")
@@ -44,8 +49,7 @@ def is_valid() -> Column:
 
 def request_days(resolved: DataFrame) -> DataFrame:
     """`request_id`, `table_name`, `day`, `day_no`: the days each valid request covers, from 1."""
-    ready = _spread(resolved.where(F.col("status") == "ready"))
-    numbered = ready.withColumn("day_no", F.explode(F.sequence(F.lit(1), "n_days")))
+    numbered = _repeated(resolved.where(F.col("status") == "ready"), F.col("n_days"), "day_no")
     day = F.date_add("start_day", F.col("day_no") - 1)
     return numbered.select("request_id", "table_name", day.alias("day"), "day_no")
 
@@ -53,18 +57,18 @@ def request_days(resolved: DataFrame) -> DataFrame:
 def request_logs(resolved: DataFrame, date_column: str) -> DataFrame:
     """`request_id`, `seq`, `line`: the log that each valid request writes."""
     n_days = F.col("n_days").cast("bigint")
-    valid = _spread(resolved.where(is_valid()))
-    numbered = valid.withColumn("seq", F.explode(F.sequence(F.lit(1), n_days * 2 + 1)))
-    line = line_at(F.col("seq"), F.col("table_name"), F.col("start_day"), n_days, date_column)
+    numbered = _repeated(resolved.where(is_valid()), n_days * 2 + 1, "seq")
+    nth_day = partial(F.date_add, "start_day")
+    line = line_at(F.col("seq"), F.col("table_name"), n_days, nth_day, date_column)
     return numbered.select("request_id", "seq", line.alias("line"))
 
 
 def deleted_per_request(resolved: DataFrame, deleted: DataFrame) -> DataFrame:
     """`request_id`, `valid`, `n_deleted`, as if the requests had run one by one in order of id.
 
-    `deleted` holds `table_name`, `day` and `n_deleted`. All requests share their end, so a day falls
-    to the lowest id among those that start on or before it. That is a running minimum over the
-    calendar, whose size does not depend on the length of the queue.
+    `deleted` holds `table_name`, `day` and `n_deleted`. All requests share their end, so a day
+    falls to the lowest id among those that start on or before it. That is a running minimum over
+    the calendar, whose size does not depend on the length of the queue.
     """
     starts = resolved.where(is_valid()).select(
         "table_name", F.col("start_day").alias("day"), "request_id"
@@ -91,6 +95,17 @@ def _or_default(argument: Column, default: str) -> Column:
     return F.when(argument != "", argument).otherwise(default)
 
 
-def _spread(requests: DataFrame) -> DataFrame:
-    """Each request grows into hundreds of rows, so one small file must not stay in one task."""
-    return requests.repartition(requests.sparkSession.sparkContext.defaultParallelism, "request_id")
+def _repeated(requests: DataFrame, times: Column, position: str) -> DataFrame:
+    """Each request `times` times, at least once, numbered from 1 in the column `position`.
+
+    A small queue grows into many rows, and a single early start into a million. So it is blocks of
+    positions that are spread over the cluster, not whole requests.
+    """
+    block = F.col("block")
+    blocks = requests.withColumn(
+        "block", F.explode(F.sequence(F.lit(1), times, F.lit(_POSITIONS_PER_BLOCK)))
+    )
+    n_tasks = requests.sparkSession.sparkContext.defaultParallelism
+    positions = F.sequence(block, F.least(block + _POSITIONS_PER_BLOCK - 1, times))
+    spread = blocks.repartition(n_tasks, "request_id", block)
+    return spread.withColumn(position, F.explode(positions))

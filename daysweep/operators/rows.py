@@ -4,12 +4,12 @@ Each is one filter over the scan, however many days the range has, and works on
 Columns, their order and repeated rows are left as they are.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from daysweep.functions.matching import is_expired, survives
-from daysweep.rules import DEFAULT_COLUMN, Expiry, Match, parse_day
+from daysweep.rules import DEFAULT_COLUMN, Expiry, Match
 
 
 def surviving_rows(rows: DataFrame, expiry: Expiry) -> DataFrame:
@@ -29,8 +29,7 @@ def on_day(
     zone: str | None = None,
 ) -> Expiry:
     """The expiry of a single day."""
-    start = parse_day(day)
-    return Expiry(start, start + timedelta(days=1), column, match, zone)
+    return Expiry(column=column, match=match, zone=zone).on_days([day])
 
 
 def delete_day(

@@ -1,17 +1,19 @@
 """The days that a run covers, and the log that it writes for them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daysweep.functions.dates import day_literal
+from daysweep.functions.dates import day_literal, epoch_day
 from daysweep.functions.log_lines import line_at
 from daysweep.rules import Expiry, check_table_name
 
 
 def day_spine(spark: SparkSession, expiry: Expiry) -> DataFrame:
-    """One row per `day` of the range, ascending; none if the range is empty."""
-    offsets = spark.range(expiry.n_days, numPartitions=1)
-    return offsets.select(F.date_add(day_literal(expiry.start), F.col("id").cast("int")).alias("day"))
+    """One row per `day` that expires, ascending; none if the range is empty."""
+    indexes = spark.range(expiry.n_days, numPartitions=1)
+    return indexes.select(_nth_day(expiry, F.col("id").cast("int")).alias("day"))
 
 
 def delete_log(
@@ -23,15 +25,15 @@ def delete_log(
     The calendar bounds the number of lines, so they are written as a single file.
     """
     step = step or expiry
-    first = 2 * (step.start - expiry.start).days + 1
+    first = 2 * expiry.until(step.start).n_days + 1
     n_lines = 2 * step.n_days + (1 if step.end == expiry.end else 0)
-    seq = F.col("id")
-    line = line_at(
-        seq,
-        F.lit(check_table_name(table)),
-        day_literal(expiry.start),
-        F.lit(expiry.n_days),
-        expiry.column,
-    )
+    seq, name = F.col("id"), F.lit(check_table_name(table))
+    line = line_at(seq, name, F.lit(expiry.n_days), partial(_nth_day, expiry), expiry.column)
     positions = spark.range(first, first + n_lines, numPartitions=1)
     return positions.select(seq.alias("seq"), line.alias("line"))
+
+
+def _nth_day(expiry: Expiry, index: Column) -> Column:
+    if expiry.only:
+        return F.date_from_unix_date(F.get(F.lit(list(map(epoch_day, expiry.days()))), index))
+    return F.date_add(day_literal(expiry.start), index)

@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daysweep.jobs.sandbox import Sandbox
-from daysweep.operators.logs import audit_finished, finished_ranges, parse_log, stopped_days
+from daysweep.operators.logs import (
+    audit_finished,
+    finished_ranges,
+    parse_log,
+    resume_days,
+    stopped_days,
+)
 from daysweep.plans import sql
 from daysweep.rules import DEFAULT_END, DEFAULT_START, DEFAULT_TABLE, Expiry
 from daysweep.sources.datasets import read_dataset
-from daysweep.sources.log import append_log
+from daysweep.sources.log import append_log, write_text_log
+from daysweep.sources.text import read_lines
 
 
 def parse_progress_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +43,24 @@ GROUP BY starts.table_name, starts.day
 """
 
 
+def log_resume_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every table in the logs, the day from which to resume and the work that remains."""
+    return resume_days(read_dataset(spark, data_dir, "purge_log"), Expiry())
+
+
+RESUME_DAYS_SQL = f"""
+WITH reported AS (SELECT DISTINCT table_name, day FROM ({sql.FINISH_LINES})),
+gaps AS (SELECT table_name, day + 1 AS day FROM reported EXCEPT SELECT * FROM reported),
+resume AS (SELECT table_name, min(day) AS resume_day FROM gaps GROUP BY table_name)
+SELECT table_name, resume_day,
+       CAST(greatest(DATE '2017-05-01' - resume_day, 0) AS INTEGER) AS days_to_go,
+       CAST(days_to_go - count(*) FILTER (day > resume_day AND day < DATE '2017-05-01') AS INTEGER)
+           AS n_unreported
+FROM resume JOIN reported USING (table_name)
+GROUP BY table_name, resume_day
+"""
+
+
 def log_stopped_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which runs were stopped, and whether the same log later made up for them."""
     return stopped_days(read_dataset(spark, data_dir, "purge_log"))
@@ -57,7 +82,8 @@ HAVING n_started > n_finished
 def audit_finished_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the daily plays still hold on each day that is logged as finished."""
     log = read_dataset(spark, data_dir, "purge_log")
-    return audit_finished(log, read_dataset(spark, data_dir, DEFAULT_TABLE), DEFAULT_TABLE, Expiry())
+    plays = read_dataset(spark, data_dir, DEFAULT_TABLE)
+    return audit_finished(log, plays, DEFAULT_TABLE, Expiry())
 
 
 ROWS_ON_FINISHED_DAYS_SQL = f"""
@@ -91,3 +117,17 @@ SELECT line_no AS seq, line FROM purge_log
 UNION ALL
 SELECT seq, line FROM ({sql.log_lines("runs")})
 """
+
+
+def export_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All logs written as one plain text, log after log, and read back as `line_no`, `line`."""
+    target = f"{Sandbox(spark).folder}/text"
+    write_text_log(read_dataset(spark, data_dir, "purge_log"), target)
+    return read_lines(spark, target, as_one_text=True).select("line_no", "line")
+
+
+JOINED_LOG_SQL = """
+SELECT row_number() OVER (ORDER BY log_id, line_no, piece_no) AS line_no, piece AS line
+FROM (SELECT log_id, line_no, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS piece_no
+      FROM (SELECT log_id, line_no, string_split(line, chr(10)) AS pieces FROM purge_log))
+"""

@@ -6,7 +6,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daysweep.operators.counts import deleted_counts, match_gap, purge_impact, unmatched_texts
+from daysweep.operators.counts import (
+    deleted_counts,
+    match_gap,
+    partition_changes,
+    purge_impact,
+    unmatched_texts,
+)
 from daysweep.operators.rows import delete_day, deleted_rows, surviving_rows
 from daysweep.plans import sql
 from daysweep.rules import DEFAULT_START, DEFAULT_TABLE, STANDARD_POLICY, Expiry, Match
@@ -106,6 +112,27 @@ GROUP BY day
 """
 
 
+def events_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single plays with `month_start`, the column by which to store them month by month."""
+    month = F.trunc(F.col(EXACT.column).cast("date"), "month")
+    return read_dataset(spark, data_dir, "play_event").withColumn("month_start", month)
+
+
+def preview_partition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months of the single plays a purge of whole days would keep, drop or rewrite."""
+    return partition_changes(events_by_month(spark, data_dir), WHOLE_DAYS, ["month_start"])
+
+
+MONTH_CHANGES_SQL = f"""
+SELECT CAST(date_trunc('month', date_time) AS DATE) AS month_start, count(*) AS n_rows,
+       count(*) FILTER (expired) AS n_deleted,
+       CASE WHEN bool_and(expired) THEN 'drop' WHEN bool_or(expired) THEN 'rewrite'
+            ELSE 'keep' END AS action
+FROM (SELECT date_time, {sql.in_range("CAST(date_time AS DATE)")} AS expired FROM play_event)
+GROUP BY month_start
+"""
+
+
 def match_mode_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table and day, the rows that exact matching would leave behind."""
     gaps = [
@@ -154,7 +181,7 @@ GROUP BY date_time
 
 
 def estimate_purge_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many users and albums would lose history in the standard run, by month and in all."""
+    """About how many users and albums the standard run would touch, by month and in all."""
     return purge_impact(
         read_dataset(spark, data_dir, DEFAULT_TABLE),
         EXACT,

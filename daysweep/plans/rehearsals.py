@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from daysweep.functions.dates import day_literal
 from daysweep.functions.matching import months_touched
 from daysweep.jobs.batch import apply_requests, purge_tables
-from daysweep.jobs.folders import purge_exports, purge_folder, read_sorted_exports
+from daysweep.jobs.folders import purge_exports, purge_folder
 from daysweep.jobs.purge import (
     purge,
     purge_older_than,
     purge_table,
     purge_with_ledger,
+    repair_finished_days,
     resume_purge,
 )
 from daysweep.jobs.reclaim import reclaim_storage
@@ -24,7 +25,7 @@ from daysweep.jobs.sandbox import Sandbox
 from daysweep.operators.counts import rows_per_day
 from daysweep.operators.exports import PLAY_DAY_FIELDS
 from daysweep.plans import sql
-from daysweep.plans.previews import EXACT, SHIPMENTS, WHOLE_DAYS
+from daysweep.plans.previews import EXACT, SHIPMENTS, WHOLE_DAYS, events_by_month
 from daysweep.rules import DEFAULT_COLUMN, DEFAULT_TABLE, STANDARD_POLICY, Expiry, Match
 from daysweep.sources.datasets import dataset_path, read_dataset
 from daysweep.sources.log import append_log
@@ -87,17 +88,11 @@ FROM play_event WHERE NOT {sql.in_range("date_time", start="2016-10-01")} GROUP
 
 def purge_day_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day of the standard run, the rows that went and the rows that were left."""
-    return purge_with_ledger(sandbox_with(spark, data_dir, DEFAULT_TABLE), DEFAULT_TABLE, EXACT)
+    with sandbox_with(spark, data_dir, DEFAULT_TABLE) as run:
+        return purge_with_ledger(run, DEFAULT_TABLE, EXACT)
 
 
-DAY_LEDGER_SQL = f"""
-WITH per_day AS (SELECT date_time, count(*) AS n FROM user_album_play_day GROUP BY date_time)
-SELECT day,
-       coalesce((SELECT n FROM per_day WHERE date_time = day), 0) AS n_deleted,
-       (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM per_day
-        WHERE (date_time BETWEEN DATE '2016-07-11' AND day) IS NOT TRUE) AS rows_after
-FROM ({sql.days()})
-"""
+DAY_LEDGER_SQL = sql.day_ledger("user_album_play_day", "date_time")
 
 
 def purge_day_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +119,7 @@ def purge_month_partitioned_table(spark: SparkSession, data_dir: str) -> DataFra
     The range empties nine months, which are dropped, and cuts July 2016, which is rewritten.
     """
     run = Sandbox(spark)
-    events = read_dataset(spark, data_dir, "play_event")
-    month = F.trunc(F.col(DEFAULT_COLUMN).cast("date"), "month")
-    run.store("play_event", events.withColumn("month_start", month), ["month_start"])
+    run.store("play_event", events_by_month(spark, data_dir), ["month_start"])
     purge_table(run, "play_event", WHOLE_DAYS, scope=months_touched("month_start", WHOLE_DAYS))
     reclaim_storage(run, "play_event")
     return (
@@ -170,6 +163,23 @@ GROUP BY date_time
 """
 
 
+def purge_audited_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per day after purging again those days that were logged as finished but hold rows."""
+    run = sandbox_with(spark, data_dir, DEFAULT_TABLE)
+    append_log(read_dataset(spark, data_dir, "purge_log"), run.log_path)
+    repair_finished_days(run, DEFAULT_TABLE, EXACT)
+    return plays_per_day(run.read(DEFAULT_TABLE))
+
+
+ROWS_AFTER_REPAIR_SQL = f"""
+SELECT date_time, count(*) AS n_rows FROM user_album_play_day
+WHERE NOT EXISTS (SELECT 1 FROM ({sql.FINISH_LINES})
+                  WHERE table_name = 'user_album_play_day'
+                    AND day = date_time AND day < DATE '2017-05-01')
+GROUP BY date_time
+"""
+
+
 def purge_rolling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily plays after deleting everything older than 90 days before the latest load."""
     run = sandbox_with(spark, data_dir, DEFAULT_TABLE)
@@ -184,7 +194,7 @@ WHERE (date_time < (SELECT CAST(max(loaded_at) AS DATE) - 90 FROM user_album_pla
 
 
 def purge_and_reclaim_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per day in every file left on storage after two purges and the removal of old versions."""
+    """Rows per day in all files left on storage after two purges and removing old versions."""
     run = sandbox_with(spark, data_dir, DEFAULT_TABLE)
     purge(run, start="2017-01-01")
     purge(run)
@@ -200,8 +210,8 @@ SELECT date_time, count(*) AS n_rows FROM ({sql.SURVIVING_PLAYS}) GROUP BY date_
 
 def purge_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each queued request removed from the four tables of the listening history."""
-    run = sandbox_with(spark, data_dir, *STANDARD_POLICY.tables)
-    return apply_requests(run, read_dataset(spark, data_dir, "purge_request"))
+    with sandbox_with(spark, data_dir, *STANDARD_POLICY.tables) as run:
+        return apply_requests(run, read_dataset(spark, data_dir, "purge_request"))
 
 
 DELETED_PER_REQUEST_SQL = f"""
@@ -237,7 +247,8 @@ def purge_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "orders": Expiry("1996-07-11", "1997-05-01", "o_orderdate"),
         "events": Expiry("2024-01-10", "2024-01-20", "ts", Match.DAY),
     }
-    return purge_tables(sandbox_with(spark, data_dir, *expiries), expiries)
+    with sandbox_with(spark, data_dir, *expiries) as run:
+        return purge_tables(run, expiries)
 
 
 RECONCILED_TABLES_SQL = "\nUNION ALL\n".join(
@@ -273,7 +284,7 @@ def purge_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw exports after retention: surviving lines typed, unreadable lines quarantined."""
     target = f"{Sandbox(spark).folder}/exports"
     purge_exports(read_dataset(spark, data_dir, "play_day_export"), target, EXACT)
-    return read_sorted_exports(spark, target).select("file_id", "line_no", "status", *PLAY_DAY_FIELDS)
+    return spark.read.parquet(target).select("file_id", "line_no", "status", *PLAY_DAY_FIELDS)
 
 
 SORTED_EXPORT_LINES_SQL = f"""

@@ -29,6 +29,18 @@ def named_day(text: str) -> str:
     return f"CASE WHEN {written} >= '0001' THEN try_cast({written} AS DATE) END"
 
 
+def day_ledger(table: str, day: str) -> str:
+    """`day`, `n_deleted`, `rows_after` of the standard range, given each row's day."""
+    return f"""
+WITH per_day AS (SELECT {day} AS dated, count(*) AS n FROM {table} GROUP BY dated)
+SELECT day,
+       coalesce((SELECT n FROM per_day WHERE dated = day), 0) AS n_deleted,
+       (SELECT CAST(coalesce(sum(n), 0) AS BIGINT) FROM per_day
+        WHERE (dated BETWEEN DATE '2016-07-11' AND day) IS NOT TRUE) AS rows_after
+FROM ({days()})
+"""
+
+
 def log_lines(runs: str) -> str:
     """`run_id`, `seq`, `line` for a relation of `run_id`, `table_name`, `start_day`."""
     return f"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from enum import StrEnum
@@ -17,9 +17,9 @@ DEFAULT_END = date(2017, 5, 1)
 DEFAULT_TABLE = "user_album_play_day"
 DEFAULT_COLUMN = "date_time"
 
-# Both patterns mean the same to Python and to Spark. There is no year 0000.
-DAY_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-TABLE_PATTERN = r"[A-Za-z0-9_]+"
+# Spark reads these classes as ASCII only; Python needs re.ASCII for that. There is no year 0000.
+DAY_PATTERN = r"(?!0000)\d\d\d\d-\d\d-\d\d"
+TABLE_PATTERN = r"\w+"
 
 
 def parse_day(value: date | str) -> date:
@@ -27,7 +27,7 @@ def parse_day(value: date | str) -> date:
     if isinstance(value, date) and not isinstance(value, datetime):
         return value
     problem = InvalidArgument(f"{value!r} is not a real date written YYYY-MM-DD")
-    if not isinstance(value, str) or not re.fullmatch(DAY_PATTERN, value):
+    if not isinstance(value, str) or not re.fullmatch(DAY_PATTERN, value, re.ASCII):
         raise problem
     try:
         return date.fromisoformat(value)
@@ -37,7 +37,7 @@ def parse_day(value: date | str) -> date:
 
 def check_table_name(name: str) -> str:
     """Return the name if it is safe to put into a statement and into a log line."""
-    if not isinstance(name, str) or not re.fullmatch(TABLE_PATTERN, name):
+    if not isinstance(name, str) or not re.fullmatch(TABLE_PATTERN, name, re.ASCII):
         raise InvalidArgument(f"{name!r} is not a table name of letters, digits and underscores")
     return name
 
@@ -59,6 +59,7 @@ class Expiry:
     Days may be given as dates or as YYYY-MM-DD. A start on or after the end is an empty range.
     Rows without a date never expire. `zone` is the IANA time zone whose days count for a column
     of instants; without one, the session's zone is used. Other column types ignore it.
+    With `only`, the days of the range that are not among these are left alone.
     """
 
     start: date = DEFAULT_START
@@ -66,37 +67,56 @@ class Expiry:
     column: str = DEFAULT_COLUMN
     match: Match = Match.EXACT
     zone: str | None = None
+    only: frozenset[date] | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "start", parse_day(self.start))
         object.__setattr__(self, "end", parse_day(self.end))
-        try:
-            object.__setattr__(self, "match", Match(self.match))
-        except ValueError as error:
-            raise InvalidArgument(f"match must be 'exact' or 'day', not {self.match!r}") from error
+        object.__setattr__(self, "match", _parse_match(self.match))
         if self.zone is not None:
-            try:
-                ZoneInfo(self.zone)
-            except (ZoneInfoNotFoundError, ValueError, OSError) as error:
-                raise InvalidArgument(f"{self.zone!r} is not a known time zone") from error
+            _check_zone(self.zone)
+        if self.only is not None:
+            inside = (day for day in map(parse_day, self.only) if self.start <= day < self.end)
+            object.__setattr__(self, "only", frozenset(inside))
 
     @property
     def n_days(self) -> int:
-        """The number of days in the range."""
-        return max(0, (self.end - self.start).days)
+        """The number of days that expire."""
+        return max(0, (self.end - self.start).days) if self.only is None else len(self.only)
+
+    def days(self) -> Iterator[date]:
+        """The days that expire, ascending."""
+        if self.only is not None:
+            return iter(sorted(self.only))
+        return (self.start + timedelta(days=offset) for offset in range(self.n_days))
 
     def starting(self, start: date | str) -> Expiry:
         """The same rule from another first day."""
         return replace(self, start=start)
 
+    def until(self, end: date | str) -> Expiry:
+        """The same rule with another end."""
+        return replace(self, end=end)
+
+    def on_days(self, days: Iterable[date | str]) -> Expiry:
+        """The same column and matching for just these days, which need not adjoin."""
+        chosen = frozenset(map(parse_day, days))
+        if not chosen:
+            return self.until(self.start)
+        if date.max in chosen:
+            raise InvalidArgument(f"{date.max} cannot expire, because no day follows it")
+        start, end = min(chosen), max(chosen) + timedelta(days=1)
+        unbroken = len(chosen) == (end - start).days
+        return replace(self, start=start, end=end, only=None if unbroken else chosen)
+
     def steps(self, step_days: int | None = None) -> Iterator[Expiry]:
         """Cut the range into ascending steps of at most `step_days`; there is always one."""
         if step_days is not None and step_days < 1:
             raise InvalidArgument(f"a step must cover at least one day, not {step_days}")
         rest = self
-        while step_days is not None and rest.n_days > step_days:
+        while step_days is not None and (rest.end - rest.start).days > step_days:
             cut = rest.start + timedelta(days=step_days)
-            yield replace(rest, end=cut)
+            yield rest.until(cut)
             rest = rest.starting(cut)
         yield rest
 
@@ -110,14 +130,28 @@ class Policy:
     """
 
     tables: tuple[str, ...]
+    expiry: Expiry
     default_table: str = DEFAULT_TABLE
-    expiry: Expiry = Expiry()
 
     def __post_init__(self) -> None:
         for name in (*self.tables, self.default_table):
             check_table_name(name)
 
 
+def _parse_match(value: Match | str) -> Match:
+    try:
+        return Match(value)
+    except ValueError as error:
+        raise InvalidArgument(f"match must be 'exact' or 'day', not {value!r}") from error
+
+
+def _check_zone(zone: str) -> None:
+    try:
+        ZoneInfo(zone)
+    except (ZoneInfoNotFoundError, ValueError, OSError) as error:
+        raise InvalidArgument(f"{zone!r} is not a known time zone") from error
+
+
 # The audio service's listening history, and the zone in which the service counts its days.
 SERVICE_ZONE = "Europe/Berlin"
 STANDARD_POLICY = Policy(

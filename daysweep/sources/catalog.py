@@ -10,16 +10,17 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from daysweep.errors import InvalidArgument
+from daysweep.errors import InvalidArgument, TableChanged
 from daysweep.functions.columns import column, quoted
 from daysweep.rules import check_table_name
-from daysweep.sources.storage import file_path, parent_of, unique_name, without_globs
+from daysweep.sources.storage import Storage, file_path, parent_of, unique_name, without_globs
 
 PARTITION_NAME = "_partition_name"
 
@@ -39,7 +40,9 @@ class StoredTable:
     location: str
     file_format: str
     options: Mapping[str, str]
+    columns: Sequence[Mapping]
     partition_columns: tuple[str, ...]
+    bucketed: bool
     managed: bool
 
     @classmethod
@@ -56,7 +59,9 @@ class StoredTable:
             file_format=_file_format(facts),
             location=facts["location"].rstrip("/"),
             options=facts.get("storage_properties", {}),
+            columns=facts["columns"],
             partition_columns=tuple(facts.get("partition_columns", ())),
+            bucketed="bucket_columns" in facts,
             managed=facts["type"] == "MANAGED",
         )
 
@@ -65,6 +70,11 @@ class StoredTable:
         """The name to use in statements."""
         return qualified_name(self.database, self.name)
 
+    @property
+    def schema(self) -> StructType:
+        """The table's schema, as of the last time that this session read it."""
+        return self.spark.table(self.sql_name).schema
+
     @property
     def home(self) -> str:
         """The folder in which the table began."""
@@ -83,24 +93,43 @@ class StoredTable:
         """The same table as the catalog describes it now."""
         return StoredTable.find(self.spark, self.database, self.name)
 
+    def check_unchanged(self) -> None:
+        """Raise TableChanged if the table has since been moved or given other columns."""
+        if self.current() != self:
+            raise TableChanged(f"{self.name} was moved or altered while it was being purged")
+
+    def refresh(self) -> None:
+        """Make the session forget what it knew about the table's columns and files."""
+        self.spark.catalog.refreshTable(self.sql_name)
+
     def read(self) -> DataFrame:
         """The table's rows, with whatever other sessions have changed."""
-        self.spark.catalog.refreshTable(self.sql_name)
+        self.refresh()
         return self.spark.table(self.sql_name)
 
-    def read_files(self, paths: Iterable[str]) -> DataFrame:
-        """Files or folders of an unpartitioned table. Files added afterwards never show up."""
-        schema = self.spark.table(self.sql_name).schema
-        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
-        return reader.load([without_globs(path) for path in paths])
+    def snapshot(self, schema: StructType | None = None) -> DataFrame:
+        """The files that an unpartitioned table has now. Files added afterwards never show up."""
+        folders = [self.location] if Storage(self.spark).exists(self.location) else []
+        return self.read_files(folders, schema)
+
+    def read_files(self, paths: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        """Some files of an unpartitioned table, with its own schema or with another."""
+        reader = self.spark.read.format(self.file_format).options(**self.options)
+        return reader.schema(schema or self.schema).load([without_globs(path) for path in paths])
 
     def insert(self, rows: DataFrame) -> None:
         """Append rows, matching columns by name."""
-        names = self.spark.table(self.sql_name).columns
+        names = self.schema.names
         if sorted(map(str.lower, names)) != sorted(map(str.lower, rows.columns)):
             raise InvalidArgument(f"{self.name} has the columns {names}, not {rows.columns}")
         rows.select(*map(column, names)).write.insertInto(self.sql_name)
 
+    def add_files(self, rows: DataFrame) -> None:
+        """Append rows to an unpartitioned table, with extra columns that only the files keep."""
+        writer = rows.write.format(self.file_format).options(**self.options)
+        writer.mode("append").save(self.location)
+        self.refresh()
+
     @contextmanager
     def twin(self, folder: str) -> Iterator[StoredTable]:
         """A passing table in `folder` with this one's schema, format, partitioning and buckets.
@@ -108,21 +137,12 @@ class StoredTable:
         It is external, so its files stay when it leaves the catalog.
         """
         name = f"{self.name}__staged_{unique_name()}"
-        sql_name = qualified_name(self.database, name)
-        self.spark.sql(f"CREATE TABLE {sql_name} LIKE {self.sql_name} LOCATION ?", [folder])
+        twin = replace(self, name=name, location=folder, managed=False)
+        self.spark.sql(f"CREATE TABLE {twin.sql_name} LIKE {self.sql_name} LOCATION ?", [folder])
         try:
-            yield StoredTable(
-                self.spark,
-                self.database,
-                name,
-                folder,
-                self.file_format,
-                self.options,
-                self.partition_columns,
-                managed=False,
-            )
+            yield twin
         finally:
-            self.spark.sql(f"DROP TABLE {sql_name}")
+            self.spark.sql(f"DROP TABLE {twin.sql_name}")
 
     def set_location(self, folder: str, partition: str | None = None) -> None:
         """Switch the table, or one partition, to the files in another folder."""
@@ -135,16 +155,24 @@ class StoredTable:
         The name is in the column PARTITION_NAME. Statements need it, because the catalog
         tells `hour=07` from `hour=7` although both read as the same number.
         """
-        schema = self.spark.table(self.sql_name).schema
+        schema = self.schema
         pieces = F.split("partition", "/")
         values = []
         for index, name in enumerate(self.partition_columns):
             escaped = F.substring_index(pieces[index], "=", -1)
             text = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-            values.append(F.when(text != _NULL_PARTITION, text.cast(schema[name].dataType)).alias(name))
+            value = F.when(text != _NULL_PARTITION, text.cast(schema[name].dataType))
+            values.append(value.alias(name))
         listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}")
         return listed.select(F.col("partition").alias(PARTITION_NAME), *values)
 
+    def add_partition(self, partition: str, folder: str) -> None:
+        """Make the files in a folder a partition of the table, unless it has that partition."""
+        clause, values = self._partition_clause(partition)
+        self.spark.sql(
+            f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {clause} LOCATION ?", [*values, folder]
+        )
+
     def drop_partitions(self, partitions: Sequence[str]) -> None:
         """Drop partitions in the given order. Spark removes their files if the table is managed."""
         for offset in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
@@ -172,21 +200,20 @@ def files_of(rows: DataFrame) -> frozenset[str]:
 
 
 def create_table(
-    spark: SparkSession, database: str, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    spark: SparkSession,
+    database: str,
+    name: str,
+    schema: StructType,
+    partition_by: Sequence[str] = (),
+    exist_ok: bool = False,
 ) -> StoredTable:
-    """Store rows as a new managed Parquet table. An existing table is never replaced.
-
-    Rows are gathered by partition to avoid a small file per task and partition. The rebalance lets
-    Spark split an oversized partition over many tasks again.
-    """
-    sql_name = qualified_name(database, name)
-    if not partition_by:
-        rows.write.format("parquet").saveAsTable(sql_name)
-        return StoredTable.find(spark, database, name)
-    rows.limit(0).write.format("parquet").partitionBy(*partition_by).saveAsTable(sql_name)
-    table = StoredTable.find(spark, database, name)
-    table.insert(rows.hint("rebalance", *map(column, partition_by)))
-    return table
+    """Make an empty managed Parquet table. An existing table is never replaced."""
+    spark.sql(
+        f"CREATE TABLE {'IF NOT EXISTS' if exist_ok else ''} {qualified_name(database, name)} "
+        f"({schema.toNullable().toDDL()}) USING parquet "
+        + (f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else "")
+    )
+    return StoredTable.find(spark, database, name)
 
 
 def _file_format(facts: Mapping) -> str:

@@ -1,10 +1,12 @@
-"""The stored progress log: a folder of Parquet files that only ever grows."""
+"""The stored progress log, a folder of Parquet files that only ever grows, and its text form."""
 
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daysweep.sources.storage import Storage, unique_name, without_globs
+from daysweep.sources.storage import Storage, unique_name, unmarked_writer, without_globs
+from daysweep.sources.text import read_lines
 
 LOG_SCHEMA = "log_id bigint, line_no bigint, line string"
 
@@ -28,3 +30,23 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     """All lines appended so far; none if the log has not been started."""
     reader = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True)
     return reader.parquet(*([without_globs(path)] if Storage(spark).exists(path) else []))
+
+
+def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
+    """Plain-text logs as `log_id`, `line_no`, `line`, ready to be examined or appended.
+
+    Each file is one log. Its id comes from its path, and is negative so that it sorts before the
+    runs that this library logs.
+    """
+    log_id = -1 - F.shiftrightunsigned(F.xxhash64("file"), 1)
+    return read_lines(spark, path).select(log_id.alias("log_id"), "line_no", "line")
+
+
+def write_text_log(log: DataFrame, target: str) -> None:
+    """Write a log as plain text, run after run, into a new folder.
+
+    The lines are sorted by range, so even one very long log is written by many tasks. The files
+    make up the text in the order of their names.
+    """
+    with Storage(log.sparkSession).publishing(target) as hidden:
+        unmarked_writer(log.orderBy("log_id", "line_no").select("line")).text(hidden)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from daysweep.errors import InvalidArgument, RetentionError
 
@@ -110,6 +110,11 @@ class Storage:
         return file_system, file_system.makeQualified(hadoop_path)
 
 
+def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves marking the folder as complete to `Storage.publishing`."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
 def unique_name() -> str:
     """A name that sorts by the time at which it was chosen."""
     return f"{datetime.now(UTC):%Y%m%d%H%M%S}_{uuid.uuid4().hex[:12]}"

@@ -1,47 +1,31 @@
 """Keep the running figures of a streaming aggregation in a table, one row per key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from daysweep.errors import InvalidArgument
 from daysweep.jobs.reclaim import reclaim_storage
 from daysweep.jobs.run import Run
-from daysweep.sources.catalog import files_of, qualified_name
-from daysweep.sources.datasets import figures
+from daysweep.sources.catalog import files_of
 from daysweep.streaming.streams import Schedule
 
 
-def keep_stored(
-    run: Run, aggregate: DataFrame, table: str, keys: Sequence[str], schedule: Schedule
-) -> StreamingQuery:
+def keep_stored(run: Run, aggregate: DataFrame, table: str, schedule: Schedule) -> StreamingQuery:
     """Start the stream; the table is created if need be, and readers always see a whole batch.
 
-    A batch holds the new totals of the keys that it changed, not increments. Writing it a second
-    time after a restart therefore changes nothing.
+    Each batch writes the current totals straight from the stream's state, not increments, and the
+    table is switched to them. Writing a batch again after a restart therefore changes nothing.
     """
-    if not run.spark.catalog.tableExists(qualified_name(run.database, table)):
-        run.store(table, figures(run.spark, [], aggregate.schema.toDDL()))
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            if changed.count():
-                _upsert(run, table, changed, keys)
-        finally:
-            changed.unpersist()
-
-    return schedule.writer(aggregate).outputMode("update").foreachBatch(write_batch).start()
-
-
-def _upsert(run: Run, name: str, changed: DataFrame, keys: Sequence[str]) -> None:
-    # Versions are removed one batch late, so that queries under way can finish.
-    reclaim_storage(run, name)
-    table = run.table(name)
-    stored = table.read()
-    unchanged = stored.join(changed, list(keys), "left_anti")
-    files = files_of(stored)
-    with run.staging(table) as version:
-        version.staged.insert(unchanged.unionByName(changed).hint("rebalance"))
-        version.publish()
-    run.retire(table, files, table.location)
+    if run.ensure_table(table, aggregate.schema).partition_columns:
+        raise InvalidArgument(f"{table} is partitioned, so it cannot be replaced in one step")
+
+    def write_batch(totals: DataFrame, batch_id: int) -> None:
+        # Versions are removed one batch late, so that queries under way can finish.
+        reclaim_storage(run, table)
+        stored = run.table(table)
+        with run.staging(stored) as version:
+            version.staged.insert(totals)
+            version.replace_table()
+        run.retire(stored, files_of(stored.snapshot()), stored.location)
+
+    return schedule.writer(aggregate).outputMode("complete").foreachBatch(write_batch).start()

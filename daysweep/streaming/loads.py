@@ -7,25 +7,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daysweep.errors import InvalidArgument
 from daysweep.functions.columns import column
-from daysweep.functions.matching import matched_day
+from daysweep.functions.matching import calendar_day
 from daysweep.jobs.run import Run
 from daysweep.operators.rows import deleted_rows, surviving_rows
 from daysweep.rules import Expiry
-from daysweep.sources.catalog import qualified_name
 from daysweep.streaming.figures import keep_stored
 from daysweep.streaming.streams import Schedule
 
+BATCH_COLUMN = "load_batch"
+
 
 def load_unexpired(
     run: Run, arrivals: DataFrame, table: str, expiry: Expiry, schedule: Schedule
 ) -> StreamingQuery:
-    """Append a stream to a table of its own, without the rows that the purge has covered.
+    """Append a stream to a table, without the rows that the purge has covered.
 
-    There is no state and no shuffle, and Spark's file sink stores each row exactly once.
+    The table, created if need be, is partitioned by BATCH_COLUMN and by any other columns. A batch
+    becomes visible as new partitions, so one that is delivered again adds nothing. Spark's file
+    sink would be as exact, but its tables cannot be purged later. There is no state and no shuffle.
     """
-    writer = schedule.writer(surviving_rows(arrivals, expiry)).format("parquet")
-    return writer.toTable(qualified_name(run.database, table))
+    unexpired = surviving_rows(arrivals, expiry)
+    schema = unexpired.withColumn(BATCH_COLUMN, F.lit("")).schema
+    stored = run.ensure_table(table, schema, [BATCH_COLUMN])
+    if BATCH_COLUMN not in stored.partition_columns:
+        raise InvalidArgument(f"{table} must be partitioned by {BATCH_COLUMN} to take a stream")
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        # Batch ids repeat between streams, whereas a stream's id stays with its checkpoint.
+        stream_id = run.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with run.staging(stored) as version:
+            version.staged.insert(rows.withColumn(BATCH_COLUMN, F.lit(f"{stream_id}_{batch_id}")))
+            with run.lock(stored):
+                version.add_partitions()
+
+    return schedule.writer(unexpired).foreachBatch(write_batch).start()
 
 
 def count_expired(
@@ -42,7 +59,7 @@ def count_expired(
     """
     per_day = (
         deleted_rows(arrivals, expiry)
-        .groupBy(matched_day(arrivals, expiry).alias("day"))
+        .groupBy(calendar_day(arrivals, expiry).alias("day"))
         .agg(F.count("*").alias("n_rows"), F.max(column(clock_column)).alias("last_loaded_at"))
     )
-    return keep_stored(run, per_day, table, ["day"], schedule)
+    return keep_stored(run, per_day, table, schedule)

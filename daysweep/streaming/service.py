@@ -40,4 +40,4 @@ def follow_logs(
 
     The state is three numbers per log and table, however many lines they have.
     """
-    return keep_stored(run, log_progress(lines, expiry), table, ["log_id", "table_name"], schedule)
+    return keep_stored(run, log_progress(lines, expiry), table, schedule)
