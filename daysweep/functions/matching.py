@@ -79,11 +79,11 @@ def is_expired(rows: DataFrame, expiry: Expiry) -> Column:
 def survives(rows: DataFrame, expiry: Expiry) -> Column:
     """True for the rows to keep, those without a date among them; never null."""
     value, kind = column(expiry.column), date_type(rows, expiry.column)
-    kept = ~is_expired(rows, expiry)
-    if kind == INSTANT and expiry.match is Match.DAY and expiry.only is None:
+    if kind == INSTANT and expiry.match is Match.DAY and expiry.only is None and expiry.n_days:
         # The scan cannot evaluate a time zone, but it can skip what expires in every zone.
-        kept &= value.isNull() | ~_in_utc_range(value, expiry, margin_days=-1)
-    return kept
+        worth_reading = value.isNull() | ~_in_utc_range(value, expiry, margin_days=-1)
+        return worth_reading & F.coalesce(~_in_range(value, kind, expiry), F.lit(True))
+    return ~is_expired(rows, expiry)
 
 
 def months_touched(month_column: str, expiry: Expiry) -> Column:

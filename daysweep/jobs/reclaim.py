@@ -4,8 +4,8 @@ A purge leaves the old files where they are, for queries under way and as a way
 removes only folders that the same run has made. Older ones it names, for their owner to remove.
 """
 
-from daysweep.jobs.run import RetiredFolder, Run
-from daysweep.sources.catalog import files_of
+from daysweep.jobs.run import Run
+from daysweep.sources.catalog import StoredTable, files_of
 from daysweep.sources.storage import is_within, parent_of
 
 
@@ -17,31 +17,25 @@ def reclaim_storage(run: Run, table: str) -> list[str]:
     """
     stored = run.table(table)
     retired = run.retired[stored.name]
-    if not retired:
-        return []
-    in_use = {stored.location, *map(parent_of, files_of(stored.read()))}
-
-    def removable(old: RetiredFolder) -> bool:
-        return (
-            run.storage.owns(old.folder)
-            and not any(is_within(folder, old.folder) for folder in in_use)
-            and run.storage.files_under(old.folder) <= old.files
-        )
-
-    for old in list(retired):
-        if removable(old):
+    owned = [old for old in retired if run.storage.owns(old.folder)]
+    in_use = {stored.location, *_folders_read(stored)} if owned else set()
+    for old in owned:
+        needed = any(is_within(folder, old.folder) for folder in in_use)
+        if not needed and run.storage.files_under(old.folder) <= old.files:
             run.storage.remove(old.folder)
             retired.remove(old)
     return [old.folder for old in retired]
 
 
-def unused_folders(run: Run, table: str) -> list[str]:
+def unused_folders(table: StoredTable) -> list[str]:
     """The table's folders, from any run, that hold data files which the table no longer reads.
 
     The work of a purge that is running right now looks the same, so ask when none is.
     """
-    stored = run.table(table)
-    on_storage = run.storage.files_under(stored.home) | run.storage.files_under(
-        stored.versions_folder
-    )
-    return sorted(set(map(parent_of, on_storage)) - set(map(parent_of, files_of(stored.read()))))
+    storage = Storage(table.spark)
+    on_storage = storage.files_under(table.home) | storage.files_under(table.versions_folder)
+    return sorted(set(map(parent_of, on_storage)) - _folders_read(table))
+
+
+def _folders_read(table: StoredTable) -> set[str]:
+    return set(map(parent_of, files_of(table.read())))

@@ -13,17 +13,20 @@ def read_lines(spark: SparkSession, path: str, as_one_text: bool = False) -> Dat
     through the files in the order of their names.
 
     A large file is read in many blocks at once. Each block numbers its own lines and is then told
-    how many came before it, so the window below sees one row per block, never the lines.
+    how many came before it, so the window below sees one row per block, never the lines. The lines
+    are stored first, because their positions depend on how the files happen to be split. The
+    blocks are stored so that Spark knows their size, and broadcasts them if that is small enough.
     """
+    scratch = Storage(spark).scratch_folder()
     files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    lines = _stored(
-        files.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
+    positioned = files.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line"),
     )
+    lines = _stored(positioned, f"{scratch}/lines")
+
     in_order = Window.partitionBy(*([] if as_one_text else ["file"])).orderBy("file", "block")
     last_line_no = F.sum("n_lines").over(in_order)
     blocks = (
@@ -31,13 +34,10 @@ def read_lines(spark: SparkSession, path: str, as_one_text: bool = False) -> Dat
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
         .select("file", "block", (last_line_no - F.col("last_position")).alias("offset"))
     )
-    line_no = F.col("position") + F.col("offset")
-    return lines.join(blocks, ["file", "block"]).select("file", line_no.alias("line_no"), "line")
+    placed = lines.join(_stored(blocks, f"{scratch}/blocks"), ["file", "block"])
+    return placed.select("file", (F.col("position") + F.col("offset")).alias("line_no"), "line")
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """Positions depend on how the files were split, so they are fixed before being used twice."""
-    spark = rows.sparkSession
-    folder = f"{Storage(spark).scratch_folder()}/lines"
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(without_globs(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(without_globs(folder))

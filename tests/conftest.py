@@ -1,13 +1,14 @@
 """Shared fixtures. The session's zone is neither UTC nor the service's, so that leaks show."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from daysweep import Sandbox, build_session
+from tests.helpers import plays
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
         "local[4,2]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -27,6 +29,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, str], None]]:
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(key: str, value: str) -> None:
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture
 def run(spark) -> Iterator[Sandbox]:
     with Sandbox(spark) as sandbox:
@@ -36,3 +52,15 @@ def run(spark) -> Iterator[Sandbox]:
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(params=[[], ["date_time"], ["id"]], ids=["unpartitioned", "by day", "by id"])
+def layout(request) -> list[str]:
+    """Each kind of partitioning that a purge treats differently."""
+    return request.param
+
+
+@pytest.fixture
+def stored_plays(run, layout) -> None:
+    """The table `plays`, in each layout."""
+    run.store("plays", plays(run.spark), layout)
