@@ -32,6 +32,9 @@ from daysweep.rules import STANDARD_POLICY, Expiry, Match, Policy
 from daysweep.session import build_session
 from daysweep.sources.database import Database
 from daysweep.sources.log import append_log, read_log
+from daysweep.streaming.loads import count_expired, load_unexpired
+from daysweep.streaming.service import follow_logs, serve_requests
+from daysweep.streaming.streams import Schedule, read_arrivals
 
 __all__ = [
     "STANDARD_POLICY",
@@ -47,6 +50,7 @@ __all__ = [
     "RetentionError",
     "Run",
     "Sandbox",
+    "Schedule",
     "TableChanged",
     "TableLocked",
     "TablesFailed",
@@ -55,12 +59,15 @@ __all__ = [
     "archive_and_purge",
     "archiving",
     "build_session",
+    "count_expired",
     "create_archive",
     "day_spine",
     "delete_day",
     "delete_log",
     "deleted_counts",
     "deleted_rows",
+    "follow_logs",
+    "load_unexpired",
     "on_day",
     "purge",
     "purge_database_table",
@@ -70,10 +77,12 @@ __all__ = [
     "purge_table",
     "purge_tables",
     "purge_with_ledger",
+    "read_arrivals",
     "read_log",
     "reclaim_storage",
     "repair_finished_days",
     "resume_purge",
+    "serve_requests",
     "stop_at",
     "surviving_rows",
     "time_limit",

@@ -4,10 +4,19 @@ from argparse import ArgumentParser
 from collections.abc import Callable
 
 from daysweep.cli import commands
+from daysweep.jobs.run import LOCK_WAIT_SECONDS
 from daysweep.rules import STANDARD_POLICY, Match
 
 _STANDARD = STANDARD_POLICY.expiry
 
+# Arguments that only some commands take, but that their shared code reads.
+_UNLESS_GIVEN = {
+    "database": None,
+    "lock_wait": LOCK_WAIT_SECONDS,
+    "named_table": None,
+    "start": None,
+}
+
 
 def build_parser() -> ArgumentParser:
     """The parser of the whole command line. The function to call ends up in `command`."""
@@ -16,20 +25,20 @@ def build_parser() -> ArgumentParser:
 
     def add(name: str, command: Callable, *groups: Callable[[ArgumentParser], None]):
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command, database=None, log=None, start=None)
+        subparser.set_defaults(command=command, **_UNLESS_GIVEN)
         for add_group in groups:
             add_group(subparser)
         return subparser
 
-    add("purge", commands.purge, _start_and_table, _rule, _catalog, _log, _purge_options)
+    add("purge", commands.purge, _start_and_table, _rule, _run, _purge_options)
 
     preview = add("preview", commands.preview, _start_and_table, _rule, _catalog, _report)
     preview.add_argument("--show", choices=commands.PREVIEWS, default="days")
 
-    tables = add("purge-tables", commands.purge_many, _catalog, _log, _report)
+    tables = add("purge-tables", commands.purge_many, _run, _report)
     tables.add_argument("rules", help="a TOML file with one section per table")
 
-    requests = add("purge-requests", commands.purge_requests, _queue, _catalog, _log, _report)
+    requests = add("purge-requests", commands.purge_requests, _queue, _run, _report)
     requests.add_argument("--checkpoint", help="take only new requests, remembering them here")
     requests.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
@@ -56,7 +65,9 @@ def build_parser() -> ArgumentParser:
 
 def _start_and_table(parser: ArgumentParser) -> None:
     parser.add_argument("start", nargs="?", help=f"first day to delete (default {_STANDARD.start})")
-    parser.add_argument("table", nargs="?", help=f"default {STANDARD_POLICY.default_table}")
+    table = parser.add_mutually_exclusive_group()
+    table.add_argument("table", nargs="?", help=f"default {STANDARD_POLICY.default_table}")
+    table.add_argument("--table", dest="named_table", metavar="TABLE", help="without a start day")
 
 
 def _table(parser: ArgumentParser) -> None:
@@ -102,6 +113,12 @@ def _purge_options(parser: ArgumentParser) -> None:
     parser.add_argument("--scope", help="an SQL condition that selects the partitions to look at")
 
 
+def _run(parser: ArgumentParser) -> None:
+    _catalog(parser)
+    _log(parser)
+    parser.add_argument("--lock-wait", type=float, help="seconds to wait for a lock (%(default)s)")
+
+
 def _catalog(parser: ArgumentParser) -> None:
     parser.add_argument("--database", help="in Spark's catalog (default: the current one)")
 

@@ -12,7 +12,13 @@ from daysweep.jobs.batch import apply_requests, purge_tables
 from daysweep.jobs.change import PurgeResult, no_guard, time_limit
 from daysweep.jobs.database import purge_database_table
 from daysweep.jobs.folders import purge_exports, purge_folder
-from daysweep.jobs.purge import purge_older_than, purge_table, repair_finished_days, resume_purge
+from daysweep.jobs.purge import (
+    purge_older_than,
+    purge_table,
+    purgeable_table,
+    repair_finished_days,
+    resume_purge,
+)
 from daysweep.jobs.reclaim import reclaim_storage, unused_folders
 from daysweep.jobs.run import Run
 from daysweep.operators import counts, logs
@@ -48,9 +54,10 @@ def purge(spark: SparkSession, args: Namespace) -> None:
     """Delete a range of days from a table, and log them."""
     run, table, expiry = _run(spark, args), _table_name(args), _expiry(args)
     if args.start and (args.repair or args.keep_days is not None):
-        raise InvalidArgument("--repair and --keep-days choose the days; leave the start empty")
+        raise InvalidArgument("--repair and --keep-days choose the days; name the table with --table")
     guard = no_guard if args.time_limit is None else time_limit(args.time_limit)
     if args.archive:
+        purgeable_table(run, table, expiry)
         create_archive(run, table, args.archive)
         guard = archiving(run, table, args.archive, guard)
     scope = F.expr(args.scope) if args.scope else None
@@ -148,11 +155,11 @@ def unlock(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run(spark: SparkSession, args: Namespace) -> Run:
-    return Run(spark, args.log, args.database)
+    return Run(spark, args.log, args.database, args.lock_wait)
 
 
 def _table_name(args: Namespace) -> str:
-    return args.table or STANDARD_POLICY.default_table
+    return args.table or args.named_table or STANDARD_POLICY.default_table
 
 
 def _table(spark: SparkSession, args: Namespace) -> StoredTable:

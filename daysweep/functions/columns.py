@@ -1,6 +1,6 @@
 """Refer to columns by names that may hold any character."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -17,11 +17,16 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def is_case_sensitive(spark: SparkSession) -> bool:
+    """Whether the session tells names apart by their case."""
+    return spark.conf.get("spark.sql.caseSensitive").lower() == "true"
+
+
 def field_of(rows: DataFrame, name: str) -> StructField:
     """Look a column up the way Spark resolves it, and return it as the schema spells it."""
     fields = rows.schema.fields
     found = [field for field in fields if field.name == name]
-    if not found and rows.sparkSession.conf.get("spark.sql.caseSensitive") == "false":
+    if not found and not is_case_sensitive(rows.sparkSession):
         found = [field for field in fields if field.name.lower() == name.lower()]
     if len(found) != 1:
         raise InvalidArgument(f"expected one column {name!r} among {rows.columns}")

@@ -3,21 +3,23 @@
 Two tables cannot change in one step, so a run may stop with its rows in both. Comparing values
 would not tell the next run what is archived already, because equal rows may be separate rows. So
 the archive's files also record from which file and position each row came, and a run adds what is
-missing. The archive table does not show those two columns, and is only ever appended to.
+missing. The archive table does not show those columns, and is only ever appended to.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daysweep.errors import CountMismatch, InvalidArgument
+from daysweep.functions.matching import is_expired
 from daysweep.jobs.change import Guard, PendingPurge, PurgeResult, no_guard
+from daysweep.jobs.counting import confirm_counts
 from daysweep.jobs.purge import purge_table
 from daysweep.jobs.run import Run
 from daysweep.operators.rows import deleted_rows
 from daysweep.rules import Expiry
 from daysweep.sources.catalog import StoredTable
 
-_SOURCE_FILE, _SOURCE_ROW = "_source_file", "_source_row"
+_SOURCE_PATH, _SOURCE_WRITTEN, _SOURCE_ROW = "_source_path", "_source_written", "_source_row"
 
 
 def create_archive(run: Run, table: str, archive: str) -> StoredTable:
@@ -65,33 +67,51 @@ def _column_types(table: StoredTable) -> dict[str, str]:
 
 
 def _complete_archive(archive: StoredTable, pending: PendingPurge) -> None:
-    rows = _with_origin(pending.rows)
-    n_archived = _count_archived(archive, rows)
+    """Add the pending rows that the archive lacks, and confirm that it then holds them all."""
+    rows, expiry = _with_origin(pending.rows), pending.expiry
+    n_archived = _count_archived(archive, rows, expiry)
     if n_archived < pending.n_deleted:
-        missing = deleted_rows(rows, pending.expiry)
+        missing = deleted_rows(rows, expiry)
         if n_archived:
             # Only a run that stopped inside its write, or rows loaded since, make this join needed.
-            origin = [_SOURCE_FILE, _SOURCE_ROW]
-            archived = deleted_rows(archive.snapshot(rows.schema), pending.expiry)
+            origin = [_SOURCE_PATH, _SOURCE_WRITTEN, _SOURCE_ROW]
+            archived = deleted_rows(archive.snapshot(rows.schema), expiry)
             missing = missing.join(archived.select(origin), origin, "left_anti")
         archive.add_files(missing)
-        n_archived = _count_archived(archive, rows)
-    if n_archived != pending.n_deleted:
-        raise CountMismatch(
-            f"{archive.name} holds {n_archived} of the present rows of {pending.table}, but "
-            f"{pending.n_deleted} are to go; was a run over another range left unfinished?"
-        )
+        n_archived = _count_archived(archive, rows, expiry)
+    confirm_counts(archive.name, pending.n_deleted, archived=n_archived)
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
     """The time of writing is part of a file's identity, because some loaders reuse file names."""
     metadata = rows.metadataColumn("_metadata")
-    file = F.xxhash64(metadata["file_path"], metadata["file_modification_time"])
-    return rows.withColumns({_SOURCE_FILE: file, _SOURCE_ROW: metadata["row_index"]})
+    return rows.withColumns(
+        {
+            _SOURCE_PATH: F.xxhash64(metadata["file_path"]),
+            _SOURCE_WRITTEN: F.unix_micros(metadata["file_modification_time"]),
+            _SOURCE_ROW: metadata["row_index"],
+        }
+    )
+
 
+def _count_archived(archive: StoredTable, rows: DataFrame, expiry: Expiry) -> int:
+    """How many archived rows came from the files behind `rows`. One row per file is joined.
 
-def _count_archived(archive: StoredTable, rows: DataFrame) -> int:
-    """How many archived rows came from the files behind `rows`. One row per file is joined."""
-    per_file = archive.snapshot(rows.schema).groupBy(_SOURCE_FILE).count()
-    present = rows.where(F.col(_SOURCE_ROW) == 0).select(_SOURCE_FILE)
-    return per_file.join(present, _SOURCE_FILE, "left_semi").agg(F.sum("count")).first()[0] or 0
+    Raises CountMismatch if any of them would survive: it would move to a new file, where a later
+    run could not tell that it is in the archive already.
+    """
+    file = [_SOURCE_PATH, _SOURCE_WRITTEN]
+    present = rows.where(F.col(_SOURCE_ROW) == 0).select(file)
+    # Whatever came from older files is skipped by its statistics, however large the archive grows.
+    recent = archive.snapshot(rows.schema).where(
+        F.col(_SOURCE_WRITTEN) >= present.agg(F.min(_SOURCE_WRITTEN)).scalar()
+    )
+    per_file = recent.groupBy(*file, is_expired(recent, expiry).alias("expired")).count()
+    totals = per_file.join(present, file, "left_semi").groupBy("expired").sum("count")
+    n_rows = dict(totals.collect())
+    if False in n_rows:
+        raise CountMismatch(
+            f"{archive.name} holds {n_rows[False]} rows that this purge would keep; "
+            "complete the unfinished run that archived them first"
+        )
+    return n_rows.get(True, 0)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -87,7 +88,12 @@ def _read_folder(
     """The rows, and the columns that come from subfolder names rather than from the files."""
     # Without merging, a column that only some files have would be lost in the copy.
     reader = spark.read.format(file_format).option("mergeSchema", True)
-    rows = reader.load(without_globs(folder))
+    try:
+        rows = reader.load(without_globs(folder))
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise InvalidArgument(f"the source {folder} holds no data files") from error
+        raise
     below = file_path(rows.inputFiles()[0]).removeprefix(folder).split("/")[:-1]
     subfolders = [piece.split("=")[0] for piece in below if "=" in piece]
     subfolders = [name for name in subfolders if name in rows.columns]

@@ -1,10 +1,13 @@
 """Purge one stored table: the central job, and the ways of choosing its range."""
 
 import logging
-from contextlib import AbstractContextManager, nullcontext
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import replace
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +21,15 @@ from daysweep.jobs.unpartitioned import rewrite_table
 from daysweep.operators.counts import day_ledger
 from daysweep.operators.logs import audit_finished, resume_days
 from daysweep.rules import DEFAULT_COLUMN, STANDARD_POLICY, Expiry, Match, Policy
+from daysweep.session import batched_listing
 from daysweep.sources.catalog import StoredTable
 from daysweep.sources.log import new_log_id
 
 logger = logging.getLogger(__name__)
 
+# How Spark, Hadoop and Java report it, depending on where the file was missed.
+_SIGNS_OF_A_MISSING_FILE = ("FILE_NOT_EXIST", "FileNotFoundException", "NoSuchFileException")
+
 
 def purge(
     run: Run,
@@ -145,9 +152,10 @@ def delete_expired(
     """
 
     def attempt(table: StoredTable, commit_lock: AbstractContextManager) -> dict[date, int]:
-        if table.partition_columns:
-            return purge_partitions(run, table, expiry, guard, commit_lock, scope)
-        return rewrite_table(run, table, expiry, guard, commit_lock)
+        with batched_listing(run.spark), _missing_files_as_conflict(table):
+            if table.partition_columns:
+                return purge_partitions(run, table, expiry, guard, commit_lock, scope)
+            return rewrite_table(run, table, expiry, guard, commit_lock)
 
     table = run.table(name)
     try:
@@ -157,3 +165,14 @@ def delete_expired(
         with run.lock(table):
             table.refresh()
             return attempt(table.current(), nullcontext())
+
+
+@contextmanager
+def _missing_files_as_conflict(table: StoredTable) -> Iterator[None]:
+    """A file that is listed but gone when it is read has been dropped by someone else."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if not any(sign in str(error) for sign in _SIGNS_OF_A_MISSING_FILE):
+            raise
+        raise TableChanged(f"{table.name} lost a file while it was being purged") from error

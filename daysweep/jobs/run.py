@@ -17,6 +17,8 @@ from daysweep.sources.lock import table_lock
 from daysweep.sources.log import append_log, new_log_id, read_log
 from daysweep.sources.storage import Storage, parent_of
 
+LOCK_WAIT_SECONDS = 3600
+
 
 @dataclass(frozen=True)
 class RetiredFolder:
@@ -65,7 +67,7 @@ class Run:
         spark: SparkSession,
         log_path: str,
         database: str | None = None,
-        lock_wait_seconds: float = 3600,
+        lock_wait_seconds: float = LOCK_WAIT_SECONDS,
         storage: Storage | None = None,
     ) -> None:
         self.spark = spark

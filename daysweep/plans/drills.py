@@ -21,6 +21,7 @@ from daysweep.plans import sql
 from daysweep.plans.previews import EXACT
 from daysweep.plans.rehearsals import sandbox_with
 from daysweep.rules import DEFAULT_COLUMN, DEFAULT_TABLE
+from daysweep.session import batched_listing
 from daysweep.sources.datasets import figures, read_dataset
 
 _NEW_YEAR = date(2017, 1, 1)
@@ -62,7 +63,7 @@ def purge_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     step_days = (_NEW_YEAR - EXACT.start).days
     attempts = []
-    with Sandbox(spark) as sandbox:
+    with Sandbox(spark) as sandbox, batched_listing(spark):
         plays = read_dataset(spark, data_dir, DEFAULT_TABLE)
         before = sandbox.store(DEFAULT_TABLE, plays, [DEFAULT_COLUMN]).read().count()
         for number, options in enumerate(({"guard": stop_at(_NEW_YEAR)}, {}), start=1):

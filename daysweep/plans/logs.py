@@ -15,6 +15,7 @@ from daysweep.plans import sql
 from daysweep.rules import DEFAULT_END, DEFAULT_START, DEFAULT_TABLE, Expiry
 from daysweep.sources.datasets import read_dataset
 from daysweep.sources.log import append_log, write_text_log
+from daysweep.sources.storage import Storage
 from daysweep.sources.text import read_lines
 
 
@@ -121,7 +122,7 @@ SELECT seq, line FROM ({sql.log_lines("runs")})
 
 def export_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logs written as one plain text, log after log, and read back as `line_no`, `line`."""
-    target = f"{Sandbox(spark).folder}/text"
+    target = f"{Storage(spark).scratch_folder()}/text"
     write_text_log(read_dataset(spark, data_dir, "purge_log"), target)
     return read_lines(spark, target, as_one_text=True).select("line_no", "line")
 

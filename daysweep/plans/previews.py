@@ -187,3 +187,11 @@ def estimate_purge_impact(spark: SparkSession, data_dir: str) -> DataFrame:
         EXACT,
         distinct={"approx_users": "user_id", "approx_albums": "album_id"},
     )
+
+
+EXACT_IMPACT_SQL = f"""
+SELECT CAST(date_trunc('month', date_time) AS DATE) AS month_start, count(*) AS n_rows,
+       count(DISTINCT user_id) AS n_users, count(DISTINCT album_id) AS n_albums
+FROM ({EXPIRED_PLAYS_SQL})
+GROUP BY ROLLUP (month_start)
+"""

@@ -29,6 +29,7 @@ from daysweep.plans.previews import EXACT, SHIPMENTS, WHOLE_DAYS, events_by_mont
 from daysweep.rules import DEFAULT_COLUMN, DEFAULT_TABLE, STANDARD_POLICY, Expiry, Match
 from daysweep.sources.datasets import dataset_path, read_dataset
 from daysweep.sources.log import append_log
+from daysweep.sources.storage import Storage
 
 
 def sandbox_with(spark: SparkSession, data_dir: str, *tables: str) -> Sandbox:
@@ -270,7 +271,7 @@ FROM (SELECT day, {sql.in_range("dated.day", *day_range)} AS expired
 
 def purge_shipments_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line items, purged as a plain folder of files into a new folder."""
-    target = f"{Sandbox(spark).folder}/lineitem"
+    target = f"{Storage(spark).scratch_folder()}/lineitem"
     purge_folder(spark, dataset_path(data_dir, "lineitem"), target, SHIPMENTS)
     return spark.read.parquet(target)
 
@@ -282,7 +283,7 @@ SELECT * FROM lineitem WHERE NOT {sql.in_range("l_shipdate", "1996-07-11", "1997
 
 def purge_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw exports after retention: surviving lines typed, unreadable lines quarantined."""
-    target = f"{Sandbox(spark).folder}/exports"
+    target = f"{Storage(spark).scratch_folder()}/exports"
     purge_exports(read_dataset(spark, data_dir, "play_day_export"), target, EXACT)
     return spark.read.parquet(target).select("file_id", "line_no", "status", *PLAY_DAY_FIELDS)
 

@@ -1,5 +1,8 @@
 """A Spark session suited to retention work. The library runs on any session it is given."""
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -8,6 +11,9 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# A cluster that scales up on demand may report only a few cores when a job begins.
+_LEAST_LISTING_TASKS = 32
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -15,3 +21,26 @@ def build_session(
     """Get or create the session. Without a master, spark-submit's settings decide."""
     builder = SparkSession.builder.appName("daysweep").config(map={**_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def lowered(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Keep a numeric setting at or below a limit for the block, and then put it back."""
+    chosen = spark.conf.get(setting, None)
+    if int(chosen or spark.conf.get(setting)) <= limit:
+        yield
+        return
+    spark.conf.set(setting, limit)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, chosen)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List many partitions per task. A task each, the default, takes longer to start than to run."""
+    n_tasks = max(_LEAST_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return lowered(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_tasks)

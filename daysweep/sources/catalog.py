@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daysweep.errors import InvalidArgument, TableChanged
-from daysweep.functions.columns import column, quoted
+from daysweep.functions.columns import column, is_case_sensitive, quoted
 from daysweep.rules import check_table_name
 from daysweep.sources.storage import Storage, file_path, parent_of, unique_name, without_globs
 
@@ -55,7 +55,7 @@ class StoredTable:
         return cls(
             spark=spark,
             database=database,
-            name=facts["table_name"],
+            name=name if is_case_sensitive(spark) else name.lower(),
             file_format=_file_format(facts),
             location=facts["location"].rstrip("/"),
             options=facts.get("storage_properties", {}),
@@ -146,8 +146,8 @@ class StoredTable:
 
     def set_location(self, folder: str, partition: str | None = None) -> None:
         """Switch the table, or one partition, to the files in another folder."""
-        clause, values = self._partition_clause(partition) if partition else ("", [])
-        self.spark.sql(f"ALTER TABLE {self.sql_name} {clause} SET LOCATION ?", [*values, folder])
+        clause, values = self._partition_clauses([partition] if partition else [])
+        self._alter(f"{clause} SET LOCATION :folder", folder=folder, **values)
 
     def partitions(self) -> DataFrame:
         """The partition columns of every partition, and its name as in `month=2016-07-01`.
@@ -168,25 +168,33 @@ class StoredTable:
 
     def add_partition(self, partition: str, folder: str) -> None:
         """Make the files in a folder a partition of the table, unless it has that partition."""
-        clause, values = self._partition_clause(partition)
-        self.spark.sql(
-            f"ALTER TABLE {self.sql_name} ADD IF NOT EXISTS {clause} LOCATION ?", [*values, folder]
-        )
+        clause, values = self._partition_clauses([partition])
+        self._alter(f"ADD IF NOT EXISTS {clause} LOCATION :folder", folder=folder, **values)
 
     def drop_partitions(self, partitions: Sequence[str]) -> None:
         """Drop partitions in the given order. Spark removes their files if the table is managed."""
         for offset in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
             batch = partitions[offset : offset + _PARTITIONS_PER_STATEMENT]
-            clauses, values = zip(*map(self._partition_clause, batch))
-            self.spark.sql(
-                f"ALTER TABLE {self.sql_name} DROP IF EXISTS {', '.join(clauses)}",
-                [value for group in values for value in group],
-            )
-
-    def _partition_clause(self, partition: str) -> tuple[str, list[str]]:
-        values = [unquote(piece.rsplit("=", 1)[1]) for piece in partition.split("/")]
-        markers = ", ".join(f"{quoted(name)} = ?" for name in self.partition_columns)
-        return f"PARTITION ({markers})", values
+            clauses, values = self._partition_clauses(batch)
+            self._alter(f"DROP IF EXISTS {clauses}", **values)
+
+    def _alter(self, change: str, **parameters: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.sql_name} {change}", parameters)
+
+    def _partition_clauses(self, partitions: Sequence[str]) -> tuple[str, dict[str, str]]:
+        """A `PARTITION (...)` clause for each name, and the values of the clauses' parameters.
+
+        The parameters have names, because Spark 4.1 binds five or more unnamed ones out of order.
+        """
+        clauses, values = [], {}
+        for partition in partitions:
+            conditions = []
+            for name, piece in zip(self.partition_columns, partition.split("/"), strict=True):
+                parameter = f"value_{len(values)}"
+                values[parameter] = unquote(piece.rsplit("=", 1)[1])
+                conditions.append(f"{quoted(name)} = :{parameter}")
+            clauses.append(f"PARTITION ({', '.join(conditions)})")
+        return ", ".join(clauses), values
 
 
 def qualified_name(database: str, table: str) -> str:

@@ -95,7 +95,8 @@ class Storage:
         shared = self._spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if shared:
             return shared
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        on_one_machine = re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master)
+        if not on_one_machine:
             raise InvalidArgument("set spark.checkpoint.dir to a folder that all executors share")
         return f"file:{tempfile.gettempdir()}"
 

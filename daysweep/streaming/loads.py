@@ -13,11 +13,14 @@ from daysweep.functions.matching import calendar_day
 from daysweep.jobs.run import Run
 from daysweep.operators.rows import deleted_rows, surviving_rows
 from daysweep.rules import Expiry
+from daysweep.session import lowered
 from daysweep.streaming.figures import keep_stored
 from daysweep.streaming.streams import Schedule
 
 BATCH_COLUMN = "load_batch"
 
+_CALENDAR_PARTITIONS = 4
+
 
 def load_unexpired(
     run: Run, arrivals: DataFrame, table: str, expiry: Expiry, schedule: Schedule
@@ -55,11 +58,13 @@ def count_expired(
 ) -> StreamingQuery:
     """Keep `day`, `n_rows`, `last_loaded_at` of the arriving rows that the range covers.
 
-    The state is one row per day of the range at most, however long the stream runs.
+    The state is one row per day of the range at most, however long the stream runs. It is kept in
+    a few partitions, since each one costs a checkpoint file per batch.
     """
     per_day = (
         deleted_rows(arrivals, expiry)
         .groupBy(calendar_day(arrivals, expiry).alias("day"))
         .agg(F.count("*").alias("n_rows"), F.max(column(clock_column)).alias("last_loaded_at"))
     )
-    return keep_stored(run, per_day, table, schedule)
+    with lowered(arrivals.sparkSession, "spark.sql.shuffle.partitions", _CALENDAR_PARTITIONS):
+        return keep_stored(run, per_day, table, schedule)

@@ -5,11 +5,21 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from daysweep import Sandbox, build_session
+from daysweep import Database, Sandbox, build_session
+from daysweep.sources.storage import unique_name
 from tests.helpers import plays
 
+# Jobs on a handful of rows spend their time compiling. None of this changes a plan or a result.
+FOR_TINY_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "3g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -20,8 +30,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": "4",
             "spark.ui.showConsoleProgress": "false",
+            **FOR_TINY_JOBS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -43,6 +53,28 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def explain(configure, capsys) -> Callable[[DataFrame], str]:
+    """The physical plan of a DataFrame, with nothing cut short."""
+    configure("spark.sql.maxMetadataStringLength", "10000")
+
+    def plan_of(rows: DataFrame) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    return plan_of
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """An empty database in the session's JVM. It has no server, no port and no files."""
+    java = spark._jvm.java
+    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = f"jdbc:derby:memory:{unique_name()}"
+    java.sql.DriverManager.getConnection(f"{url};create=true").close()
+    return Database(url)
+
+
 @pytest.fixture
 def run(spark) -> Iterator[Sandbox]:
     with Sandbox(spark) as sandbox:

@@ -5,7 +5,9 @@ from datetime import date
 
 import pytest
 
-from daysweep import Run, TableChanged, TableLocked, on_day, purge_table
+from daysweep import InvalidArgument, Run, TableChanged, TableLocked, on_day, purge_table
+from daysweep.jobs import partitioned
+from daysweep.sources.catalog import files_of
 from daysweep.sources.lock import break_lock
 from tests.helpers import ALL_IDS, JULY, SURVIVING_IDS, ids, logged, plays
 
@@ -58,6 +60,20 @@ def test_a_slower_purge_does_not_bring_back_what_a_faster_one_deleted(run, other
     assert ids(run.read("plays")) == [1, 5]
 
 
+def test_days_that_another_purge_drops_during_the_count(run, other, monkeypatch):
+    run.store("plays", plays(run.spark), ["date_time"])
+    overtake = once(lambda: purge_table(other, "plays", on_day("2016-07-11")))
+
+    def list_and_be_overtaken(rows):
+        files = files_of(rows)
+        overtake(None)
+        return files
+
+    monkeypatch.setattr(partitioned, "files_of", list_and_be_overtaken)
+    assert purge_table(run, "plays", JULY).n_deleted == 1
+    assert ids(run.read("plays")) == SURVIVING_IDS
+
+
 def test_a_column_added_in_the_middle_keeps_its_values(run, other):
     table = run.store("plays", plays(run.spark))
 

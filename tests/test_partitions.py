@@ -108,6 +108,18 @@ def test_any_text_can_be_a_partition_value(run, partition_by):
     assert bag(table.read().select(rows.columns)) == bag(surviving_rows(rows, JULY))
 
 
+def test_the_values_of_several_partitions_are_not_mixed_up(run):
+    rows = run.spark.range(16).selectExpr(
+        "id",
+        "DATE '2016-07-10' + IF(id % 5 = 0, 1, 0) AS date_time",
+        "id DIV 4 AS shelf",
+        "id % 4 AS slot",
+    )
+    table = run.store("plays", rows, ["shelf", "slot"])
+    purge_table(run, "plays", JULY)
+    assert ids(table.read()) == [number for number in range(16) if number % 5]
+
+
 def test_an_emptied_null_partition_is_dropped(run):
     rows = plays(run.spark).withColumn("shelf", F.expr("IF(id IN (2, 3), NULL, 1)"))
     table = run.store("plays", rows, ["shelf"])

@@ -3,23 +3,11 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from daysweep.plans import logs, previews
 from daysweep.sources.text import read_lines
 
 
-@pytest.fixture
-def explain(configure, capsys):
-    configure("spark.sql.maxMetadataStringLength", "10000")
-
-    def plan_of(rows: DataFrame) -> str:
-        rows.explain()
-        return capsys.readouterr().out
-
-    return plan_of
-
-
 @pytest.fixture
 def plan(spark, test_data, explain):
     return lambda query: explain(query(spark, str(test_data / "sf0.001")))
