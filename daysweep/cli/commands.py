@@ -54,7 +54,7 @@ def purge(spark: SparkSession, args: Namespace) -> None:
     """Delete a range of days from a table, and log them."""
     run, table, expiry = _run(spark, args), _table_name(args), _expiry(args)
     if args.start and (args.repair or args.keep_days is not None):
-        raise InvalidArgument("--repair and --keep-days choose the days; name the table with --table")
+        raise InvalidArgument("--repair and --keep-days choose the days; give only --table")
     guard = no_guard if args.time_limit is None else time_limit(args.time_limit)
     if args.archive:
         purgeable_table(run, table, expiry)

@@ -63,7 +63,10 @@ def read_as(line: Column, template: str, date_column: str) -> DayLine:
     """
     fields = _fields(line, template, date_column)
     days = {name: fields[name].try_cast("date") for name in ("day", "next_day") if name in fields}
-    matches = line.rlike(_pattern(template, date_column))
+    # Comparing the ends is far cheaper than the pattern, and rules out the other kinds of line.
+    opening, ending = template[: template.index("{")], template[template.rindex("}") + 1 :]
+    matches = line.endswith(ending) if ending else line.startswith(opening)
+    matches &= line.rlike(_pattern(template, date_column))
     for day in days.values():
         matches &= day.isNotNull()
     return DayLine(matches, fields["table"], days["day"])

@@ -20,6 +20,7 @@ from daysweep.rules import Expiry
 from daysweep.sources.catalog import StoredTable
 
 _SOURCE_PATH, _SOURCE_WRITTEN, _SOURCE_ROW = "_source_path", "_source_written", "_source_row"
+_SOURCE_FILE = [_SOURCE_PATH, _SOURCE_WRITTEN]
 
 
 def create_archive(run: Run, table: str, archive: str) -> StoredTable:
@@ -69,16 +70,22 @@ def _column_types(table: StoredTable) -> dict[str, str]:
 def _complete_archive(archive: StoredTable, pending: PendingPurge) -> None:
     """Add the pending rows that the archive lacks, and confirm that it then holds them all."""
     rows, expiry = _with_origin(pending.rows), pending.expiry
-    n_archived = _count_archived(archive, rows, expiry)
-    if n_archived < pending.n_deleted:
-        missing = deleted_rows(rows, expiry)
-        if n_archived:
-            # Only a run that stopped inside its write, or rows loaded since, make this join needed.
-            origin = [_SOURCE_PATH, _SOURCE_WRITTEN, _SOURCE_ROW]
-            archived = deleted_rows(archive.snapshot(rows.schema), expiry)
-            missing = missing.join(archived.select(origin), origin, "left_anti")
-        archive.add_files(missing)
-        n_archived = _count_archived(archive, rows, expiry)
+    files = rows.where(F.col(_SOURCE_ROW) == 0).select(_SOURCE_FILE).persist()
+    try:
+        # What came from older files is skipped by its statistics, however large the archive grows.
+        recent = F.col(_SOURCE_WRITTEN) >= files.agg(F.min(_SOURCE_WRITTEN)).first()[0]
+        archived = archive.snapshot(rows.schema).where(recent)
+        n_archived = _count_from_files(archived, files, expiry)
+        if n_archived < pending.n_deleted:
+            missing = deleted_rows(rows, expiry)
+            if n_archived:
+                # Needed only after a run that stopped inside its write, or for rows loaded since.
+                missing = missing.join(archived, [*_SOURCE_FILE, _SOURCE_ROW], "left_anti")
+            archive.add_files(missing)
+            archived = archive.snapshot(rows.schema).where(recent)
+            n_archived = _count_from_files(archived, files, expiry)
+    finally:
+        files.unpersist()
     confirm_counts(archive.name, pending.n_deleted, archived=n_archived)
 
 
@@ -94,24 +101,19 @@ def _with_origin(rows: DataFrame) -> DataFrame:
     )
 
 
-def _count_archived(archive: StoredTable, rows: DataFrame, expiry: Expiry) -> int:
-    """How many archived rows came from the files behind `rows`. One row per file is joined.
+def _count_from_files(archived: DataFrame, files: DataFrame, expiry: Expiry) -> int:
+    """How many archived rows came from these files. One row per file is joined.
 
     Raises CountMismatch if any of them would survive: it would move to a new file, where a later
     run could not tell that it is in the archive already.
     """
-    file = [_SOURCE_PATH, _SOURCE_WRITTEN]
-    present = rows.where(F.col(_SOURCE_ROW) == 0).select(file)
-    # Whatever came from older files is skipped by its statistics, however large the archive grows.
-    recent = archive.snapshot(rows.schema).where(
-        F.col(_SOURCE_WRITTEN) >= present.agg(F.min(_SOURCE_WRITTEN)).scalar()
-    )
-    per_file = recent.groupBy(*file, is_expired(recent, expiry).alias("expired")).count()
-    totals = per_file.join(present, file, "left_semi").groupBy("expired").sum("count")
+    expired = is_expired(archived, expiry).alias("expired")
+    per_file = archived.groupBy(*_SOURCE_FILE, expired).count()
+    totals = per_file.join(files, _SOURCE_FILE, "left_semi").groupBy("expired").sum("count")
     n_rows = dict(totals.collect())
     if False in n_rows:
         raise CountMismatch(
-            f"{archive.name} holds {n_rows[False]} rows that this purge would keep; "
+            f"the archive holds {n_rows[False]} rows that this purge would keep; "
             "complete the unfinished run that archived them first"
         )
     return n_rows.get(True, 0)

@@ -34,7 +34,7 @@ def purge_folder(
     is; the target appears only once its rows are confirmed.
     """
     if file_format not in ("parquet", "orc"):
-        raise InvalidArgument(f"{file_format!r} files do not carry their schema; use parquet or orc")
+        raise InvalidArgument(f"{file_format!r} files carry no schema; use parquet or orc")
     storage = Storage(spark)
     source, target = storage.qualify(source), storage.qualify(target)
     if not storage.exists(source):

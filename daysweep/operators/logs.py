@@ -13,6 +13,9 @@ from daysweep.functions.log_lines import CLOSING_LINE, FINISH_LINE, START_LINE,
 from daysweep.operators.counts import rows_per_day
 from daysweep.rules import DEFAULT_COLUMN, Expiry
 
+# One bit per day in a bigint, and one to spare for the day after the last.
+_DAYS_PER_MASK = 63
+
 
 def parse_log(log: DataFrame, date_column: str = DEFAULT_COLUMN) -> DataFrame:
     """`log_id`, `line_no`, `kind`, `table_name`, `day` for every line.
@@ -57,19 +60,20 @@ def finished_ranges(
 ) -> DataFrame:
     """`table_name`, `start_day`, `end_day` (exclusive), `n_days` per stretch of finished days.
 
-    Within a stretch, a day minus its rank is constant. The window sees distinct days only.
+    In order, a table's edges are alternately a start and an end. The window sees only those.
     """
-    days = finish_lines(log, date_column, table).select("table_name", "day").distinct()
-    rank = F.row_number().over(Window.partitionBy("table_name").orderBy("day"))
+    in_order = Window.partitionBy("table_name").orderBy("edge")
     return (
-        days.withColumn("stretch", F.unix_date("day") - rank)
-        .groupBy("table_name", "stretch")
-        .agg(
-            F.min("day").alias("start_day"),
-            F.date_add(F.max("day"), 1).alias("end_day"),
-            F.count("*").cast("int").alias("n_days"),
+        _stretch_edges(finish_lines(log, date_column, table))
+        .withColumn("end_day", F.lead("edge").over(in_order))
+        .withColumn("is_start", F.row_number().over(in_order) % 2 == 1)
+        .where("is_start")
+        .select(
+            "table_name",
+            F.col("edge").alias("start_day"),
+            "end_day",
+            F.datediff("end_day", "edge").alias("n_days"),
         )
-        .drop("stretch")
     )
 
 
@@ -150,3 +154,28 @@ def log_progress(log: DataFrame, expiry: Expiry) -> DataFrame:
     )
     days_after = F.datediff(day_literal(expiry.end), "last_day") - 1
     return progress.withColumn("days_to_go", F.greatest(days_after, F.lit(0)))
+
+
+def _stretch_edges(reported: DataFrame) -> DataFrame:
+    """`table_name`, `edge`: each first day of a stretch of reported days, and each day after one.
+
+    The days are packed into bit masks before they are shuffled, so that a row stands for many.
+    """
+    offset = F.pmod(F.unix_date("day"), F.lit(_DAYS_PER_MASK))
+    masks = reported.groupBy("table_name", F.date_sub("day", offset).alias("first_day")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)).alias("mask")
+    )
+    differs_from_day_before = F.col("mask").bitwiseXOR(F.shiftleft("mask", 1))
+    edge_offsets = F.filter(
+        F.sequence(F.lit(0), F.lit(_DAYS_PER_MASK)),
+        lambda bit: F.bit_get(differs_from_day_before, bit) == 1,
+    )
+    # A stretch that runs on into the next mask ends and starts on the same day, which is no edge.
+    return (
+        masks.withColumn("offset", F.explode(edge_offsets))
+        .repartition("table_name")
+        .groupBy("table_name", F.date_add("first_day", "offset").alias("edge"))
+        .agg(F.count("*").alias("n_masks"))
+        .where(F.col("n_masks") == 1)
+        .drop("n_masks")
+    )

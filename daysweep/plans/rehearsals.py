@@ -101,10 +101,12 @@ def purge_day_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame
     run = Sandbox(spark)
     run.store(DEFAULT_TABLE, read_dataset(spark, data_dir, DEFAULT_TABLE), [DEFAULT_COLUMN])
     purge(run)
+    # Absurd values of both signs could overflow a running bigint even though their total fits.
+    total_seconds = F.sum(F.col("play_seconds").cast("decimal(20)")).cast("bigint")
     return (
         run.read(DEFAULT_TABLE)
         .groupBy(DEFAULT_COLUMN)
-        .agg(F.count("*").alias("n_rows"), F.sum("play_seconds").alias("total_seconds"))
+        .agg(F.count("*").alias("n_rows"), total_seconds.alias("total_seconds"))
     )
 
 

@@ -41,6 +41,6 @@ def lowered(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """List many partitions per task. A task each, the default, takes longer to start than to run."""
+    """List many partitions per task. By default each gets a task, which is slow to start."""
     n_tasks = max(_LEAST_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return lowered(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_tasks)

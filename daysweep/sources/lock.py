@@ -27,8 +27,8 @@ def table_lock(table: StoredTable, wait_seconds: float) -> Iterator[None]:
     while not _try_lock(table):
         if time.monotonic() >= deadline:
             raise TableLocked(
-                f"{table.name} is locked; the comment of the view {_lock_name(table)} says by whom. "
-                "If that application has ended, unlock the table."
+                f"{table.name} is locked; the comment of the view {_lock_name(table)} says by "
+                "whom. If that application has ended, unlock the table."
             )
         time.sleep(pause)
         pause = min(2 * pause, _LONGEST_PAUSE_SECONDS)

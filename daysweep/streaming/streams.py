@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+# By default, Spark ignores a file that was written over a week before the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -34,5 +37,6 @@ def read_arrivals(
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", _ANY_AGE)
         .parquet(folder)
     )

@@ -25,7 +25,7 @@ def once(action):
 
 
 def test_rows_appended_in_the_middle_are_kept_once(run, other, stored_plays):
-    late = plays(other.spark, [(2, date(2016, 8, 1)), (2, date(2016, 8, 1)), (9, date(2016, 7, 11))])
+    late = plays(other.spark, [(2, date(2016, 8, 1)), (2, date(2016, 8, 1)), (9, JULY.start)])
     purge_table(run, "plays", JULY, guard=once(lambda: other.append("plays", late)))
     assert ids(run.read("plays").where("id != 9")) == sorted([*SURVIVING_IDS, 2, 2])
     purge_table(run, "plays", JULY)

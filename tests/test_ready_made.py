@@ -58,7 +58,8 @@ def test_a_query_equals_its_sql(spark, test_data, query):
 def test_the_estimated_impact_is_within_five_percent(spark, test_data):
     data_dir = test_data / "sf0.1"
     with connect(data_dir) as connection:
-        exact = {month: rest for month, *rest in connection.sql(previews.EXACT_IMPACT_SQL).fetchall()}
+        counted = connection.sql(previews.EXACT_IMPACT_SQL).fetchall()
+    exact = {month: counts for month, *counts in counted}
     estimates = previews.estimate_purge_impact(spark, str(data_dir)).collect()
     assert len(estimates) == len(exact)
     for month, n_rows, *distinct in estimates:

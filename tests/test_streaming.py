@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut, and whenever they crash."""
 
+import os
 from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
@@ -27,7 +28,17 @@ from daysweep.operators.requests import REQUEST_SCHEMA
 from daysweep.sources.catalog import StoredTable
 from daysweep.sources.datasets import figures
 from daysweep.streaming.loads import BATCH_COLUMN
-from tests.helpers import JULY, JULY_LOG, SURVIVING_IDS, finished, ids, log_of, logged, plays
+from tests.helpers import (
+    JULY,
+    JULY_LOG,
+    SURVIVING_IDS,
+    data_files,
+    finished,
+    ids,
+    log_of,
+    logged,
+    plays,
+)
 
 FIRST, SECOND, THIRD = JULY.days()
 
@@ -101,6 +112,16 @@ def test_a_table_can_be_purged_while_its_stream_runs(run, loader):
     assert ids(run.read("plays")) == [1, 5, 6]
 
 
+def test_a_file_that_was_written_long_ago_is_still_loaded(run, loader):
+    loader.deliver(plays(run.spark)).work_off()
+    earlier = data_files(loader.landing)
+    loader.deliver(plays(run.spark, [(6, None)]))
+    for path in data_files(loader.landing).keys() - earlier.keys():
+        os.utime(path, (1, 1))
+    loader.work_off()
+    assert ids(run.read("plays")) == [*SURVIVING_IDS, 6]
+
+
 def test_a_table_without_batch_partitions_takes_no_stream(run, loader):
     run.store("plays", plays(run.spark))
     with pytest.raises(InvalidArgument, match=BATCH_COLUMN):
