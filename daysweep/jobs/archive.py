@@ -6,6 +6,8 @@ the archive's files also record from which file and position each row came, and
 missing. The archive table does not show those columns, and is only ever appended to.
 """
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from daysweep.errors import CountMismatch, InvalidArgument
 from daysweep.functions.matching import is_expired
 from daysweep.jobs.change import Guard, PendingPurge, PurgeResult, no_guard
 from daysweep.jobs.counting import confirm_counts
-from daysweep.jobs.purge import purge_table
+from daysweep.jobs.purge import PurgeOptions, purge_table
 from daysweep.jobs.run import Run
 from daysweep.operators.rows import deleted_rows
 from daysweep.rules import Expiry
@@ -29,13 +31,14 @@ def create_archive(run: Run, table: str, archive: str) -> StoredTable:
 
 
 def archive_and_purge(
-    run: Run, table: str, archive: str, expiry: Expiry, *, guard: Guard = no_guard, **options
+    run: Run, table: str, archive: str, expiry: Expiry, **options: Unpack[PurgeOptions]
 ) -> PurgeResult:
     """Purge a Parquet table once the archive is confirmed to hold every row that will go.
 
-    The guard is called between the two writes; other options are as for `purge_table`.
+    A `guard` is called between the two writes.
     """
-    return purge_table(run, table, expiry, guard=archiving(run, table, archive, guard), **options)
+    options["guard"] = archiving(run, table, archive, options.get("guard", no_guard))
+    return purge_table(run, table, expiry, **options)
 
 
 def archiving(run: Run, table: str, archive: str, then: Guard = no_guard) -> Guard:

@@ -23,7 +23,7 @@ from daysweep.operators.requests import (
     resolve_requests,
 )
 from daysweep.rules import STANDARD_POLICY, Expiry, Policy
-from daysweep.sources.datasets import figures
+from daysweep.sources.datasets import small_frame
 from daysweep.sources.log import append_log
 
 Setting = TypeVar("Setting")
@@ -47,7 +47,7 @@ def purge_tables(run: Run, expiries: Mapping[str, Expiry]) -> DataFrame:
         rows_after, n_undated = run.read(name).agg(F.count("*"), F.count_if(undated)).first()
         return name, rows_before, n_deleted, rows_after, n_undated
 
-    return figures(
+    return small_frame(
         run.spark,
         list(for_each_table(run.spark, purge_one, expiries).values()),
         "table_name string, rows_before bigint, n_deleted bigint, rows_after bigint, "
@@ -74,7 +74,7 @@ def apply_requests(run: Run, requests: DataFrame, policy: Policy = STANDARD_POLI
         return [(name, day, n_rows) for day, n_rows in deleted.items()]
 
     per_table = for_each_table(run.spark, purge_one, expiries)
-    deleted = figures(
+    deleted = small_frame(
         run.spark,
         [row for rows in per_table.values() for row in rows],
         "table_name string, day date, n_deleted bigint",

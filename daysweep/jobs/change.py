@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daysweep.errors import PurgeStopped
 from daysweep.rules import Expiry
-from daysweep.sources.datasets import figures
+from daysweep.sources.datasets import small_frame
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class PurgeResult:
 
     def per_day(self, spark: SparkSession) -> DataFrame:
         """`deleted_by_day` as `day`, `n_deleted`."""
-        return figures(spark, list(self.deleted_by_day.items()), "day date, n_deleted bigint")
+        return small_frame(spark, list(self.deleted_by_day.items()), "day date, n_deleted bigint")
 
 
 def no_guard(pending: PendingPurge) -> None:

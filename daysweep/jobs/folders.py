@@ -14,6 +14,7 @@ from daysweep.jobs.counting import confirm_counts, count_rows
 from daysweep.operators.exports import DROPPED, KEPT, PLAY_DAY_FIELDS, QUARANTINED, judge_lines
 from daysweep.operators.rows import deleted_rows, surviving_rows
 from daysweep.rules import Expiry
+from daysweep.session import check_reads_every_file
 from daysweep.sources.storage import Storage, file_path, is_within, unmarked_writer, without_globs
 
 
@@ -35,6 +36,7 @@ def purge_folder(
     """
     if file_format not in ("parquet", "orc"):
         raise InvalidArgument(f"{file_format!r} files carry no schema; use parquet or orc")
+    check_reads_every_file(spark)
     storage = Storage(spark)
     source, target = storage.qualify(source), storage.qualify(target)
     if not storage.exists(source):
@@ -64,6 +66,7 @@ def purge_exports(
     `status=quarantined`. Both appear together, once confirmed.
     """
     spark, status, dropped = lines.sparkSession, F.col("status"), Observation()
+    check_reads_every_file(spark)
     judged = judge_lines(lines, expiry, fields)
     to_store = judged.withColumn("line", F.when(status == QUARANTINED, F.col("line")))
 

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import replace
 from datetime import date
+from typing import TypedDict, Unpack
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -21,7 +22,7 @@ from daysweep.jobs.unpartitioned import rewrite_table
 from daysweep.operators.counts import day_ledger
 from daysweep.operators.logs import audit_finished, resume_days
 from daysweep.rules import DEFAULT_COLUMN, STANDARD_POLICY, Expiry, Match, Policy
-from daysweep.session import batched_listing
+from daysweep.session import batched_listing, check_reads_every_file
 from daysweep.sources.catalog import StoredTable
 from daysweep.sources.log import new_log_id
 
@@ -31,6 +32,14 @@ logger = logging.getLogger(__name__)
 _SIGNS_OF_A_MISSING_FILE = ("FILE_NOT_EXIST", "FileNotFoundException", "NoSuchFileException")
 
 
+class PurgeOptions(TypedDict, total=False):
+    """The keyword arguments of `purge_table`, which the other jobs pass on to it."""
+
+    step_days: int | None
+    scope: Column | None
+    guard: Guard
+
+
 def purge(
     run: Run,
     start: date | str | None = None,
@@ -58,8 +67,8 @@ def purge_table(
 
     `step_days` commits and logs the range in ascending steps, so that a stop keeps the progress
     made. That suits tables partitioned by day; others are rewritten once per step.
-    `scope`, a condition on partition columns, spares the other partitions from being counted. A
-    table partitioned by the date column itself needs none.
+    `scope`, a condition on partition columns, says where expired rows can be; no other partition
+    is opened. A table partitioned by the date column itself needs none.
     `guard` sees each change just before it takes effect, and prevents it by raising.
     """
     stored = purgeable_table(run, table, expiry)
@@ -81,8 +90,10 @@ def purge_with_ledger(run: Run, table: str, expiry: Expiry) -> DataFrame:
     return day_ledger(result.per_day(run.spark), expiry, rows_before)
 
 
-def resume_purge(run: Run, table: str, expiry: Expiry, **options) -> PurgeResult:
-    """Purge from where the log says that earlier runs broke off; options as for `purge_table`.
+def resume_purge(
+    run: Run, table: str, expiry: Expiry, **options: Unpack[PurgeOptions]
+) -> PurgeResult:
+    """Purge from where the log says that earlier runs broke off.
 
     That is the first unreported day after the earliest reported one, even if later days are
     reported too. With nothing in the log, it is the start of the expiry.
@@ -93,8 +104,10 @@ def resume_purge(run: Run, table: str, expiry: Expiry, **options) -> PurgeResult
     return purge_table(run, name, expiry.starting(reported[0]) if reported else expiry, **options)
 
 
-def repair_finished_days(run: Run, table: str, expiry: Expiry, **options) -> PurgeResult:
-    """Purge again the days that are logged as finished but hold rows; options as for `purge_table`.
+def repair_finished_days(
+    run: Run, table: str, expiry: Expiry, **options: Unpack[PurgeOptions]
+) -> PurgeResult:
+    """Purge again the days that are logged as finished but hold rows.
 
     However scattered these days are, the table is rewritten once. Days that no log reports are
     left alone, and so are those from the end of the expiry on, whatever a log may claim.
@@ -114,9 +127,9 @@ def purge_older_than(
     date_column: str = DEFAULT_COLUMN,
     clock_column: str = "loaded_at",
     zone: str | None = None,
-    **options,
+    **options: Unpack[PurgeOptions],
 ) -> PurgeResult:
-    """Delete every day more than `keep_days` before the latest load; options as for `purge_table`.
+    """Delete every day more than `keep_days` before the latest load.
 
     The table's own `clock_column` tells the time, not the machine's. If loading stalls, the purge
     stalls with it instead of eating up the table; if nothing was ever loaded, nothing goes.
@@ -138,6 +151,7 @@ def purgeable_table(run: Run, name: str, expiry: Expiry) -> StoredTable:
     table = run.table(name)
     if run.storage.exists(f"{table.location}/_spark_metadata"):
         raise InvalidArgument(f"{table.name} is a stream's file sink, which tracks its own files")
+    check_reads_every_file(run.spark, table.options)
     date_type(table.read(), expiry.column)
     return table
 

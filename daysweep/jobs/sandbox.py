@@ -31,9 +31,10 @@ class Sandbox(Run):
         for_each_table(self.spark, self.store, tables)
 
     def close(self) -> None:
-        """Remove the sandbox's database and its folder."""
+        """Remove the sandbox's database and its folder, unless that has been done."""
         atexit.unregister(self.close)
-        if self.spark.sparkContext._jsc is not None:
+        session_is_alive = self.spark.sparkContext._jsc is not None
+        if session_is_alive and self.storage.owns(self.folder):
             self.spark.sql(f"DROP DATABASE IF EXISTS {quoted(self.database)} CASCADE")
             self.storage.remove(self.folder)
 

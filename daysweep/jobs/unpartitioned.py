@@ -7,7 +7,7 @@ that cannot matter. No row is shuffled, and a table without expired rows is not
 from contextlib import AbstractContextManager
 from datetime import date
 
-from daysweep.errors import TableChanged
+from daysweep.errors import InvalidArgument, TableChanged
 from daysweep.jobs.change import Guard, PendingPurge
 from daysweep.jobs.counting import confirm_counts, count_rows
 from daysweep.jobs.run import Run, StagedVersion
@@ -15,6 +15,7 @@ from daysweep.operators.counts import expired_per_day
 from daysweep.operators.rows import surviving_rows
 from daysweep.rules import Expiry
 from daysweep.sources.catalog import StoredTable, files_of
+from daysweep.sources.storage import parent_of
 
 
 def rewrite_table(
@@ -32,18 +33,28 @@ def rewrite_table(
         guard(pending)
         return deleted
 
+    counted = files_of(rows)
+    _check_no_hidden_subfolders(run, table, counted)
     with run.staging(table) as version:
         version.staged.insert(surviving_rows(rows, expiry))
         rows_before, n_kept = count_rows(rows, version.staged.read())
         confirm_counts(table.name, rows_before, kept=n_kept, deleted=pending.n_deleted)
         guard(pending)
         with commit_lock:
-            files = _carry_over_appends(version, files_of(rows), n_kept)
+            files = _carry_over_appends(version, counted, n_kept)
             version.replace_table()
     run.retire(table, files, table.location)
     return deleted
 
 
+def _check_no_hidden_subfolders(run: Run, table: StoredTable, counted: frozenset[str]) -> None:
+    """Spark skips a table's subfolders, but other engines read them and would miss their rows."""
+    unread = run.storage.files_under(table.location) - counted
+    subfolders = set(map(parent_of, unread)) - {run.storage.qualify(table.location)}
+    if subfolders:
+        raise InvalidArgument(f"{table.name} has files that Spark skips, in {min(subfolders)}")
+
+
 def _carry_over_appends(
     version: StagedVersion, counted: frozenset[str], n_kept: int
 ) -> frozenset[str]:

@@ -22,7 +22,7 @@ from daysweep.plans.previews import EXACT
 from daysweep.plans.rehearsals import sandbox_with
 from daysweep.rules import DEFAULT_COLUMN, DEFAULT_TABLE
 from daysweep.session import batched_listing
-from daysweep.sources.datasets import figures, read_dataset
+from daysweep.sources.datasets import read_dataset, small_frame
 
 _NEW_YEAR = date(2017, 1, 1)
 
@@ -39,7 +39,7 @@ def purge_retry_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
         for number, attempt in enumerate((partial(job, guard=fail), job), start=1):
             succeeded = _completes(attempt, unless=ConnectionError)
             attempts.append((number, succeeded, *_totals(run), run.log().count()))
-    return figures(
+    return small_frame(
         spark,
         attempts,
         "attempt int, succeeded boolean, table_rows bigint, rows_in_range bigint, log_lines bigint",
@@ -73,7 +73,7 @@ def purge_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
             after, in_range = _totals(run)
             attempts.append((number, completed, before, before - after, after, in_range))
             before = after
-    return figures(
+    return small_frame(
         spark,
         attempts,
         "attempt int, completed boolean, rows_before bigint, n_deleted bigint, rows_after bigint, "

@@ -1,15 +1,11 @@
-"""A Spark session suited to retention work. The library runs on any session it is given."""
+"""The Spark session and its settings. Jobs run on the session they are given and leave it as is."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
-    "spark.ui.enabled": "false",
-    # The default encoding of instants has no statistics, so no row group could be skipped.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
+from daysweep.errors import InvalidArgument
 
 # A cluster that scales up on demand may report only a few cores when a job begins.
 _LEAST_LISTING_TASKS = 32
@@ -19,10 +15,22 @@ def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """Get or create the session. Without a master, spark-submit's settings decide."""
-    builder = SparkSession.builder.appName("daysweep").config(map={**_SETTINGS, **(settings or {})})
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    builder = SparkSession.builder.appName("daysweep").config(map=settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def check_reads_every_file(spark: SparkSession, options: Mapping[str, str] | None = None) -> None:
+    """Refuse to work where the session, or a table's options, would skip unreadable files.
+
+    Their rows would be missing from the copy and from the counts alike, and be lost unnoticed.
+    """
+    lowercase = {key.lower(): value for key, value in (options or {}).items()}
+    by_default = spark.conf.get("spark.sql.files.ignoreCorruptFiles")
+    if lowercase.get("ignorecorruptfiles", by_default).lower() == "true":
+        raise InvalidArgument("turn off ignoreCorruptFiles, or a purge may lose rows unnoticed")
+
+
 @contextmanager
 def lowered(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
     """Keep a numeric setting at or below a limit for the block, and then put it back."""

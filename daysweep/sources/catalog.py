@@ -40,6 +40,7 @@ class StoredTable:
     location: str
     file_format: str
     options: Mapping[str, str]
+    file_properties: Mapping[str, str]
     columns: Sequence[Mapping]
     partition_columns: tuple[str, ...]
     bucketed: bool
@@ -52,13 +53,17 @@ class StoredTable:
         if not spark.catalog.tableExists(sql_name):
             raise InvalidArgument(f"there is no table {name} in the database {database}")
         facts = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {sql_name} AS JSON").first()[0])
+        file_format, properties = _file_format(facts), facts.get("table_properties", {})
         return cls(
             spark=spark,
             database=database,
             name=name if is_case_sensitive(spark) else name.lower(),
-            file_format=_file_format(facts),
+            file_format=file_format,
             location=facts["location"].rstrip("/"),
             options=facts.get("storage_properties", {}),
+            file_properties={
+                key: value for key, value in properties.items() if key.startswith(f"{file_format}.")
+            },
             columns=facts["columns"],
             partition_columns=tuple(facts.get("partition_columns", ())),
             bucketed="bucket_columns" in facts,
@@ -132,14 +137,17 @@ class StoredTable:
 
     @contextmanager
     def twin(self, folder: str) -> Iterator[StoredTable]:
-        """A passing table in `folder` with this one's schema, format, partitioning and buckets.
+        """A temporary table in `folder` with this one's schema, format, partitions and buckets.
 
-        It is external, so its files stay when it leaves the catalog.
+        It is external, so its files stay when it leaves the catalog. Of this table's properties it
+        takes only those that say how to write files, such as their compression and encryption.
         """
         name = f"{self.name}__staged_{unique_name()}"
         twin = replace(self, name=name, location=folder, managed=False)
         self.spark.sql(f"CREATE TABLE {twin.sql_name} LIKE {self.sql_name} LOCATION ?", [folder])
         try:
+            for key, value in self.file_properties.items():
+                twin._alter("SET TBLPROPERTIES (:name = :setting)", name=key, setting=value)
             yield twin
         finally:
             self.spark.sql(f"DROP TABLE {twin.sql_name}")

@@ -17,7 +17,7 @@ def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def figures(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A job's own figures as a DataFrame. Going through Arrow needs no Python workers."""
     struct = StructType.fromDDL(schema)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(struct.names)}

@@ -22,7 +22,7 @@ class Storage:
         self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._made: list[str] = []
+        self._made: set[str] = set()
 
     def qualify(self, path: str) -> str:
         """The path in full, so that two spellings of one folder compare equal."""
@@ -38,7 +38,7 @@ class Storage:
         file_system, located = self._locate(f"{parent}/{prefix}{unique_name()}")
         if not file_system.mkdirs(located):
             raise RetentionError(f"could not make {located.toString()}")
-        self._made.append(located.toString())
+        self._made.add(located.toString())
         return located.toString()
 
     def scratch_folder(self) -> str:
@@ -51,12 +51,13 @@ class Storage:
     def owns(self, path: str) -> bool:
         """Whether the path is a folder that this run made, or lies in one."""
         qualified = self.qualify(path)
-        return any(is_within(qualified, folder) for folder in self._made)
+        return any(is_within(qualified, folder) for folder in self._made.copy())
 
     def remove(self, folder: str) -> None:
         """Remove a folder of this run's own making."""
         file_system, located = self._locate_own(folder)
         file_system.delete(located, True)
+        self._made.discard(located.toString())
 
     def move(self, folder: str, target: str) -> None:
         """Give a folder of this run's own making a path that is still free."""

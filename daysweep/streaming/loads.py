@@ -14,7 +14,7 @@ from daysweep.jobs.run import Run
 from daysweep.operators.rows import deleted_rows, surviving_rows
 from daysweep.rules import Expiry
 from daysweep.session import lowered
-from daysweep.streaming.figures import keep_stored
+from daysweep.streaming.aggregates import keep_stored
 from daysweep.streaming.streams import Schedule
 
 BATCH_COLUMN = "load_batch"

@@ -9,7 +9,7 @@ from daysweep.jobs.reclaim import reclaim_storage
 from daysweep.jobs.run import Run
 from daysweep.operators.logs import log_progress
 from daysweep.rules import Expiry, Policy
-from daysweep.streaming.figures import keep_stored
+from daysweep.streaming.aggregates import keep_stored
 from daysweep.streaming.streams import Schedule
 
 

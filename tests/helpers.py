@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daysweep import Expiry, Run
-from daysweep.sources.datasets import figures
+from daysweep.sources.datasets import small_frame
 
 JULY = Expiry("2016-07-11", "2016-07-14")
 
@@ -30,12 +31,12 @@ EXPIRED_IDS = [2, 2, 3]
 
 def plays(spark: SparkSession, rows: Sequence[tuple] = tuple(PLAYS)) -> DataFrame:
     """Rows of `id` and a date called `date_time`."""
-    return figures(spark, rows, "id int, date_time date").coalesce(2)
+    return small_frame(spark, rows, "id int, date_time date").coalesce(2)
 
 
 def dated(spark: SparkSession, values: Sequence[str | None], sql_type: str) -> DataFrame:
     """Each text as `written`, and cast to a type as `date_time`."""
-    texts = figures(spark, [(value,) for value in values], "written string")
+    texts = small_frame(spark, [(value,) for value in values], "written string")
     return texts.withColumn("date_time", F.col("written").cast(sql_type))
 
 
@@ -46,7 +47,7 @@ def log_of(spark: SparkSession, *logs: Sequence[str]) -> DataFrame:
         for log_id, lines in enumerate(logs, start=1)
         for line_no, line in enumerate(lines, start=1)
     ]
-    return figures(spark, rows, "log_id bigint, line_no bigint, line string")
+    return small_frame(spark, rows, "log_id bigint, line_no bigint, line string")
 
 
 def started(day: str, table: str = "plays") -> str:
@@ -70,6 +71,17 @@ def whole_log(*days: str, table: str = "plays") -> list[str]:
 JULY_LOG = whole_log("2016-07-11", "2016-07-12", "2016-07-13")
 
 
+def flaky(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has delivered them all."""
+
+    def die_after_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    return rows.mapInArrow(die_after_the_first_attempt, rows.schema)
+
+
 def ids(rows: DataFrame) -> list[int]:
     """The values of `id`, sorted, with repeats."""
     return sorted(row.id for row in rows.select("id").collect())

@@ -8,7 +8,7 @@ import pytest
 from daysweep.cli import DONE, FAILED, REFUSED, STOPPED, main
 from daysweep.operators.requests import REQUEST_SCHEMA
 from daysweep.sources.catalog import StoredTable
-from daysweep.sources.datasets import figures
+from daysweep.sources.datasets import small_frame
 from tests.helpers import (
     ALL_IDS,
     EXPIRED_IDS,
@@ -74,7 +74,7 @@ def test_a_locked_table_fails_the_run_until_it_is_unlocked(run, cli, table):
 
 def test_keeping_the_latest_days(run, cli):
     rows = [(n, date(2016, 7, n), datetime(2016, 7, n, 12)) for n in range(1, 6)]
-    run.store("plays", figures(run.spark, rows, "id int, played date, seen timestamp_ntz"))
+    run.store("plays", small_frame(run.spark, rows, "id int, played date, seen timestamp_ntz"))
     rule = "--table plays --keep-days 2 --column played --clock-column seen"
     assert cli("purge {db} {log} " + rule) == DONE
     assert ids(run.read("plays")) == [3, 4, 5]
@@ -118,7 +118,7 @@ def test_rules_from_a_file(run, cli, table, tmp_path):
 
 @pytest.mark.parametrize("as_stream", ["", "--checkpoint {tmp}/checkpoint"])
 def test_a_queue_of_requests(run, cli, table, tmp_path, as_stream):
-    requests = figures(run.spark, [(1, "", "plays"), (2, "", "likes")], REQUEST_SCHEMA)
+    requests = small_frame(run.spark, [(1, "", "plays"), (2, "", "likes")], REQUEST_SCHEMA)
     requests.write.parquet(str(tmp_path / "queue"))
     command = "purge-requests {tmp}/queue {db} {log} --tables plays --end 2016-07-14 "
     assert cli(command + as_stream) == DONE

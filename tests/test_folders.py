@@ -3,13 +3,12 @@
 from datetime import date
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from daysweep import CountMismatch, Expiry, InvalidArgument, purge_exports, purge_folder
 from daysweep.jobs import folders
-from daysweep.sources.datasets import figures
-from tests.helpers import JULY, SURVIVING_IDS, data_files, ids, plays
+from daysweep.sources.datasets import small_frame
+from tests.helpers import JULY, SURVIVING_IDS, data_files, flaky, ids, plays
 
 
 @pytest.fixture
@@ -87,7 +86,7 @@ def test_an_incomplete_copy_never_appears(spark, source, target, tmp_path, monke
 
 
 def export(spark, *lines):
-    return figures(spark, list(enumerate(lines, start=1)), "line_no bigint, line string")
+    return small_frame(spark, list(enumerate(lines, start=1)), "line_no bigint, line string")
 
 
 KEPT_LINE, EXPIRED_LINE = "1\t2\t2016-07-10\t3\t4", "1\t2\t2016-07-11\t3\t4"
@@ -143,12 +142,6 @@ def test_other_fields_can_be_declared(spark, target):
 
 
 def test_tasks_that_die_and_run_again_count_no_line_twice(spark, target):
-    def die_after_the_first_attempt(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("executor lost")
-
     line = F.get(F.lit([KEPT_LINE, EXPIRED_LINE, ""]), (F.col("id") % 3).cast("int"))
     lines = spark.range(60_000, numPartitions=2).withColumn("line", line)
-    flaky = lines.mapInArrow(die_after_the_first_attempt, lines.schema)
-    assert purge_exports(flaky, target, JULY) == (20_000, 20_000, 20_000)
+    assert purge_exports(flaky(lines), target, JULY) == (20_000, 20_000, 20_000)

@@ -22,7 +22,7 @@ from daysweep import (
     time_limit,
 )
 from daysweep.sources.catalog import StoredTable
-from daysweep.sources.datasets import figures
+from daysweep.sources.datasets import small_frame
 from daysweep.sources.log import append_log
 from tests.helpers import (
     ALL_IDS,
@@ -32,6 +32,7 @@ from tests.helpers import (
     bag,
     data_files,
     finished,
+    flaky,
     ids,
     local,
     log_of,
@@ -136,6 +137,26 @@ def test_format_options_buckets_and_nested_values_survive(run):
     assert bag(after.read().select(as_json)) == bag(rows.where("id IN (1, 4, 5)").select(as_json))
 
 
+def test_survivors_are_written_with_the_tables_file_properties_only(run):
+    name = run.store("plays", plays(run.spark)).sql_name
+    properties = "'parquet.compression' = 'gzip', 'external.table.purge' = 'true'"
+    run.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
+    with run.staging(run.table("plays")) as version:
+        taken = run.spark.sql(f"SHOW TBLPROPERTIES {version.staged.sql_name}").collect()
+    assert taken == [("parquet.compression", "gzip")]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["shelf"]])
+def test_tasks_that_die_and_run_again_write_no_row_twice(run, monkeypatch, partition_by):
+    day = F.date_add(F.lit(FIRST), (F.col("id") % 6).cast("int"))
+    rows = run.spark.range(60_000).withColumns({"date_time": day, "shelf": F.lit(1)})
+    run.store("plays", rows.coalesce(2), partition_by)
+    insert = StoredTable.insert
+    monkeypatch.setattr(StoredTable, "insert", lambda table, rows: insert(table, flaky(rows)))
+    purge_table(run, "plays", JULY)
+    assert ids(run.read("plays")) == [number for number in range(60_000) if number % 6 >= 3]
+
+
 def test_an_external_table_in_an_oddly_named_folder(run, tmp_path):
     folder = tmp_path / "play data + 100% é"
     plays(run.spark).write.option("path", str(folder)).saveAsTable(f"{run.database}.plays")
@@ -189,6 +210,20 @@ def test_the_table_of_a_file_sink_is_refused(run):
         purge_table(run, "plays", JULY)
 
 
+def test_rows_that_spark_would_not_read_are_not_left_behind(run, configure):
+    table = run.store("plays", plays(run.spark))
+    plays(run.spark).write.parquet(f"{table.location}/nested")
+    with pytest.raises(InvalidArgument, match="/nested"):
+        purge_table(run, "plays", JULY)
+
+    plays(run.spark).write.option("ignoreCorruptFiles", True).saveAsTable(f"{run.database}.likes")
+    with pytest.raises(InvalidArgument, match="ignoreCorruptFiles"):
+        purge_table(run, "likes", JULY)
+    configure("spark.sql.files.ignoreCorruptFiles", "true")
+    with pytest.raises(InvalidArgument, match="ignoreCorruptFiles"):
+        purge_table(run, "plays", JULY)
+
+
 def test_ledger(run, stored_plays):
     ledger = sorted(purge_with_ledger(run, "plays", JULY).collect())
     assert ledger == [(FIRST, 2, 5), (SECOND, 0, 5), (THIRD, 1, 4)]
@@ -221,7 +256,8 @@ def test_repair_takes_just_the_finished_days_that_hold_rows(run, stored_plays):
 def test_rolling_window(run, latest_load, keep_days, left):
     days = [date(1970, 1, 1), date(2016, 7, 12), date(2016, 7, 13), date(2099, 1, 1), None]
     rows = [(n, day, latest_load if n == 5 else None) for n, day in enumerate(days, start=1)]
-    run.store("plays", figures(run.spark, rows, "id int, date_time date, loaded_at timestamp_ntz"))
+    schema = "id int, date_time date, loaded_at timestamp_ntz"
+    run.store("plays", small_frame(run.spark, rows, schema))
     purge_older_than(run, "plays", keep_days)
     assert ids(run.read("plays")) == left
 

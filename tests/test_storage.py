@@ -82,6 +82,7 @@ def test_a_sandbox_lives_in_the_shared_folder_until_it_is_closed(spark):
         assert local(sandbox.folder).parent == local(spark.conf.get("spark.checkpoint.dir"))
     assert not local(sandbox.folder).exists()
     assert not spark.catalog.databaseExists(sandbox.database)
+    sandbox.close()
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder(spark, monkeypatch):

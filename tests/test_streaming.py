@@ -26,7 +26,7 @@ from daysweep import (
 )
 from daysweep.operators.requests import REQUEST_SCHEMA
 from daysweep.sources.catalog import StoredTable
-from daysweep.sources.datasets import figures
+from daysweep.sources.datasets import small_frame
 from daysweep.streaming.loads import BATCH_COLUMN
 from tests.helpers import (
     JULY,
@@ -155,7 +155,7 @@ def test_the_service_skips_bad_requests_and_misses_no_good_one(run, tmp_path):
     policy = Policy(("plays",), JULY, default_table="plays")
     feed = Feed(tmp_path, lambda queue, schedule: serve_requests(run, queue, policy, schedule))
     requests = [(1, "2016-07-13", None), (2, "soon", "likes"), (3, None, "plays")]
-    feed.deliver(*(figures(run.spark, [request], REQUEST_SCHEMA) for request in requests))
+    feed.deliver(*(small_frame(run.spark, [request], REQUEST_SCHEMA) for request in requests))
     with pytest.raises(InvalidArgument, match="no table plays"):
         feed.start()
     run.store("plays", plays(run.spark))
