@@ -15,7 +15,7 @@ from daysweep.operators.exports import DROPPED, KEPT, PLAY_DAY_FIELDS, QUARANTIN
 from daysweep.operators.rows import deleted_rows, surviving_rows
 from daysweep.rules import Expiry
 from daysweep.session import check_reads_every_file
-from daysweep.sources.storage import Storage, file_path, is_within, unmarked_writer, without_globs
+from daysweep.sources.storage import Storage, files_of, is_within, unmarked_writer, without_globs
 
 
 class FolderCounts(NamedTuple):
@@ -97,7 +97,7 @@ def _read_folder(
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             raise InvalidArgument(f"the source {folder} holds no data files") from error
         raise
-    below = file_path(rows.inputFiles()[0]).removeprefix(folder).split("/")[:-1]
+    below = min(files_of(rows)).removeprefix(folder).split("/")[:-1]
     subfolders = [piece.split("=")[0] for piece in below if "=" in piece]
     subfolders = [name for name in subfolders if name in rows.columns]
     # Read as text, a value such as 007 keeps its spelling in the new folder.

@@ -24,7 +24,8 @@ from daysweep.jobs.counting import confirm_counts
 from daysweep.jobs.run import Run
 from daysweep.operators.rows import deleted_rows, surviving_rows
 from daysweep.rules import Expiry
-from daysweep.sources.catalog import PARTITION_NAME, StoredTable, files_of
+from daysweep.sources.catalog import PARTITION_NAME, StoredTable
+from daysweep.sources.storage import files_of
 
 
 @dataclass(frozen=True)
@@ -117,13 +118,8 @@ def _stage(staged: StoredTable, survivors: DataFrame, cuts: Mapping[str, _Cut])
     return _partition_names(staged, F.lit(True))
 
 
-def _key(table: StoredTable) -> Column:
-    """A partition's values as one text. It uses partition columns only, so it still prunes."""
-    return F.to_json(F.array(*(column(name).cast("string") for name in table.partition_columns)))
-
-
 def _among(table: StoredTable, keys: Iterable[str]) -> Column:
-    return _key(table).isin(list(keys))
+    return table.partition_key.isin(list(keys))
 
 
 def _partition_names(table: StoredTable, scope: Column) -> dict[str, str]:
@@ -135,7 +131,7 @@ def _partition_names(table: StoredTable, scope: Column) -> dict[str, str]:
         raise InvalidArgument(
             f"the scope may use only the partition columns {table.partition_columns}"
         ) from error
-    pairs = in_scope.select(_key(table), PARTITION_NAME).collect()
+    pairs = in_scope.select(table.partition_key, PARTITION_NAME).collect()
     names = dict(pairs)
     if len(names) != len(pairs):
         raise InvalidArgument(f"{table.name} has several partitions for the same values")
@@ -144,7 +140,7 @@ def _partition_names(table: StoredTable, scope: Column) -> dict[str, str]:
 
 def _count_per_partition(table: StoredTable, rows: DataFrame) -> dict[str, int]:
     counted = rows.groupBy(*map(column, table.partition_columns)).agg(F.count("*").alias("_n"))
-    return dict(counted.select(_key(table), "_n").collect())
+    return dict(counted.select(table.partition_key, "_n").collect())
 
 
 def _count_expired(
@@ -155,7 +151,7 @@ def _count_expired(
         deleted_rows(rows, expiry)
         .groupBy(*map(column, table.partition_columns), calendar_day(rows, expiry).alias("_day"))
         .agg(F.count("*").alias("_n"))
-        .select(_key(table).alias("_key"), "_day", "_n")
+        .select(table.partition_key.alias("_key"), "_day", "_n")
     )
     totals = cells.groupingSets([["_key"], ["_day"]], "_key", "_day").agg(F.sum("_n")).collect()
     per_partition = {key: n_rows for key, _, n_rows in totals if key is not None}

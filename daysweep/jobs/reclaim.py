@@ -5,8 +5,8 @@ removes only folders that the same run has made. Older ones it names, for their
 """
 
 from daysweep.jobs.run import Run
-from daysweep.sources.catalog import StoredTable, files_of
-from daysweep.sources.storage import Storage, is_within, parent_of
+from daysweep.sources.catalog import StoredTable
+from daysweep.sources.storage import Storage, files_of, is_within, parent_of
 
 
 def reclaim_storage(run: Run, table: str) -> list[str]:

@@ -102,11 +102,17 @@ class Run:
         return create_table(self.spark, self.database, name, schema, partition_by, exist_ok=True)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table that may be being purged. Loaders should write through this."""
+        """Add rows to a table that may be being purged. Loaders should write through this.
+
+        The rows never land in a folder that the table is leaving, or that holds purged rows.
+        """
         table = self.table(name)
         with self.lock(table):
             # A session remembers where a table was; a purge may have moved it since.
             rows.sparkSession.catalog.refreshTable(table.sql_name)
+            if table.partition_columns:
+                for partition in table.abandoned_partitions(rows):
+                    table.add_partition(partition, self.storage.new_folder(table.versions_folder))
             table.insert(rows)
 
     def lock(self, table: StoredTable) -> AbstractContextManager[None]:

@@ -14,8 +14,8 @@ from daysweep.jobs.run import Run, StagedVersion
 from daysweep.operators.counts import expired_per_day
 from daysweep.operators.rows import surviving_rows
 from daysweep.rules import Expiry
-from daysweep.sources.catalog import StoredTable, files_of
-from daysweep.sources.storage import parent_of
+from daysweep.sources.catalog import StoredTable
+from daysweep.sources.storage import files_of, parent_of
 
 
 def rewrite_table(

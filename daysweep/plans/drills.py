@@ -19,7 +19,7 @@ from daysweep.jobs.sandbox import Sandbox
 from daysweep.operators.counts import totals
 from daysweep.plans import sql
 from daysweep.plans.previews import EXACT
-from daysweep.plans.rehearsals import sandbox_with
+from daysweep.plans.rehearsals import read_back, sandbox_with
 from daysweep.rules import DEFAULT_COLUMN, DEFAULT_TABLE
 from daysweep.session import batched_listing
 from daysweep.sources.datasets import read_dataset, small_frame
@@ -105,7 +105,7 @@ def purge_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RetentionError("the drill failed to stop its first run")
     job()
     job()
-    in_table = run.read(DEFAULT_TABLE).withColumn("stored_in", F.lit("table"))
+    in_table = read_back(run, DEFAULT_TABLE).withColumn("stored_in", F.lit("table"))
     return in_table.unionByName(run.read("archive").withColumn("stored_in", F.lit("archive")))
 
 

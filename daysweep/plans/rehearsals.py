@@ -39,6 +39,12 @@ def sandbox_with(spark: SparkSession, data_dir: str, *tables: str) -> Sandbox:
     return run
 
 
+def read_back(run: Sandbox, table: str) -> DataFrame:
+    """A purged table's rows. Its old versions are removed, since the sandbox outlives the query."""
+    reclaim_storage(run, table)
+    return run.read(table)
+
+
 def plays_per_day(plays: DataFrame) -> DataFrame:
     """`date_time`, `n_rows` for each date of the daily plays, null included."""
     return rows_per_day(plays, EXACT).withColumnRenamed("day", DEFAULT_COLUMN)
@@ -48,7 +54,7 @@ def purge_default_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily plays after a run without arguments."""
     run = sandbox_with(spark, data_dir, DEFAULT_TABLE)
     purge(run)
-    return run.read(DEFAULT_TABLE)
+    return read_back(run, DEFAULT_TABLE)
 
 
 PLAYS_AFTER_STANDARD_RUN_SQL = sql.SURVIVING_PLAYS
@@ -58,7 +64,7 @@ def purge_from_start_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily plays after a run that starts at New Year 2017 and names no table."""
     run = sandbox_with(spark, data_dir, DEFAULT_TABLE)
     purge(run, start="2017-01-01", table="")
-    return run.read(DEFAULT_TABLE)
+    return read_back(run, DEFAULT_TABLE)
 
 
 PLAYS_AFTER_LATER_START_SQL = f"""
@@ -72,7 +78,7 @@ def purge_named_table(spark: SparkSession, data_dir: str) -> DataFrame:
     run = sandbox_with(spark, data_dir, *tables)
     purge(run, start="2016-10-01", table="play_event")
     counts = [
-        rows_per_day(run.read(name), EXACT).select(F.lit(name).alias("table_name"), "*")
+        rows_per_day(read_back(run, name), EXACT).select(F.lit(name).alias("table_name"), "*")
         for name in tables
     ]
     return reduce(DataFrame.unionByName, counts)
@@ -124,9 +130,8 @@ def purge_month_partitioned_table(spark: SparkSession, data_dir: str) -> DataFra
     run = Sandbox(spark)
     run.store("play_event", events_by_month(spark, data_dir), ["month_start"])
     purge_table(run, "play_event", WHOLE_DAYS, scope=months_touched("month_start", WHOLE_DAYS))
-    reclaim_storage(run, "play_event")
     return (
-        run.read("play_event")
+        read_back(run, "play_event")
         .groupBy("month_start")
         .agg(
             F.count("*").alias("n_rows"),
@@ -149,7 +154,7 @@ def purge_resume_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
     run = sandbox_with(spark, data_dir, DEFAULT_TABLE)
     append_log(read_dataset(spark, data_dir, "purge_log"), run.log_path)
     resumed = resume_purge(run, DEFAULT_TABLE, EXACT)
-    left = plays_per_day(run.read(DEFAULT_TABLE))
+    left = plays_per_day(read_back(run, DEFAULT_TABLE))
     return left.withColumn("resume_day", day_literal(resumed.expiry.start))
 
 
@@ -171,7 +176,7 @@ def purge_audited_days(spark: SparkSession, data_dir: str) -> DataFrame:
     run = sandbox_with(spark, data_dir, DEFAULT_TABLE)
     append_log(read_dataset(spark, data_dir, "purge_log"), run.log_path)
     repair_finished_days(run, DEFAULT_TABLE, EXACT)
-    return plays_per_day(run.read(DEFAULT_TABLE))
+    return plays_per_day(read_back(run, DEFAULT_TABLE))
 
 
 ROWS_AFTER_REPAIR_SQL = f"""
@@ -187,7 +192,7 @@ def purge_rolling_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily plays after deleting everything older than 90 days before the latest load."""
     run = sandbox_with(spark, data_dir, DEFAULT_TABLE)
     purge_older_than(run, DEFAULT_TABLE, keep_days=90)
-    return run.read(DEFAULT_TABLE)
+    return read_back(run, DEFAULT_TABLE)
 
 
 RECENT_PLAYS_SQL = """

@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from daysweep.errors import InvalidArgument, TableChanged
 from daysweep.functions.columns import column, is_case_sensitive, quoted
 from daysweep.rules import check_table_name
-from daysweep.sources.storage import Storage, file_path, parent_of, unique_name, without_globs
+from daysweep.sources.datasets import small_frame
+from daysweep.sources.storage import Storage, parent_of, unique_name, without_globs
 
 PARTITION_NAME = "_partition_name"
 
@@ -80,6 +81,13 @@ class StoredTable:
         """The table's schema, as of the last time that this session read it."""
         return self.spark.table(self.sql_name).schema
 
+    @property
+    def partition_key(self) -> Column:
+        """A partition's values as one text. It uses partition columns only, so it still prunes."""
+        texts = (column(name).cast("string") for name in self.partition_columns)
+        # An empty text is stored in the same partition as a null.
+        return F.to_json(F.array(*(F.when(text != "", text) for text in texts)))
+
     @property
     def home(self) -> str:
         """The folder in which the table began."""
@@ -163,16 +171,24 @@ class StoredTable:
         The name is in the column PARTITION_NAME. Statements need it, because the catalog
         tells `hour=07` from `hour=7` although both read as the same number.
         """
-        schema = self.schema
-        pieces = F.split("partition", "/")
-        values = []
-        for index, name in enumerate(self.partition_columns):
-            escaped = F.substring_index(pieces[index], "=", -1)
-            text = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-            value = F.when(text != _NULL_PARTITION, text.cast(schema[name].dataType))
-            values.append(value.alias(name))
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}")
-        return listed.select(F.col("partition").alias(PARTITION_NAME), *values)
+        return self._with_values(self._listed_partitions())
+
+    def abandoned_partitions(self, rows: DataFrame) -> list[str]:
+        """The names of dropped partitions that these rows fall into and whose folder still exists.
+
+        Spark would write into that folder again, and its old files would return to the table.
+        """
+        pattern = "/".join("*=*" for _ in self.partition_columns)
+        dropped = Storage(self.spark).glob(self.location, pattern)
+        dropped -= {name for (name,) in self._listed_partitions().collect()}
+        if not dropped:
+            return []
+        names = small_frame(self.spark, [(name,) for name in dropped], "partition string")
+        schema, key = self.schema, self.partition_key.alias("key")
+        values = (column(name).cast(schema[name].dataType) for name in self.partition_columns)
+        needed = rows.select(*values).distinct().select(key)
+        abandoned = self._with_values(names).select(key, PARTITION_NAME)
+        return [name for _, name in abandoned.join(needed, "key", "left_semi").collect()]
 
     def add_partition(self, partition: str, folder: str) -> None:
         """Make the files in a folder a partition of the table, unless it has that partition."""
@@ -186,6 +202,20 @@ class StoredTable:
             clauses, values = self._partition_clauses(batch)
             self._alter(f"DROP IF EXISTS {clauses}", **values)
 
+    def _listed_partitions(self) -> DataFrame:
+        return self.spark.sql(f"SHOW PARTITIONS {self.sql_name}")
+
+    def _with_values(self, names: DataFrame) -> DataFrame:
+        """Read the partition columns out of each name in the column `partition`."""
+        schema, pieces = self.schema, F.split("partition", "/")
+        values = []
+        for index, name in enumerate(self.partition_columns):
+            escaped = F.substring_index(pieces[index], "=", -1)
+            text = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+            value = F.when(text != _NULL_PARTITION, text.cast(schema[name].dataType))
+            values.append(value.alias(name))
+        return names.select(F.col("partition").alias(PARTITION_NAME), *values)
+
     def _alter(self, change: str, **parameters: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.sql_name} {change}", parameters)
 
@@ -210,11 +240,6 @@ def qualified_name(database: str, table: str) -> str:
     return f"{quoted(database)}.{quoted(check_table_name(table))}"
 
 
-def files_of(rows: DataFrame) -> frozenset[str]:
-    """The files behind a DataFrame, after partition pruning. Spark has listed them already."""
-    return frozenset(map(file_path, rows.inputFiles()))
-
-
 def create_table(
     spark: SparkSession,
     database: str,

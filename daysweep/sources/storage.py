@@ -8,9 +8,12 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from daysweep.errors import InvalidArgument, RetentionError
+from daysweep.session import batched_listing
 
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -84,12 +87,20 @@ class Storage:
         finally:
             self.remove(hidden)
 
-    def files_under(self, folder: str) -> set[str]:
+    def files_under(self, folder: str) -> frozenset[str]:
         """The data files anywhere below a folder, as Spark's distributed listing finds them."""
         if not self.exists(folder):
-            return set()
+            return frozenset()
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return {file_path(uri) for uri in reader.load(without_globs(folder)).inputFiles()}
+        return files_of(reader.load(without_globs(folder)))
+
+    def glob(self, folder: str, pattern: str) -> set[str]:
+        """The paths below a folder that match a pattern, relative to that folder."""
+        file_system, located = self._locate(f"{without_globs(folder)}/{pattern}")
+        file_util = self._spark._jvm.org.apache.hadoop.fs.FileUtil
+        paths = _as_texts(self._spark, file_util.stat2Paths(file_system.globStatus(located)))
+        prefix = self.qualify(folder) + "/"
+        return {path.removeprefix(prefix) for path in paths}
 
     def _scratch_root(self) -> str:
         context = self._spark.sparkContext
@@ -101,17 +112,28 @@ class Storage:
             raise InvalidArgument("set spark.checkpoint.dir to a folder that all executors share")
         return f"file:{tempfile.gettempdir()}"
 
-    def _locate_own(self, folder: str):
+    def _locate_own(self, folder: str) -> tuple[JavaObject, JavaObject]:
         if not self.owns(folder):
             raise RetentionError(f"{folder} was not made by this run, which must leave it alone")
         return self._locate(folder)
 
-    def _locate(self, path: str):
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system for a path, and the path in full."""
         hadoop_path = self._path(path)
         file_system = hadoop_path.getFileSystem(self._hadoop_conf)
         return file_system, file_system.makeQualified(hadoop_path)
 
 
+def files_of(rows: DataFrame) -> frozenset[str]:
+    """The files behind a DataFrame, after partition pruning, spelled as `Storage.qualify` does.
+
+    Spark has listed them already, in order to plan the scan.
+    """
+    with batched_listing(rows.sparkSession):
+        uris = _as_texts(rows.sparkSession, rows._jdf.inputFiles())
+    return frozenset(unquote(uri).replace(":///", ":/", 1) for uri in uris)
+
+
 def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves marking the folder as complete to `Storage.publishing`."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
@@ -122,11 +144,6 @@ def unique_name() -> str:
     return f"{datetime.now(UTC):%Y%m%d%H%M%S}_{uuid.uuid4().hex[:12]}"
 
 
-def file_path(uri: str) -> str:
-    """A file as `DataFrame.inputFiles` names it, spelled the way `Storage.qualify` does."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
 def without_globs(path: str) -> str:
     """Escape a path so that Spark's readers take it literally."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -140,3 +157,9 @@ def parent_of(path: str) -> str:
 def is_within(path: str, folder: str) -> bool:
     """Whether a qualified path is the qualified folder or lies below it."""
     return path == folder or path.startswith(folder.rstrip("/") + "/")
+
+
+def _as_texts(spark: SparkSession, paths: JavaArray) -> list[str]:
+    """Fetch an array in one piece. `DataFrame.inputFiles` asks the JVM for each file in turn."""
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []

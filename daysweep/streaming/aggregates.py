@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daysweep.errors import InvalidArgument
 from daysweep.jobs.reclaim import reclaim_storage
 from daysweep.jobs.run import Run
-from daysweep.sources.catalog import files_of
+from daysweep.sources.storage import files_of
 from daysweep.streaming.streams import Schedule
 
 

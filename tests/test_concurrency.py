@@ -7,8 +7,8 @@ import pytest
 
 from daysweep import InvalidArgument, Run, TableChanged, TableLocked, on_day, purge_table
 from daysweep.jobs import partitioned
-from daysweep.sources.catalog import files_of
 from daysweep.sources.lock import break_lock
+from daysweep.sources.storage import files_of
 from tests.helpers import ALL_IDS, JULY, SURVIVING_IDS, ids, logged, plays
 
 

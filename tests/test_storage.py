@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from daysweep import (
     InvalidArgument,
@@ -13,8 +14,7 @@ from daysweep import (
     reclaim_storage,
     unused_folders,
 )
-from daysweep.sources.catalog import files_of
-from daysweep.sources.storage import Storage
+from daysweep.sources.storage import Storage, files_of
 from tests.helpers import ALL_IDS, JULY, SURVIVING_IDS, data_files, ids, local, plays
 
 
@@ -44,6 +44,18 @@ def test_dropped_days_of_an_external_table_are_named_but_not_removed(run, tmp_pa
     assert (ids(run.read("plays")), data_files(tmp_path)) == (SURVIVING_IDS, files)
 
 
+@pytest.mark.parametrize("partition_by", [["date_time"], ["shelf", "date_time"]])
+def test_a_late_load_does_not_revive_the_files_of_a_dropped_day(run, tmp_path, partition_by):
+    shelf = {"shelf": F.when(F.col("date_time") == JULY.start, "").otherwise("a/b 100%")}
+    writer = plays(run.spark).withColumns(shelf).write.option("path", str(tmp_path / "my plays"))
+    writer.partitionBy(partition_by).saveAsTable(f"{run.database}.plays")
+    purge_table(run, "plays", JULY)
+    for number, day in enumerate(JULY.days(), start=6):
+        run.append("plays", plays(run.spark, [(number, day)]).withColumns(shelf))
+    assert ids(run.read("plays")) == [*SURVIVING_IDS, 6, 7, 8]
+    assert purge_table(run, "plays", JULY).n_deleted == 3
+
+
 def test_a_version_that_the_table_has_gone_back_to_stays(run):
     table = run.store("plays", plays(run.spark))
     purge_table(run, "plays", JULY)
