@@ -22,7 +22,7 @@ from daysweep.jobs.unpartitioned import rewrite_table
 from daysweep.operators.counts import day_ledger
 from daysweep.operators.logs import audit_finished, resume_days
 from daysweep.rules import DEFAULT_COLUMN, STANDARD_POLICY, Expiry, Match, Policy
-from daysweep.session import batched_listing, check_reads_every_file
+from daysweep.session import check_reads_every_file
 from daysweep.sources.catalog import StoredTable
 from daysweep.sources.log import new_log_id
 
@@ -132,7 +132,8 @@ def purge_older_than(
     """Delete every day more than `keep_days` before the latest load.
 
     The table's own `clock_column` tells the time, not the machine's. If loading stalls, the purge
-    stalls with it instead of eating up the table; if nothing was ever loaded, nothing goes.
+    stalls with it instead of eating up the table; if nothing was ever loaded, nothing goes. Choose
+    a column that your own loader sets: a single value in the future would move the whole window.
     """
     if keep_days < 0:
         raise InvalidArgument(f"cannot keep {keep_days} days")
@@ -166,7 +167,7 @@ def delete_expired(
     """
 
     def attempt(table: StoredTable, commit_lock: AbstractContextManager) -> dict[date, int]:
-        with batched_listing(run.spark), _missing_files_as_conflict(table):
+        with _missing_files_as_conflict(table):
             if table.partition_columns:
                 return purge_partitions(run, table, expiry, guard, commit_lock, scope)
             return rewrite_table(run, table, expiry, guard, commit_lock)

@@ -93,8 +93,10 @@ def unmatched_texts(rows: DataFrame, date_column: str = DEFAULT_COLUMN) -> DataF
     and `n_rows`.
     """
     text = column(date_column)
-    counted = rows.where(iso_day(text).isNull()).groupBy(text).agg(F.count("*").alias("n_rows"))
-    return counted.select(text, named_day(text).alias("named_day"), "n_rows")
+    # Each distinct text is parsed once. A filter on the text alone would be moved to every row.
+    n_unmatched = F.when(iso_day(text).isNull(), F.count("*")).alias("n_rows")
+    counted = rows.groupBy(text).agg(named_day(text).alias("named_day"), n_unmatched)
+    return counted.where(F.col("n_rows") > 0)
 
 
 def purge_impact(rows: DataFrame, expiry: Expiry, distinct: Mapping[str, str]) -> DataFrame:

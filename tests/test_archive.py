@@ -88,6 +88,16 @@ def test_rows_of_another_range_never_pass_for_those_to_go(run):
     assert contents(run) == (ALL_IDS, [2, 2])
 
 
+def test_days_are_restored_by_archiving_the_other_way(run):
+    run.store("plays", plays(run.spark))
+    create_archive(run, "plays", "archive")
+    move(run)
+    archive_and_purge(run, "archive", "plays", on_day("2016-07-11"))
+    assert contents(run) == ([1, 2, 2, 4, 4, 5], [3])
+    move(run)
+    assert contents(run) == (SURVIVING_IDS, EXPIRED_IDS)
+
+
 def test_unsuitable_archives_are_refused(run):
     run.store_all({"plays": plays(run.spark), "narrow": plays(run.spark).drop("id")})
     run.store("by_day", plays(run.spark), ["date_time"])

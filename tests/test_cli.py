@@ -110,6 +110,7 @@ def test_taking_over_from_a_text_log(run, cli, table, tmp_path, capsys):
 
 def test_rules_from_a_file(run, cli, table, tmp_path):
     rule = "[plays]\nstart = 2016-07-11\nend = 2016-07-14\n"
+    # The misspelt key and the cut-off file are made up for the test.
     for text, exit_code in ((rule + "colum = 'x'", REFUSED), ("[plays", REFUSED), (rule, DONE)):
         (tmp_path / "rules.toml").write_text(text)
         assert cli("purge-tables {db} {log} {tmp}/rules.toml") == exit_code

@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable
 from datetime import date, datetime
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -100,6 +101,23 @@ def test_a_batch_delivered_again_is_loaded_once(run, loader, partition_by):
     assert ids(run.read("plays")) == sorted(SURVIVING_IDS * 2)
 
 
+def test_a_stream_stopped_inside_a_batch_releases_the_table(run, loader):
+    holding_the_lock = Event()
+
+    def hang(*arguments):
+        holding_the_lock.set()
+        run.spark._jvm.java.lang.Thread.sleep(60_000)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "add_partition", hang)
+        query = loader.deliver(plays(run.spark)).start()
+        assert holding_the_lock.wait(60)
+        query.stop()
+    assert [table.name for table in run.spark.catalog.listTables(run.database)] == ["plays"]
+    loader.work_off()
+    assert ids(run.read("plays")) == SURVIVING_IDS
+
+
 def test_a_table_can_be_purged_while_its_stream_runs(run, loader):
     query = loader.deliver(plays(run.spark), plays(run.spark, [(9, FIRST)])).start("0 seconds")
     try:
