@@ -67,7 +67,7 @@ def _start_and_table(parser: ArgumentParser) -> None:
     parser.add_argument("start", nargs="?", help=f"first day to delete (default {_STANDARD.start})")
     table = parser.add_mutually_exclusive_group()
     table.add_argument("table", nargs="?", help=f"default {STANDARD_POLICY.default_table}")
-    table.add_argument("--table", dest="named_table", metavar="TABLE", help="without a start day")
+    table.add_argument("--table", dest="named_table", metavar="TABLE", help="if there is no start")
 
 
 def _table(parser: ArgumentParser) -> None:
@@ -105,8 +105,9 @@ def _purge_options(parser: ArgumentParser) -> None:
     days = parser.add_argument_group("instead of a start day").add_mutually_exclusive_group()
     days.add_argument("--resume", action="store_true", help="start where the log breaks off")
     days.add_argument("--repair", action="store_true", help="redo finished days that hold rows")
-    days.add_argument("--keep-days", type=int, help="keep so many days before the latest load")
-    parser.add_argument("--clock-column", default="loaded_at", help="for --keep-days (%(default)s)")
+    days.add_argument("--keep-days", type=int, help="keep so many days before today")
+    parser.add_argument("--today", help="for --keep-days (default: the day of the latest load)")
+    parser.add_argument("--clock-column", default="loaded_at", help="time of loading (%(default)s)")
     parser.add_argument("--step-days", type=int, help="commit and log in steps of so many days")
     parser.add_argument("--time-limit", type=float, help="seconds after which no step is committed")
     parser.add_argument("--archive", help="a table to move the expired rows to")

@@ -55,6 +55,8 @@ def purge(spark: SparkSession, args: Namespace) -> None:
     run, table, expiry = _run(spark, args), _table_name(args), _expiry(args)
     if args.start and (args.repair or args.keep_days is not None):
         raise InvalidArgument("--repair and --keep-days choose the days; give only --table")
+    if args.today is not None and args.keep_days is None:
+        raise InvalidArgument("--today needs --keep-days")
     guard = no_guard if args.time_limit is None else time_limit(args.time_limit)
     if args.archive:
         purgeable_table(run, table, expiry)
@@ -63,8 +65,9 @@ def purge(spark: SparkSession, args: Namespace) -> None:
     scope = F.expr(args.scope) if args.scope else None
     options = {"step_days": args.step_days, "scope": scope, "guard": guard}
     if args.keep_days is not None:
-        columns = {"date_column": args.column, "clock_column": args.clock_column}
-        result = purge_older_than(run, table, args.keep_days, zone=args.zone, **columns, **options)
+        options |= {"date_column": args.column, "clock_column": args.clock_column}
+        options |= {"today": args.today, "zone": args.zone}
+        result = purge_older_than(run, table, args.keep_days, **options)
     elif args.repair:
         result = repair_finished_days(run, table, expiry, **options)
     elif args.resume:

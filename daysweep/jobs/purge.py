@@ -21,7 +21,8 @@ from daysweep.jobs.run import Run
 from daysweep.jobs.unpartitioned import rewrite_table
 from daysweep.operators.counts import day_ledger
 from daysweep.operators.logs import audit_finished, resume_days
-from daysweep.rules import DEFAULT_COLUMN, STANDARD_POLICY, Expiry, Match, Policy
+from daysweep.operators.rows import deleted_rows
+from daysweep.rules import DEFAULT_COLUMN, STANDARD_POLICY, Expiry, Match, Policy, parse_day
 from daysweep.session import check_reads_every_file
 from daysweep.sources.catalog import StoredTable
 from daysweep.sources.log import new_log_id
@@ -124,27 +125,31 @@ def purge_older_than(
     table: str,
     keep_days: int,
     *,
+    today: date | str | None = None,
     date_column: str = DEFAULT_COLUMN,
     clock_column: str = "loaded_at",
     zone: str | None = None,
     **options: Unpack[PurgeOptions],
 ) -> PurgeResult:
-    """Delete every day more than `keep_days` before the latest load.
+    """Delete every day that lies more than `keep_days` before today, however old it is.
 
-    The table's own `clock_column` tells the time, not the machine's. If loading stalls, the purge
-    stalls with it instead of eating up the table; if nothing was ever loaded, nothing goes. Choose
-    a column that your own loader sets: a single value in the future would move the whole window.
+    Unless given, `today` is the latest day in the table's own `clock_column`, never the machine's.
+    If loading stalls, the purge stalls with it instead of eating up the table; if nothing was ever
+    loaded, nothing goes. That costs a scan of the column, and a single value in the future moves
+    the whole window, so a scheduler that knows the day should pass it.
     """
     if keep_days < 0:
         raise InvalidArgument(f"cannot keep {keep_days} days")
-    rule = Expiry(column=date_column, match=Match.DAY, zone=zone)
-    rows = purgeable_table(run, table, rule).read()
-    day, load_day = calendar_day(rows, rule), calendar_day(rows, replace(rule, column=clock_column))
-    earliest, latest_load = rows.agg(F.min(day), F.max(load_day)).first()
-    start = end = earliest or rule.end
-    if earliest and latest_load:
-        end = date.fromordinal(max(latest_load.toordinal() - keep_days, start.toordinal()))
-    return purge_table(run, table, replace(rule, start=start, end=end), **options)
+    expiry = Expiry(date.min, date.min, date_column, Match.DAY, zone)
+    rows = purgeable_table(run, table, expiry).read()
+    if today is None:
+        load_day = calendar_day(rows, replace(expiry, column=clock_column))
+        today = rows.agg(F.max(load_day)).first()[0]
+    if today is not None:
+        expiry = expiry.until(date.fromordinal(max(parse_day(today).toordinal() - keep_days, 1)))
+    # Starting at the earliest row keeps centuries of empty days out of the log.
+    earliest = deleted_rows(rows, expiry).agg(F.min(calendar_day(rows, expiry))).first()[0]
+    return purge_table(run, table, expiry.starting(earliest or expiry.end), **options)
 
 
 def purgeable_table(run: Run, name: str, expiry: Expiry) -> StoredTable:

@@ -81,6 +81,11 @@ class StoredTable:
         """The table's schema, as of the last time that this session read it."""
         return self.spark.table(self.sql_name).schema
 
+    @property
+    def file_options(self) -> dict[str, str]:
+        """What a reader or writer needs in order to treat the files as the table does."""
+        return {**self.file_properties, **self.options}
+
     @property
     def partition_key(self) -> Column:
         """A partition's values as one text. It uses partition columns only, so it still prunes."""
@@ -127,7 +132,7 @@ class StoredTable:
 
     def read_files(self, paths: Iterable[str], schema: StructType | None = None) -> DataFrame:
         """Some files of an unpartitioned table, with its own schema or with another."""
-        reader = self.spark.read.format(self.file_format).options(**self.options)
+        reader = self.spark.read.format(self.file_format).options(**self.file_options)
         return reader.schema(schema or self.schema).load([without_globs(path) for path in paths])
 
     def insert(self, rows: DataFrame) -> None:
@@ -139,7 +144,7 @@ class StoredTable:
 
     def add_files(self, rows: DataFrame) -> None:
         """Append rows to an unpartitioned table, with extra columns that only the files keep."""
-        writer = rows.write.format(self.file_format).options(**self.options)
+        writer = rows.write.format(self.file_format).options(**self.file_options)
         writer.mode("append").save(self.location)
         self.refresh()
 

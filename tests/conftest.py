@@ -13,7 +13,7 @@ from tests.helpers import plays
 
 # Jobs on a handful of rows spend their time compiling. None of this changes a plan or a result.
 FOR_TINY_JOBS = {
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "3g",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -12,7 +12,7 @@ from daysweep import (
     time_limit,
 )
 from daysweep.sources.catalog import StoredTable
-from tests.helpers import ALL_IDS, EXPIRED_IDS, JULY, SURVIVING_IDS, ids, plays
+from tests.helpers import ALL_IDS, EXPIRED_IDS, JULY, SURVIVING_IDS, data_files, ids, plays
 
 
 @pytest.fixture
@@ -98,6 +98,15 @@ def test_days_are_restored_by_archiving_the_other_way(run):
     assert contents(run) == (SURVIVING_IDS, EXPIRED_IDS)
 
 
+def test_the_archive_is_written_with_its_own_file_properties(run):
+    run.store("plays", plays(run.spark))
+    archive = create_archive(run, "plays", "archive")
+    gzipped = "TBLPROPERTIES ('parquet.compression' = 'gzip')"
+    run.spark.sql(f"ALTER TABLE {archive.sql_name} SET {gzipped}")
+    stop_between_the_writes(run)
+    assert {path.suffixes[-2] for path in data_files(archive.location)} == {".gz"}
+
+
 def test_unsuitable_archives_are_refused(run):
     run.store_all({"plays": plays(run.spark), "narrow": plays(run.spark).drop("id")})
     run.store("by_day", plays(run.spark), ["date_time"])

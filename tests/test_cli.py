@@ -54,6 +54,7 @@ def test_a_run_without_arguments(run, cli, capsys):
         ("2016-07-11 missing", REFUSED),
         (f"{JULY} --zone Nowhere", REFUSED),
         (f"{JULY} --keep-days 3", REFUSED),
+        (f"{JULY} --today 2016-07-20", REFUSED),
         (f"{JULY} --column id --archive archive", REFUSED),
         (f"{JULY} --time-limit 0", STOPPED),
     ],
@@ -78,6 +79,8 @@ def test_keeping_the_latest_days(run, cli):
     rule = "--table plays --keep-days 2 --column played --clock-column seen"
     assert cli("purge {db} {log} " + rule) == DONE
     assert ids(run.read("plays")) == [3, 4, 5]
+    assert cli("purge {db} {log} --today 2016-07-06 " + rule) == DONE
+    assert ids(run.read("plays")) == [4, 5]
 
 
 @pytest.mark.parametrize(

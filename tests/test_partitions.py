@@ -6,7 +6,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from daysweep import Expiry, InvalidArgument, PurgeStopped, purge_table, surviving_rows, time_limit
+from daysweep import (
+    Expiry,
+    InvalidArgument,
+    PurgeStopped,
+    purge_older_than,
+    purge_table,
+    surviving_rows,
+    time_limit,
+)
 from daysweep.functions.matching import months_touched
 from daysweep.sources.catalog import PARTITION_NAME, StoredTable
 from tests.helpers import JULY, SURVIVING_IDS, bag, data_files, dated, ids, local, logged, plays
@@ -66,6 +74,15 @@ def test_partitions_out_of_scope_are_not_even_opened(run, by_month):
     assert purge_table(run, "events", SUMMER, scope=months_touched("month", SUMMER)).n_deleted == 2
 
 
+def test_a_rolling_purge_that_is_told_the_day_opens_only_expired_days(run):
+    table = run.store("plays", plays(run.spark), ["date_time"])
+    # A corrupt file, made up for the test.
+    (local(table.location) / "date_time=2016-07-14" / "broken.parquet").write_text("not Parquet")
+    result = purge_older_than(run, "plays", keep_days=6, today="2016-07-20")
+    assert (result.expiry.start, result.n_deleted) == (date(2016, 7, 10), 4)
+    assert purge_older_than(run, "plays", keep_days=6, today="2016-07-20").expiry.n_days == 0
+
+
 def test_a_scope_may_name_only_partition_columns(run, by_month):
     with pytest.raises(InvalidArgument, match="partition columns"):
         purge_table(run, "events", SUMMER, scope=F.col("written") > "2016")

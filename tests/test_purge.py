@@ -31,6 +31,7 @@ from tests.helpers import (
     SURVIVING_IDS,
     bag,
     data_files,
+    dated,
     finished,
     flaky,
     ids,
@@ -262,6 +263,14 @@ def test_rolling_window(run, latest_load, keep_days, left):
     assert ids(run.read("plays")) == left
 
 
+@pytest.mark.parametrize("sql_type", ["string", "timestamp", "timestamp_ntz"])
+def test_a_rolling_window_takes_whole_days(run, sql_type):
+    values = ["1999-12-31 12:00:00", "2016-07-12 23:59:59", "2016-07-13 00:00:00", None]
+    run.store("events", dated(run.spark, values, sql_type))
+    purge_older_than(run, "events", keep_days=7, today="2016-07-20")
+    assert {row.written for row in run.read("events").collect()} == set(values[2:])
+
+
 def test_many_tables_are_all_checked_first(run):
     run.store_all({"plays": plays(run.spark), "likes": plays(run.spark)})
     for rules in ({"likes": Expiry(column="missing")}, {"PLAYS": JULY}):
