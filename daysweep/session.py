@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from daysweep.errors import InvalidArgument
 
 # A cluster that scales up on demand may report only a few cores when a job begins.
-_LEAST_LISTING_TASKS = 32
+_LEAST_TASKS = 16
 
 
 def build_session(
@@ -50,5 +50,10 @@ def lowered(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """List many partitions per task. By default each gets a task, which is slow to start."""
-    n_tasks = max(_LEAST_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-    return lowered(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", n_tasks)
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return lowered(spark, setting, tasks_at_once(spark))
+
+
+def tasks_at_once(spark: SparkSession) -> int:
+    """About how many tasks the cluster runs side by side."""
+    return max(_LEAST_TASKS, spark.sparkContext.defaultParallelism)

@@ -9,6 +9,7 @@ from daysweep.jobs.reclaim import reclaim_storage
 from daysweep.jobs.run import Run
 from daysweep.operators.logs import log_progress
 from daysweep.rules import Expiry, Policy
+from daysweep.session import lowered, tasks_at_once
 from daysweep.streaming.aggregates import keep_stored
 from daysweep.streaming.streams import Schedule
 
@@ -38,6 +39,9 @@ def follow_logs(
 ) -> StreamingQuery:
     """Keep `log_progress` of a stream of log lines in a table.
 
-    The state is three numbers per log and table, however many lines they have.
+    The state is three numbers per log and table, however many lines they have. Each of its
+    partitions costs a checkpoint file per batch, so there are no more than the cores can use.
     """
-    return keep_stored(run, log_progress(lines, expiry), table, schedule)
+    spark = lines.sparkSession
+    with lowered(spark, "spark.sql.shuffle.partitions", tasks_at_once(spark)):
+        return keep_stored(run, log_progress(lines, expiry), table, schedule)

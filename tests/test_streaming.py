@@ -169,6 +169,13 @@ def test_progress_does_not_depend_on_the_order_of_arrival(run, tmp_path):
     assert run.read("done").collect() == [(1, "plays", 2, 3, date(2016, 7, 11), 2)]
 
 
+def test_progress_is_kept_in_no_more_partitions_than_the_cores_can_use(run, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", "2000")
+    feed = Feed(tmp_path, lambda lines, schedule: follow_logs(run, lines, "done", JULY, schedule))
+    query = feed.deliver(log_of(run.spark, JULY_LOG)).work_off()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions <= 16
+
+
 def test_the_service_skips_bad_requests_and_misses_no_good_one(run, tmp_path):
     policy = Policy(("plays",), JULY, default_table="plays")
     feed = Feed(tmp_path, lambda queue, schedule: serve_requests(run, queue, policy, schedule))
