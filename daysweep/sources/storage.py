@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
@@ -62,6 +62,12 @@ class Storage:
         file_system.delete(located, True)
         self._made.discard(located.toString())
 
+    def write(self, path: str, content: bytes) -> None:
+        """Write a small file into a folder of this run's own making."""
+        file_system, located = self._locate_own(path)
+        with closing(file_system.create(located, False)) as stream:
+            stream.write(content)
+
     def move(self, folder: str, target: str) -> None:
         """Give a folder of this run's own making a path that is still free."""
         file_system, located = self._locate_own(folder)
