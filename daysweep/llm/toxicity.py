@@ -28,7 +28,7 @@ from daysweep.llm.support.scratch import Scratch
 from daysweep.llm.support.words import WORD_PATTERN, Words, hash_strings, readable, split_words
 
 # The share of clean documents that may be taken for toxic.
-SIGNIFICANCE = 1e-4
+SIGNIFICANCE = 1e-3
 STEM_LETTERS = 4
 # The weight of a Dirichlet prior, in observations.
 PRIOR_WEIGHT = 3.0
