@@ -120,7 +120,7 @@ def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     return folded, is_letter
 
 
-def _count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct features of all texts end to end, their counts, and the offsets between texts.
 
     An n-gram lies within one word and the spaces around it. A text without a letter has none.
@@ -153,7 +153,7 @@ def _count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _unit_vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[Vector]:
-    features, counts, offsets = _count_ngrams(texts)
+    features, counts, offsets = count_ngrams(texts)
     values = (1 + np.log(counts, dtype=np.float32)) * idf[features]
     for start, end in pairwise(offsets.tolist()):
         own = values[start:end]
@@ -164,7 +164,7 @@ def _inverse_document_frequencies(texts: DataFrame, n_docs: int) -> np.ndarray:
     def count(portions: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = np.zeros(N_FEATURES, np.int64)
         for portion in portions:
-            totals += np.bincount(_count_ngrams(portion["text"])[0], minlength=N_FEATURES)
+            totals += np.bincount(count_ngrams(portion["text"])[0], minlength=N_FEATURES)
         yield np.flatnonzero(totals), totals[totals > 0]
 
     partial_counts = map_stream(texts, count, "feature int, n_docs long", _PORTION_BYTES)
