@@ -16,6 +16,8 @@ _RECORD_WEIGHT = 0.1
 # With this share of an element's weight, its own prose or the part with the headline is the article.
 _ARTICLE_SHARE = 0.25
 _MOST_LINKED = 0.6
+# The changing text that a real form may have besides its labels and controls, in characters.
+_LONGEST_FORM = 600
 
 
 @dataclass(slots=True)
@@ -91,11 +93,16 @@ def _measure(pattern: Pattern) -> _Region | None:
         region.headline_weight = region.weight
     if _is_record_list(region):
         region.weight = region.record_weight = region.weight * _RECORD_WEIGHT
-    # A frame around the article is no furniture, whatever it is called.
-    region.is_furniture = pattern.is_furniture and not (region.headline_weight or region.has_main)
+    region.is_furniture = pattern.is_furniture and not _is_frame(region)
     return region
 
 
+def _is_frame(region: _Region) -> bool:
+    """Whether it surrounds the article, whatever it is called. Some sites put all in one form."""
+    is_page_form = region.pattern.tag == "form" and region.weight > _LONGEST_FORM
+    return bool(region.headline_weight) or region.has_main or is_page_form
+
+
 def _is_record_list(region: _Region) -> bool:
     """Whether containers with several fields repeat. Sections and tables of an article do not count."""
     pattern = region.pattern

@@ -34,7 +34,8 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"\b[^\W_]*?\d[^\W\d_][^\W_]*")
+# Generated names such as x3ad9, and names of a state such as has-sidebar.
+_EMPTY_NAME = re.compile(r"\b[^\W_]*?\d[^\W\d_][^\W_]*|\b(?:has|no|with|without)[-_]\S+")
 _SERIAL_NUMBER = re.compile(r"[-_]\d+$")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
@@ -81,7 +82,7 @@ def _read_tag(markup: str) -> _Tag:
     # The id of a heading is usually made from its words, and so says nothing about its role.
     keys = ("class", "role") if name in HEADING_TAGS else ("class", "id", "role")
     names = " ".join(attributes.get(key, "") for key in keys)
-    words = map(str.lower, _NAME_WORD.findall(_GENERATED_NAME.sub("", names)))
+    words = map(str.lower, _NAME_WORD.findall(_EMPTY_NAME.sub("", names)))
     is_furniture = name not in ("html", "body") and (
         name in FURNITURE_TAGS
         or not FURNITURE_WORDS.isdisjoint(words)
@@ -101,6 +102,7 @@ class _Reader:
         self._blocks: list[str] = []
         self._open = [Pattern("page", "page")]
         self._n_open: Counter[str] = Counter()
+        self._n_deep_furniture = 0
         self._pieces: list[str] = []
         self._in_link = False
         self._n_linked = 0
@@ -127,6 +129,7 @@ class _Reader:
             ):
                 self._close()
                 self._in_link = False
+            self._n_deep_furniture += tag.is_furniture and len(self._open) > MAX_DEPTH
             self._open.append(Pattern(tag.name, tag.label, tag.is_furniture))
             self._n_open[tag.name] += 1
         elif tag.name == "a":
@@ -147,11 +150,12 @@ class _Reader:
     def _end_block(self) -> None:
         if not self._pieces:
             return
-        if text := " ".join("".join(self._pieces).split()):
+        text = " ".join("".join(self._pieces).split())
+        if text and not self._n_deep_furniture:
             size = len(text)
             n_linked, literals = min(self._n_linked, size), {checksum(text): size}
             slot = Slot(1, size, n_linked, literals, self._witnesses, [len(self._blocks)])
-            self._open[-1].parts.append(Pattern(TEXT, TEXT, slot=slot))
+            self._open[min(len(self._open) - 1, MAX_DEPTH)].parts.append(Pattern(TEXT, TEXT, slot=slot))
             self._blocks.append(text)
             if self._open[-1].tag == "h1":
                 self._headline = text
@@ -160,9 +164,8 @@ class _Reader:
     def _close(self) -> str:
         element = self._open.pop()
         self._n_open[element.tag] -= 1
-        if len(self._open) > MAX_DEPTH:
-            self._open[-1].parts += [] if element.is_furniture else fold_repetitions(element.parts)
-        elif element.parts:
+        self._n_deep_furniture -= element.is_furniture and len(self._open) > MAX_DEPTH
+        if element.parts:
             element.parts = fold_repetitions(element.parts)
             self._open[-1].parts.append(element)
         return element.tag

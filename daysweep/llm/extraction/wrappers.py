@@ -12,7 +12,7 @@ from itertools import groupby
 from daysweep.llm.extraction.vocabulary import PROSE_TAGS
 
 TEXT = "#text"
-MAX_WITNESSES = 4
+MAX_WITNESSES = 8
 
 # So many like containers in a row are a list even before a second page shows their number to vary.
 _LEAST_LIST = 6
