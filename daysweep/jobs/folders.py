@@ -2,8 +2,8 @@
 
 from collections.abc import Mapping
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -15,7 +15,7 @@ from daysweep.operators.exports import DROPPED, KEPT, PLAY_DAY_FIELDS, QUARANTIN
 from daysweep.operators.rows import deleted_rows, surviving_rows
 from daysweep.rules import Expiry
 from daysweep.session import check_reads_every_file
-from daysweep.sources.storage import Storage, files_of, is_within, unmarked_writer, without_globs
+from daysweep.sources.storage import Storage, is_within, unmarked_writer, without_globs
 
 
 class FolderCounts(NamedTuple):
@@ -31,8 +31,9 @@ def purge_folder(
 ) -> FolderCounts:
     """Write the survivors of a Parquet or ORC folder to `target`, which must not exist yet.
 
-    The schema comes from the files, and `name=value` subfolders are kept. The source is left as it
-    is; the target appears only once its rows are confirmed.
+    The schema comes from the files, and `name=value` subfolders are kept. Plain subfolders are read
+    too and merged; a mixture of both is refused. The source is left as it is; the target appears
+    only once its rows are confirmed.
     """
     if file_format not in ("parquet", "orc"):
         raise InvalidArgument(f"{file_format!r} files carry no schema; use parquet or orc")
@@ -89,17 +90,11 @@ def _read_folder(
     spark: SparkSession, folder: str, file_format: str, date_column: str
 ) -> tuple[DataFrame, list[str]]:
     """The rows, and the columns that come from subfolder names rather than from the files."""
+    subfolders = _partition_columns(Storage(spark).files_under(folder), folder)
     # Without merging, a column that only some files have would be lost in the copy.
-    reader = spark.read.format(file_format).option("mergeSchema", True)
-    try:
-        rows = reader.load(without_globs(folder))
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            raise InvalidArgument(f"the source {folder} holds no data files") from error
-        raise
-    below = min(files_of(rows)).removeprefix(folder).split("/")[:-1]
-    subfolders = [piece.split("=")[0] for piece in below if "=" in piece]
-    subfolders = [name for name in subfolders if name in rows.columns]
+    options = {"mergeSchema": True, "recursiveFileLookup": not subfolders}
+    reader = spark.read.format(file_format).options(**options)
+    rows = reader.load(without_globs(folder))
     # Read as text, a value such as 007 keeps its spelling in the new folder.
     as_text = set(subfolders) - {field_of(rows, date_column).name}
     if as_text:
@@ -109,3 +104,20 @@ def _read_folder(
         ]
         rows = reader.schema(StructType(schema)).load(without_globs(folder))
     return rows, subfolders
+
+
+def _partition_columns(files: frozenset[str], folder: str) -> list[str]:
+    """The names in `name=value` subfolders. Spark would skip any file that departs from them."""
+    if not files:
+        raise InvalidArgument(f"the source {folder} holds no data files")
+    example_of = {}
+    for path in sorted(files):
+        pieces = (piece.partition("=") for piece in path.removeprefix(folder).split("/")[1:-1])
+        example_of[tuple(unquote(name) if sign else None for name, sign, _ in pieces)] = path
+    if not any(map(any, example_of)):
+        return []
+    layout, *others = example_of
+    if others or None in layout:
+        examples = " and ".join(example_of.values())
+        raise InvalidArgument(f"the subfolders of {folder} follow no single pattern: {examples}")
+    return list(layout)

@@ -44,6 +44,21 @@ def test_subfolders_keep_their_spelling(spark, tmp_path, target, file_format):
     }
 
 
+def test_rows_in_plain_subfolders_are_kept(spark, source, target):
+    plays(spark).write.parquet(f"{source}/second/batch")
+    assert purge_folder(spark, source, target, JULY) == (8, 6, 0)
+    assert ids(spark.read.parquet(target)) == sorted(SURVIVING_IDS * 2)
+
+
+@pytest.mark.parametrize("stray", ["", "plain", "shelf=1/plain", "other=1"])
+def test_files_that_depart_from_the_partitioning_are_refused(spark, tmp_path, target, stray):
+    for subfolder in ("shelf=1", stray):
+        plays(spark).write.mode("append").parquet(str(tmp_path / "source" / subfolder))
+    with pytest.raises(InvalidArgument, match="no single pattern"):
+        purge_folder(spark, str(tmp_path / "source"), target, JULY)
+    assert [path.name for path in tmp_path.iterdir()] == ["source"]
+
+
 def test_a_column_that_only_some_files_have_is_kept(spark, source, target):
     plays(spark, [(6, None)]).withColumn("note", F.lit("new")).write.mode("append").parquet(source)
     purge_folder(spark, source, target, JULY)
