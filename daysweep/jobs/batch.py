@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daysweep.errors import InvalidArgument, TablesFailed
@@ -24,7 +24,7 @@ from daysweep.operators.requests import (
 )
 from daysweep.rules import STANDARD_POLICY, Expiry, Policy
 from daysweep.sources.datasets import small_frame
-from daysweep.sources.log import append_log
+from daysweep.sources.log import append_log, new_log_id
 
 Setting = TypeVar("Setting")
 Outcome = TypeVar("Outcome")
@@ -59,17 +59,20 @@ def apply_requests(run: Run, requests: DataFrame, policy: Policy = STANDARD_POLI
     """Work through a queue of requests, and return `request_id`, `valid`, `n_deleted`.
 
     All requests share their end, so the earliest start covers the others: each table is purged
-    once, however many requests name it. Every valid request is still logged, under its own id, and
-    credited with the rows that it would have removed had they run one by one.
+    once, however many requests name it. Every valid request is still logged, as a run of its
+    own, and credited with the rows that it would have removed had they run one by one.
     """
     resolved = resolve_requests(requests, policy)
     earliest = resolved.where(is_valid()).groupBy("table_name").agg(F.min("start_day"))
     expiries = {name: policy.expiry.starting(start) for name, start in earliest.collect()}
     _check_tables(run, expiries)
+    # A request's id may recur in another execution, so its log is named by the time and its turn.
+    turn = F.row_number().over(Window.orderBy("request_id", "table_name", "start_day"))
+    runs = resolved.where(is_valid()).withColumn("request_id", turn + new_log_id())
 
     def purge_one(name: str, expiry: Expiry) -> list[tuple]:
         deleted = delete_expired(run, name, expiry)
-        lines = request_logs(resolved.where(F.col("table_name") == name), expiry.column)
+        lines = request_logs(runs.where(F.col("table_name") == name), expiry.column)
         append_log(lines.toDF("log_id", "line_no", "line"), run.log_path)
         return [(name, day, n_rows) for day, n_rows in deleted.items()]
 
