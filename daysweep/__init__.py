@@ -8,6 +8,7 @@ from daysweep.errors import (
     TableChanged,
     TableLocked,
     TablesFailed,
+    UnfinishedHandover,
 )
 from daysweep.jobs.archive import archive_and_purge, archiving, create_archive
 from daysweep.jobs.batch import apply_requests, purge_tables
@@ -22,7 +23,13 @@ from daysweep.jobs.purge import (
     repair_finished_days,
     resume_purge,
 )
-from daysweep.jobs.reclaim import reclaim_storage, unused_folders
+from daysweep.jobs.reclaim import (
+    reclaim_storage,
+    recover_inserts,
+    unexplained_folders,
+    unused_folders,
+)
+from daysweep.jobs.rollup import rolling_up
 from daysweep.jobs.run import Run
 from daysweep.jobs.sandbox import Sandbox
 from daysweep.operators.counts import deleted_counts
@@ -54,6 +61,7 @@ __all__ = [
     "TableChanged",
     "TableLocked",
     "TablesFailed",
+    "UnfinishedHandover",
     "append_log",
     "apply_requests",
     "archive_and_purge",
@@ -80,11 +88,14 @@ __all__ = [
     "read_arrivals",
     "read_log",
     "reclaim_storage",
+    "recover_inserts",
     "repair_finished_days",
     "resume_purge",
+    "rolling_up",
     "serve_requests",
     "stop_at",
     "surviving_rows",
     "time_limit",
+    "unexplained_folders",
     "unused_folders",
 ]

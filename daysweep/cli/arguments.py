@@ -14,6 +14,7 @@ _UNLESS_GIVEN = {
     "database": None,
     "lock_wait": LOCK_WAIT_SECONDS,
     "named_table": None,
+    "rows": None,
     "start": None,
 }
 
@@ -35,10 +36,10 @@ def build_parser() -> ArgumentParser:
     preview = add("preview", commands.preview, _start_and_table, _rule, _catalog, _report)
     preview.add_argument("--show", choices=commands.PREVIEWS, default="days")
 
-    tables = add("purge-tables", commands.purge_many, _run, _report)
+    tables = add("purge-tables", commands.purge_many, _run, _output)
     tables.add_argument("rules", help="a TOML file with one section per table")
 
-    requests = add("purge-requests", commands.purge_requests, _queue, _run, _report)
+    requests = add("purge-requests", commands.purge_requests, _queue, _run, _output)
     requests.add_argument("--checkpoint", help="take only new requests, remembering them here")
     requests.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
@@ -58,6 +59,7 @@ def build_parser() -> ArgumentParser:
     add("audit", commands.audit, _table, _rule, _catalog, _log, _report)
     add("import-log", commands.import_log, _log).add_argument("source", help="files or a glob")
     add("export-log", commands.export_log, _log).add_argument("target", help="a new folder")
+    add("recover", commands.recover, _table, _run)
     add("unused", commands.list_unused, _table, _catalog)
     add("unlock", commands.unlock, _table, _catalog)
     return parser
@@ -90,13 +92,12 @@ def _queue(parser: ArgumentParser) -> None:
 
 def _rule(parser: ArgumentParser) -> None:
     group = parser.add_argument_group("which rows expire")
-    group.add_argument("--end", default=_STANDARD.end, help="first day to keep (%(default)s)")
+    group.add_argument("--end", help=f"first day to keep ({_STANDARD.end})")
     group.add_argument("--column", default=_STANDARD.column, help="date column (%(default)s)")
     group.add_argument(
         "--match",
         choices=[match.value for match in Match],
-        default=_STANDARD.match,
-        help="values that equal a day, or all that fall on it (%(default)s)",
+        help=f"values that equal a day, or all that fall on it ({_STANDARD.match})",
     )
     group.add_argument("--zone", default=_STANDARD.zone, help="zone for instants (%(default)s)")
 
@@ -110,8 +111,16 @@ def _purge_options(parser: ArgumentParser) -> None:
     parser.add_argument("--clock-column", default="loaded_at", help="time of loading (%(default)s)")
     parser.add_argument("--step-days", type=int, help="commit and log in steps of so many days")
     parser.add_argument("--time-limit", type=float, help="seconds after which no step is committed")
-    parser.add_argument("--archive", help="a table to move the expired rows to")
-    parser.add_argument("--scope", help="an SQL condition that selects the partitions to look at")
+    parser.add_argument("--log-ahead", action="store_true", help="log a step's start before it")
+    parser.add_argument(
+        "--scope", help="an SQL condition for the partitions with expired rows; the log trusts it"
+    )
+    group = parser.add_argument_group("what to keep of the expired rows")
+    keeper = group.add_mutually_exclusive_group()
+    keeper.add_argument("--archive", help="a table to move them to")
+    keeper.add_argument("--rollup", help="a table for their monthly totals")
+    group.add_argument("--per", nargs="+", default=[], help="for --rollup: columns to group by")
+    group.add_argument("--totals", nargs="+", default=[], help="for --rollup: columns to add up")
 
 
 def _run(parser: ArgumentParser) -> None:
@@ -128,6 +137,11 @@ def _log(parser: ArgumentParser) -> None:
     parser.add_argument("--log", required=True, help="the folder of the progress log")
 
 
-def _report(parser: ArgumentParser) -> None:
+def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="write the whole report to this new Parquet folder")
+
+
+def _report(parser: ArgumentParser) -> None:
+    """Only a report that can be asked for again is ever cut short."""
+    _output(parser)
     parser.add_argument("--rows", type=int, default=400, help="else print so many (%(default)s)")

@@ -1,17 +1,21 @@
 """What each command does with its arguments."""
 
+import logging
 from argparse import Namespace
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daysweep.cli.settings import read_connection, read_rules
 from daysweep.errors import InvalidArgument
+from daysweep.functions.columns import quoted
 from daysweep.jobs.archive import archiving, create_archive
 from daysweep.jobs.batch import apply_requests, purge_tables
 from daysweep.jobs.change import PurgeResult, no_guard, time_limit
 from daysweep.jobs.database import purge_database_table
 from daysweep.jobs.folders import purge_exports, purge_folder
+from daysweep.jobs.handover import Keeper
 from daysweep.jobs.purge import (
     purge_older_than,
     purge_table,
@@ -19,12 +23,18 @@ from daysweep.jobs.purge import (
     repair_finished_days,
     resume_purge,
 )
-from daysweep.jobs.reclaim import reclaim_storage, unused_folders
+from daysweep.jobs.reclaim import (
+    reclaim_storage,
+    recover_inserts,
+    unexplained_folders,
+    unused_folders,
+)
+from daysweep.jobs.rollup import rolling_up
 from daysweep.jobs.run import Run
 from daysweep.operators import counts, logs
 from daysweep.operators.requests import REQUEST_SCHEMA
 from daysweep.operators.rows import deleted_rows
-from daysweep.rules import STANDARD_POLICY, Expiry, Policy
+from daysweep.rules import STANDARD_POLICY, Expiry, Match, Policy
 from daysweep.sources.catalog import StoredTable
 from daysweep.sources.lock import break_lock
 from daysweep.sources.log import append_log, read_log, read_text_logs, write_text_log
@@ -32,6 +42,8 @@ from daysweep.sources.text import read_lines
 from daysweep.streaming.service import serve_requests
 from daysweep.streaming.streams import Schedule, read_arrivals
 
+logger = logging.getLogger(__name__)
+
 PREVIEWS = {
     "days": lambda table, expiry: counts.deleted_counts(table.read(), expiry),
     "rows": lambda table, expiry: deleted_rows(table.read(), expiry),
@@ -53,17 +65,12 @@ LOG_REPORTS = {
 def purge(spark: SparkSession, args: Namespace) -> None:
     """Delete a range of days from a table, and log them."""
     run, table, expiry = _run(spark, args), _table_name(args), _expiry(args)
-    if args.start and (args.repair or args.keep_days is not None):
-        raise InvalidArgument("--repair and --keep-days choose the days; give only --table")
-    if args.today is not None and args.keep_days is None:
-        raise InvalidArgument("--today needs --keep-days")
+    _check_purge_options(args)
     guard = no_guard if args.time_limit is None else time_limit(args.time_limit)
-    if args.archive:
-        purgeable_table(run, table, expiry)
-        create_archive(run, table, args.archive)
-        guard = archiving(run, table, args.archive, guard)
     scope = F.expr(args.scope) if args.scope else None
+    purgeable_table(run, table, expiry)
     options = {"step_days": args.step_days, "scope": scope, "guard": guard}
+    options |= {"keeper": _keeper(run, args), "log_ahead": args.log_ahead}
     if args.keep_days is not None:
         options |= {"date_column": args.column, "clock_column": args.clock_column}
         options |= {"today": args.today, "zone": args.zone}
@@ -75,7 +82,7 @@ def purge(spark: SparkSession, args: Namespace) -> None:
     else:
         result = purge_table(run, table, expiry, **options)
     _print_result(result)
-    _print_left_behind(run)
+    _tidy_up(run, [table])
 
 
 def preview(spark: SparkSession, args: Namespace) -> None:
@@ -85,9 +92,10 @@ def preview(spark: SparkSession, args: Namespace) -> None:
 
 def purge_many(spark: SparkSession, args: Namespace) -> None:
     """Purge several tables, each by its own rule."""
-    run = _run(spark, args)
-    _report(purge_tables(run, read_rules(args.rules)), args)
-    _print_left_behind(run)
+    run, rules = _run(spark, args), read_rules(args.rules)
+    _check_output_is_free(run, args)
+    _report(purge_tables(run, rules), args)
+    _tidy_up(run, rules)
 
 
 def purge_requests(spark: SparkSession, args: Namespace) -> None:
@@ -101,8 +109,10 @@ def purge_requests(spark: SparkSession, args: Namespace) -> None:
         raise InvalidArgument("--every needs a --checkpoint")
     else:
         requests = spark.read.schema(REQUEST_SCHEMA).parquet(args.queue, recursiveFileLookup=True)
+        _check_output_is_free(run, args)
         _report(apply_requests(run, requests, policy), args)
-    _print_left_behind(run)
+    existing = {table.name for table in spark.catalog.listTables(quoted(run.database))}
+    _tidy_up(run, [name for name in policy.tables if name in existing])
 
 
 def purge_files(spark: SparkSession, args: Namespace) -> None:
@@ -146,10 +156,18 @@ def export_log(spark: SparkSession, args: Namespace) -> None:
     write_text_log(read_log(spark, args.log), args.target)
 
 
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Bring back rows that other sessions have inserted into a folder which the table had left."""
+    print(f"{args.table}: {recover_inserts(_run(spark, args), args.table)} rows recovered")
+
+
 def list_unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a table's earlier versions, which may still hold expired rows."""
-    for folder in unused_folders(_table(spark, args)):
+    """List the folders of a table's earlier versions that are safe to remove."""
+    table = _table(spark, args)
+    for folder in unused_folders(table):
         print(folder)
+    for folder in unexplained_folders(table):
+        logger.warning("not listed, since it may hold rows that the table lacks: %s", folder)
 
 
 def unlock(spark: SparkSession, args: Namespace) -> None:
@@ -157,6 +175,36 @@ def unlock(spark: SparkSession, args: Namespace) -> None:
     break_lock(_table(spark, args))
 
 
+def _check_purge_options(args: Namespace) -> None:
+    """Refuse a bound that the chosen way of purging would ignore, and so delete past."""
+    is_rolling = args.keep_days is not None
+    if args.start and (args.resume or args.repair or is_rolling):
+        raise InvalidArgument("--resume, --repair and --keep-days choose the start; give --table")
+    if is_rolling and (args.end is not None or args.match == Match.EXACT):
+        raise InvalidArgument("--keep-days chooses the end and takes whole days")
+    if args.today is not None and not is_rolling:
+        raise InvalidArgument("--today needs --keep-days")
+    if (args.per or args.totals) and not args.rollup:
+        raise InvalidArgument("--per and --totals need --rollup")
+
+
+def _check_output_is_free(run: Run, args: Namespace) -> None:
+    """A purge's report cannot be computed again, so it must not fail for want of a place."""
+    if args.output and run.storage.exists(args.output):
+        raise InvalidArgument(f"the output {args.output} exists already")
+
+
+def _keeper(run: Run, args: Namespace) -> Keeper | None:
+    table = _table_name(args)
+    if args.archive:
+        create_archive(run, table, args.archive)
+        return archiving(run, table, args.archive)
+    if args.rollup:
+        totals = {f"total_{name}": name for name in args.totals}
+        return rolling_up(run, table, args.rollup, _expiry(args), args.per, totals)
+    return None
+
+
 def _run(spark: SparkSession, args: Namespace) -> Run:
     return Run(spark, args.log, args.database, args.lock_wait)
 
@@ -171,8 +219,9 @@ def _table(spark: SparkSession, args: Namespace) -> StoredTable:
 
 
 def _expiry(args: Namespace) -> Expiry:
-    start = args.start or STANDARD_POLICY.expiry.start
-    return Expiry(start, args.end, args.column, args.match, args.zone)
+    standard = STANDARD_POLICY.expiry
+    start, end = args.start or standard.start, standard.end if args.end is None else args.end
+    return Expiry(start, end, args.column, args.match or standard.match, args.zone)
 
 
 def _report(rows: DataFrame, args: Namespace) -> None:
@@ -181,7 +230,8 @@ def _report(rows: DataFrame, args: Namespace) -> None:
     else:
         keys = ("request_id", "log_id", "line_no", "table_name", "start_day", "day")
         order = [key for key in keys if key in rows.columns]
-        (rows.orderBy(order) if order else rows).show(args.rows, truncate=False)
+        n_shown = rows.count() if args.rows is None else args.rows
+        (rows.orderBy(order) if order else rows).show(n_shown, truncate=False)
 
 
 def _print_result(result: PurgeResult) -> None:
@@ -192,7 +242,7 @@ def _print_result(result: PurgeResult) -> None:
     )
 
 
-def _print_left_behind(run: Run) -> None:
-    for table in list(run.retired):
+def _tidy_up(run: Run, tables: Iterable[str]) -> None:
+    for table in tables:
         for folder in reclaim_storage(run, table):
             print(f"{table}: no longer used, but still holding expired rows: {folder}")

@@ -21,6 +21,10 @@ class TableLocked(RetentionError):
     """Another job held the table's lock for longer than this one was willing to wait."""
 
 
+class UnfinishedHandover(RetentionError):
+    """A stopped purge has archived or summed up rows that are still there. Complete it first."""
+
+
 class PurgeStopped(RetentionError):
     """A guard stopped a purge before its next change. Running it again completes it."""
 

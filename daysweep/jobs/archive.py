@@ -1,122 +1,57 @@
-"""Move expired rows into an archive table instead of discarding them.
-
-Two tables cannot change in one step, so a run may stop with its rows in both. Comparing values
-would not tell the next run what is archived already, because equal rows may be separate rows. So
-the archive's files also record from which file and position each row came, and a run adds what is
-missing. The archive table does not show those columns, and is only ever appended to.
-"""
+"""Move expired rows into an archive table instead of discarding them."""
 
+from dataclasses import dataclass
 from typing import Unpack
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from daysweep.errors import CountMismatch, InvalidArgument
-from daysweep.functions.matching import is_expired
-from daysweep.jobs.change import Guard, PendingPurge, PurgeResult, no_guard
-from daysweep.jobs.counting import confirm_counts
+from daysweep.errors import InvalidArgument
+from daysweep.jobs.change import PurgeResult
 from daysweep.jobs.purge import PurgeOptions, purge_table
 from daysweep.jobs.run import Run
 from daysweep.operators.rows import deleted_rows
 from daysweep.rules import Expiry
 from daysweep.sources.catalog import StoredTable
 
-_SOURCE_PATH, _SOURCE_WRITTEN, _SOURCE_ROW = "_source_path", "_source_written", "_source_row"
-_SOURCE_FILE = [_SOURCE_PATH, _SOURCE_WRITTEN]
+
+@dataclass(frozen=True)
+class Archive:
+    """A keeper that holds the rows as they were. It is only ever appended to."""
+
+    table: str
+
+    def contents(self, expired: DataFrame, expiry: Expiry) -> DataFrame:
+        """The rows themselves."""
+        return expired
+
+    def accounts_for(self, kept: DataFrame, expiry: Expiry) -> int:
+        """The number of rows on these days."""
+        return deleted_rows(kept, expiry).count()
+
+    def tidy(self, run: Run, expiry: Expiry) -> None:
+        """Appended rows need nothing more."""
 
 
 def create_archive(run: Run, table: str, archive: str) -> StoredTable:
-    """An archive with the columns of the table; made empty unless it exists."""
-    return run.ensure_table(archive, run.table(table).schema)
+    """An archive with the columns and partitions of the table; made empty unless it exists."""
+    source = run.table(table)
+    return run.ensure_table(archive, source.schema, source.partition_columns)
 
 
 def archive_and_purge(
     run: Run, table: str, archive: str, expiry: Expiry, **options: Unpack[PurgeOptions]
 ) -> PurgeResult:
-    """Purge a Parquet table once the archive is confirmed to hold every row that will go.
+    """Purge a table once the archive is confirmed to hold every row that will go.
 
     A `guard` is called between the two writes.
     """
-    options["guard"] = archiving(run, table, archive, options.get("guard", no_guard))
-    return purge_table(run, table, expiry, **options)
-
+    return purge_table(run, table, expiry, **options, keeper=archiving(run, table, archive))
 
-def archiving(run: Run, table: str, archive: str, then: Guard = no_guard) -> Guard:
-    """A guard, for any purge of the table, that completes the archive before each change.
 
-    Finish a stopped run before rewriting the table or the archive in any other way: a rewrite
-    loses track of which rows are in both.
-    """
+def archiving(run: Run, table: str, archive: str) -> Archive:
+    """The `keeper` for any purge of the table. The archive may have any layout."""
     source, target = run.table(table), run.table(archive)
     if source.name == target.name:
         raise InvalidArgument(f"{source.name} cannot be its own archive")
-    if source.file_format != "parquet":
-        raise InvalidArgument(f"{source.name} is not Parquet, so its rows have no known positions")
-    if target.file_format != "parquet" or target.partition_columns or target.bucketed:
-        raise InvalidArgument(f"{target.name} must be Parquet, without partitions or buckets")
-    if _column_types(source) != _column_types(target):
-        raise InvalidArgument(f"{target.name} does not have the columns of {source.name}")
-
-    def guard(pending: PendingPurge) -> None:
-        if pending.n_deleted:
-            with run.lock(target):
-                _complete_archive(target.current(), pending)
-        then(pending)
-
-    return guard
-
-
-def _column_types(table: StoredTable) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in table.schema}
-
-
-def _complete_archive(archive: StoredTable, pending: PendingPurge) -> None:
-    """Add the pending rows that the archive lacks, and confirm that it then holds them all."""
-    rows, expiry = _with_origin(pending.rows), pending.expiry
-    files = rows.where(F.col(_SOURCE_ROW) == 0).select(_SOURCE_FILE).persist()
-    try:
-        # What came from older files is skipped by its statistics, however large the archive grows.
-        recent = F.col(_SOURCE_WRITTEN) >= files.agg(F.min(_SOURCE_WRITTEN)).first()[0]
-        archived = archive.snapshot(rows.schema).where(recent)
-        n_archived = _count_from_files(archived, files, expiry)
-        if n_archived < pending.n_deleted:
-            missing = deleted_rows(rows, expiry)
-            if n_archived:
-                # Needed only after a run that stopped inside its write, or for rows loaded since.
-                missing = missing.join(archived, [*_SOURCE_FILE, _SOURCE_ROW], "left_anti")
-            archive.add_files(missing)
-            archived = archive.snapshot(rows.schema).where(recent)
-            n_archived = _count_from_files(archived, files, expiry)
-    finally:
-        files.unpersist()
-    confirm_counts(archive.name, pending.n_deleted, archived=n_archived)
-
-
-def _with_origin(rows: DataFrame) -> DataFrame:
-    """The time of writing is part of a file's identity, because some loaders reuse file names."""
-    metadata = rows.metadataColumn("_metadata")
-    return rows.withColumns(
-        {
-            _SOURCE_PATH: F.xxhash64(metadata["file_path"]),
-            _SOURCE_WRITTEN: F.unix_micros(metadata["file_modification_time"]),
-            _SOURCE_ROW: metadata["row_index"],
-        }
-    )
-
-
-def _count_from_files(archived: DataFrame, files: DataFrame, expiry: Expiry) -> int:
-    """How many archived rows came from these files. One row per file is joined.
-
-    Raises CountMismatch if any of them would survive: it would move to a new file, where a later
-    run could not tell that it is in the archive already.
-    """
-    expired = is_expired(archived, expiry).alias("expired")
-    per_file = archived.groupBy(*_SOURCE_FILE, expired).count()
-    totals = per_file.join(files, _SOURCE_FILE, "left_semi").groupBy("expired").sum("count")
-    n_rows = dict(totals.collect())
-    if False in n_rows:
-        raise CountMismatch(
-            f"the archive holds {n_rows[False]} rows that this purge would keep; "
-            "complete the unfinished run that archived them first"
-        )
-    return n_rows.get(True, 0)
+    target.check_columns(source.schema)
+    return Archive(target.name)

@@ -16,13 +16,14 @@ from daysweep.sources.datasets import small_frame
 class PendingPurge:
     """A change that has been prepared and confirmed, but has not taken effect.
 
-    `rows` reads the files that the table is about to leave, expired rows and survivors alike.
+    `rows` reads the `files` that the table is about to leave, expired rows and survivors alike.
     """
 
     table: str
     expiry: Expiry
     rows: DataFrame
     n_deleted: int
+    files: frozenset[str]
 
 
 Guard = Callable[[PendingPurge], None]
@@ -61,12 +62,21 @@ def stop_at(day: date) -> Guard:
     return guard
 
 
-def time_limit(seconds: float) -> Guard:
-    """A guard for a maintenance window: no change is made once the time has passed."""
-    deadline = time.monotonic() + seconds
+@dataclass(frozen=True)
+class Deadline:
+    """A guard that is also asked before each step, so that no work is begun in vain."""
 
-    def guard(pending: PendingPurge) -> None:
-        if time.monotonic() >= deadline:
-            raise PurgeStopped(f"out of time for {pending.table} at {pending.expiry.start}")
+    moment: float
 
-    return guard
+    def __call__(self, pending: PendingPurge) -> None:
+        self.check(pending.table, pending.expiry)
+
+    def check(self, table: str, step: Expiry) -> None:
+        """Raise PurgeStopped if the time has passed."""
+        if time.monotonic() >= self.moment:
+            raise PurgeStopped(f"out of time for {table} at {step.start}")
+
+
+def time_limit(seconds: float) -> Deadline:
+    """A guard for a maintenance window: no step is begun or committed once the time has passed."""
+    return Deadline(time.monotonic() + seconds)

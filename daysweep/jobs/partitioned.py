@@ -7,8 +7,9 @@ partitions as they were, and a failure midway loses the others.
 Only one figure per partition and one per day leave the cluster.
 """
 
-from collections.abc import Iterable, Mapping
-from contextlib import AbstractContextManager, nullcontext
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,13 +20,18 @@ from pyspark.sql import functions as F
 from daysweep.errors import InvalidArgument, TableChanged
 from daysweep.functions.columns import column, field_of
 from daysweep.functions.matching import calendar_day, is_expired
+from daysweep.jobs.attempt import Attempt
 from daysweep.jobs.change import Guard, PendingPurge
 from daysweep.jobs.counting import confirm_counts
 from daysweep.jobs.run import Run
+from daysweep.operators.counts import expired_per_day
 from daysweep.operators.rows import deleted_rows, surviving_rows
 from daysweep.rules import Expiry
 from daysweep.sources.catalog import PARTITION_NAME, StoredTable
-from daysweep.sources.storage import files_of
+from daysweep.sources.storage import Storage, files_of, parent_of
+
+Deleter = Callable[[Expiry], dict[date, int]]
+"""Deletes the rows of one step, and returns how many went per day."""
 
 
 @dataclass(frozen=True)
@@ -48,50 +54,129 @@ class _Changes:
     deleted_by_day: dict[date, int]
 
 
-def purge_partitions(
-    run: Run,
-    table: StoredTable,
-    expiry: Expiry,
-    guard: Guard,
-    commit_lock: AbstractContextManager,
-    scope: Column | None,
-) -> dict[date, int]:
+def is_stored_by_day(table: StoredTable, expiry: Expiry) -> bool:
+    """Whether the date column is a partition column, so that partitions expire whole."""
+    date_field = field_of(table.spark.table(table.sql_name), expiry.column)
+    return date_field.name in table.partition_columns
+
+
+def check_scope(table: StoredTable, expiry: Expiry, scope: Column) -> None:
+    """Refuse a scope that is known to leave out expired rows, whose days would yet be logged."""
+    if not table.partition_columns:
+        raise InvalidArgument(f"{table.name} has no partitions for a scope to choose from")
+    in_scope = table.partition_names(scope)
+    if is_stored_by_day(table, expiry):
+        expired = table.partition_names(is_expired(table.read(), expiry))
+        if missed := [name for key, name in expired.items() if key not in in_scope]:
+            raise InvalidArgument(f"the scope leaves out the expired partition {min(missed)}")
+
+
+def purge_partitions(attempt: Attempt, expiry: Expiry, scope: Column | None) -> dict[date, int]:
     """Remove the expired rows from the partitions in scope, and return how many went per day.
 
     Each partition changes at once, but not all at the same moment. Raises TableChanged, before any
     does, if one of them has been written to since it was counted.
     """
+    run, table = attempt.run, attempt.table
     rows = table.read()
     changes = _find_changes(table, rows, expiry, F.lit(True) if scope is None else scope)
     n_deleted = sum(changes.deleted_by_day.values())
-    pending = PendingPurge(table.name, expiry, rows.where(changes.touched), n_deleted)
+    touched = rows.where(changes.touched)
+    pending = PendingPurge(table.name, expiry, touched, n_deleted, changes.files)
     if not changes.cuts and not changes.emptied:
-        guard(pending)
+        attempt.guard(pending)
         return {}
 
-    cut_rows = rows.where(_among(table, changes.cuts))
+    def check_files() -> None:
+        if files_of(table.read().where(changes.touched)) != changes.files:
+            raise TableChanged(f"{table.name} was written to while it was being purged")
+
+    attempt.check_allowed(pending)
+    cut_rows = rows.where(table.among(changes.cuts))
     left_behind = files_of(cut_rows) if table.managed else changes.files
     with run.staging(table) if changes.cuts else nullcontext() as version:
         survivors = surviving_rows(cut_rows, expiry)
         staged_names = _stage(version.staged, survivors, changes.cuts) if version else {}
-        guard(pending)
-        with commit_lock:
-            table.check_unchanged()
-            if files_of(table.read().where(changes.touched)) != changes.files:
-                raise TableChanged(f"{table.name} was written to while it was being purged")
+        with attempt.committing(pending, check_files):
+            run.retire(table, left_behind)
             for key, cut in changes.cuts.items():
                 version.replace_partition(cut.name, staged_names[key])
             table.drop_partitions(changes.emptied)
-    run.retire(table, left_behind)
     return changes.deleted_by_day
 
 
+def day_dropper(
+    run: Run, table: StoredTable, expiry: Expiry, guard: Guard, thorough: Deleter
+) -> Deleter:
+    """For a table stored by day: count the range once, then drop each day without a Spark job.
+
+    A day that has changed since the count is left to `thorough`, which counts it again.
+    """
+    rows = table.read()
+    expired = table.partitions().where(is_expired(rows, expiry))
+    names = defaultdict(list)
+    for day, name in expired.select(calendar_day(rows, expiry), PARTITION_NAME).collect():
+        names[day].append(name)
+    counted = defaultdict(set)
+    for path in files_of(deleted_rows(rows, expiry)):
+        counted[parent_of(path)].add(path)
+    folder_of = _folders(table, [name for own in names.values() for name in own], counted)
+    n_rows = dict(expired_per_day(rows, expiry).collect())
+
+    def drop_day(step: Expiry) -> dict[date, int]:
+        day = step.start
+        if not folder_of.keys() >= set(names[day]):
+            return thorough(step)
+        folders = [folder_of[name] for name in names[day]]
+        files = frozenset().union(*(counted[folder] for folder in folders))
+        guard(PendingPurge(table.name, step, deleted_rows(rows, step), n_rows.get(day, 0), files))
+        if not folders:
+            return {}
+        with run.lock(table):
+            listed = {f"{at}/{name}" for at in folders for name in run.storage.glob(at, "[^._]*")}
+            if listed == files and table.current() == table:
+                run.retire(table, [] if table.managed else files)
+                table.drop_partitions(names[day])
+                return {day: n_rows[day]} if day in n_rows else {}
+        return thorough(step)
+
+    return drop_day
+
+
+def _folders(table: StoredTable, names: Collection[str], found: Collection[str]) -> dict[str, str]:
+    """Assign the folders in which files were found, at any depth, to the named partitions.
+
+    Spark skips a partition's subfolders, whose rows a drop or a rewrite would lose, so they are
+    refused. The catalog is asked only about partitions whose folder does not bear their name.
+    """
+    names, folder_of = set(names), {}
+    for folder in found:
+        above, *pieces = folder.rsplit("/", len(table.partition_columns))
+        if (name := "/".join(pieces)) in names and "=" not in above.removeprefix(table.home):
+            folder_of[name] = folder
+    if len(folder_of) < len(found):
+        storage = Storage(table.spark)
+        for name in names - folder_of.keys():
+            folder_of[name] = storage.qualify(table.partition_location(name))
+    if skipped := set(found) - set(folder_of.values()):
+        raise InvalidArgument(f"{table.name} has files that Spark skips, in {min(skipped)}")
+    return folder_of
+
+
 def _find_changes(table: StoredTable, rows: DataFrame, expiry: Expiry, scope: Column) -> _Changes:
-    by_date = field_of(rows, expiry.column).name in table.partition_columns
+    by_date = is_stored_by_day(table, expiry)
     if by_date:
         scope &= is_expired(rows, expiry)
-    names = _partition_names(table, scope)
+    names = table.partition_names(scope)
+    if not names:
+        return _Changes([], {}, F.lit(False), frozenset(), {})
     counted_files = files_of(rows.where(scope))
+    try:
+        _folders(table, names.values(), set(map(parent_of, counted_files)))
+    except (InvalidArgument, AnalysisException) as error:
+        if table.partition_names(scope) == names:
+            raise
+        raise TableChanged(f"the partitions of {table.name} changed as it was listed") from error
     expired, deleted_by_day = _count_expired(table, rows.where(scope), expiry)
     if not expired.keys() <= names.keys():
         raise TableChanged(f"{table.name} gained a partition while it was being counted")
@@ -99,7 +184,7 @@ def _find_changes(table: StoredTable, rows: DataFrame, expiry: Expiry, scope: Co
         # Such a partition goes whole, and goes even if it holds no rows.
         return _Changes(sorted(names.values()), {}, scope, counted_files, deleted_by_day)
 
-    touched = _among(table, expired)
+    touched = table.among(expired)
     sizes = _count_per_partition(table, rows.where(touched))
     files = files_of(rows.where(touched))
     if not files <= counted_files or sizes.keys() != expired.keys():
@@ -115,27 +200,7 @@ def _stage(staged: StoredTable, survivors: DataFrame, cuts: Mapping[str, _Cut])
     kept = _count_per_partition(staged, staged.read())
     for key, cut in cuts.items():
         confirm_counts(cut.name, cut.n_rows, kept=kept.get(key, 0), deleted=cut.n_deleted)
-    return _partition_names(staged, F.lit(True))
-
-
-def _among(table: StoredTable, keys: Iterable[str]) -> Column:
-    return table.partition_key.isin(list(keys))
-
-
-def _partition_names(table: StoredTable, scope: Column) -> dict[str, str]:
-    """The catalog's name for each partition key in scope."""
-    partitions = table.partitions()
-    try:
-        in_scope = partitions.where(scope)
-    except AnalysisException as error:
-        raise InvalidArgument(
-            f"the scope may use only the partition columns {table.partition_columns}"
-        ) from error
-    pairs = in_scope.select(table.partition_key, PARTITION_NAME).collect()
-    names = dict(pairs)
-    if len(names) != len(pairs):
-        raise InvalidArgument(f"{table.name} has several partitions for the same values")
-    return names
+    return staged.partition_names()
 
 
 def _count_per_partition(table: StoredTable, rows: DataFrame) -> dict[str, int]:

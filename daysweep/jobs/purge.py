@@ -1,10 +1,11 @@
 """Purge one stored table: the central job, and the ways of choosing its range."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from typing import TypedDict, Unpack
 
 from py4j.protocol import Py4JJavaError
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 from daysweep.errors import InvalidArgument, TableChanged
 from daysweep.functions.dates import day_literal
 from daysweep.functions.matching import calendar_day, date_type
-from daysweep.jobs.change import Guard, PurgeResult, no_guard
-from daysweep.jobs.partitioned import purge_partitions
+from daysweep.jobs.attempt import Attempt
+from daysweep.jobs.change import Deadline, Guard, PurgeResult, no_guard
+from daysweep.jobs.handover import Keeper, has_handover_note
+from daysweep.jobs.live_log import LiveLog
+from daysweep.jobs.partitioned import check_scope, day_dropper, is_stored_by_day, purge_partitions
 from daysweep.jobs.run import Run
 from daysweep.jobs.unpartitioned import rewrite_table
-from daysweep.operators.counts import day_ledger
-from daysweep.operators.logs import audit_finished, resume_days
+from daysweep.operators.counts import day_ledger, expired_per_day
+from daysweep.operators.logs import finish_lines, resume_days
 from daysweep.operators.rows import deleted_rows
 from daysweep.rules import DEFAULT_COLUMN, STANDARD_POLICY, Expiry, Match, Policy, parse_day
 from daysweep.session import check_reads_every_file
@@ -39,6 +43,8 @@ class PurgeOptions(TypedDict, total=False):
     step_days: int | None
     scope: Column | None
     guard: Guard
+    keeper: Keeper | None
+    log_ahead: bool
 
 
 def purge(
@@ -60,6 +66,8 @@ def purge_table(
     step_days: int | None = None,
     scope: Column | None = None,
     guard: Guard = no_guard,
+    keeper: Keeper | None = None,
+    log_ahead: bool = False,
 ) -> PurgeResult:
     """Delete the expired rows from a stored table, then log their days as finished.
 
@@ -69,19 +77,34 @@ def purge_table(
     `step_days` commits and logs the range in ascending steps, so that a stop keeps the progress
     made. That suits tables partitioned by day; others are rewritten once per step.
     `scope`, a condition on partition columns, says where expired rows can be; no other partition
-    is opened. A table partitioned by the date column itself needs none.
+    is opened, and the log trusts that. A table partitioned by the date column itself needs none,
+    and refuses one that leaves out an expired partition.
     `guard` sees each change just before it takes effect, and prevents it by raising.
+    `keeper`, from `archiving` or `rolling_up`, is given every row once before the guard is asked.
+    `log_ahead` stores each step's start lines before its rows go, so that the log shows where a
+    killed run stopped. A table partitioned by day then goes a day at a time, unless told otherwise.
     """
-    stored = purgeable_table(run, table, expiry)
-    if scope is not None and not stored.partition_columns:
-        raise InvalidArgument(f"{stored.name} has no partitions for a scope to choose from")
-    log_id = new_log_id()
+    stored = purgeable_table(run, table, expiry, scope)
+    name, by_day = stored.name, is_stored_by_day(stored, expiry)
+    if log_ahead and by_day and step_days is None:
+        step_days = 1
+    delete = partial(delete_expired, run, name, scope=scope, guard=guard, keeper=keeper)
+    if step_days == 1 and by_day and not (keeper or has_handover_note(stored)):
+        delete = day_dropper(run, stored, expiry, guard, delete)
+    live_log, log_id = LiveLog(run, name, expiry) if log_ahead else None, new_log_id()
+
     deleted: dict[date, int] = {}
     for step in expiry.steps(step_days):
-        deleted |= delete_expired(run, stored.name, step, scope=scope, guard=guard)
-        run.log_days(stored.name, expiry, step, log_id)
-        logger.info("%s: %d rows deleted up to %s", stored.name, sum(deleted.values()), step.end)
-    return PurgeResult(stored.name, expiry, deleted)
+        _check_time(guard, name, step)
+        if live_log:
+            live_log.start(step)
+        deleted |= delete(step)
+        if live_log:
+            live_log.finish(step)
+        else:
+            run.log_days(name, expiry, step, log_id)
+        logger.info("%s: %d rows deleted up to %s", name, sum(deleted.values()), step.end)
+    return PurgeResult(name, expiry, deleted)
 
 
 def purge_with_ledger(run: Run, table: str, expiry: Expiry) -> DataFrame:
@@ -108,15 +131,15 @@ def resume_purge(
 def repair_finished_days(
     run: Run, table: str, expiry: Expiry, **options: Unpack[PurgeOptions]
 ) -> PurgeResult:
-    """Purge again the days that are logged as finished but hold rows.
+    """Purge again the days that are logged as finished but hold rows that the rule deletes.
 
     However scattered these days are, the table is rewritten once. Days that no log reports are
     left alone, and so are those from the end of the expiry on, whatever a log may claim.
     """
     stored = purgeable_table(run, table, expiry)
-    audit = audit_finished(run.log(), stored.read(), stored.name, expiry)
-    unclean = audit.where((F.col("rows_left") > 0) & (F.col("day") < day_literal(expiry.end)))
-    days = [day for (day,) in unclean.select("day").collect()]
+    reported = finish_lines(run.log(), expiry.column, stored.name).select("day").distinct()
+    unclean = expired_per_day(stored.read(), replace(expiry, start=date.min, only=None))
+    days = [row.day for row in unclean.join(reported, "day", "left_semi").collect()]
     return purge_table(run, stored.name, expiry.on_days(days), **options)
 
 
@@ -141,29 +164,47 @@ def purge_older_than(
     if keep_days < 0:
         raise InvalidArgument(f"cannot keep {keep_days} days")
     expiry = Expiry(date.min, date.min, date_column, Match.DAY, zone)
-    rows = purgeable_table(run, table, expiry).read()
+    stored = purgeable_table(run, table, expiry, options.get("scope"))
+    rows = stored.read()
     if today is None:
         load_day = calendar_day(rows, replace(expiry, column=clock_column))
         today = rows.agg(F.max(load_day)).first()[0]
     if today is not None:
         expiry = expiry.until(date.fromordinal(max(parse_day(today).toordinal() - keep_days, 1)))
     # Starting at the earliest row keeps centuries of empty days out of the log.
-    earliest = deleted_rows(rows, expiry).agg(F.min(calendar_day(rows, expiry))).first()[0]
-    return purge_table(run, table, expiry.starting(earliest or expiry.end), **options)
+    step_days, log_ahead = options.pop("step_days", None), options.pop("log_ahead", False)
+    if step_days is not None or log_ahead:
+        earliest = deleted_rows(rows, expiry).agg(F.min(calendar_day(rows, expiry))).first()[0]
+        expiry = expiry.starting(earliest or expiry.end)
+        return purge_table(run, table, expiry, step_days=step_days, log_ahead=log_ahead, **options)
+    deleted = delete_expired(run, stored.name, expiry, **options)
+    expiry = expiry.starting(min(deleted, default=expiry.end))
+    run.log_days(stored.name, expiry)
+    return PurgeResult(stored.name, expiry, deleted)
 
 
-def purgeable_table(run: Run, name: str, expiry: Expiry) -> StoredTable:
-    """The table, if it exists and has a usable date column. Raises InvalidArgument otherwise."""
+def purgeable_table(
+    run: Run, name: str, expiry: Expiry, scope: Column | None = None
+) -> StoredTable:
+    """The table, if it exists and suits the rule and the scope. Else raises InvalidArgument."""
     table = run.table(name)
     if run.storage.exists(f"{table.location}/_spark_metadata"):
         raise InvalidArgument(f"{table.name} is a stream's file sink, which tracks its own files")
     check_reads_every_file(run.spark, table.options)
     date_type(table.read(), expiry.column)
+    if scope is not None:
+        check_scope(table, expiry, scope)
     return table
 
 
 def delete_expired(
-    run: Run, name: str, expiry: Expiry, *, scope: Column | None = None, guard: Guard = no_guard
+    run: Run,
+    name: str,
+    expiry: Expiry,
+    *,
+    scope: Column | None = None,
+    guard: Guard = no_guard,
+    keeper: Keeper | None = None,
 ) -> dict[date, int]:
     """Delete without logging, and return the number of rows deleted per day.
 
@@ -171,20 +212,27 @@ def delete_expired(
     second attempt makes them wait throughout.
     """
 
-    def attempt(table: StoredTable, commit_lock: AbstractContextManager) -> dict[date, int]:
+    def try_once(table: StoredTable, lock: Callable[[], AbstractContextManager]) -> dict[date, int]:
         with _missing_files_as_conflict(table):
+            attempt = Attempt(run, table, guard, keeper, lock)
             if table.partition_columns:
-                return purge_partitions(run, table, expiry, guard, commit_lock, scope)
-            return rewrite_table(run, table, expiry, guard, commit_lock)
+                return purge_partitions(attempt, expiry, scope)
+            return rewrite_table(attempt, expiry)
 
+    _check_time(guard, name, expiry)
     table = run.table(name)
     try:
-        return attempt(table, run.lock(table))
+        return try_once(table, partial(run.lock, table))
     except TableChanged as conflict:
         logger.warning("%s; starting again with the table locked", conflict)
         with run.lock(table):
             table.refresh()
-            return attempt(table.current(), nullcontext())
+            return try_once(table.current(), nullcontext)
+
+
+def _check_time(guard: Guard, name: str, step: Expiry) -> None:
+    if isinstance(guard, Deadline):
+        guard.check(name, step)
 
 
 @contextmanager

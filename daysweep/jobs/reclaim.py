@@ -1,40 +1,144 @@
-"""Free the storage of a table's earlier versions, which still hold the expired rows.
+"""Look after the folders that a table has left, which still hold the expired rows.
 
-A purge leaves the old files where they are, for queries under way and as a way back. This library
-removes only folders that the same run has made. Older ones it names, for their owner to remove.
+A purge leaves the old files where they are, for queries under way and as a way back, and records
+which ones it has accounted for. A session that has not noticed the purge goes on inserting into
+the old folder, so any other file there holds rows that the table lacks.
+
+This library removes only folders that the same run has made. For older ones it establishes that
+nothing needs them, and names them for their owner to remove.
 """
 
-from daysweep.jobs.run import Run
+import logging
+from collections import defaultdict
+from dataclasses import dataclass
+
+from daysweep.jobs.counting import confirm_counts, count_rows
+from daysweep.jobs.delivery import deliver, preparing
+from daysweep.jobs.run import RETIRED, Run
+from daysweep.session import check_reads_every_file
 from daysweep.sources.catalog import StoredTable
+from daysweep.sources.records import read_records, write_record
 from daysweep.sources.storage import Storage, files_of, is_within, parent_of
 
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class _LeftFolder:
+    """A recorded folder that is out of use. No record accounts for its `stranded` files."""
+
+    path: str
+    files: frozenset[str]
+    stranded: frozenset[str]
+    is_busy: bool
 
-def reclaim_storage(run: Run, table: str) -> list[str]:
-    """Remove the folders that this run made and the table has left; return those that remain.
+    @property
+    def is_needed(self) -> bool:
+        return self.is_busy or bool(self.stranded)
 
-    A folder also remains if the table has been pointed back at it, or if it holds a file that no
-    purge accounted for, as when a writer ignored the table's lock.
+
+def recover_inserts(run: Run, table: str) -> int:
+    """Copy into an unpartitioned table what was inserted into folders that it had left.
+
+    Each such row arrives once, wherever an earlier recovery stopped. Returns how many were found.
+    """
+    stored, n_found = run.table(table), 0
+    if stored.partition_columns or not any(old.is_needed for old in _left(run.storage, stored)):
+        return n_found
+    check_reads_every_file(run.spark, stored.options)
+    with run.lock(stored):
+        stored = stored.current()
+        stored.refresh()
+        for record in read_records(run.storage, stored, RETIRED).values():
+            if _is_undelivered(run.storage, record):
+                deliver(run, stored, record["copies"])
+        for old in _left(run.storage, stored):
+            if files := sorted(path for path in old.stranded if parent_of(path) == old.path):
+                n_found += _recover(run, stored, old.path, files)
+    return n_found
+
+
+def reclaim_storage(run: Run, table: str, *, sole_writer: bool = False) -> list[str]:
+    """Recover late inserts, then remove the folders that the table has left and this run made.
+
+    Returns the left folders that remain. The records stay, to catch inserts that come later still,
+    unless this run is the table's `sole_writer`.
     """
     stored = run.table(table)
-    retired = run.retired[stored.name]
-    owned = [old for old in retired if run.storage.owns(old.folder)]
-    in_use = {stored.location, *_folders_read(stored)} if owned else set()
-    for old in owned:
-        needed = any(is_within(folder, old.folder) for folder in in_use)
-        if not needed and run.storage.files_under(old.folder) <= old.files:
-            run.storage.remove(old.folder)
-            retired.remove(old)
-    return [old.folder for old in retired]
+    left = _left(run.storage, stored)
+    if any(old.is_needed for old in left):
+        recover_inserts(run, table)
+        left = _left(run.storage, stored.current())
+    remaining = []
+    for old in left:
+        if old.is_needed:
+            logger.warning("%s may hold rows that %s lacks", old.path, stored.name)
+        if run.storage.owns(old.path) and not old.is_needed:
+            run.storage.remove(old.path)
+        elif old.files:
+            remaining.append(old.path)
+    if sole_writer:
+        for folder, record in read_records(run.storage, stored, RETIRED).items():
+            if run.storage.owns(folder) and not any(map(run.storage.exists, record["folders"])):
+                run.storage.remove(folder)
+    return remaining
 
 
 def unused_folders(table: StoredTable) -> list[str]:
-    """The table's folders, from any run, that hold data files which the table no longer reads.
+    """The folders, from any run, that the table has left and whose every file is accounted for."""
+    left = _left(Storage(table.spark), table)
+    return [old.path for old in left if old.files and not old.is_needed]
+
+
+def unexplained_folders(table: StoredTable) -> list[str]:
+    """The table's other folders that hold data files which it does not read.
 
-    The work of a purge that is running right now looks the same, so ask when none is.
+    These are late inserts, or the work of a job that crashed or is running right now.
     """
     storage = Storage(table.spark)
     on_storage = storage.files_under(table.home) | storage.files_under(table.versions_folder)
-    return sorted(set(map(parent_of, on_storage)) - _folders_read(table))
+    return sorted({*map(parent_of, on_storage)} - _folders_read(table) - {*unused_folders(table)})
+
+
+def _left(storage: Storage, table: StoredTable) -> list[_LeftFolder]:
+    accounted, awaited = defaultdict(set), set()
+    for record in read_records(storage, table, RETIRED).values():
+        for folder, files in record["folders"].items():
+            accounted[folder].update(files)
+        if _is_undelivered(storage, record):
+            awaited.update(record["folders"])
+    own = [storage.qualify(root) for root in (table.home, table.versions_folder)]
+    present = [
+        folder
+        for folder in sorted(accounted)
+        if any(is_within(folder, root) for root in own) and storage.exists(folder)
+    ]
+    in_use = {storage.qualify(table.location)}
+    if present and table.partition_columns:
+        in_use |= _folders_read(table)
+    left = []
+    for folder in present:
+        if not any(is_within(used, folder) for used in in_use):
+            files = storage.files_under(folder)
+            is_busy = folder in awaited or storage.exists(f"{folder}/_temporary")
+            left.append(_LeftFolder(folder, files, files - accounted[folder], is_busy))
+    return left
+
+
+def _is_undelivered(storage: Storage, record: dict) -> bool:
+    return "copies" in record and bool(storage.files_under(record["copies"]))
+
+
+def _recover(run: Run, table: StoredTable, folder: str, files: list[str]) -> int:
+    rows = table.read_files(files)
+    with preparing(run, table, rows) as version:
+        n_rows, n_copied = count_rows(rows, version.staged.read())
+        confirm_counts(folder, n_rows, copied=n_copied)
+        copies = version.keep()
+        write_record(run.storage, table, RETIRED, {"folders": {folder: files}, "copies": copies})
+    deliver(run, table, copies)
+    logger.warning("%s: recovered %d rows that were inserted into %s", table.name, n_rows, folder)
+    return n_rows
 
 
 def _folders_read(table: StoredTable) -> set[str]:

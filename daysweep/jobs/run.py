@@ -9,23 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daysweep.functions.columns import column
 from daysweep.operators.spine import delete_log
 from daysweep.rules import Expiry
-from daysweep.sources.catalog import PARTITION_NAME, StoredTable, create_table
+from daysweep.sources.catalog import StoredTable, create_table
 from daysweep.sources.lock import table_lock
 from daysweep.sources.log import append_log, new_log_id, read_log
+from daysweep.sources.records import write_record
 from daysweep.sources.storage import Storage, parent_of
 
 LOCK_WAIT_SECONDS = 3600
-
-
-@dataclass(frozen=True)
-class RetiredFolder:
-    """A folder that a table has left, and the files that were accounted for when it did."""
-
-    folder: str
-    files: frozenset[str]
+RETIRED = "retired"
 
 
 @dataclass
@@ -39,21 +32,22 @@ class StagedVersion:
     staged: StoredTable
     in_use: bool = False
 
+    def keep(self) -> str:
+        """Let the staged files outlast the staging, and return their folder."""
+        self.in_use = True
+        return self.staged.location
+
     def replace_table(self) -> None:
         """Switch an unpartitioned table to the staged files."""
-        self.in_use = True
-        self.table.set_location(self.staged.location)
+        self.table.set_location(self.keep())
 
     def replace_partition(self, partition: str, staged_partition: str) -> None:
         """Switch one of the table's partitions to a staged one."""
-        self.in_use = True
-        self.table.set_location(f"{self.staged.location}/{staged_partition}", partition)
+        self.table.set_location(f"{self.keep()}/{staged_partition}", partition)
 
-    def add_partitions(self) -> None:
-        """Give the table those staged partitions that it does not have yet."""
-        for (partition,) in self.staged.partitions().select(PARTITION_NAME).collect():
-            self.in_use = True
-            self.table.add_partition(partition, f"{self.staged.location}/{partition}")
+    def add_partition(self, partition: str) -> None:
+        """Give the table a staged partition that it does not have yet."""
+        self.table.add_partition(partition, f"{self.keep()}/{partition}")
 
 
 class Run:
@@ -75,7 +69,6 @@ class Run:
         self.database = database or spark.catalog.currentDatabase()
         self.lock_wait_seconds = lock_wait_seconds
         self.storage = storage or Storage(spark)
-        self.retired: dict[str, list[RetiredFolder]] = defaultdict(list)
 
     def table(self, name: str) -> StoredTable:
         """Look a table up. Raises InvalidArgument for a bad name or an unsuitable table."""
@@ -86,13 +79,9 @@ class Run:
         return self.table(name).read()
 
     def store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> StoredTable:
-        """Store rows as a new table.
-
-        Rows are gathered by partition to avoid a small file per task and partition. The rebalance
-        lets Spark split an oversized partition over many tasks again.
-        """
+        """Store rows as a new table."""
         table = create_table(self.spark, self.database, name, rows.schema, partition_by)
-        table.insert(rows.hint("rebalance", *map(column, partition_by)) if partition_by else rows)
+        table.insert(table.gathered(rows))
         return table
 
     def ensure_table(
@@ -133,13 +122,16 @@ class Run:
                 self.storage.remove(folder)
 
     def retire(self, table: StoredTable, files: Iterable[str], folder: str | None = None) -> None:
-        """Note that the table has left these files: in `folder`, or each in its own parent."""
-        by_folder = defaultdict(set, {folder: set()} if folder else {})
-        for path in files:
-            by_folder[folder or parent_of(path)].add(path)
-        self.retired[table.name] += [
-            RetiredFolder(left, frozenset(paths)) for left, paths in sorted(by_folder.items())
-        ]
+        """Record that the table is about to leave these files: in `folder`, or each in its parent.
+
+        The record comes first, and means nothing for as long as the table still uses the folder.
+        """
+        folder = folder and self.storage.qualify(folder)
+        by_folder = defaultdict(list, {folder: []} if folder else {})
+        for path in sorted(files):
+            by_folder[folder or parent_of(path)].append(path)
+        if by_folder:
+            write_record(self.storage, table, RETIRED, {"folders": by_folder})
 
     def log(self) -> DataFrame:
         """The progress log as `log_id`, `line_no`, `line`."""

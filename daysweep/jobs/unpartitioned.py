@@ -1,67 +1,67 @@
 """Delete from a table without partitions, by writing its survivors and switching to them.
 
 The date column is read once to count and the survivors once to write, both skipping the row groups
-that cannot matter. No row is shuffled, and a table without expired rows is not written at all.
+that cannot matter. No row is shuffled, and a table without expired rows is not written at all. The
+table's files are listed twice: at the start, and at the switch.
 """
 
-from contextlib import AbstractContextManager
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from daysweep.errors import InvalidArgument, TableChanged
-from daysweep.jobs.change import Guard, PendingPurge
+from daysweep.jobs.attempt import Attempt
+from daysweep.jobs.change import PendingPurge
 from daysweep.jobs.counting import confirm_counts, count_rows
-from daysweep.jobs.run import Run, StagedVersion
+from daysweep.jobs.run import StagedVersion
 from daysweep.operators.counts import expired_per_day
 from daysweep.operators.rows import surviving_rows
 from daysweep.rules import Expiry
-from daysweep.sources.catalog import StoredTable
 from daysweep.sources.storage import files_of, parent_of
 
 
-def rewrite_table(
-    run: Run, table: StoredTable, expiry: Expiry, guard: Guard, commit_lock: AbstractContextManager
-) -> dict[date, int]:
+def rewrite_table(attempt: Attempt, expiry: Expiry) -> dict[date, int]:
     """Remove the expired rows, all at once, and return how many went per day.
 
     Loaders are held up only for the switch. Files that they add during the rewrite are carried
     over whole, as if they had come just after the purge.
     """
-    rows = table.snapshot()
+    run, table = attempt.run, attempt.table
+    rows, counted = _listed(attempt)
     deleted = dict(expired_per_day(rows, expiry).collect())
-    pending = PendingPurge(table.name, expiry, rows, sum(deleted.values()))
+    pending = PendingPurge(table.name, expiry, rows, sum(deleted.values()), counted)
     if not deleted:
-        guard(pending)
+        attempt.guard(pending)
         return deleted
 
-    counted = files_of(rows)
-    _check_no_hidden_subfolders(run, table, counted)
+    attempt.check_allowed(pending)
     with run.staging(table) as version:
         version.staged.insert(surviving_rows(rows, expiry))
         rows_before, n_kept = count_rows(rows, version.staged.read())
         confirm_counts(table.name, rows_before, kept=n_kept, deleted=pending.n_deleted)
-        guard(pending)
-        with commit_lock:
-            files = _carry_over_appends(version, counted, n_kept)
+        with attempt.committing(pending):
+            _, files = _listed(attempt)
+            _carry_over_appends(version, counted, files, n_kept)
+            run.retire(table, files, table.location)
             version.replace_table()
-    run.retire(table, files, table.location)
     return deleted
 
 
-def _check_no_hidden_subfolders(run: Run, table: StoredTable, counted: frozenset[str]) -> None:
-    """Spark skips a table's subfolders, but other engines read them and would miss their rows."""
-    unread = run.storage.files_under(table.location) - counted
-    subfolders = set(map(parent_of, unread)) - {run.storage.qualify(table.location)}
-    if subfolders:
+def _listed(attempt: Attempt) -> tuple[DataFrame, frozenset[str]]:
+    """The table's rows and files. Spark skips its subfolders, whose rows a rewrite would lose."""
+    table = attempt.table
+    rows = table.snapshot()
+    files = files_of(rows)
+    if subfolders := set(map(parent_of, files)) - {attempt.run.storage.qualify(table.location)}:
         raise InvalidArgument(f"{table.name} has files that Spark skips, in {min(subfolders)}")
+    return rows, files
 
 
 def _carry_over_appends(
-    version: StagedVersion, counted: frozenset[str], n_kept: int
-) -> frozenset[str]:
-    """Copy the files that came after the count, and return all files now accounted for."""
+    version: StagedVersion, counted: frozenset[str], files: frozenset[str], n_kept: int
+) -> None:
+    """Copy the files that came after the count."""
     table = version.table
-    table.check_unchanged()
-    files = files_of(table.snapshot())
     if not counted <= files:
         raise TableChanged(f"{table.name} was rewritten while it was being purged")
     if files != counted:
@@ -69,4 +69,3 @@ def _carry_over_appends(
         version.staged.insert(appended)
         n_staged, n_appended = count_rows(version.staged.read(), appended)
         confirm_counts(table.name, n_staged, kept=n_kept, appended=n_appended)
-    return files

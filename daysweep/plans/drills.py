@@ -16,7 +16,8 @@ from daysweep.jobs.change import PendingPurge, stop_at
 from daysweep.jobs.purge import purge_table
 from daysweep.jobs.run import Run
 from daysweep.jobs.sandbox import Sandbox
-from daysweep.operators.counts import totals
+from daysweep.operators.counts import deleted_counts, totals
+from daysweep.operators.logs import parse_log
 from daysweep.plans import sql
 from daysweep.plans.previews import EXACT
 from daysweep.plans.rehearsals import read_back, sandbox_with
@@ -25,6 +26,7 @@ from daysweep.session import batched_listing
 from daysweep.sources.datasets import read_dataset, small_frame
 
 _NEW_YEAR = date(2017, 1, 1)
+_PROMOTION_DAY = date(2016, 11, 11)
 
 
 def purge_retry_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +103,7 @@ def purge_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     run = sandbox_with(spark, data_dir, DEFAULT_TABLE)
     create_archive(run, DEFAULT_TABLE, "archive")
     job = partial(archive_and_purge, run, DEFAULT_TABLE, "archive", EXACT)
-    if _completes(partial(job, guard=stop_at(EXACT.start)), unless=PurgeStopped):
-        raise RetentionError("the drill failed to stop its first run")
+    interrupt(partial(job, guard=stop_at(EXACT.start)))
     job()
     job()
     in_table = read_back(run, DEFAULT_TABLE).withColumn("stored_in", F.lit("table"))
@@ -115,6 +116,39 @@ FROM user_album_play_day
 """
 
 
+def purge_with_live_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's log lines and rows, after a purge that logs ahead is killed on a busy day."""
+    run = Sandbox(spark)
+    run.store(DEFAULT_TABLE, read_dataset(spark, data_dir, DEFAULT_TABLE), [DEFAULT_COLUMN])
+    options = {"log_ahead": True, "guard": stop_at(_PROMOTION_DAY)}
+    interrupt(partial(purge_table, run, DEFAULT_TABLE, EXACT, **options))
+
+    left = deleted_counts(run.read(DEFAULT_TABLE), EXACT)
+    return (
+        left.join(parse_log(run.log()), "day", "left")
+        .groupBy("day")
+        .agg(
+            F.count_if(F.col("kind") == "start").alias("n_started"),
+            F.count_if(F.col("kind") == "finish").alias("n_finished"),
+            F.max("n_deleted").alias("rows_left"),
+        )
+    )
+
+
+DAYS_AFTER_KILL_SQL = f"""
+SELECT day, CAST(day <= DATE '2016-11-11' AS BIGINT) AS n_started,
+       CAST(day < DATE '2016-11-11' AS BIGINT) AS n_finished,
+       count(date_time) FILTER (day >= DATE '2016-11-11') AS rows_left
+FROM ({sql.days()}) LEFT JOIN user_album_play_day ON date_time = day GROUP BY day
+"""
+
+
+def interrupt(attempt: Callable[[], object]) -> None:
+    """Run a job whose guard is meant to stop it, and insist that it did."""
+    if _completes(attempt, unless=PurgeStopped):
+        raise RetentionError("the drill failed to stop its run")
+
+
 def _completes(attempt: Callable[[], object], unless: type[Exception]) -> bool:
     try:
         attempt()

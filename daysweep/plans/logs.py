@@ -127,8 +127,7 @@ def export_text_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, target, as_one_text=True).select("line_no", "line")
 
 
-JOINED_LOG_SQL = """
-SELECT row_number() OVER (ORDER BY log_id, line_no, piece_no) AS line_no, piece AS line
-FROM (SELECT log_id, line_no, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS piece_no
-      FROM (SELECT log_id, line_no, string_split(line, chr(10)) AS pieces FROM purge_log))
+JOINED_LOG_SQL = r"""
+SELECT row_number() OVER (ORDER BY log_id, line_no) AS line_no, replace(line, chr(10), '\n') AS line
+FROM purge_log
 """

@@ -21,6 +21,7 @@ from daysweep.jobs.purge import (
     resume_purge,
 )
 from daysweep.jobs.reclaim import reclaim_storage
+from daysweep.jobs.run import Run
 from daysweep.jobs.sandbox import Sandbox
 from daysweep.operators.counts import rows_per_day
 from daysweep.operators.exports import PLAY_DAY_FIELDS
@@ -202,10 +203,13 @@ WHERE (date_time < (SELECT CAST(max(loaded_at) AS DATE) - 90 FROM user_album_pla
 
 
 def purge_and_reclaim_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per day in all files left on storage after two purges and removing old versions."""
+    """Rows per day in all files left on storage after two purges and removing old versions.
+
+    Each purge is a run of its own. The sandbox learns from their records what it can remove.
+    """
     run = sandbox_with(spark, data_dir, DEFAULT_TABLE)
-    purge(run, start="2017-01-01")
-    purge(run)
+    for start in ("2017-01-01", None):
+        purge(Run(spark, run.log_path, run.database), start)
     reclaim_storage(run, DEFAULT_TABLE)
     every_file = spark.read.option("recursiveFileLookup", True).parquet(run.tables_folder)
     return plays_per_day(every_file)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, timedelta
 from enum import StrEnum
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
@@ -109,6 +109,20 @@ class Expiry:
         unbroken = len(chosen) == (end - start).days
         return replace(self, start=start, end=end, only=None if unbroken else chosen)
 
+    def covers(self, other: Expiry) -> bool:
+        """Whether every row that expires under the other rule does so under this one."""
+        if (self.column, self.match, self.zone) != (other.column, other.match, other.zone):
+            return False
+        if self.only is not None:
+            return self.only.issuperset(other.days())
+        return other.n_days == 0 or (self.start <= other.start and other.end <= self.end)
+
+    def as_plain(self) -> dict:
+        """The arguments that make this rule again, as JSON can hold them."""
+        days = {"start": str(self.start), "end": str(self.end)}
+        only = None if self.only is None else sorted(map(str, self.only))
+        return {**asdict(self), **days, "only": only}
+
     def steps(self, step_days: int | None = None) -> Iterator[Expiry]:
         """Cut the range into ascending steps of at most `step_days`; there is always one."""
         if step_days is not None and step_days < 1:

@@ -13,9 +13,10 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from urllib.parse import unquote, urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
 from daysweep.errors import InvalidArgument, TableChanged
 from daysweep.functions.columns import column, is_case_sensitive, quoted
@@ -29,11 +30,12 @@ _FORMATS = ("parquet", "orc")
 _VERSIONS_SUFFIX = ".versions"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITIONS_PER_STATEMENT = 100
+_NOTE_PREFIX = "daysweep."
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table as the catalog described it at one moment."""
+    """A table as the catalog described it at one moment. `notes` are this library's properties."""
 
     spark: SparkSession
     database: str
@@ -46,6 +48,7 @@ class StoredTable:
     partition_columns: tuple[str, ...]
     bucketed: bool
     managed: bool
+    notes: Mapping[str, str]
 
     @classmethod
     def find(cls, spark: SparkSession, database: str, name: str) -> StoredTable:
@@ -69,6 +72,11 @@ class StoredTable:
             partition_columns=tuple(facts.get("partition_columns", ())),
             bucketed="bucket_columns" in facts,
             managed=facts["type"] == "MANAGED",
+            notes={
+                key.removeprefix(_NOTE_PREFIX): value
+                for key, value in properties.items()
+                if key.startswith(_NOTE_PREFIX)
+            },
         )
 
     @property
@@ -107,6 +115,42 @@ class StoredTable:
             raise InvalidArgument(f"{self.name} fills {self.home}, so nothing can go beside it")
         return self.home + _VERSIONS_SUFFIX
 
+    def among(self, keys: Iterable[str]) -> Column:
+        """Whether `partition_key` is one of these, with plain bounds that a metastore can use."""
+        keys = list(keys)
+        condition, schema = self.partition_key.isin(keys), self.schema
+        for name, texts in zip(self.partition_columns, zip(*map(json.loads, keys))):
+            kind = schema[name].dataType
+            if None not in texts and isinstance(kind, (DateType, IntegralType, StringType)):
+                condition &= column(name).isin([F.lit(text).cast(kind) for text in set(texts)])
+        return condition
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows to insert, gathered by partition to avoid a small file per task and partition.
+
+        The rebalance lets Spark split an oversized partition over many tasks again.
+        """
+        keys = list(map(column, self.partition_columns))
+        return rows.hint("rebalance", *keys) if keys else rows
+
+    def with_note(self, name: str, value: str | None) -> StoredTable:
+        """Leave a note on the table for other runs, or take it off. Returns the table as then."""
+        key = _NOTE_PREFIX + name
+        if value is None:
+            self._alter("UNSET TBLPROPERTIES IF EXISTS (:name)", name=key)
+        else:
+            self._alter("SET TBLPROPERTIES (:name = :setting)", name=key, setting=value)
+        return self.current()
+
+    def check_columns(self, schema: StructType) -> None:
+        """Raise InvalidArgument unless the table has just these columns and types, in any order."""
+        own, given = (
+            {field.name: field.dataType.simpleString() for field in fields}
+            for fields in (self.schema, schema)
+        )
+        if own != given:
+            raise InvalidArgument(f"{self.name} has the columns {own}, not {given}")
+
     def current(self) -> StoredTable:
         """The same table as the catalog describes it now."""
         return StoredTable.find(self.spark, self.database, self.name)
@@ -125,15 +169,15 @@ class StoredTable:
         self.refresh()
         return self.spark.table(self.sql_name)
 
-    def snapshot(self, schema: StructType | None = None) -> DataFrame:
-        """The files that an unpartitioned table has now. Files added afterwards never show up."""
-        folders = [self.location] if Storage(self.spark).exists(self.location) else []
-        return self.read_files(folders, schema)
+    def snapshot(self) -> DataFrame:
+        """The files anywhere below an unpartitioned table's folder now. Later ones never show."""
+        return self.read_files([self.location] if Storage(self.spark).exists(self.location) else [])
 
-    def read_files(self, paths: Iterable[str], schema: StructType | None = None) -> DataFrame:
-        """Some files of an unpartitioned table, with its own schema or with another."""
+    def read_files(self, paths: Iterable[str]) -> DataFrame:
+        """Some files or folders of an unpartitioned table."""
         reader = self.spark.read.format(self.file_format).options(**self.file_options)
-        return reader.schema(schema or self.schema).load([without_globs(path) for path in paths])
+        literal = [without_globs(path) for path in paths]
+        return reader.schema(self.schema).load(literal, recursiveFileLookup=True)
 
     def insert(self, rows: DataFrame) -> None:
         """Append rows, matching columns by name."""
@@ -142,12 +186,6 @@ class StoredTable:
             raise InvalidArgument(f"{self.name} has the columns {names}, not {rows.columns}")
         rows.select(*map(column, names)).write.insertInto(self.sql_name)
 
-    def add_files(self, rows: DataFrame) -> None:
-        """Append rows to an unpartitioned table, with extra columns that only the files keep."""
-        writer = rows.write.format(self.file_format).options(**self.file_options)
-        writer.mode("append").save(self.location)
-        self.refresh()
-
     @contextmanager
     def twin(self, folder: str) -> Iterator[StoredTable]:
         """A temporary table in `folder` with this one's schema, format, partitions and buckets.
@@ -160,7 +198,9 @@ class StoredTable:
         self.spark.sql(f"CREATE TABLE {twin.sql_name} LIKE {self.sql_name} LOCATION ?", [folder])
         try:
             for key, value in self.file_properties.items():
-                twin._alter("SET TBLPROPERTIES (:name = :setting)", name=key, setting=value)
+                # Hive's writers look among the first kind, and Spark's own among the second.
+                for kind in ("TBLPROPERTIES", "SERDEPROPERTIES"):
+                    twin._alter(f"SET {kind} (:name = :setting)", name=key, setting=value)
             yield twin
         finally:
             self.spark.sql(f"DROP TABLE {twin.sql_name}")
@@ -178,6 +218,27 @@ class StoredTable:
         """
         return self._with_values(self._listed_partitions())
 
+    def partition_names(self, scope: Column | None = None) -> dict[str, str]:
+        """The catalog's name for each `partition_key`, of all partitions or of those in scope."""
+        partitions = self.partitions()
+        try:
+            in_scope = partitions if scope is None else partitions.where(scope)
+        except AnalysisException as error:
+            raise InvalidArgument(
+                f"the scope may use only the partition columns {self.partition_columns}"
+            ) from error
+        pairs = in_scope.select(self.partition_key, PARTITION_NAME).collect()
+        names = dict(pairs)
+        if len(names) != len(pairs):
+            raise InvalidArgument(f"{self.name} has several partitions for the same values")
+        return names
+
+    def partition_location(self, partition: str) -> str:
+        """The folder of one partition."""
+        clause, values = self._partition_clauses([partition])
+        facts = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.sql_name} {clause} AS JSON", values)
+        return json.loads(facts.first()[0])["location"].rstrip("/")
+
     def abandoned_partitions(self, rows: DataFrame) -> list[str]:
         """The names of dropped partitions that these rows fall into and whose folder still exists.
 

@@ -1,7 +1,10 @@
 """The stored progress log, a folder of Parquet files that only ever grows, and its text form."""
 
+import io
 import time
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,13 @@ def append_log(lines: DataFrame, path: str) -> None:
     typed.write.parquet(f"{path}/append={unique_name()}")
 
 
+def append_few_lines(storage: Storage, lines: pa.Table, path: str) -> None:
+    """As `append_log`, for lines that are at hand. It takes milliseconds, since no job is run."""
+    content = io.BytesIO()
+    pq.write_table(lines, content)
+    storage.write(f"{storage.new_folder(path, 'append=')}/lines.parquet", content.getvalue())
+
+
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """All lines appended so far; none if the log has not been started."""
     reader = spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True)
@@ -46,7 +56,9 @@ def write_text_log(log: DataFrame, target: str) -> None:
     """Write a log as plain text, run after run, into a new folder.
 
     The lines are sorted by range, so even one very long log is written by many tasks. The files
-    make up the text in the order of their names.
+    make up the text in the order of their names. A line feed within a line is written as a
+    backslash and an n, or what follows it could pass for a line of its own.
     """
+    escaped = F.replace("line", F.lit("\n"), F.lit(r"\n"))
     with Storage(log.sparkSession).publishing(target) as hidden:
-        unmarked_writer(log.orderBy("log_id", "line_no").select("line")).text(hidden)
+        unmarked_writer(log.orderBy("log_id", "line_no").select(escaped)).text(hidden)

@@ -10,7 +10,8 @@ from urllib.parse import unquote
 
 from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from daysweep.errors import InvalidArgument, RetentionError
 from daysweep.session import batched_listing
@@ -63,10 +64,30 @@ class Storage:
         self._made.discard(located.toString())
 
     def write(self, path: str, content: bytes) -> None:
-        """Write a small file into a folder of this run's own making."""
-        file_system, located = self._locate_own(path)
+        """Put a small file into a folder of this run's own making. It appears only when whole."""
+        hidden = f"{parent_of(path)}/_{unique_name()}"
+        file_system, located = self._locate_own(hidden)
         with closing(file_system.create(located, False)) as stream:
             stream.write(content)
+        self.move(hidden, path)
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        file_system, located = self._locate(path)
+        with closing(file_system.open(located)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def publish(self, path: str, folder: str) -> None:
+        """Rename a file that this library prepared into the folder it is meant for.
+
+        Nothing is replaced. If the file is there already, an object store's rename had broken off
+        between its copy and its delete.
+        """
+        file_system, located = self._locate(path)
+        target = self._locate(f"{folder}/{located.getName()}")[1]
+        file_system.mkdirs(target.getParent())
+        if not (file_system.exists(target) or file_system.rename(located, target)):
+            raise RetentionError(f"could not move {path} to {folder}")
 
     def move(self, folder: str, target: str) -> None:
         """Give a folder of this run's own making a path that is still free."""
@@ -140,6 +161,12 @@ def files_of(rows: DataFrame) -> frozenset[str]:
     return frozenset(unquote(uri).replace(":///", ":/", 1) for uri in uris)
 
 
+def source_file() -> Column:
+    """The file that a row comes from, spelled as by `files_of`."""
+    decoded = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    return F.replace(decoded, F.lit(":///"), F.lit(":/"))
+
+
 def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that leaves marking the folder as complete to `Storage.publishing`."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)

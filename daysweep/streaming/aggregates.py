@@ -1,31 +1,65 @@
-"""Keep the running figures of a streaming aggregation in a table, one row per key."""
+"""Keep the running figures of a streaming aggregation in a table, one row per key.
+
+Each batch writes totals straight from the stream's state, not increments. Writing a batch again
+after a restart therefore changes nothing. Old versions are removed one batch late, so that queries
+under way can finish.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daysweep.errors import InvalidArgument
+from daysweep.jobs.delivery import replace_contents
 from daysweep.jobs.reclaim import reclaim_storage
 from daysweep.jobs.run import Run
-from daysweep.sources.storage import files_of
 from daysweep.streaming.streams import Schedule
 
+SHARD_COLUMN = "shard"
 
-def keep_stored(run: Run, aggregate: DataFrame, table: str, schedule: Schedule) -> StreamingQuery:
-    """Start the stream; the table is created if need be, and readers always see a whole batch.
+_N_SHARDS = "shards"
 
-    Each batch writes the current totals straight from the stream's state, not increments, and the
-    table is switched to them. Writing a batch again after a restart therefore changes nothing.
-    """
+
+def keep_stored(run: Run, aggregate: DataFrame, table: str, schedule: Schedule) -> StreamingQuery:
+    """For a bounded number of keys: each batch replaces the whole table, in one step."""
     if run.ensure_table(table, aggregate.schema).partition_columns:
         raise InvalidArgument(f"{table} is partitioned, so it cannot be replaced in one step")
 
     def write_batch(totals: DataFrame, batch_id: int) -> None:
-        # Versions are removed one batch late, so that queries under way can finish.
-        reclaim_storage(run, table)
-        stored = run.table(table)
-        with run.staging(stored) as version:
-            version.staged.insert(totals)
-            version.replace_table()
-        run.retire(stored, files_of(stored.snapshot()), stored.location)
+        reclaim_storage(run, table, sole_writer=True)
+        replace_contents(run, run.table(table), totals)
 
     return schedule.writer(aggregate).outputMode("complete").foreachBatch(write_batch).start()
+
+
+def keep_updated(
+    run: Run, aggregate: DataFrame, table: str, keys: Sequence[str], schedule: Schedule
+) -> StreamingQuery:
+    """For keys that grow with the data: a batch rewrites only the partitions whose keys it changes.
+
+    The table is partitioned by SHARD_COLUMN, a hash of the first key. It gets as many shards as the
+    session has shuffle partitions when it is made, and remembers that number.
+    """
+    schema = aggregate.withColumn(SHARD_COLUMN, F.lit(0)).schema
+    stored = run.ensure_table(table, schema, [SHARD_COLUMN])
+    if stored.partition_columns != (SHARD_COLUMN,):
+        raise InvalidArgument(f"{table} must be partitioned by {SHARD_COLUMN} alone")
+    if _N_SHARDS not in stored.notes:
+        stored = stored.with_note(_N_SHARDS, run.spark.conf.get("spark.sql.shuffle.partitions"))
+    shard = F.pmod(F.hash(keys[0]), F.lit(int(stored.notes[_N_SHARDS])))
+
+    def write_batch(changes: DataFrame, batch_id: int) -> None:
+        reclaim_storage(run, table, sole_writer=True)
+        changed = changes.withColumn(SHARD_COLUMN, shard).persist()
+        try:
+            if shards := [row[0] for row in changed.select(SHARD_COLUMN).distinct().collect()]:
+                old = stored.read().where(F.col(SHARD_COLUMN).isin(shards))
+                same_key = [old[key].eqNullSafe(changed[key]) for key in keys]
+                unchanged = old.join(changed, same_key, "left_anti")
+                replace_contents(run, stored, unchanged.unionByName(changed))
+        finally:
+            changed.unpersist()
+
+    return schedule.writer(aggregate).outputMode("update").foreachBatch(write_batch).start()

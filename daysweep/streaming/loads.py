@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daysweep.errors import InvalidArgument
 from daysweep.functions.columns import column
 from daysweep.functions.matching import calendar_day
+from daysweep.jobs.delivery import deliver, preparing
 from daysweep.jobs.run import Run
 from daysweep.operators.rows import deleted_rows, surviving_rows
 from daysweep.rules import Expiry
 from daysweep.session import lowered
+from daysweep.sources.records import read_records, write_record
 from daysweep.streaming.aggregates import keep_stored
 from daysweep.streaming.streams import Schedule
 
-BATCH_COLUMN = "load_batch"
-
 _CALENDAR_PARTITIONS = 4
 
 
@@ -27,23 +26,29 @@ def load_unexpired(
 ) -> StreamingQuery:
     """Append a stream to a table, without the rows that the purge has covered.
 
-    The table, created if need be, is partitioned by BATCH_COLUMN and by any other columns. A batch
-    becomes visible as new partitions, so one that is delivered again adds nothing. Spark's file
-    sink would be as exact, but its tables cannot be purged later. There is no state and no shuffle.
+    The table may have any layout, and is created unpartitioned if need be. Each batch is prepared
+    beside it and recorded, so one that comes again only completes what is missing. Spark's file
+    sink would be as exact, but its tables cannot be purged later. The stream has no state.
     """
     unexpired = surviving_rows(arrivals, expiry)
-    schema = unexpired.withColumn(BATCH_COLUMN, F.lit("")).schema
-    stored = run.ensure_table(table, schema, [BATCH_COLUMN])
-    if BATCH_COLUMN not in stored.partition_columns:
-        raise InvalidArgument(f"{table} must be partitioned by {BATCH_COLUMN} to take a stream")
+    run.ensure_table(table, unexpired.schema).check_columns(unexpired.schema)
+    of_earlier_batch: list[str] = []
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
+        # Once a batch begins, the one before it is committed and will not come again.
+        while of_earlier_batch:
+            run.storage.remove(of_earlier_batch.pop())
         # Batch ids repeat between streams, whereas a stream's id stays with its checkpoint.
         stream_id = run.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with run.staging(stored) as version:
-            version.staged.insert(rows.withColumn(BATCH_COLUMN, F.lit(f"{stream_id}_{batch_id}")))
-            with run.lock(stored):
-                version.add_partitions()
+        stored, kind = run.table(table), f"batch_{stream_id}_{batch_id}"
+        folders = [record["folder"] for record in read_records(run.storage, stored, kind).values()]
+        if not folders:
+            with preparing(run, stored, rows) as version:
+                folders = [version.keep()]
+                record = write_record(run.storage, stored, kind, {"folder": folders[0]})
+            of_earlier_batch.extend([*folders, record])
+        with run.lock(stored):
+            deliver(run, stored, folders[0])
 
     return schedule.writer(unexpired).foreachBatch(write_batch).start()
 

@@ -9,8 +9,7 @@ from daysweep.jobs.reclaim import reclaim_storage
 from daysweep.jobs.run import Run
 from daysweep.operators.logs import log_progress
 from daysweep.rules import Expiry, Policy
-from daysweep.session import lowered, tasks_at_once
-from daysweep.streaming.aggregates import keep_stored
+from daysweep.streaming.aggregates import keep_updated
 from daysweep.streaming.streams import Schedule
 
 
@@ -20,7 +19,8 @@ def serve_requests(
     """Apply each batch of requests to the policy's tables, skipping those that are not valid.
 
     A batch counts as done only after its purges. One that is delivered again finds nothing left to
-    delete, which costs a scan of the date column and no rewrite.
+    delete, which costs a scan of the date column and no rewrite. Store the tables by day: an
+    unpartitioned one is rewritten by every batch that finds a row to delete.
     """
     for table in policy.tables:
         purgeable_table(run, table, policy.expiry)
@@ -37,11 +37,10 @@ def serve_requests(
 def follow_logs(
     run: Run, lines: DataFrame, table: str, expiry: Expiry, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep `log_progress` of a stream of log lines in a table.
+    """Keep `log_progress` of a stream of log lines in a table, which is sharded by log.
 
-    The state is three numbers per log and table, however many lines they have. Each of its
-    partitions costs a checkpoint file per batch, so there are no more than the cores can use.
+    The state is three numbers per log and table, however many lines they have. A batch rewrites
+    only the shards of the logs in which it has finish lines.
     """
-    spark = lines.sparkSession
-    with lowered(spark, "spark.sql.shuffle.partitions", tasks_at_once(spark)):
-        return keep_stored(run, log_progress(lines, expiry), table, schedule)
+    progress = log_progress(lines, expiry)
+    return keep_updated(run, progress, table, ["log_id", "table_name"], schedule)

@@ -85,6 +85,8 @@ def run(spark) -> Iterator[Sandbox]:
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

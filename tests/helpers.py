@@ -1,10 +1,12 @@
 """Small tables, and ways of looking at them, that many tests share."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +84,25 @@ def flaky(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(die_after_the_first_attempt, rows.schema)
 
 
+@contextmanager
+def dying_after(owner: type, method: str) -> Iterator[None]:
+    """Within the block, the method does its work and then raises ConnectionError."""
+    work = getattr(owner, method)
+
+    def work_and_die(*arguments):
+        work(*arguments)
+        raise ConnectionError
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, method, work_and_die)
+        yield
+
+
+def later_run(run: Run) -> Run:
+    """A run in another session, which shares only the catalog and the storage with this one."""
+    return Run(run.spark.newSession(), run.log_path, run.database)
+
+
 def ids(rows: DataFrame) -> list[int]:
     """The values of `id`, sorted, with repeats."""
     return sorted(row.id for row in rows.select("id").collect())

@@ -1,18 +1,34 @@
 """Wherever an archiving run stops, the next one neither loses nor doubles a row."""
 
+import os
+
 import pytest
 
 from daysweep import (
     CountMismatch,
     InvalidArgument,
     PurgeStopped,
+    UnfinishedHandover,
     archive_and_purge,
     create_archive,
     on_day,
-    time_limit,
+    purge_table,
+    stop_at,
 )
+from daysweep.jobs.archive import Archive
 from daysweep.sources.catalog import StoredTable
-from tests.helpers import ALL_IDS, EXPIRED_IDS, JULY, SURVIVING_IDS, data_files, ids, plays
+from daysweep.sources.storage import Storage
+from tests.helpers import (
+    ALL_IDS,
+    EXPIRED_IDS,
+    JULY,
+    SURVIVING_IDS,
+    data_files,
+    dying_after,
+    ids,
+    later_run,
+    plays,
+)
 
 
 @pytest.fixture
@@ -26,7 +42,7 @@ def move(run, expiry=JULY, **options):
 
 def stop_between_the_writes(run) -> None:
     with pytest.raises(PurgeStopped):
-        move(run, guard=time_limit(0))
+        move(run, guard=stop_at(JULY.start))
 
 
 def contents(run) -> tuple[list[int], list[int]]:
@@ -58,20 +74,69 @@ def test_rows_appended_during_the_run_are_archived_before_they_go(run, archive):
 
 
 def test_a_partly_written_archive_holds_the_purge_back_until_complete(run, archive, monkeypatch):
-    add_files = StoredTable.add_files
     with monkeypatch.context() as patch, pytest.raises(CountMismatch):
-        patch.setattr(StoredTable, "add_files", lambda table, rows: add_files(table, rows.limit(1)))
+        patch.setattr(Archive, "contents", lambda keeper, rows, expiry: rows.limit(1))
         move(run)
     assert ids(run.read("plays")) == ALL_IDS
     move(run)
     assert contents(run) == (SURVIVING_IDS, EXPIRED_IDS)
 
 
+@pytest.mark.parametrize(
+    "last_step", [(Storage, "write"), (StoredTable, "with_note"), (Storage, "publish")]
+)
+def test_a_run_that_dies_inside_the_handover_is_completed_once(run, archive, last_step):
+    with dying_after(*last_step), pytest.raises(ConnectionError):
+        move(later_run(run))
+    move(later_run(run))
+    assert (contents(run), run.table("plays").notes) == ((SURVIVING_IDS, EXPIRED_IDS), {})
+
+
+def test_a_run_that_dies_right_after_its_change_blocks_no_other(run, archive, layout):
+    change = "drop_partitions" if layout else "set_location"
+    with dying_after(StoredTable, change), pytest.raises(ConnectionError):
+        move(run)
+    purge_table(later_run(run), "plays", on_day("2016-07-10"))
+    assert (contents(run), run.table("plays").notes) == (([4, 4, 5], EXPIRED_IDS), {})
+
+
+def test_neither_another_purge_nor_touched_files_double_the_rows(run, archive):
+    stop_between_the_writes(run)
+    with pytest.raises(UnfinishedHandover):
+        purge_table(later_run(run), "plays", on_day("2016-07-10"), step_days=1)
+    for path in data_files(run.tables_folder):
+        os.utime(path, (1, 1))
+    move(later_run(run))
+    assert contents(run) == (SURVIVING_IDS, EXPIRED_IDS)
+
+
+def test_a_wider_range_completes_a_stopped_run(run, archive):
+    stop_between_the_writes(run)
+    move(run, JULY.until("2016-08-01"))
+    assert contents(run) == ([1, 5], [*EXPIRED_IDS, 4, 4])
+
+
+def test_an_archive_that_has_lost_its_rows_holds_the_purge_back(run, archive):
+    stop_between_the_writes(run)
+    run.spark.sql(f"TRUNCATE TABLE {archive.sql_name}")
+    with pytest.raises(CountMismatch):
+        move(run)
+    assert ids(run.read("plays")) == ALL_IDS
+
+
+def test_the_archive_may_be_stored_by_day_whatever_the_table_is(run):
+    plays(run.spark).write.format("orc").saveAsTable(f"{run.database}.plays")
+    archive = run.ensure_table("archive", plays(run.spark).schema, ["date_time"])
+    stop_between_the_writes(run)
+    move(run)
+    assert (contents(run), archive.partitions().count()) == ((SURVIVING_IDS, EXPIRED_IDS), 2)
+
+
 def test_a_rewrite_must_wait_for_an_unfinished_run(run):
     run.store("plays", plays(run.spark).coalesce(1))
     create_archive(run, "plays", "archive")
     stop_between_the_writes(run)
-    with pytest.raises(CountMismatch, match="unfinished"):
+    with pytest.raises(UnfinishedHandover):
         move(run, on_day("2016-07-10"))
     move(run)
     move(run, on_day("2016-07-10"))
@@ -82,8 +147,8 @@ def test_rows_of_another_range_never_pass_for_those_to_go(run):
     run.store("plays", plays(run.spark).coalesce(1))
     create_archive(run, "plays", "archive")
     with pytest.raises(PurgeStopped):
-        move(run, on_day("2016-07-11"), guard=time_limit(0))
-    with pytest.raises(CountMismatch, match="unfinished"):
+        move(run, on_day("2016-07-11"), guard=stop_at(JULY.start))
+    with pytest.raises(UnfinishedHandover):
         move(run, on_day("2016-07-14"))
     assert contents(run) == (ALL_IDS, [2, 2])
 
@@ -109,8 +174,7 @@ def test_the_archive_is_written_with_its_own_file_properties(run):
 
 def test_unsuitable_archives_are_refused(run):
     run.store_all({"plays": plays(run.spark), "narrow": plays(run.spark).drop("id")})
-    run.store("by_day", plays(run.spark), ["date_time"])
-    for name in ("plays", "narrow", "by_day", "missing"):
+    for name in ("plays", "narrow", "missing"):
         with pytest.raises(InvalidArgument):
             archive_and_purge(run, "plays", name, JULY)
     assert ids(run.read("plays")) == ALL_IDS

@@ -54,6 +54,10 @@ def test_a_run_without_arguments(run, cli, capsys):
         ("2016-07-11 missing", REFUSED),
         (f"{JULY} --zone Nowhere", REFUSED),
         (f"{JULY} --keep-days 3", REFUSED),
+        (f"{JULY} --resume", REFUSED),
+        ("--table plays --keep-days 5 --today 2016-10-01 --end 2016-07-05", REFUSED),
+        ("--table plays --keep-days 5 --today 2016-10-01 --match exact", REFUSED),
+        (f"{JULY} --totals id", REFUSED),
         (f"{JULY} --today 2016-07-20", REFUSED),
         (f"{JULY} --column id --archive archive", REFUSED),
         (f"{JULY} --time-limit 0", STOPPED),
@@ -101,7 +105,7 @@ def test_taking_over_from_a_text_log(run, cli, table, tmp_path, capsys):
     assert "|plays|2016-07-12|293|293|" in printed
     assert "|2016-07-11|1|2|" in printed
 
-    assert cli("purge {db} {log} --resume " + JULY) == DONE
+    assert cli("purge {db} {log} --resume --table plays --end 2016-07-14") == DONE
     assert ids(table.read()) == [1, 2, 2, 4, 4, 5]
     assert cli("export-log {log} {tmp}/text") == DONE
     text = "".join(path.read_text() for path in sorted(data_files(tmp_path / "text")))
@@ -129,6 +133,30 @@ def test_a_queue_of_requests(run, cli, table, tmp_path, as_stream):
     assert (ids(table.read()), logged(run)) == (SURVIVING_IDS, JULY_LOG)
 
 
+def test_a_long_queue_is_reported_whole(run, cli, table, tmp_path, capsys):
+    requests = [(number, "2016-07-13", "plays") for number in range(500)]
+    small_frame(run.spark, requests, REQUEST_SCHEMA).write.parquet(str(tmp_path / "queue"))
+    command = "purge-requests {tmp}/queue {db} {log} --tables plays likes --end 2016-07-14"
+    assert (cli(command + " --output {tmp}/queue"), ids(table.read())) == (REFUSED, ALL_IDS)
+    assert cli(command) == DONE
+    assert capsys.readouterr().out.count("|true") == 500
+
+
+def test_monthly_totals_and_a_log_written_ahead(run, cli, table):
+    assert cli("purge {db} {log} " + JULY + " --log-ahead --rollup sums --totals id") == DONE
+    assert run.read("sums").collect() == [(3, 7, date(2016, 7, 1))]
+    assert (ids(table.read()), logged(run)) == (SURVIVING_IDS, JULY_LOG)
+
+
+def test_a_folder_is_offered_for_removal_only_after_recovery(run, cli, table, capsys):
+    assert cli("purge {db} {log} " + JULY) == DONE
+    plays(run.spark, [(6, None)]).write.mode("append").parquet(table.location)
+    capsys.readouterr()
+    for command in ("unused plays {db}", "recover plays {db} {log}", "unused plays {db}"):
+        assert cli(command) == DONE
+    assert capsys.readouterr().out.splitlines() == ["plays: 1 rows recovered", table.location]
+
+
 def test_folders_and_exports(spark, cli, tmp_path, capsys):
     plays(spark).write.orc(str(tmp_path / "plays"))
     (tmp_path / "plays.tsv").write_text("1\t2\t2016-07-10\t3\t4\n1\t2\t2016-07-11\t3\t4\nheader\n")

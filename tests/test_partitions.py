@@ -12,8 +12,8 @@ from daysweep import (
     PurgeStopped,
     purge_older_than,
     purge_table,
+    stop_at,
     surviving_rows,
-    time_limit,
 )
 from daysweep.functions.matching import months_touched
 from daysweep.sources.catalog import PARTITION_NAME, StoredTable
@@ -88,6 +88,44 @@ def test_a_scope_may_name_only_partition_columns(run, by_month):
         purge_table(run, "events", SUMMER, scope=F.col("written") > "2016")
 
 
+def test_a_scope_that_leaves_out_an_expired_day_is_refused(run):
+    run.store("plays", plays(run.spark), ["date_time"])
+    with pytest.raises(InvalidArgument, match="date_time=2016-07-13"):
+        purge_table(run, "plays", JULY, step_days=1, scope=F.col("date_time") < "2016-07-12")
+    assert (run.read("plays").count(), logged(run)) == (7, [])
+
+
+@pytest.mark.parametrize(
+    "subfolder",
+    ["month=2016-07-01/more", "month=2016-08-01/a/b", "month=2016-08-01/month=2016-08-01"],
+)
+def test_a_cut_or_emptied_month_with_a_subfolder_is_refused(run, by_month, subfolder):
+    unexpired = dated(run.spark, ["2020-01-01"], "timestamp_ntz")
+    unexpired.write.parquet(f"{by_month.location}/{subfolder}")
+    files = data_files(run.tables_folder)
+    with pytest.raises(InvalidArgument, match="Spark skips"):
+        purge_table(run, "events", SUMMER)
+    assert (data_files(run.tables_folder), logged(run)) == (files, [])
+
+
+@pytest.mark.parametrize("step_days", [None, 1])
+def test_a_day_with_nothing_but_a_subfolder_is_refused(run, step_days):
+    table = run.store("plays", plays(run.spark), ["date_time"])
+    run.spark.sql(f"ALTER TABLE {table.sql_name} ADD PARTITION (date_time = '2016-07-12')")
+    plays(run.spark).write.parquet(f"{table.location}/date_time=2016-07-12/more")
+    with pytest.raises(InvalidArgument, match="/more"):
+        purge_table(run, "plays", JULY, step_days=step_days)
+    assert (table.read().count(), logged(run)) == (7, [])
+
+
+def test_a_day_loaded_since_the_count_is_counted_again(run):
+    run.store("plays", plays(run.spark), ["date_time"])
+    late = [plays(run.spark, [(9, date(2016, 7, 13))])]
+    options = {"step_days": 1, "guard": lambda _: late and run.append("plays", late.pop())}
+    assert purge_table(run, "plays", JULY, **options).n_deleted == 4
+    assert ids(run.read("plays")) == SURVIVING_IDS
+
+
 def test_a_cut_month_can_be_loaded_cut_again_and_emptied(run, by_month):
     purge_table(run, "events", SUMMER)
     late = dated(run.spark, ["2016-07-01", "2016-07-20"], "timestamp_ntz")
@@ -100,7 +138,7 @@ def test_a_cut_month_can_be_loaded_cut_again_and_emptied(run, by_month):
 
 def test_no_failure_loses_the_survivors_of_a_cut_month(run, by_month, monkeypatch):
     with pytest.raises(PurgeStopped):
-        purge_table(run, "events", SUMMER, guard=time_limit(0))
+        purge_table(run, "events", SUMMER, guard=stop_at(SUMMER.start))
     assert times_in(by_month) == set(TIMES)
 
     def time_out(table, partitions):

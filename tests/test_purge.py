@@ -21,6 +21,7 @@ from daysweep import (
     stop_at,
     time_limit,
 )
+from daysweep.operators.logs import stopped_days
 from daysweep.sources.catalog import StoredTable
 from daysweep.sources.datasets import small_frame
 from daysweep.sources.log import append_log
@@ -83,13 +84,43 @@ def test_an_emptied_table_can_be_read_and_loaded(run, layout):
 def test_a_failure_at_the_last_moment_leaves_no_trace(run, stored_plays):
     files = data_files(run.tables_folder)
     with pytest.raises(PurgeStopped):
-        purge_table(run, "plays", JULY, guard=time_limit(0))
+        purge_table(run, "plays", JULY, guard=stop_at(FIRST))
     assert (ids(run.read("plays")), logged(run)) == (ALL_IDS, [])
     assert data_files(run.tables_folder) == files
     purge_table(run, "plays", JULY, guard=time_limit(600))
     assert (ids(run.read("plays")), logged(run)) == (SURVIVING_IDS, JULY_LOG)
 
 
+def test_a_run_that_is_out_of_time_begins_no_work(run, stored_plays, monkeypatch):
+    monkeypatch.setattr(StoredTable, "insert", lambda *_: pytest.fail("the table was copied"))
+    with pytest.raises(PurgeStopped):
+        purge_table(run, "plays", JULY, guard=time_limit(0), log_ahead=True)
+    assert (ids(run.read("plays")), logged(run)) == (ALL_IDS, [])
+
+
+def test_logging_ahead_shows_the_day_of_a_stop(run, stored_plays):
+    seen = []
+
+    def watch_and_stop(pending):
+        seen.append((logged(run), ids(run.read("plays"))))
+        stop_at(THIRD)(pending)
+
+    with pytest.raises(PurgeStopped):
+        purge_table(run, "plays", JULY, step_days=1, guard=watch_and_stop, log_ahead=True)
+    left = [1, 3, 4, 4, 5]
+    assert seen == [(JULY_LOG[:1], ALL_IDS), (JULY_LOG[:3], left), (JULY_LOG[:5], left)]
+    assert (logged(run), ids(run.read("plays"))) == seen[-1]
+    assert [row.day for row in stopped_days(run.log()).collect()] == [THIRD]
+
+
+@pytest.mark.parametrize("step_days", [None, 2])
+def test_a_completed_log_is_the_same_when_written_ahead(run, stored_plays, step_days):
+    result = purge_table(run, "plays", JULY, step_days=step_days, log_ahead=True)
+    assert result.deleted_by_day == {FIRST: 2, THIRD: 1}
+    purge_table(run, "plays", JULY.starting("2020-01-01"), step_days=step_days, log_ahead=True)
+    assert (ids(run.read("plays")), logged(run)) == (SURVIVING_IDS, [*JULY_LOG, *whole_log()])
+
+
 def test_a_stop_keeps_the_finished_steps(run, stored_plays):
     with pytest.raises(PurgeStopped):
         purge_table(run, "plays", JULY, step_days=1, guard=stop_at(THIRD))
@@ -144,7 +175,7 @@ def test_survivors_are_written_with_the_tables_file_properties_only(run):
     run.spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({properties})")
     with run.staging(run.table("plays")) as version:
         taken = run.spark.sql(f"SHOW TBLPROPERTIES {version.staged.sql_name}").collect()
-    assert taken == [("parquet.compression", "gzip")]
+    assert taken == [("option.parquet.compression", "gzip"), ("parquet.compression", "gzip")]
 
 
 @pytest.mark.parametrize("partition_by", [[], ["shelf"]])
@@ -245,6 +276,28 @@ def test_repair_takes_just_the_finished_days_that_hold_rows(run, stored_plays):
     assert logged(run) == [*claims, *whole_log("2016-07-10", "2016-07-13"), *whole_log()]
 
 
+def test_repair_leaves_days_whose_rows_the_rule_would_not_delete(run):
+    run.store("plays", dated(run.spark, ["2016-07-11", "2016-07-12 09:00"], "timestamp_ntz"))
+    append_log(log_of(run.spark, JULY_LOG), run.log_path)
+    assert list(repair_finished_days(run, "plays", JULY).expiry.days()) == [FIRST]
+    assert list(repair_finished_days(run, "plays", JULY).expiry.days()) == []
+
+
+def test_a_rewrite_lists_the_table_twice(run, monkeypatch):
+    run.store("plays", plays(run.spark))
+    listings, snapshot = [], StoredTable.snapshot
+    monkeypatch.setattr(StoredTable, "snapshot", lambda of: listings.append(of) or snapshot(of))
+    monkeypatch.setattr(run.storage, "files_under", listings.append)
+    purge_table(run, "plays", JULY)
+    assert len(listings) == 2
+
+
+@pytest.mark.parametrize("step_days", [None, 2])
+def test_a_rolling_purge_logs_from_its_earliest_row(run, stored_plays, step_days):
+    purge_older_than(run, "plays", keep_days=7, today="2016-07-20", step_days=step_days)
+    assert logged(run) == whole_log("2016-07-10", "2016-07-11", "2016-07-12")
+
+
 @pytest.mark.parametrize(
     ("latest_load", "keep_days", "left"),
     [

@@ -9,6 +9,7 @@ STATEMENTS = {
     drills.purge_restart_after_stop: drills.STOP_AND_RESTART_SQL,
     drills.purge_retry_after_failure: drills.FAILURE_AND_RETRY_SQL,
     drills.purge_with_archive: drills.TABLE_AND_ARCHIVE_SQL,
+    drills.purge_with_live_log: drills.DAYS_AFTER_KILL_SQL,
     logs.append_progress_log: logs.EXTENDED_LOG_SQL,
     logs.audit_finished_days: logs.ROWS_ON_FINISHED_DAYS_SQL,
     logs.export_text_log: logs.JOINED_LOG_SQL,

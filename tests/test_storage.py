@@ -7,15 +7,26 @@ from pyspark.sql import functions as F
 from daysweep import (
     InvalidArgument,
     RetentionError,
-    Run,
     Sandbox,
     on_day,
     purge_table,
     reclaim_storage,
+    recover_inserts,
+    unexplained_folders,
     unused_folders,
 )
 from daysweep.sources.storage import Storage, files_of
-from tests.helpers import ALL_IDS, JULY, SURVIVING_IDS, data_files, ids, local, plays
+from tests.helpers import (
+    ALL_IDS,
+    JULY,
+    SURVIVING_IDS,
+    data_files,
+    dying_after,
+    ids,
+    later_run,
+    local,
+    plays,
+)
 
 
 def test_after_reclaiming_only_the_tables_own_files_are_left(run, stored_plays):
@@ -28,9 +39,9 @@ def test_after_reclaiming_only_the_tables_own_files_are_left(run, stored_plays):
 def test_a_folder_of_other_origin_is_named_but_not_removed(run):
     home = run.store("plays", plays(run.spark)).location
     files = data_files(home)
-    later_run = Run(run.spark, run.log_path, run.database)
-    purge_table(later_run, "plays", JULY, step_days=1)
-    assert reclaim_storage(later_run, "plays") == unused_folders(run.table("plays")) == [home]
+    later = later_run(run)
+    purge_table(later, "plays", JULY, step_days=1)
+    assert reclaim_storage(later, "plays") == unused_folders(run.table("plays")) == [home]
     assert data_files(home) == files
 
 
@@ -60,16 +71,62 @@ def test_a_version_that_the_table_has_gone_back_to_stays(run):
     table = run.store("plays", plays(run.spark))
     purge_table(run, "plays", JULY)
     table.set_location(table.location)
-    assert reclaim_storage(run, "plays") == [table.location]
+    assert reclaim_storage(run, "plays") == unused_folders(run.table("plays")) == []
     assert ids(run.read("plays")) == ALL_IDS
 
 
-def test_a_version_with_a_file_that_no_purge_has_seen_stays(run):
+def test_the_owner_frees_what_other_runs_have_recorded(run, stored_plays):
+    for day in ("2016-07-11", "2016-07-13"):
+        purge_table(later_run(run), "plays", on_day(day))
+    files = data_files(run.tables_folder)
+    assert reclaim_storage(later_run(run), "plays") == unused_folders(run.table("plays"))
+    assert data_files(run.tables_folder) == files
+    assert reclaim_storage(run, "plays") == []
+    assert set(data_files(run.tables_folder)) == set(map(local, files_of(run.read("plays"))))
+
+
+def test_what_no_record_accounts_for_is_neither_removed_nor_offered(run):
     table = run.store("plays", plays(run.spark))
-    purge_table(run, "plays", on_day("2016-07-11"))
-    plays(run.spark).write.mode("append").parquet(table.location)
+    purge_table(run, "plays", JULY)
+    strays = [f"{table.versions_folder}/unknown", f"{table.location}/nested"]
+    for folder in strays:
+        plays(run.spark).write.parquet(folder)
+    files = data_files(run.tables_folder)
     assert reclaim_storage(run, "plays") == [table.location]
-    assert run.spark.read.parquet(table.location).count() == 2 * len(ALL_IDS)
+    assert data_files(run.tables_folder) == files
+    assert unused_folders(table.current()) == []
+    assert unexplained_folders(table.current()) == [table.location, *strays]
+
+
+@pytest.fixture
+def insert_unawares(run):
+    """Insert a row from a session that last looked at the table before it was purged."""
+    name = run.store("plays", plays(run.spark)).sql_name
+    loaders = {number: run.spark.newSession() for number in (6, 7)}
+    for loader in loaders.values():
+        loader.table(name).count()
+    purge_table(later_run(run), "plays", JULY)
+    return lambda n: loaders[n].sql(f"INSERT INTO {name} VALUES ({n}, DATE '2016-07-11')")
+
+
+def test_a_stale_insert_is_recovered_even_after_its_folder_was_removed(run, insert_unawares):
+    for number in (6, 7):
+        insert_unawares(number)
+        assert (unused_folders(run.table("plays")), max(ids(run.read("plays")))) == ([], number - 1)
+        assert reclaim_storage(run, "plays") == []
+    assert ids(run.read("plays")) == [*SURVIVING_IDS, 6, 7]
+    assert set(data_files(run.tables_folder)) == set(map(local, files_of(run.read("plays"))))
+
+
+@pytest.mark.parametrize("last_step", ["write", "publish"])
+def test_a_recovery_that_dies_is_completed_once(run, insert_unawares, last_step):
+    insert_unawares(6)
+    insert_unawares(7)
+    with dying_after(Storage, last_step), pytest.raises(ConnectionError):
+        recover_inserts(later_run(run), "plays")
+    assert unused_folders(run.table("plays")) == []
+    assert [recover_inserts(later_run(run), "plays") for _ in range(2)] == [0, 0]
+    assert ids(run.read("plays")) == [*SURVIVING_IDS, 6, 7]
 
 
 def test_storage_leaves_alone_what_it_has_not_made(spark, tmp_path):

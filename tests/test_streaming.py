@@ -28,12 +28,15 @@ from daysweep import (
 from daysweep.operators.requests import REQUEST_SCHEMA
 from daysweep.sources.catalog import StoredTable
 from daysweep.sources.datasets import small_frame
-from daysweep.streaming.loads import BATCH_COLUMN
+from daysweep.sources.storage import Storage, files_of, parent_of
+from daysweep.streaming.aggregates import SHARD_COLUMN
 from tests.helpers import (
+    ALL_IDS,
     JULY,
     JULY_LOG,
     SURVIVING_IDS,
     data_files,
+    dying_after,
     finished,
     ids,
     log_of,
@@ -65,16 +68,9 @@ class Feed:
         query.awaitTermination()
         return query
 
-    def crash_after(self, change: str) -> None:
-        """Die when a batch has changed the table, but is not yet recorded as done."""
-        make_change = getattr(StoredTable, change)
-
-        def change_and_die(*arguments):
-            make_change(*arguments)
-            raise ConnectionError
-
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(StoredTable, change, change_and_die)
+    def crash_after(self, change: str, owner: type = StoredTable) -> None:
+        """Die when a batch has made a change, but is not yet recorded as done."""
+        with dying_after(owner, change), pytest.raises(StreamingQueryException):
             self.work_off()
 
 
@@ -92,13 +88,22 @@ def loaded(spark, time: str | None) -> DataFrame:
     return plays(spark).withColumn("loaded_at", F.lit(time).cast("timestamp_ntz"))
 
 
-@pytest.mark.parametrize("partition_by", [[BATCH_COLUMN], ["date_time", BATCH_COLUMN]])
-def test_a_batch_delivered_again_is_loaded_once(run, loader, partition_by):
-    schema = plays(run.spark).withColumn(BATCH_COLUMN, F.lit("")).schema
-    run.ensure_table("plays", schema, partition_by)
-    loader.deliver(plays(run.spark), plays(run.spark)).crash_after("add_partition")
+@pytest.mark.parametrize("last_step", ["write", "publish"])
+def test_a_batch_delivered_again_is_loaded_once(run, loader, stored_plays, layout, last_step):
+    before = run.table("plays")
+    partitions = layout and before.partition_names()
+    loader.deliver(plays(run.spark), plays(run.spark)).crash_after(last_step, Storage)
+    loader.work_off()
+    assert ids(run.read("plays")) == sorted(ALL_IDS + SURVIVING_IDS * 2)
+    assert (run.table("plays"), layout and before.partition_names()) == (before, partitions)
+
+
+def test_a_purge_between_a_crash_and_the_restart_doubles_nothing(run, loader, layout):
+    run.store("plays", plays(run.spark, [(9, FIRST)]), layout)
+    loader.deliver(plays(run.spark)).crash_after("publish", Storage)
+    purge_table(run, "plays", JULY)
     loader.work_off()
-    assert ids(run.read("plays")) == sorted(SURVIVING_IDS * 2)
+    assert ids(run.read("plays")) == SURVIVING_IDS
 
 
 def test_a_stream_stopped_inside_a_batch_releases_the_table(run, loader):
@@ -109,7 +114,7 @@ def test_a_stream_stopped_inside_a_batch_releases_the_table(run, loader):
         run.spark._jvm.java.lang.Thread.sleep(60_000)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "add_partition", hang)
+        patch.setattr(Storage, "publish", hang)
         query = loader.deliver(plays(run.spark)).start()
         assert holding_the_lock.wait(60)
         query.stop()
@@ -140,9 +145,9 @@ def test_a_file_that_was_written_long_ago_is_still_loaded(run, loader):
     assert ids(run.read("plays")) == [*SURVIVING_IDS, 6]
 
 
-def test_a_table_without_batch_partitions_takes_no_stream(run, loader):
-    run.store("plays", plays(run.spark))
-    with pytest.raises(InvalidArgument, match=BATCH_COLUMN):
+def test_a_table_with_other_columns_takes_no_stream(run, loader):
+    run.store("plays", plays(run.spark).drop("id"))
+    with pytest.raises(InvalidArgument, match="has the columns"):
         loader.deliver(plays(run.spark)).start()
 
 
@@ -161,19 +166,32 @@ def test_running_figures_need_few_partitions_and_keep_one_old_version(run, count
     assert len(unused_folders(run.table("late"))) == 1
 
 
-def test_progress_does_not_depend_on_the_order_of_arrival(run, tmp_path):
-    feed = Feed(tmp_path, lambda lines, schedule: follow_logs(run, lines, "done", JULY, schedule))
-    log = log_of(run.spark, [finished("2016-07-13"), "a note", finished("2016-07-11")])
-    feed.deliver(log.where("line_no > 1")).crash_after("set_location")
-    feed.deliver(log.where("line_no = 1")).work_off()
-    assert run.read("done").collect() == [(1, "plays", 2, 3, date(2016, 7, 11), 2)]
+@pytest.fixture
+def follower(run, tmp_path) -> Feed:
+    return Feed(tmp_path, lambda lines, schedule: follow_logs(run, lines, "done", JULY, schedule))
 
 
-def test_progress_is_kept_in_no_more_partitions_than_the_cores_can_use(run, tmp_path, configure):
-    configure("spark.sql.shuffle.partitions", "2000")
-    feed = Feed(tmp_path, lambda lines, schedule: follow_logs(run, lines, "done", JULY, schedule))
-    query = feed.deliver(log_of(run.spark, JULY_LOG)).work_off()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions <= 16
+def test_progress_depends_neither_on_the_order_of_arrival_nor_on_replays(run, follower):
+    log = log_of(run.spark, [finished("2016-07-13"), "a note", finished("2016-07-11")])
+    follower.deliver(log.where("line_no > 1")).crash_after("add_partition")
+    follower.work_off()
+    follower.deliver(log.where("line_no = 1")).crash_after("set_location")
+    follower.work_off()
+    progress = run.read("done").drop(SHARD_COLUMN)
+    assert progress.collect() == [(1, "plays", 2, 3, date(2016, 7, 11), 2)]
+
+
+def test_a_batch_rewrites_only_the_shard_of_its_log(run, follower, configure):
+    configure("spark.sql.shuffle.partitions", "20")
+    log = log_of(run.spark, *[JULY_LOG] * 40)
+    query = follower.deliver(log.where("line_no < 3")).work_off()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 20
+    files = files_of(run.read("done"))
+    configure("spark.sql.shuffle.partitions", "3")
+    follower.deliver(log.where("line_no = 4 AND log_id = 7")).work_off()
+    assert len({parent_of(path) for path in files - files_of(run.read("done"))}) == 1
+    n_lines = sorted(run.read("done").select("log_id", "n_finish_lines").collect())
+    assert n_lines == [(log_id, 1 + (log_id == 7)) for log_id in range(1, 41)]
 
 
 def test_the_service_skips_bad_requests_and_misses_no_good_one(run, tmp_path):

@@ -52,3 +52,10 @@ def test_the_text_has_run_after_run(spark, tmp_path):
     assert text.split("\n") == [*JULY_LOG, *UNTIDY, ""]
     with pytest.raises(InvalidArgument, match="exists already"):
         write_text_log(log, target)
+
+
+def test_a_line_feed_within_a_line_forges_no_line(spark, tmp_path):
+    # A hostile line, made up for the test.
+    write_text_log(log_of(spark, [f"a note\n{JULY_LOG[1]}"]), str(tmp_path / "text"))
+    lines = read_text_logs(spark, str(tmp_path / "text")).select("line").collect()
+    assert lines == [(f"a note\\n{JULY_LOG[1]}",)]
