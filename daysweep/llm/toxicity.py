@@ -64,19 +64,25 @@ class Segment(NamedTuple):
     score: float
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_cues: int = 200_000) -> ToxicityModel:
-    """Learn from all `docs` (doc_id, text) that have one of the `labels` (doc_id, toxic: 0 or 1).
-
-    The model keeps the `max_cues` best-attested tokens and as many stems. A null label or id is
-    no label, and of conflicting labels the toxic one holds. Null and empty texts teach nothing,
-    and copies of a passage count about once. Without both classes, the model finds nothing toxic.
-    Other columns are ignored.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, *, max_labels: int = 1_000_000, max_cues: int = 200_000
+) -> ToxicityModel:
+    """Learn from the `docs` (doc_id, text) that have one of the `labels` (doc_id, toxic: 0 or 1).
+
+    Of more than `max_labels` labels, a random sample of about so many is used. They can then be
+    broadcast, and no text is shuffled. The model keeps the `max_cues` best-attested tokens and as
+    many stems.
+
+    A null label or id is no label, and of conflicting labels the toxic one holds. Null and empty
+    texts teach nothing, and copies of a passage count about once. Without both classes, the model
+    finds nothing toxic. Other columns are ignored.
     """
-    at_least(1, max_cues=max_cues)
+    at_least(1, max_labels=max_labels, max_cues=max_cues)
     known = labels.filter(F.col("toxic").isNotNull()).groupBy("doc_id")
     classes = known.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, classes.count()))) < max_labels
+    labelled = docs.select("doc_id", "text").join(F.broadcast(classes.filter(is_drawn)), "doc_id")
     with Scratch(docs.sparkSession) as scratch:
-        labelled = docs.select("doc_id", "text").join(classes, "doc_id")
         partial_counts = map_portions(labelled.select(readable("text"), "toxic"), _count, _COUNTS)
         counts = scratch.store(
             partial_counts.groupBy("token").agg(_attested("toxic"), _attested("clean"))
