@@ -1,21 +1,20 @@
 """Remove passages that an earlier document has too, by longest-previous-factor arrays.
 
 A window is a string of the least length that counts as a repeat. It goes if its longest previous
-factor is as long as itself. The suffix array behind that is divided by each window's anchor, the
-least hash among its inner strings, so equal windows always meet in the same part.
+factor is as long as itself. The suffix array behind that is divided into parts by the windows'
+anchors, so that equal windows always meet.
 
-Documents lie in blocks, which put two questions to the parts and get one answer per item:
+Documents lie in blocks, which put two questions to the parts and get one byte of answer per item:
 
-1. How many blocks have this anchor in how many documents? Windows whose anchor only one document
-   has cannot repeat, and most text never leaves its block.
-2. Which of these windows does an earlier document have? Consecutive windows with one anchor travel
-   as one stretch of text, and a block sends equal stretches once, for their first document. The
-   windows of a very frequent anchor are spread over all parts by their own hashes instead.
+1. How often does this anchor occur? If only once, its windows cannot repeat. So most text never
+   leaves its block.
+2. Which of these windows does an earlier document have? A block sends equal stretches once, for
+   their first document. The windows of a very frequent anchor are spread over all parts instead.
 
-Hashes only decide where a window goes. Whether it repeats is decided on its bytes.
+A block's items for one part share a row. Hashes only decide where a window goes; whether it repeats
+is decided on its bytes.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -23,37 +22,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daysweep.llm.suffix_array import WORD_BYTES, longest_previous_factors, words_at
+from daysweep.llm.stretches import Stretches, by_anchor, one_by_one
+from daysweep.llm.suffix_array import WORD_BYTES, longest_previous_factors
 from daysweep.llm.support.arguments import at_least
-from daysweep.llm.support.arrays import (
-    offsets_of,
-    owners_of,
-    ranges,
-    run_starts,
-    runs,
-    scramble,
-    sums_between,
-)
-from daysweep.llm.support.batches import (
-    Columns,
-    binary_array,
-    flat_bytes,
-    map_cogroups,
-    map_groups,
-    packed,
-    unpacked,
-)
+from daysweep.llm.support.arrays import offsets_of, ranges, run_starts, runs, sums_between
+from daysweep.llm.support.batches import Columns, binary_array, flat_bytes, map_cogroups, map_groups
 
 _UNIQUE, _SHARED, _FREQUENT = range(3)
 _LAST_ID = np.iinfo(np.int64).max
-_SCAN_BYTES = 1 << 15
-_MOST_WINDOWS = 255
+_HIGHEST_COUNT = np.iinfo(np.uint8).max
+_WINDOWS_PER_SORT = 1 << 17
 
-_ANCHORS = "part long, block long, anchors binary, n_docs binary"
-_STRETCHES = "part long, block long, text binary, n_windows binary, ids binary"
+_ANCHORS = "part long, block long, anchors binary, counts binary"
+_STRETCHES = "part long, block long, text binary, n_windows binary, ids binary, lots binary"
 _ANSWERS = "block long, part long, answers binary"
 _REMOVALS = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -62,18 +47,14 @@ _REMOVALS = "n_bytes long, spans array<struct<start: long, end: long>>, kept bin
 class _Layout:
     window: int
     n_parts: int
-    frequent_blocks: int
+    frequent_count: int
 
 
-class _Stretches(NamedTuple):
-    """Runs of consecutive windows: where each begins, how many it has, and what routes it."""
+class _Copies(NamedTuple):
+    """Stretches that are not sent, and where the first equal one in their block begins."""
 
-    starts: np.ndarray
-    n_windows: np.ndarray
-    keys: np.ndarray
-
-    def take(self, which: np.ndarray) -> "_Stretches":
-        return _Stretches(*(column[which] for column in self))
+    stretches: Stretches
+    firsts: np.ndarray
 
 
 def find_repeats(
@@ -82,8 +63,8 @@ def find_repeats(
     min_bytes: int = 50,
     whole_characters: bool = False,
     block_bytes: int = 6 << 20,
-    part_bytes: int = 2 << 20,
-    frequent_blocks: int = 1024,
+    part_bytes: int = 16 << 20,
+    frequent_count: int = 1 << 14,
 ) -> DataFrame:
     """One row per row of `docs` (doc_id, text): doc_id, n_bytes, spans, kept and `others`.
 
@@ -96,10 +77,10 @@ def find_repeats(
     of the row's columns except the text, so no name can clash. No rows give no rows.
 
     A task holds about `block_bytes` of documents, or the repeatable windows among `part_bytes` of
-    text. An anchor is spread out once more than `frequent_blocks` blocks have it.
+    text. An anchor is spread out if it occurs more than `frequent_count` times.
     """
     at_least(WORD_BYTES, min_bytes=min_bytes)
-    at_least(1, block_bytes=block_bytes, part_bytes=part_bytes, frequent_blocks=frequent_blocks)
+    at_least(1, block_bytes=block_bytes, part_bytes=part_bytes, frequent_count=frequent_count)
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.col("text").cast("string").cast("binary"),
@@ -107,9 +88,9 @@ def find_repeats(
     )
     weight = F.coalesce(F.length("text"), F.lit(0)) + min_bytes
     n_bytes = rows.agg(F.sum(weight)).first()[0] or 0
-    n_tasks = docs.sparkSession.sparkContext.defaultParallelism
-    n_blocks, n_parts = (max(2 * n_tasks, -(-n_bytes // size)) for size in (block_bytes, part_bytes))
-    layout = _Layout(min_bytes, n_parts, frequent_blocks)
+    fewest = 4 * docs.sparkSession.sparkContext.defaultParallelism
+    n_blocks, n_parts = (max(fewest, -(-n_bytes // size)) for size in (block_bytes, part_bytes))
+    layout = _Layout(min_bytes, n_parts, frequent_count)
 
     # All three passes over the blocks read one and the same shuffle.
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
@@ -146,159 +127,92 @@ class _Block:
         self.data, self.offsets = flat_bytes(self.docs["text"])
         self._ids = self.docs["doc_id"].fill_null(_LAST_ID).to_numpy()
         self._layout = layout
-        self._stretches = _anchored_stretches(self.data, self.offsets, layout)
-        self._by_anchor = np.argsort(self._stretches.keys)
-        self._anchor_starts = run_starts(self._stretches.keys[self._by_anchor])
+        self._stretches = by_anchor(self.data, self.offsets, layout.window, layout.n_parts)
 
     def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct anchors, ascending, and whether 1 or at least 2 documents have each."""
-        counts = np.diff(np.searchsorted(self._stretches.starts, self.offsets))
-        owners = owners_of(counts)[self._by_anchor]
-        first, last = (end.reduceat(owners, self._anchor_starts) for end in (np.minimum, np.maximum))
-        keys = self._stretches.keys[self._by_anchor[self._anchor_starts]]
-        return keys, np.where(first == last, 1, 2).astype(np.uint8)
+        """The distinct anchors' keys, ascending, and how many stretches have each."""
+        return np.unique(self._stretches.keys, return_counts=True)
 
     def ids_at(self, places: np.ndarray) -> np.ndarray:
         """The id of the document in which each byte lies."""
         return self._ids[np.searchsorted(self.offsets, places, "right") - 1]
 
-    def questions(self, kinds: np.ndarray) -> tuple[_Stretches, list[tuple[_Stretches, np.ndarray]]]:
-        """The stretches to send, by key, and for each step the copies left out with their firsts."""
-        kind_of = np.empty(len(self._by_anchor), np.uint8)
-        kind_of[self._by_anchor] = np.repeat(kinds, np.diff(self._anchor_starts, append=len(kind_of)))
+    def questions(self, kinds: np.ndarray) -> tuple[Stretches, list[_Copies]]:
+        """The stretches to send in order of key, and the copies left out, in order of settling."""
+        kind_of = kinds[np.unique(self._stretches.keys, return_inverse=True)[1]]
         shared, kind_of = self._stretches.take(kind_of != _UNIQUE), kind_of[kind_of != _UNIQUE]
-        is_first, stretch_copies = self._first_copies(shared)
+        is_first, copies = self._first_copies(shared)
 
         frequent = shared.take(is_first & (kind_of == _FREQUENT))
-        starts = ranges(frequent.starts, frequent.n_windows)
-        hashes = _window_hashes(self.data, starts, self._layout.window)
-        windows = _Stretches(starts, np.ones_like(starts), _keys(hashes, self._layout.n_parts))
+        windows = one_by_one(frequent, self.data, self._layout.window, self._layout.n_parts)
         is_first_window, window_copies = self._first_copies(windows)
 
-        kinds_sent = shared.take(is_first & (kind_of == _SHARED)), windows.take(is_first_window)
-        sent = _Stretches(*map(np.concatenate, zip(*kinds_sent)))
-        return sent.take(np.argsort(sent.keys, kind="stable")), [window_copies, stretch_copies]
-
-    def texts_of(self, stretches: _Stretches) -> pa.Array:
-        """The bytes that the windows of each stretch cover."""
-        lengths = stretches.n_windows + self._layout.window - 1
-        pieces = [
-            self.data[ranges(stretches.starts[at : at + 1024], lengths[at : at + 1024])]
-            for at in range(0, len(lengths), 1024)
-        ]
-        return binary_array(np.concatenate([self.data[:0], *pieces]), offsets_of(lengths))
-
-    def _first_copies(self, found: _Stretches) -> tuple[np.ndarray, tuple[_Stretches, np.ndarray]]:
-        codes = self.texts_of(found).dictionary_encode().indices.to_numpy()
+        whole = shared.take(is_first & (kind_of == _SHARED))
+        sent = Stretches.joined(whole, windows.take(is_first_window))
+        return sent.take(np.argsort(sent.keys, kind="stable")), [window_copies, copies]
+
+    def _first_copies(self, found: Stretches) -> tuple[np.ndarray, _Copies]:
+        codes = found.texts(self.data, self._layout.window).dictionary_encode().indices.to_numpy()
         is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        return is_first, (found.take(~is_first), found.starts[is_first][codes[~is_first]])
-
-
-def _anchored_stretches(data: np.ndarray, offsets: np.ndarray, layout: _Layout) -> _Stretches:
-    """Cut the windows that lie within a document into runs with one anchor each."""
-    found = [_Stretches(*np.zeros((3, 0), np.int64))]
-    last_starts = np.maximum(offsets[1:] - layout.window + 1, offsets[:-1])
-    edges = np.column_stack([offsets[:-1], last_starts]).ravel()
-    for begin in range(0, len(data) - layout.window + 1, _SCAN_BYTES):
-        anchors = _least_hashes(data[begin : begin + _SCAN_BYTES + layout.window - 1], layout.window)
-        is_cut = np.ones(len(anchors), bool)
-        is_cut[1:] = anchors[1:] != anchors[:-1]
-        low, high = np.searchsorted(edges, [begin, begin + len(anchors)])
-        is_cut[edges[low:high] - begin] = True
-        starts = np.flatnonzero(is_cut)
-        lengths = np.diff(starts, append=len(anchors))
-        if lengths.max() > _MOST_WINDOWS:
-            starts = np.flatnonzero(ranges(0, lengths) % _MOST_WINDOWS == 0)
-            lengths = np.diff(starts, append=len(anchors))
-        is_inside = (low + np.searchsorted(edges[low:high], begin + starts, "right")) % 2 == 1
-        keys = _keys(anchors[starts], layout.n_parts)
-        found.append(_Stretches(begin + starts, lengths, keys).take(is_inside))
-    return _Stretches(*map(np.concatenate, zip(*found)))
-
-
-def _least_hashes(data: np.ndarray, window: int) -> np.ndarray:
-    """For each window, the least hash among its inner strings of about half its length."""
-    n_words = max(1, window // (2 * WORD_BYTES))
-    words = scramble(words_at(data, "<").copy())
-    least = words
-    for word in range(1, n_words):
-        least = least[:-WORD_BYTES] * np.uint64(2 * word + 1) + words[word * WORD_BYTES :]
-    covered, n_inner = 1, window - n_words * WORD_BYTES + 1
-    while step := min(covered, n_inner - covered):
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-    return least
-
-
-def _window_hashes(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    words = words_at(data, "<")
-    hashes = words[starts + window - WORD_BYTES]
-    for offset in range(0, window - WORD_BYTES, WORD_BYTES):
-        hashes = scramble(hashes) + words[starts + offset]
-    return hashes
-
-
-def _keys(hashes: np.ndarray, n_parts: int) -> np.ndarray:
-    """A key holds its part in the upper 32 bits, so that only the lower ones need to travel."""
-    mixed = scramble(hashes)
-    parts = (mixed >> 32) * np.uint64(n_parts) >> 32
-    return (parts << 32 | mixed & 0xFFFFFFFF).view(np.int64)
-
-
-def _to_parts(block: _Block, keys: np.ndarray, content: Callable[[slice], tuple], width: int) -> Columns:
-    """One row per part that the ascending keys name, with `width` arrays about those keys."""
-    rows = [
-        (keys[run.start] >> 32, block.number, *map(packed, content(run))) for run in runs(keys >> 32)
-    ]
-    return [[row[column] for row in rows] for column in range(2 + width)]
-
-
-def _to_blocks(questions: pa.Table, answers: np.ndarray, offsets: np.ndarray) -> Columns:
-    shares = [packed(answers[start:end]) for start, end in pairwise(offsets)]
-    return questions["block"], questions["part"], shares
+        return is_first, _Copies(found.take(~is_first), found.starts[is_first][codes[~is_first]])
+
+
+def _addresses(block: _Block, keys: np.ndarray) -> tuple[Columns, np.ndarray]:
+    """The part and the block of each row to send, and the offsets between the rows' items."""
+    starts = run_starts(keys >> 32)
+    return (keys[starts] >> 32, np.full(len(starts), block.number)), np.append(starts, len(keys))
 
 
 def _in_key_order(answers: pa.Table) -> np.ndarray:
-    return unpacked(answers.sort_by("part")["answers"], np.uint8)[0]
+    return flat_bytes(answers.sort_by("part")["answers"])[0]
 
 
 def _ask_for_anchors(layout: _Layout, docs: pa.Table) -> Columns:
     block = _Block(docs, layout)
-    keys, n_docs = block.anchors()
-    return _to_parts(block, keys, lambda run: (keys[run].astype("<u4"), n_docs[run]), 2)
+    keys, counts = block.anchors()
+    addresses, offsets = _addresses(block, keys)
+    items = keys.astype(np.uint32), np.minimum(counts, _HIGHEST_COUNT).astype(np.uint8)
+    return *addresses, *(binary_array(column, offsets) for column in items)
 
 
 def _classify_anchors(layout: _Layout, questions: pa.Table) -> Columns:
-    anchors, offsets = unpacked(questions["anchors"], "<u4")
-    codes = pa.array(anchors).dictionary_encode().indices.to_numpy()
-    n_docs = np.bincount(codes, unpacked(questions["n_docs"], np.uint8)[0])
-    is_frequent = np.bincount(codes) > layout.frequent_blocks
-    kinds = np.select([is_frequent, n_docs > 1], [_FREQUENT, _SHARED], _UNIQUE).astype(np.uint8)
-    return _to_blocks(questions, kinds[codes], offsets)
+    counts, offsets = flat_bytes(questions["counts"])
+    anchors = flat_bytes(questions["anchors"])[0].view(np.uint32)
+    codes = np.unique(anchors, return_inverse=True)[1]
+    totals = np.bincount(codes, np.where(counts < _HIGHEST_COUNT, counts, np.inf))
+    kinds = np.select([totals > layout.frequent_count, totals > 1], [_FREQUENT, _SHARED], _UNIQUE)
+    answers = binary_array(kinds.astype(np.uint8)[codes], offsets)
+    return questions["block"], questions["part"], answers
 
 
 def _ask_for_windows(layout: _Layout, docs: pa.Table, kinds: pa.Table) -> Columns:
     block = _Block(docs, layout)
     sent, _ = block.questions(_in_key_order(kinds))
-    text, offsets = flat_bytes(block.texts_of(sent))
-    n_windows, ids = sent.n_windows.astype(np.uint8), block.ids_at(sent.starts)
-
-    def content(run: slice) -> tuple:
-        return text[offsets[run.start] : offsets[run.stop]], n_windows[run], ids[run]
-
-    return _to_parts(block, sent.keys, content, 3)
+    addresses, offsets = _addresses(block, sent.keys)
+    text, text_offsets = flat_bytes(sent.texts(block.data, layout.window))
+    compress = zstandard.ZstdCompressor().compress
+    texts = [compress(text[start:end]) for start, end in pairwise(text_offsets[offsets].tolist())]
+    items = sent.n_windows.astype(np.uint8), block.ids_at(sent.starts), sent.keys.astype(np.uint8)
+    return *addresses, texts, *(binary_array(column, offsets) for column in items)
 
 
 def _judge_windows(layout: _Layout, questions: pa.Table) -> Columns:
-    text, _ = unpacked(questions["text"], np.uint8)
-    ids, _ = unpacked(questions["ids"], np.int64)
-    counts, offsets = unpacked(questions["n_windows"], np.uint8)
+    """Equal windows have equal lots too, so the part is sorted a few lots at a time."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    text = np.frombuffer(b"".join(map(decompress, questions["text"].to_pylist())), np.uint8)
+    ids = flat_bytes(questions["ids"])[0].view(np.int64)
+    counts, offsets = flat_bytes(questions["n_windows"])
     n_windows = counts.astype(np.int64)
-    starts = ranges(offsets_of(n_windows + layout.window - 1)[:-1], n_windows)
-    factors = longest_previous_factors(
-        text, starts, np.repeat(ids, n_windows), depth=layout.window, least=layout.window
-    )
-    return _to_blocks(questions, factors == layout.window, offsets_of(n_windows)[offsets])
+    text_starts, answer_starts = offsets_of(n_windows + layout.window - 1), offsets_of(n_windows)
+
+    repeats = np.zeros(answer_starts[-1], np.uint8)
+    sorts = flat_bytes(questions["lots"])[0] % np.int64(1 + len(repeats) // _WINDOWS_PER_SORT)
+    order = np.argsort(sorts.astype(np.uint8), kind="stable")
+    for own in (order[run] for run in runs(sorts[order])):
+        starts, times = ranges(text_starts[own], n_windows[own]), ids[own].repeat(n_windows[own])
+        factors = longest_previous_factors(text, starts, times, layout.window, least=layout.window)
+        repeats[ranges(answer_starts[own], n_windows[own])] = factors == layout.window
+    return questions["block"], questions["part"], binary_array(repeats, answer_starts[offsets])
 
 
 def _cut(layout: _Layout, whole_characters: bool, docs: pa.Table, answers: pa.Table) -> Columns:
@@ -306,13 +220,12 @@ def _cut(layout: _Layout, whole_characters: bool, docs: pa.Table, answers: pa.Ta
     is_verdict = answers["is_verdict"].to_numpy()
     sent, left_out = block.questions(_in_key_order(answers.filter(~is_verdict)))
     repeats = np.zeros(len(block.data), bool)
-    repeats[ranges(sent.starts, sent.n_windows)] = _in_key_order(answers.filter(is_verdict))
+    repeats[sent.window_starts()] = _in_key_order(answers.filter(is_verdict))
     for copies, firsts in left_out:
         is_later = block.ids_at(copies.starts) > block.ids_at(firsts)
         later, alike = copies.take(is_later), copies.take(~is_later)
         repeats |= _covered(later.starts, later.starts + later.n_windows, len(repeats))
-        inherited = repeats[ranges(firsts[~is_later], alike.n_windows)]
-        repeats[ranges(alike.starts, alike.n_windows)] = inherited
+        repeats[alike.window_starts()] = repeats[ranges(firsts[~is_later], alike.n_windows)]
 
     starts, ends, owners = _spans(repeats, block.offsets, layout.window)
     if whole_characters:
@@ -341,7 +254,9 @@ def _spans(repeats: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.nd
     return starts[begins], ends[np.roll(begins, -1)], owners[begins]
 
 
-def _to_characters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def _to_characters(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Move both edges of each span inwards, past the up to three continuation bytes of UTF-8."""
     continues = np.append(data & 0xC0 == 0x80, False)
     for _ in range(3):

@@ -19,7 +19,9 @@ def words_at(data: np.ndarray, byte_order: str) -> np.ndarray:
     return np.ndarray(n_words, f"{byte_order}u8", data, strides=(1,))
 
 
-def sort_suffixes(data: np.ndarray, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    data: np.ndarray, starts: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Order the suffixes at `starts` by their first `depth` bytes, which they must all have.
 
     Returns that order, and how many bytes each suffix in it shares with the one before. Suffixes
