@@ -15,22 +15,20 @@ LINKS = "node long, root long"
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Turn links (node, root) into one row per node whose component has a smaller id: the smallest.
 
-    Each pass contracts the links that meet in a task to stars, and then lets every node skip to
-    its root's root, so that even a long chain takes few passes. Links are dealt by their larger
-    end, of which a pass leaves one per portion; the centre of a huge star is never a key there.
+    Each pass lets every node skip to its root's root, and contracts the links that then meet in a
+    task to stars, so that even a long chain takes few passes. Links are dealt by their leaf, never
+    by the centre of a star. Stars are stored before they are shuffled, since a task that is run
+    again may choose other links for the same components.
     """
-    links = links.select(
-        F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    )
-    while True:
-        dealt = links.repartition("node").sortWithinPartitions("node", "root")
-        stars = scratch.store(map_portions(dealt, _contract, LINKS))
-        if _are_disjoint(stars):
-            return stars
+    stars = scratch.store(map_portions(links.select("node", "root"), _contract, LINKS))
+    while not _are_disjoint(stars):
         above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        links = stars.join(scratch.store(above), "root", "left").select(
+        skipping = stars.join(scratch.store(above), "root", "left").select(
             "node", F.coalesce("above", "root").alias("root")
         )
+        dealt = skipping.repartition("node").sortWithinPartitions("node", "root")
+        stars = scratch.store(map_portions(dealt, _contract, LINKS))
+    return stars
 
 
 def _contract(links: pa.RecordBatch) -> Columns:
