@@ -13,11 +13,11 @@ from daysweep.llm.extraction.wrappers import MAX_WITNESSES, Pattern, generalise
 
 # A list of like records, such as comments or teasers, counts for this much of its text.
 _RECORD_WEIGHT = 0.1
-# With this share of an element's weight, its own prose or the part with the headline is the article.
+# With this share of an element's weight, its own prose or its headline's part is the article.
 _ARTICLE_SHARE = 0.25
 _MOST_LINKED = 0.6
-# The changing text that a real form may have besides its labels and controls, in characters.
-_LONGEST_FORM = 600
+# Some sites put the whole page into one form, which then has at least this share of its texts.
+_PAGE_FORM_SHARE = 0.8
 
 
 @dataclass(slots=True)
@@ -29,16 +29,18 @@ class _Region:
     weight: float = 0.0
     n_chars: float = 0.0
     n_linked: float = 0.0
+    n_slots: int = 0
+    n_blocks: int = 0
+    n_witnesses: int = 0
     record_weight: float = 0.0
     headline_weight: float = 0.0
-    n_slots: int = 0
     has_heading: bool = False
     has_main: bool = False
     is_furniture: bool = False
 
     @property
     def is_prose(self) -> bool:
-        """Whether it is running text, or a run of containers that serve as paragraphs or sections."""
+        """Whether it is running text, or a run of containers that stand for paragraphs."""
         pattern = self.pattern
         is_run = pattern.repeated and not self.record_weight and not self.headline_weight
         return bool(pattern.slot) or pattern.tag in PROSE_TAGS or is_run
@@ -56,30 +58,36 @@ def main_text(html: str, wrapper: Pattern | None = None) -> str:
     it is judged by itself.
     """
     blocks, pattern = read_page(html)
-    page = _measure(generalise(wrapper, pattern) if wrapper else pattern)
+    page = _measure(generalise(wrapper, pattern) if wrapper else pattern, len(blocks))
     if page is None:
         return ""
-    article, headline = _locate(page)
-    chosen = sorted(_kept_blocks(article, blocks, article))
-    if chosen and not article.headline_weight and headline.headline_weight:
-        chosen[:0] = sorted(number for number in _headlines(headline) if number < chosen[0])[-1:]
-    return " ".join([blocks[number] for number in chosen])
+    page.parts = [part for part in page.parts if not _is_masthead(part, page)]
+    article, headed = _locate(page)
+    chosen = list(_kept_blocks(article.parts, blocks, article, article))
+    if chosen and not article.headline_weight and headed.headline_weight:
+        chosen += sorted(number for number in _headlines(headed) if number < min(chosen))[-1:]
+        lead = [part for part in headed.parts if part.pattern.tag == "p" and headed is not page]
+        chosen += _kept_blocks(lead, blocks, headed, article)
+    return " ".join([blocks[number] for number in sorted(chosen)])
 
 
-def _measure(pattern: Pattern) -> _Region | None:
+def _measure(pattern: Pattern, n_blocks: int) -> _Region | None:
     if slot := pattern.slot:
         if not slot.blocks:
             return None
         n_chars, n_linked = slot.n_chars / slot.n_pages, slot.n_linked / slot.n_pages
         n_fixed = sum(slot.literals.values()) if len(slot.witnesses) > 1 else 0
         weight = max(0.0, n_chars - n_linked - n_fixed)
-        return _Region(pattern, [], weight, n_chars, n_linked, n_slots=1)
+        counts = 1, len(slot.blocks), len(slot.witnesses)
+        return _Region(pattern, [], weight, n_chars, n_linked, *counts)
 
-    present = [part for part in map(_measure, pattern.parts) if part]
+    present = [found for part in pattern.parts if (found := _measure(part, n_blocks))]
     if not present:
         return None
     region = _Region(pattern, [part for part in present if not part.is_furniture])
     region.n_slots = sum(part.n_slots for part in present)
+    region.n_blocks = sum(part.n_blocks for part in present)
+    region.n_witnesses = max(part.n_witnesses for part in present)
     region.has_heading, region.has_main = pattern.tag in HEADING_TAGS, pattern.tag == "main"
     for part in region.parts:
         region.weight += part.weight
@@ -91,20 +99,29 @@ def _measure(pattern: Pattern) -> _Region | None:
         region.has_main |= part.has_main
     if pattern.tag == "h1":
         region.headline_weight = region.weight
+    region.has_main |= pattern.tag == "article" and region.headline_weight > 0
     if _is_record_list(region):
         region.weight = region.record_weight = region.weight * _RECORD_WEIGHT
-    region.is_furniture = pattern.is_furniture and not _is_frame(region)
+    region.is_furniture = pattern.is_furniture and not _is_frame(region, n_blocks)
     return region
 
 
-def _is_frame(region: _Region) -> bool:
-    """Whether it surrounds the article, whatever it is called. Some sites put all in one form."""
-    is_page_form = region.pattern.tag == "form" and region.weight > _LONGEST_FORM
-    return bool(region.headline_weight) or region.has_main or is_page_form
+def _is_frame(region: _Region, n_blocks: int) -> bool:
+    """Whether it surrounds the article, whatever it is called."""
+    tag = region.pattern.tag
+    is_page_form = tag == "form" and region.n_blocks > _PAGE_FORM_SHARE * n_blocks
+    is_headed = region.headline_weight > 0 and tag not in ("aside", "dialog", "footer", "nav")
+    return is_headed or region.has_main or is_page_form
+
+
+def _is_masthead(part: _Region, page: _Region) -> bool:
+    """Whether its headline is likely the site's name, since no second page shows it to change."""
+    is_minor = part.body_weight < _ARTICLE_SHARE * page.body_weight
+    return part.pattern.is_furniture and part.n_witnesses == 1 and is_minor and not part.has_main
 
 
 def _is_record_list(region: _Region) -> bool:
-    """Whether containers with several fields repeat. Sections and tables of an article do not count."""
+    """Whether containers with several fields repeat. An article's sections and tables don't."""
     pattern = region.pattern
     if not pattern.repeated or region.n_slots < 2 or region.headline_weight:
         return False
@@ -112,30 +129,29 @@ def _is_record_list(region: _Region) -> bool:
         return False
     if pattern.parts[0].tag in ("h2", "h3") and pattern.tag != "article":
         return False
-    return any(not part.slot and part.label not in PROSE_TAGS - HEADING_TAGS for part in pattern.parts)
+    fields = {part.label for part in pattern.parts if not (part.slot and pattern.label == "li")}
+    return not fields <= PROSE_TAGS - HEADING_TAGS
 
 
 def _locate(page: _Region) -> tuple[_Region, _Region]:
     """The article, and the last region on the way there that holds a headline."""
-    region = headline = page
+    region = headed = page
     while region.pattern.tag != "article" and (inner := _step_inwards(region)):
         region = inner
-        headline = region if region.headline_weight else headline
-    return region, headline
+        headed = region if region.headline_weight else headed
+    return region, headed
 
 
 def _step_inwards(region: _Region) -> _Region | None:
     containers = [part for part in region.parts if not part.is_prose]
-    containers.sort(key=lambda part: -part.body_weight)
+    containers.sort(key=lambda part: (not part.has_main, -part.body_weight))
     enough = _ARTICLE_SHARE * region.body_weight
     for part in containers:
-        is_article = part.pattern.tag == "article"
-        if part.has_main or (is_article and part.headline_weight):
-            return part
-        if (is_article or part.headline_weight) and part.body_weight > enough:
+        is_marked = part.pattern.tag == "article" or part.headline_weight
+        if part.has_main or (is_marked and part.body_weight > enough):
             return part
     own = sum(part.body_weight for part in region.parts if part.is_prose)
-    if not containers or own > enough or not containers[0].weight:
+    if region.pattern.tag == "main" or own > enough or not (containers and containers[0].weight):
         return None
     label = containers[0].pattern.label
     is_divided = label not in ("div", "td", "tr", "table") and any(
@@ -144,13 +160,15 @@ def _step_inwards(region: _Region) -> _Region | None:
     return None if is_divided else containers[0]
 
 
-def _kept_blocks(region: _Region, blocks: list[str], article: _Region) -> Iterator[int]:
-    for part in region.parts:
+def _kept_blocks(
+    parts: list[_Region], blocks: list[str], parent: _Region, article: _Region
+) -> Iterator[int]:
+    for part in parts:
         slot = part.pattern.slot
         if not slot:
             if not _is_insert(part, article):
-                yield from _kept_blocks(part, blocks, article)
-        elif slot.literals and len(slot.witnesses) >= _witnesses_needed(region, article):
+                yield from _kept_blocks(part.parts, blocks, part, article)
+        elif slot.literals and len(slot.witnesses) >= _witnesses_needed(parent, article):
             yield from (at for at in slot.blocks if checksum(blocks[at]) not in slot.literals)
         else:
             yield from slot.blocks

@@ -39,8 +39,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     whose url names no host are left out; other columns are ignored; no rows give no rows.
     """
     hosted = _with_host(pages).filter(F.col("host") != "").select("host", "html")
-    wrappers = map_portions(hosted, _infer, _WRAPPERS)
-    for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS))], ["host"]):
+    salt = F.spark_partition_id() % _SALTS
+    wrappers = map_portions(hosted, _infer, _WRAPPERS).withColumn("salt", salt)
+    for keys in (["host", "salt"], ["host"]):
         ordered = wrappers.drop("expression").repartition(*keys)
         wrappers = map_stream(ordered.sortWithinPartitions("host", "wrapper"), _merge, _WRAPPERS)
     return stored(wrappers)
@@ -53,6 +54,9 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     space, and blocks are joined by one. A page of any length is read whole; null or empty html
     gives an empty text. A page without a wrapper is judged by itself. Null and repeated ids and
     urls are passed on; other columns are ignored; no rows give no rows.
+
+    Spark broadcasts the wrappers if they are small enough, and otherwise splits a huge host's part
+    of the join adaptively.
     """
     joined = _with_host(pages, "page_id").join(wrappers.select("host", "wrapper"), "host", "left")
     rows = joined.select(F.col("page_id").cast("long"), "url", "html", "wrapper")

@@ -31,6 +31,8 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# Python refuses to read numbers of thousands of digits, and no character has such a number.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _TAG_NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -58,7 +60,7 @@ class _Tag(NamedTuple):
 def read_page(html: str) -> Page:
     """Any text is a page. End tags without a start are ignored, and open elements end with it."""
     reader = _Reader()
-    tokens = _MARKUP.split(html)
+    tokens = _MARKUP.split(_HUGE_REFERENCE.sub("&#65533", html))
     for text, markup in zip(tokens[0::3], tokens[2::3]):
         if text:
             reader.add_text(text)
@@ -155,7 +157,8 @@ class _Reader:
             size = len(text)
             n_linked, literals = min(self._n_linked, size), {checksum(text): size}
             slot = Slot(1, size, n_linked, literals, self._witnesses, [len(self._blocks)])
-            self._open[min(len(self._open) - 1, MAX_DEPTH)].parts.append(Pattern(TEXT, TEXT, slot=slot))
+            parent = self._open[min(len(self._open) - 1, MAX_DEPTH)]
+            parent.parts.append(Pattern(TEXT, TEXT, slot=slot))
             self._blocks.append(text)
             if self._open[-1].tag == "h1":
                 self._headline = text

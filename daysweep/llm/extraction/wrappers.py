@@ -16,6 +16,8 @@ MAX_WITNESSES = 8
 
 # So many like containers in a row are a list even before a second page shows their number to vary.
 _LEAST_LIST = 6
+# Only a slot that is known from one long page has more fixed texts than this.
+_MAX_LITERALS = 128
 
 
 @dataclass(slots=True)
@@ -112,7 +114,7 @@ def to_json(wrapper: Pattern) -> str:
     def plain(node: Pattern) -> list:
         held = node.slot and [
             *(node.slot.n_pages, node.slot.n_chars, node.slot.n_linked),
-            sorted(node.slot.literals.items()),
+            sorted(node.slot.literals.items())[:_MAX_LITERALS],
             node.slot.witnesses,
         ]
         parts = list(map(plain, node.parts))
@@ -127,7 +129,8 @@ def from_json(written: str) -> Pattern:
     def pattern(fields: list) -> Pattern:
         tag, label, is_furniture, parts, held, optional, repeated = fields
         slot = held and Slot(*held[:3], dict(held[3]), held[4])
-        return Pattern(tag, label, is_furniture, list(map(pattern, parts)), slot, optional, repeated)
+        parts = list(map(pattern, parts))
+        return Pattern(tag, label, is_furniture, parts, slot, optional, repeated)
 
     return pattern(json.loads(written))
 
@@ -165,7 +168,7 @@ def _traits(pattern: Pattern) -> set:
 
 
 def _align(one: list[Pattern], other: list[Pattern]) -> list[tuple[Pattern | None, Pattern | None]]:
-    """The pairing in order with the most resemblance. A part without a partner is paired to None."""
+    """The pairing in order with the most resemblance. A part without a partner gets None."""
     traits = list(map(_traits, other))
     best = [[0.0] * (len(other) + 1)]
     for left in one:
