@@ -99,14 +99,28 @@ def aligned_passages(left: Column, right: Column, k: int = KMER_TOKENS) -> Colum
             (left[last]["position"] + k - start).alias("length"),
         )
 
-    def shifts_in(hashes: Column) -> Column:
+    def shifts_in(by_hash: Column) -> Column:
         def shift(anchor: Column) -> Column:
-            found = F.get(right, (F.array_position(hashes, anchor["hash"]) - 1).cast("int"))
-            return found["position"] - anchor["position"]
+            found = _first_from(by_hash, anchor["hash"])
+            return F.when(found["hash"] == anchor["hash"], found["position"] - anchor["position"])
 
         return F.transform(left, shift)
 
-    return _let(_let(right["hash"], shifts_in), passages)
+    def hash_first(anchor: Column) -> Column:
+        return F.struct(anchor["hash"].alias("hash"), anchor["position"].alias("position"))
+
+    return _let(_let(F.sort_array(F.transform(right, hash_first)), shifts_in), passages)
+
+
+def _first_from(by_hash: Column, wanted: Column) -> Column:
+    """The first of the sorted anchors whose hash is not below the wanted one, by binary search."""
+
+    def advance(place: Column, step: Column) -> Column:
+        is_below = F.get(by_hash, place + step - 1)["hash"] < wanted
+        return F.when(is_below, place + step).otherwise(place)
+
+    steps = F.lit([1 << power for power in reversed(range(30))])
+    return F.get(by_hash, F.aggregate(steps, F.lit(0), advance))
 
 
 def _closed(smers: Column, last: int) -> Column:
