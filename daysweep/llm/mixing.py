@@ -74,11 +74,11 @@ def mix_sources(
         grades = scratch.store(docs.groupBy("key", "grade").agg(F.sum("size").alias("size")))
         plans = scratch.store(_plans(grades, _targets(grades, weights, budget, max_copies)))
         ranked = docs.join(plans, "key").withColumn("rank", _pareto_rank(seed))
-        decided = ranked.join(_last_ranks(ranked, plans, scratch), "key", "left")
-        is_drawn = F.coalesce(F.col("rank") < F.col("end"), F.lit(False))
+        ends = scratch.store(plans.join(_last_ranks(ranked, plans, scratch), "key", "left"))
+        is_drawn = F.coalesce(_pareto_rank(seed) < F.col("end"), F.lit(False))
         copies = F.when(F.col("size") > 0, F.col("whole") + is_drawn.cast("int")).otherwise(0)
         return stored(
-            decided.select(
+            docs.join(ends, "key").select(
                 *("doc_id", "source", "size", "source_size", "target"),
                 copies.cast("int").alias("copies"),
                 (copies * F.col("size")).alias("taken"),
@@ -88,8 +88,8 @@ def mix_sources(
 
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """Every row of `docs`, unchanged, as many times as their mix takes it."""
-    size = word_count(F.col("text"))
-    identity = F.struct("doc_id", F.col("source").cast("string").alias("source"), size.alias("size"))
+    size = word_count(F.col("text")).alias("size")
+    identity = F.struct("doc_id", F.col("source").cast("string").alias("source"), size)
     rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
     decisions = mix.filter(F.col("copies") > 0).select(
         F.struct("doc_id", "source", "size").alias("identity"), "copies"
@@ -164,13 +164,15 @@ def _last_ranks(ranked: DataFrame, plans: DataFrame, scratch: Scratch) -> DataFr
 
     No source is sorted. Histograms of its ranks narrow the search to a millionth of them.
     """
-    docs = ranked.filter(F.col("size") > 0).select("key", "rank", "size")
+    # The key is made anew, or Spark would keep each source in one task from the join onwards.
+    docs = ranked.filter(F.col("size") > 0).select(_key(), "rank", "size")
     search = plans.filter(F.col("amount") > 0).select("key", "amount", F.lit(0).alias("part"))
     rank = F.least("rank", F.lit(1 - 2.0**-53))
 
     def inside(depth: int, place: Column) -> DataFrame:
         """The words at each place within the part that is searched, and the amount left there."""
-        remaining = docs.withColumn("part", F.floor(rank * _PARTS**depth))
+        placed = docs.withColumn("part", F.floor(rank * _PARTS**depth))
+        remaining = placed.join(search, ["key", "part"], "semi") if depth else placed
         words = remaining.groupBy("key", "part", place.alias("place")).agg(
             F.sum("size").alias("size")
         )
@@ -187,7 +189,7 @@ def _last_ranks(ranked: DataFrame, plans: DataFrame, scratch: Scratch) -> DataFr
     is_left_out = F.col("size") / 2 > F.col("amount")
     end_of_part = (F.col("part") + 1) / _PARTS**_NARROWINGS
     end = F.min(F.when(is_left_out, F.col("place")).otherwise(end_of_part))
-    return scratch.store(inside(_NARROWINGS, rank).groupBy("key").agg(end.alias("end")))
+    return inside(_NARROWINGS, rank).groupBy("key").agg(end.alias("end"))
 
 
 def _sum_before(name: str, order: WindowSpec) -> Column:
