@@ -34,6 +34,7 @@ _PORTION_BYTES = 1 << 20
 _KMEANS_STEPS = 8
 # A smaller share of a language's sample gets no centroid: such clusters are junk or wrong labels.
 _LEAST_CLUSTER_SHARE = 0.05
+_CENTROIDS = "lang string, floor double, centroid array<float>"
 _SPACE = ord(" ")
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 
@@ -85,7 +86,7 @@ def fit_languages(
         _PORTION_BYTES,
     )
     cluster = partial(_cluster, centroids_per_language, rejected_share)
-    found = map_groups(vectors, ["lang"], cluster, "lang string, floor double, centroid array<float>")
+    found = map_groups(vectors, ["lang"], cluster, _CENTROIDS)
     table = found.toArrow().sort_by([("lang", "ascending"), ("floor", "ascending")])
     centroids = table["centroid"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
     return LanguageModel(

@@ -18,7 +18,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document. A fifth of the labels are held out, so that the scores can be judged."""
+    """Score every document. A fifth of the labels are held out, to judge the scores by."""
     docs = read_dataset(spark, data_dir, "documents")
     held_out = _fold(5) == 0
     model = fit_toxicity(docs, read_dataset(spark, data_dir, "labels").filter(~held_out))
@@ -45,7 +45,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix as large as the corpus takes of each document, for weights 1, 2, 3, ..."""
+    """What a mix as large as the corpus takes of each document, for weights 1, 2, 3, 1, ..."""
     sizes = document_sizes(read_dataset(spark, data_dir, "documents"))
     mix = mix_sources(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

@@ -73,12 +73,14 @@ judged AS (
 covered AS (
     SELECT doc_id, place, hex(content[1:1]) AS byte,
         bool_or(is_repeat) OVER (in_order ROWS 49 PRECEDING) AS goes,
-        bool_or(is_repeat) OVER (in_order ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING) AS previous_goes
+        bool_or(is_repeat) OVER (in_order ROWS BETWEEN 50 PRECEDING AND 1 PRECEDING)
+            AS previous_goes
     FROM judged WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
 )
 SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (goes) AS n_removed,
     count(*) FILTER (goes AND previous_goes IS NOT TRUE) AS n_spans,
-    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT goes), ''))) AS kept_sha256
+    sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT goes), '')))
+        AS kept_sha256
 FROM documents LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
