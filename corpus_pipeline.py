@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each is written to the shared folder and reread."""
+    """Apply the stages to the table `documents`. Each is stored in the shared folder."""
     docs = read_dataset(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with Scratch(spark) as scratch:
