@@ -28,6 +28,7 @@ from daysweep.operators.exports import PLAY_DAY_FIELDS
 from daysweep.plans import sql
 from daysweep.plans.previews import EXACT, SHIPMENTS, WHOLE_DAYS, events_by_month
 from daysweep.rules import DEFAULT_COLUMN, DEFAULT_TABLE, STANDARD_POLICY, Expiry, Match
+from daysweep.session import batched_listing
 from daysweep.sources.datasets import dataset_path, read_dataset
 from daysweep.sources.log import append_log
 from daysweep.sources.storage import Storage
@@ -105,16 +106,14 @@ DAY_LEDGER_SQL = sql.day_ledger("user_album_play_day", "date_time")
 
 def purge_day_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions that remain of the daily plays when they are stored by day."""
-    run = Sandbox(spark)
-    run.store(DEFAULT_TABLE, read_dataset(spark, data_dir, DEFAULT_TABLE), [DEFAULT_COLUMN])
-    purge(run)
     # Absurd values of both signs could overflow a running bigint even though their total fits.
     total_seconds = F.sum(F.col("play_seconds").cast("decimal(20)")).cast("bigint")
-    return (
-        run.read(DEFAULT_TABLE)
-        .groupBy(DEFAULT_COLUMN)
-        .agg(F.count("*").alias("n_rows"), total_seconds.alias("total_seconds"))
-    )
+    with Sandbox(spark) as run, batched_listing(spark):
+        run.store(DEFAULT_TABLE, read_dataset(spark, data_dir, DEFAULT_TABLE), [DEFAULT_COLUMN])
+        purge(run)
+        per_day = run.read(DEFAULT_TABLE).groupBy(DEFAULT_COLUMN).agg(F.count("*"), total_seconds)
+        figures = per_day.toDF(DEFAULT_COLUMN, "n_rows", "total_seconds")
+        return spark.createDataFrame(figures.toArrow())
 
 
 DAY_PARTITIONS_SQL = f"""

@@ -78,15 +78,13 @@ class Storage:
             return bytes(stream.readAllBytes())
 
     def publish(self, path: str, folder: str) -> None:
-        """Rename a file that this library prepared into the folder it is meant for.
-
-        Nothing is replaced. If the file is there already, an object store's rename had broken off
-        between its copy and its delete.
-        """
+        """Rename a file that this library prepared into its folder. Nothing is ever replaced."""
         file_system, located = self._locate(path)
         target = self._locate(f"{folder}/{located.getName()}")[1]
         file_system.mkdirs(target.getParent())
-        if not (file_system.exists(target) or file_system.rename(located, target)):
+        if file_system.exists(target):
+            raise RetentionError(f"{path} is in {folder} too, since a rename broke off; remove it")
+        if not file_system.rename(located, target):
             raise RetentionError(f"could not move {path} to {folder}")
 
     def move(self, folder: str, target: str) -> None:

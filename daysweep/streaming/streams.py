@@ -30,13 +30,21 @@ class Schedule:
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = 1000,
+    max_file_age: str = _ANY_AGE,
 ) -> DataFrame:
-    """The Parquet files that land anywhere below a folder, as a stream of the declared schema."""
+    """The Parquet files that land anywhere below a folder, as a stream of the declared schema.
+
+    The stream remembers the names of files up to `max_file_age`, such as '30d', behind the newest,
+    and ignores older ones. By default it misses none, and so remembers all.
+    """
     return (
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", _ANY_AGE)
+        .option("maxFileAge", max_file_age)
         .parquet(folder)
     )

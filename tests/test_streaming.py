@@ -194,15 +194,15 @@ def test_a_batch_rewrites_only_the_shard_of_its_log(run, follower, configure):
     assert n_lines == [(log_id, 1 + (log_id == 7)) for log_id in range(1, 41)]
 
 
-def test_the_service_skips_bad_requests_and_misses_no_good_one(run, tmp_path):
+def test_the_service_skips_bad_requests_and_misses_no_good_one(run, tmp_path, layout):
     policy = Policy(("plays",), JULY, default_table="plays")
     feed = Feed(tmp_path, lambda queue, schedule: serve_requests(run, queue, policy, schedule))
     requests = [(1, "2016-07-13", None), (2, "soon", "likes"), (3, None, "plays")]
     feed.deliver(*(small_frame(run.spark, [request], REQUEST_SCHEMA) for request in requests))
     with pytest.raises(InvalidArgument, match="no table plays"):
         feed.start()
-    run.store("plays", plays(run.spark))
-    feed.crash_after("set_location")
+    run.store("plays", plays(run.spark), layout)
+    feed.crash_after("drop_partitions" if layout else "set_location")
     assert (ids(run.read("plays")), logged(run)) == ([1, 2, 2, 4, 4, 5], [])
     feed.work_off()
     assert (ids(run.read("plays")), logged(run)) == (SURVIVING_IDS, JULY_LOG[-3:] + JULY_LOG)
