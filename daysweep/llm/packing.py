@@ -88,7 +88,7 @@ def pack_pieces(
     capacity: int = CONTEXT_LENGTH,
     open_bins: int = 1024,
     wave_pieces: int = 2048,
-    shard_pieces: int = 1 << 15,
+    shard_pieces: int = 8192,
 ) -> DataFrame:
     """Give every piece a `sequence_id` and an `offset`, so that sequences are gapless from 0.
 
@@ -101,7 +101,7 @@ def pack_pieces(
     """
     at_least(1, open_bins=open_bins, wave_pieces=wave_pieces, shard_pieces=shard_pieces)
     pieces = pieces.drop("sequence_id", "offset")
-    # Drawn once and stored, a lot is the same in every attempt of a task and tells equal rows apart.
+    # A stored lot is the same in every attempt of a task, and it tells equal rows apart.
     lot = F.xxhash64(F.monotonically_increasing_id())
     drawn = stored(pieces.select(F.struct("*").alias("row"), lot.alias("lot")))
     length = F.coalesce(F.col("row.length").cast("long"), F.lit(0))
