@@ -32,6 +32,8 @@ from daysweep.llm.support.words import readable
 _STANDARD_ERRORS = 5
 _SKETCH_BYTES = N_REGISTERS * REGISTER_TYPE.itemsize
 _POOL_BYTES = 1 << 18
+# Blocks may be this much smaller where that costs little: when what they meet is small too.
+_SMALL_BLOCKS_PER_BLOCK = 32
 _SKETCHES = "doc_id long, n_shingles long, n_bytes long, high long, low long, sketch binary"
 _DIGEST = ["high", "low"]
 
@@ -67,6 +69,8 @@ def near_duplicate_groups(
     texts count, of any length. A null or blank text links with nothing and is kept, and so is a
     row without an id, whose component is null. Repeated rows get the same answer; different texts
     under one id may join their groups. Other columns are ignored; no rows give no rows.
+
+    No task holds much more than two blocks of `block_bytes` of text.
     """
     at_least(1, block_bytes=block_bytes)
     texts = docs.select(F.col("doc_id").cast("long"), readable("text"))
@@ -110,7 +114,7 @@ def _sketch(similarity: Similarity, docs: pa.RecordBatch) -> Columns:
 
 
 def _candidates(sketches: DataFrame, band_width: int, scratch: Scratch) -> DataFrame:
-    """The documents that share `buckets` with others. Their `reach` is those buckets' total size."""
+    """The documents that share `buckets` with others. Their `reach` sums the buckets' sizes."""
     size = band_width * REGISTER_TYPE.itemsize
     band = F.explode(F.sequence(F.lit(0), F.lit(N_REGISTERS // band_width - 1)))
     bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * size + 1, size))
@@ -141,11 +145,20 @@ def _with_hubs(candidates: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def _in_blocks(candidates: DataFrame, key: str, block_bytes: int, scratch: Scratch) -> DataFrame:
-    """Deal the candidates that share a key into `n_blocks`, and add each one's `block`."""
-    n_blocks = F.ceil(F.sum("n_bytes") / block_bytes).alias("n_blocks")
-    counted = candidates.join(scratch.store(candidates.groupBy(key).agg(n_blocks)), key)
-    return counted.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")))
+def _with_total(candidates: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Add the `total` bytes of the candidates that share a key."""
+    totals = candidates.groupBy(key).agg(F.sum("n_bytes").alias("total"))
+    return candidates.join(scratch.store(totals), key)
+
+
+def _n_blocks(total: Column, to_meet: Column, block_bytes: int) -> Column:
+    """Blocks as large as what each must meet at most double the bytes that are sent."""
+    smallest = F.lit(block_bytes / _SMALL_BLOCKS_PER_BLOCK)
+    return F.ceil(total / F.least(F.greatest(to_meet, smallest), F.lit(block_bytes)))
+
+
+def _own_block(to_meet: Column, block_bytes: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), _n_blocks(F.col("total"), to_meet, block_bytes))
 
 
 def _verified_components(
@@ -161,19 +174,19 @@ def _verified_components(
         tiles = seats.distinct().join(needed, "doc_id")
         return map_pooled_groups(tiles, "tile", partial(_link, similarity), LINKS, _POOL_BYTES)
 
-    followers = _in_blocks(candidates, "hub", block_bytes, scratch)
-    at_hubs = followers.select(
-        F.xxhash64("hub", "block").alias("tile"), F.explode(F.array("doc_id", "hub")).alias("doc_id")
-    )
+    tile = F.xxhash64("hub", _own_block(F.lit(0), block_bytes))
+    followers = _with_total(candidates, "hub", scratch).withColumn("tile", tile)
+    at_hubs = followers.select("tile", F.explode(F.array("doc_id", "hub")).alias("doc_id"))
     joined = connected_components(links_in(at_hubs.withColumn("root", F.col("doc_id"))), scratch)
-    cohorts = _in_blocks(_in_cohorts(followers, joined, scratch), "cohort", block_bytes, scratch)
-    return connected_components(joined.union(links_in(_still_apart(cohorts, scratch))), scratch)
+    cohorts = _with_total(_in_cohorts(followers, joined, scratch), "cohort", scratch)
+    more_links = links_in(_still_apart(cohorts, block_bytes, scratch))
+    return connected_components(joined.union(more_links), scratch)
 
 
 def _in_cohorts(followers: DataFrame, joined: DataFrame, scratch: Scratch) -> DataFrame:
     """Split each hub's followers into those that were joined to it and the rest.
 
-    `met` is equal for documents that shared a block.
+    `met` is equal for documents that shared a tile.
     """
     hub_roots = joined.toDF("hub", "hub_root")
     rooted = followers.join(joined.toDF("doc_id", "root"), "doc_id", "left")
@@ -182,13 +195,13 @@ def _in_cohorts(followers: DataFrame, joined: DataFrame, scratch: Scratch) -> Da
         rooted.join(hub_roots, "hub", "left").select(
             *("doc_id", "n_bytes", "buckets"),
             root.alias("root"),
-            F.xxhash64("hub", "block").alias("met"),
+            F.col("tile").alias("met"),
             F.xxhash64("hub", root == F.coalesce("hub_root", "hub")).alias("cohort"),
         )
     )
 
 
-def _still_apart(cohorts: DataFrame, scratch: Scratch) -> DataFrame:
+def _still_apart(cohorts: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
     """Seat each document with every block of each cohort in which it may have an open candidate."""
 
     def if_common(name: str) -> Column:
@@ -199,14 +212,16 @@ def _still_apart(cohorts: DataFrame, scratch: Scratch) -> DataFrame:
 
     entries = _by_bucket(cohorts)
     present = entries.groupBy("bucket", F.col("cohort").alias("their_cohort")).agg(
-        *map(if_common, ("n_blocks", "root", "met"))
+        *map(if_common, ("total", "root", "met"))
     )
+    n_theirs = _n_blocks(F.col("their_total"), F.col("total"), block_bytes)
     visits = (
         entries.join(scratch.store(present), "bucket")
         .filter(differs("root") & differs("met"))
-        .select("doc_id", "root", "cohort", "block", "their_cohort", "their_n_blocks")
+        .select("doc_id", "root", "cohort", "total", "their_cohort", "their_total")
         .distinct()
-        .withColumn("their_block", F.explode(F.sequence(F.lit(0), F.col("their_n_blocks") - 1)))
+        .withColumn("their_block", F.explode(F.sequence(F.lit(0), n_theirs - 1)))
+        .withColumn("block", _own_block(F.col("their_total"), block_bytes))
     )
     sides = F.xxhash64("cohort", "block"), F.xxhash64("their_cohort", "their_block")
     tile = F.xxhash64(F.least(*sides), F.greatest(*sides))
