@@ -8,9 +8,10 @@ from daysweep.llm.extraction.hosts import extract_articles, infer_wrappers
 from daysweep.llm.fingerprints import aligned_passages, fingerprint_documents, likeness
 from daysweep.llm.language import LanguageModel, fit_languages, identify_languages
 from daysweep.llm.mixing import cyclic_weights, document_sizes, mix_sources, mixed_documents
-from daysweep.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from daysweep.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from daysweep.llm.packing import pack_pieces, packed_sequences, token_pieces
 from daysweep.llm.repeats import find_repeats, remove_repeats
+from daysweep.llm.similarity import Similarity
 from daysweep.llm.token_counts import (
     length_histogram,
     length_profile,

@@ -231,7 +231,9 @@ def _link(least_cosine: float, tile: pa.Table) -> Columns:
     unite(roots, tied, tied - 1)
 
     ids = tile["node"].to_numpy()[forest.order]
-    return ids[n_links > 0], ids[roots[n_links > 0]], n_links[n_links > 0]
+    least = ids.copy()
+    np.minimum.at(least, roots, ids)
+    return ids[n_links > 0], least[roots[n_links > 0]], n_links[n_links > 0]
 
 
 def _spread(amounts: np.ndarray, starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

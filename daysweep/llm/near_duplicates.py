@@ -6,11 +6,10 @@ Instead, candidates meet in tiles of bounded size, which give back only a spanni
 1. Equal sets are collapsed, so exact copies cost one row however many there are.
 2. Each candidate follows a hub, the most central document in any of its buckets. Followers are
    dealt into blocks, and each block meets its hub. That joins a group of copies in linear time.
-3. Candidates that are still apart and have not met yet do so in tiles of two blocks each.
+3. Candidates that are still apart and have not met yet do so in tiles of two blocks each. Those
+   with too many shingles of their own cannot link and are spared that, as are pages of a template.
 """
 
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -21,15 +20,14 @@ from pyspark.sql import functions as F
 
 from daysweep.llm import hyperminhash
 from daysweep.llm.hyperminhash import N_REGISTERS, REGISTER_TYPE, shingle_sets
-from daysweep.llm.support.arguments import at_least, share
-from daysweep.llm.support.arrays import offsets_of, ranges, scramble, sums_between
+from daysweep.llm.similarity import Similarity, spanning_links
+from daysweep.llm.support.arguments import at_least
+from daysweep.llm.support.arrays import scramble, sums_between
 from daysweep.llm.support.batches import Columns, binary_array, map_pooled_groups, map_portions
 from daysweep.llm.support.components import LINKS, connected_components
 from daysweep.llm.support.scratch import Scratch, stored
 from daysweep.llm.support.words import readable
 
-# A candidate is verified unless its estimate lies so many standard errors below the threshold.
-_STANDARD_ERRORS = 5
 _SKETCH_BYTES = N_REGISTERS * REGISTER_TYPE.itemsize
 _POOL_BYTES = 1 << 18
 # Blocks may be this much smaller where that costs little: when what they meet is small too.
@@ -38,28 +36,6 @@ _SKETCHES = "doc_id long, n_shingles long, n_bytes long, high long, low long, sk
 _DIGEST = ["high", "low"]
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """Two documents are linked if their sets of word shingles have this Jaccard similarity or more.
-
-    `miss_rate` is the chance that the bands overlook a pair exactly at the threshold. It falls
-    steeply for pairs above it.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_rate: float = 1e-5
-
-    def __post_init__(self) -> None:
-        at_least(1, shingle_words=self.shingle_words)
-        share(threshold=self.threshold, miss_rate=self.miss_rate)
-
-    @property
-    def band_width(self) -> int:
-        """The number of registers in a band."""
-        return hyperminhash.registers_per_band(self.threshold, self.miss_rate)
-
-
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), *, block_bytes: int = 4 << 20
 ) -> DataFrame:
@@ -118,13 +94,13 @@ def _candidates(sketches: DataFrame, band_width: int, scratch: Scratch) -> DataF
     size = band_width * REGISTER_TYPE.itemsize
     band = F.explode(F.sequence(F.lit(0), F.lit(N_REGISTERS // band_width - 1)))
     bucket = F.xxhash64("band", F.substring("sketch", F.col("band") * size + 1, size))
-    entries = sketches.withColumn("band", band).select("doc_id", "n_bytes", bucket.alias("bucket"))
+    entries = sketches.withColumn("band", band).withColumn("bucket", bucket)
     shared = scratch.store(entries.groupBy("bucket").count().filter(F.col("count") > 1))
     return scratch.store(
         entries.join(shared, "bucket")
         .groupBy("doc_id")
         .agg(
-            F.max("n_bytes").alias("n_bytes"),
+            *(F.max(name).alias(name) for name in ("n_bytes", "n_shingles")),
             F.sum("count").alias("reach"),
             F.collect_set("bucket").alias("buckets"),
         )
@@ -140,7 +116,7 @@ def _with_hubs(candidates: DataFrame, scratch: Scratch) -> DataFrame:
     leaders = entries.groupBy("bucket").agg(F.max(F.struct("reach", "doc_id")).alias("leader"))
     return scratch.store(
         entries.join(scratch.store(leaders), "bucket")
-        .groupBy("doc_id", "n_bytes")
+        .groupBy("doc_id", "n_bytes", "n_shingles")
         .agg(F.max("leader")["doc_id"].alias("hub"), F.collect_list("bucket").alias("buckets"))
     )
 
@@ -168,23 +144,50 @@ def _verified_components(
     block_bytes: int,
     scratch: Scratch,
 ) -> DataFrame:
-    needed = scratch.store(texts.join(candidates, "doc_id", "semi").distinct())
+    distinct = texts.join(candidates, "doc_id", "semi").distinct()
+    needed = scratch.store(distinct.withColumn("row", F.monotonically_increasing_id()))
 
     def links_in(seats: DataFrame) -> DataFrame:
         tiles = seats.distinct().join(needed, "doc_id")
-        return map_pooled_groups(tiles, "tile", partial(_link, similarity), LINKS, _POOL_BYTES)
+        link = partial(spanning_links, similarity)
+        return map_pooled_groups(tiles.drop("row"), "tile", link, LINKS, _POOL_BYTES)
 
     tile = F.xxhash64("hub", _own_block(F.lit(0), block_bytes))
     followers = _with_total(candidates, "hub", scratch).withColumn("tile", tile)
     at_hubs = followers.select("tile", F.explode(F.array("doc_id", "hub")).alias("doc_id"))
     joined = connected_components(links_in(at_hubs.withColumn("root", F.col("doc_id"))), scratch)
-    cohorts = _with_total(_in_cohorts(followers, joined, scratch), "cohort", scratch)
+    crowded = followers.filter(F.col("total") > block_bytes / _SMALL_BLOCKS_PER_BLOCK)
+    graded = followers.join(_oddities(crowded, needed, similarity), "doc_id", "left")
+    cohorts = _with_total(_in_cohorts(graded, joined, scratch), "cohort", scratch)
     more_links = links_in(_still_apart(cohorts, block_bytes, scratch))
     return connected_components(joined.union(more_links), scratch)
 
 
+def _oddities(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Grade documents by their private shingles, which none of the others has, from 0 to 2.
+
+    If r is a set's private shingles over its other ones, two sets can reach a threshold t only if
+    their r add up to at most (1 - t) / t. `oddity` is the number of halves of that which r exceeds.
+    """
+
+    def shingles_of(docs: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(docs["text"], similarity.shingle_words)
+        return sets.hashes.view(np.int64), docs["row"].to_numpy().repeat(sets.sizes)
+
+    own = texts.join(crowded.select("doc_id", "n_shingles"), "doc_id")
+    uses = map_portions(own.select("row", "text"), shingles_of, "shingle long, row long")
+    users = uses.groupBy("shingle").agg(F.count("*").alias("n"), F.min("row").alias("row"))
+    private = users.filter(F.col("n") == 1).groupBy("row").count()
+
+    n_private, ratio = F.coalesce("count", F.lit(0)), similarity.ratio
+    spent = n_private * ratio.numerator
+    allowed = (F.col("n_shingles") - n_private) * (ratio.denominator - ratio.numerator)
+    oddity = (2 * spent > allowed).cast("int") + (spent > allowed).cast("int")
+    return own.join(private, "row", "left").groupBy("doc_id").agg(F.min(oddity).alias("oddity"))
+
+
 def _in_cohorts(followers: DataFrame, joined: DataFrame, scratch: Scratch) -> DataFrame:
-    """Split each hub's followers into those that were joined to it and the rest.
+    """Split each hub's followers by their oddity, and by whether they were joined to it.
 
     `met` is equal for documents that shared a tile.
     """
@@ -193,10 +196,10 @@ def _in_cohorts(followers: DataFrame, joined: DataFrame, scratch: Scratch) -> Da
     root = F.coalesce("root", "doc_id")
     return scratch.store(
         rooted.join(hub_roots, "hub", "left").select(
-            *("doc_id", "n_bytes", "buckets"),
+            *("doc_id", "n_bytes", "buckets", "oddity"),
             root.alias("root"),
             F.col("tile").alias("met"),
-            F.xxhash64("hub", root == F.coalesce("hub_root", "hub")).alias("cohort"),
+            F.xxhash64("hub", root == F.coalesce("hub_root", "hub"), "oddity").alias("cohort"),
         )
     )
 
@@ -212,12 +215,13 @@ def _still_apart(cohorts: DataFrame, block_bytes: int, scratch: Scratch) -> Data
 
     entries = _by_bucket(cohorts)
     present = entries.groupBy("bucket", F.col("cohort").alias("their_cohort")).agg(
-        *map(if_common, ("total", "root", "met"))
+        *map(if_common, ("total", "root", "met", "oddity"))
     )
     n_theirs = _n_blocks(F.col("their_total"), F.col("total"), block_bytes)
     visits = (
         entries.join(scratch.store(present), "bucket")
         .filter(differs("root") & differs("met"))
+        .filter(F.coalesce(F.col("oddity") + F.col("their_oddity"), F.lit(0)) < 2)
         .select("doc_id", "root", "cohort", "total", "their_cohort", "their_total")
         .distinct()
         .withColumn("their_block", F.explode(F.sequence(F.lit(0), n_theirs - 1)))
@@ -226,64 +230,3 @@ def _still_apart(cohorts: DataFrame, block_bytes: int, scratch: Scratch) -> Data
     sides = F.xxhash64("cohort", "block"), F.xxhash64("their_cohort", "their_block")
     tile = F.xxhash64(F.least(*sides), F.greatest(*sides))
     return visits.select(tile.alias("tile"), "doc_id", "root")
-
-
-def _link(similarity: Similarity, tile: pa.Table) -> Columns:
-    """Verify the candidates among these documents, skipping those that are connected already."""
-    sets = shingle_sets(tile["text"].combine_chunks(), similarity.shingle_words)
-    sizes, sketches = sets.sizes, hyperminhash.sketch(sets)
-    bands = _band_codes(sketches, similarity.band_width)
-    verify = _Verifier(sets, similarity.threshold)
-    ids, groups = np.unique(tile["root"].to_numpy(), return_inverse=True)
-    before, threshold = groups.copy(), similarity.threshold
-
-    waiting = sizes > 0
-    reach = sum(np.bincount(band)[band] for band in bands)
-    for doc in np.argsort(-reach, kind="stable"):
-        if not waiting[doc] or reach[doc] == len(bands):
-            continue
-        waiting[doc] = False
-        others = np.flatnonzero(waiting & (groups != groups[doc]))
-        others = others[(bands[:, others] == bands[:, doc, None]).any(0)]
-        if not len(others):
-            continue
-        estimates, n_used = hyperminhash.estimate_jaccard(
-            sketches[doc], sizes[doc], sketches[others], sizes[others]
-        )
-        margins = _STANDARD_ERRORS * np.sqrt(threshold * (1 - threshold) / n_used) + 1 / n_used
-        linked = verify(doc, others[estimates + margins >= threshold])
-        groups[np.isin(groups, groups[linked])] = groups[doc]
-    moved = groups != before
-    return ids[before[moved]], ids[groups[moved]]
-
-
-def _band_codes(sketches: np.ndarray, width: int) -> np.ndarray:
-    """One row per band, in which documents with equal registers have equal small numbers."""
-    n_bands = N_REGISTERS // width
-    by_band = sketches[:, : n_bands * width].reshape(-1, n_bands, width).swapaxes(0, 1).ravel()
-    bands = binary_array(by_band, np.arange(0, len(by_band) + 1, width))
-    return bands.dictionary_encode().indices.to_numpy().reshape(n_bands, -1)
-
-
-class _Verifier:
-    """Compares one full set with many, in integers."""
-
-    def __init__(self, sets: hyperminhash.ShingleSets, threshold: float) -> None:
-        encoded = pa.array(sets.hashes).dictionary_encode()
-        self._shingles = encoded.indices.to_numpy()
-        self._marks = np.full(len(encoded.dictionary), -1, np.int32)
-        self._offsets, self._sizes = sets.offsets, sets.sizes
-        self._threshold = Fraction(threshold).limit_denominator(10**6)
-
-    def __call__(self, doc: int, others: np.ndarray) -> np.ndarray:
-        """Those of the others that are similar enough to the document."""
-        size, sizes = self._sizes[doc], self._sizes[others]
-        others = others[self._suffices(np.minimum(size, sizes), np.maximum(size, sizes))]
-        sizes = self._sizes[others]
-        self._marks[self._shingles[self._offsets[doc] : self._offsets[doc + 1]]] = doc
-        is_shared = self._marks[self._shingles[ranges(self._offsets[others], sizes)]] == doc
-        n_shared = sums_between(is_shared, offsets_of(sizes))
-        return others[self._suffices(n_shared, size + sizes - n_shared)]
-
-    def _suffices(self, n_shared: np.ndarray, n_either: np.ndarray) -> np.ndarray:
-        return n_shared * self._threshold.denominator >= n_either * self._threshold.numerator

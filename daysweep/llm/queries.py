@@ -7,9 +7,10 @@ from daysweep.llm.embeddings import embedding_groups
 from daysweep.llm.extraction.hosts import extract_articles, infer_wrappers
 from daysweep.llm.language import fit_languages, identify_languages
 from daysweep.llm.mixing import cyclic_weights, document_sizes, mix_sources
-from daysweep.llm.near_duplicates import Similarity, near_duplicate_groups
+from daysweep.llm.near_duplicates import near_duplicate_groups
 from daysweep.llm.packing import pack_pieces, token_pieces
 from daysweep.llm.repeats import find_repeats
+from daysweep.llm.similarity import Similarity
 from daysweep.llm.token_counts import length_histogram, length_profile
 from daysweep.llm.toxicity import fit_toxicity, score_toxicity
 from daysweep.sources.datasets import read_dataset

@@ -12,15 +12,24 @@ from daysweep.llm.support.scratch import Scratch
 LINKS = "node long, root long"
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Turn links (node, root) into one row per node whose component has a smaller id: the smallest.
+def as_stars(left: np.ndarray, right: np.ndarray) -> Columns:
+    """Links for the same components as these pairs: each node with the smallest that it reaches."""
+    ids, numbers = np.unique(np.concatenate([left, right]), return_inverse=True)
+    roots = np.arange(len(ids))
+    unite(roots, numbers[: len(left)], numbers[len(left) :])
+    is_leaf = ids[roots] != ids
+    return ids[is_leaf], ids[roots[is_leaf]]
+
+
+def connected_components(stars: DataFrame, scratch: Scratch) -> DataFrame:
+    """Join the stars (node, root) of many tasks, so that each node has its component's least id.
 
     Each pass lets every node skip to its root's root, and contracts the links that then meet in a
-    task to stars, so that even a long chain takes few passes. Links are dealt by their leaf, never
-    by the centre of a star. Stars are stored before they are shuffled, since a task that is run
-    again may choose other links for the same components.
+    task, so that even a long chain takes few passes. Links are dealt by their leaf, never by the
+    centre of a star. Stars are stored before they are shuffled, since a task that is run again may
+    choose other links for the same components.
     """
-    stars = scratch.store(map_portions(links.select("node", "root"), _contract, LINKS))
+    stars = scratch.store(stars.select("node", "root").filter(F.col("node") != F.col("root")))
     while not _are_disjoint(stars):
         above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
         skipping = stars.join(scratch.store(above), "root", "left").select(
@@ -32,12 +41,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _contract(links: pa.RecordBatch) -> Columns:
-    ends = np.concatenate([links["node"].to_numpy(), links["root"].to_numpy()])
-    ids, numbers = np.unique(ends, return_inverse=True)
-    roots = np.arange(len(ids))
-    unite(roots, numbers[: links.num_rows], numbers[links.num_rows :])
-    is_leaf = ids[roots] != ids
-    return ids[is_leaf], ids[roots[is_leaf]]
+    return as_stars(links["node"].to_numpy(), links["root"].to_numpy())
 
 
 def _are_disjoint(stars: DataFrame) -> bool:

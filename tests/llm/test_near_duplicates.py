@@ -81,14 +81,29 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, block_bytes)
     assert sorted(found.collect()) == by_all_pairs(texts, width)
 
 
-def test_a_large_group_of_copies_costs_about_one_seat_per_text(spark, monkeypatch):
-    n_seats, pooled = [], near_duplicates.map_pooled_groups
+@pytest.fixture
+def n_seats(monkeypatch) -> list[int]:
+    """The number of texts that each pass has sent to tiles."""
+    counts, pooled = [], near_duplicates.map_pooled_groups
 
     def counting(rows, *arguments):
-        n_seats.append(rows.count())
+        counts.append(rows.count())
         return pooled(rows, *arguments)
 
     monkeypatch.setattr(near_duplicates, "map_pooled_groups", counting)
+    return counts
+
+
+def test_pages_of_one_template_are_not_compared_block_by_block(spark, n_seats):
+    texts = [f"{prose(1, 170)} {prose(seed, 30)}" for seed in range(2, 2002)]
+    texts.append(edited(texts[0], 1, 1))
+    found = near_duplicate_groups(numbered(spark, texts), block_bytes=100_000)
+    assert found.where("NOT kept").select("doc_id", "component_id").collect() == [(2000, 0)]
+    # Each text meets the near copies, which meet each block. All pairs of blocks would take 38.
+    assert n_seats[1] / len(texts) <= 2
+
+
+def test_a_large_group_of_copies_costs_about_one_seat_per_text(spark, n_seats):
     texts = [edited(prose(1), seed, 2) for seed in range(2000)] + [prose(1)] * 2000
     found = near_duplicate_groups(numbered(spark, texts), block_bytes=1_600_000)
     assert bag(found.select("component_id")) == {(0,): 4000}

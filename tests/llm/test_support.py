@@ -63,8 +63,9 @@ def test_components_of_a_long_chain_and_a_large_star(spark, configure, shuffled)
     if shuffled:
         random.Random(0).shuffle(chain)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 2000)), (5000, 5000)]
+    stars = small_frame(spark, [(max(link), min(link)) for link in links], LINKS)
     with Scratch(spark) as scratch:
-        found = connected_components(small_frame(spark, links, LINKS), scratch)
+        found = connected_components(stars, scratch)
         files, roots = found.inputFiles(), sorted(found.collect())
     assert roots == [(n, -150) for n in range(-149, 150)] + [(n, 1000) for n in range(1001, 2001)]
     assert spark.conf.get("spark.checkpoint.dir") in files[0]
