@@ -74,7 +74,7 @@ def reclaim_storage(run: Run, table: str, *, sole_writer: bool = False) -> list[
         if old.is_needed:
             logger.warning("%s may hold rows that %s lacks", old.path, stored.name)
         if run.storage.owns(old.path) and not old.is_needed:
-            run.storage.remove(old.path)
+            _remove(run.storage, stored, old.path)
         elif old.files:
             remaining.append(old.path)
     if sole_writer:
@@ -125,6 +125,15 @@ def _left(storage: Storage, table: StoredTable) -> list[_LeftFolder]:
     return left
 
 
+def _remove(storage: Storage, table: StoredTable, folder: str) -> None:
+    """Remove a folder, and with its last partition also the version that this run staged it in."""
+    storage.remove(folder)
+    version = parent_of(folder)
+    is_version = parent_of(version) == storage.qualify(table.versions_folder)
+    if is_version and storage.owns(version) and not storage.glob(version, "[^._]*"):
+        storage.remove(version)
+
+
 def _is_undelivered(storage: Storage, record: dict) -> bool:
     return "copies" in record and bool(storage.files_under(record["copies"]))
 
