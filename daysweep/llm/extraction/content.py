@@ -34,7 +34,6 @@ class _Region:
     n_witnesses: int = 0
     record_weight: float = 0.0
     headline_weight: float = 0.0
-    has_heading: bool = False
     has_main: bool = False
     is_furniture: bool = False
 
@@ -88,14 +87,13 @@ def _measure(pattern: Pattern, n_blocks: int) -> _Region | None:
     region.n_slots = sum(part.n_slots for part in present)
     region.n_blocks = sum(part.n_blocks for part in present)
     region.n_witnesses = max(part.n_witnesses for part in present)
-    region.has_heading, region.has_main = pattern.tag in HEADING_TAGS, pattern.tag == "main"
+    region.has_main = pattern.tag == "main"
     for part in region.parts:
         region.weight += part.weight
         region.n_chars += part.n_chars
         region.n_linked += part.n_linked
         region.record_weight += part.record_weight
         region.headline_weight += part.headline_weight
-        region.has_heading |= part.has_heading
         region.has_main |= part.has_main
     if pattern.tag == "h1":
         region.headline_weight = region.weight
@@ -129,8 +127,16 @@ def _is_record_list(region: _Region) -> bool:
         return False
     if pattern.parts[0].tag in ("h2", "h3") and pattern.tag != "article":
         return False
-    fields = {part.label for part in pattern.parts if not (part.slot and pattern.label == "li")}
-    return not fields <= PROSE_TAGS - HEADING_TAGS
+    return any(_is_field(part, pattern) for part in pattern.parts)
+
+
+def _is_field(part: Pattern, container: Pattern) -> bool:
+    """Whether it may be a name or a date, rather than a plain paragraph, list, quote or table."""
+    if part.slot:
+        return container.label != "li"
+    if part.tag == "p":
+        return part.label != "p"
+    return part.tag in HEADING_TAGS or part.tag not in PROSE_TAGS | TABLE_TAGS
 
 
 def _locate(page: _Region) -> tuple[_Region, _Region]:
