@@ -8,11 +8,12 @@ the head of that ranking. Its size is fixed in words, since the target is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daysweep.llm.support.arguments import at_least
 from daysweep.llm.support.scratch import Scratch, stored
+from daysweep.llm.support.windows import sum_before
 from daysweep.llm.support.words import word_count
 
 # Importance is rounded to so many grades per doubling, which bounds a source's distinct values.
@@ -143,8 +144,8 @@ def _with_level(rows: DataFrame, keys: list[str]) -> DataFrame:
     those before it were full, and the true level is the highest of these.
     """
     group, full_at = Window.partitionBy(*keys), F.try_divide("room", "weight")
-    filled = _sum_before("room", group.orderBy(full_at.asc_nulls_last(), F.asc("key")))
-    weight_after = _sum_before("weight", group.orderBy(full_at.desc_nulls_first(), F.desc("key")))
+    filled = sum_before("room", group.orderBy(full_at.asc_nulls_last(), F.asc("key")))
+    weight_after = sum_before("weight", group.orderBy(full_at.desc_nulls_first(), F.desc("key")))
     level = F.try_divide(F.col("amount") - filled, F.col("weight") + weight_after)
     highest = F.max("level").over(group)
     return rows.withColumn("level", level).withColumn("level", F.coalesce(highest, F.lit(0.0)))
@@ -176,7 +177,7 @@ def _last_ranks(ranked: DataFrame, plans: DataFrame, scratch: Scratch) -> DataFr
         words = remaining.groupBy("key", "part", place.alias("place")).agg(
             F.sum("size").alias("size")
         )
-        before = _sum_before("size", Window.partitionBy("key").orderBy("place"))
+        before = sum_before("size", Window.partitionBy("key").orderBy("place"))
         return words.join(search, ["key", "part"]).withColumn("amount", F.col("amount") - before)
 
     for depth in range(_NARROWINGS):
@@ -190,7 +191,3 @@ def _last_ranks(ranked: DataFrame, plans: DataFrame, scratch: Scratch) -> DataFr
     end_of_part = (F.col("part") + 1) / _PARTS**_NARROWINGS
     end = F.min(F.when(is_left_out, F.col("place")).otherwise(end_of_part))
     return inside(_NARROWINGS, rank).groupBy("key").agg(end.alias("end"))
-
-
-def _sum_before(name: str, order: WindowSpec) -> Column:
-    return F.coalesce(F.sum(name).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -7,7 +7,7 @@ Instead, candidates meet in tiles of bounded size, which give back only a spanni
 2. Each candidate follows a hub, the most central document in any of its buckets. Followers are
    dealt into blocks, and each block meets its hub. That joins a group of copies in linear time.
 3. Candidates that are still apart and have not met yet do so in tiles of two blocks each. Those
-   with too many shingles of their own cannot link and are spared that, as are pages of a template.
+   with too many shingles of their own to link, such as pages of one template, are spared that.
 """
 
 from functools import partial

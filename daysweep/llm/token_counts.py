@@ -10,12 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daysweep.llm.support.arguments import at_least, share
 from daysweep.llm.support.batches import Columns, map_portions
 from daysweep.llm.support.scratch import stored
+from daysweep.llm.support.windows import sum_before
 from daysweep.llm.support.words import readable
 from daysweep.llm.tokens import ENCODING_BYTES, encoder_for, tokenizer_path
 
@@ -51,14 +52,14 @@ def length_profile(histogram: DataFrame) -> DataFrame:
     everything = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     beyond = bands.select(
         "band",
-        _sum_before("n_docs", across).alias("docs_beyond"),
-        _sum_before("n_tokens", across).alias("tokens_beyond"),
+        sum_before("n_docs", across).alias("docs_beyond"),
+        sum_before("n_tokens", across).alias("tokens_beyond"),
         F.sum("n_docs").over(everything).alias("total_docs"),
         F.sum("n_tokens").over(everything).alias("total_tokens"),
     )
     within = Window.partitionBy("band").orderBy(length.desc())
-    docs_longer = F.col("docs_beyond") + _sum_before("n_docs", within)
-    tokens_cut = F.col("tokens_beyond") + _sum_before("n_tokens", within) - length * docs_longer
+    docs_longer = F.col("docs_beyond") + sum_before("n_docs", within)
+    tokens_cut = F.col("tokens_beyond") + sum_before("n_tokens", within) - length * docs_longer
     return rows.join(beyond, "band").select(
         length,
         n_docs,
@@ -113,9 +114,5 @@ def _merged(histogram: DataFrame) -> DataFrame:
     return histogram.groupBy("length").agg(F.sum("n_docs").alias("n_docs"))
 
 
-def _sum_before(name: str, order: WindowSpec) -> Column:
-    return F.coalesce(F.sum(name).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-
-
 def _largest(value: Column, among: Column) -> Column:
     return F.coalesce(F.max(F.when(among, value)), F.lit(0))
