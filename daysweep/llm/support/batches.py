@@ -9,23 +9,19 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from numpy.typing import DTypeLike
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from daysweep.llm.support.arrays import offsets_of, run_starts
+from daysweep.llm.support.arrays import run_starts
 from daysweep.sources.storage import Storage
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 _PACKAGE = __name__.partition(".")[0]
-_COMPRESSOR = zstandard.ZstdCompressor()
-_DECOMPRESSOR = zstandard.ZstdDecompressor()
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
@@ -53,6 +49,8 @@ def map_stream(
         portions = (portion for batch in batches for portion in _halved(batch, max_bytes))
         for columns in function(portions):
             yield from pa.table(list(columns), schema=fields).to_batches()
+        # The worker lives on for other tasks, and Arrow would keep the memory of this one.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -65,6 +63,7 @@ def map_groups(
     fields = arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         return pa.table(list(function(group)), schema=fields)
 
     return rows.groupBy(*keys).applyInArrow(run, schema)
@@ -82,6 +81,7 @@ def map_cogroups(
     fields = arrow_schema(schema)
 
     def run(left_group: pa.Table, right_group: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         return pa.table(list(function(left_group, right_group)), schema=fields)
 
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(run, schema)
@@ -128,18 +128,6 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def packed(values: np.ndarray) -> bytes:
-    """A flat array as one compressed value, which costs a shuffle far less than a row per item."""
-    return _COMPRESSOR.compress(values.tobytes())
-
-
-def unpacked(column: pa.ChunkedArray, dtype: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
-    """The arrays of a column of `packed` values end to end, and the offsets between them."""
-    parts = list(map(_DECOMPRESSOR.decompress, column.to_pylist()))
-    values = np.frombuffer(b"".join(parts), dtype)
-    return values, offsets_of(list(map(len, parts))) // values.itemsize
-
-
 def supply_package(spark: SparkSession) -> None:
     """Send this package to the executors, once, so that it need not be installed on them."""
     if spark.sparkContext in _supplied:

@@ -15,7 +15,7 @@ from daysweep.llm.support.words import split_words
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 # Looking up remembered words has a fixed cost per call, so calls are made on large portions.
-ENCODING_BYTES = 8 << 20
+ENCODING_BYTES = 6 << 20
 
 _REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_IDS = 1 << 23

@@ -115,10 +115,12 @@ def drop_toxic(
     share(significance=significance)
 
     def clean_rows(portion: pa.RecordBatch) -> Columns:
-        p_values = [_p_value(found) for found in _segments(model, portion["text"])]
+        texts = pc.coalesce(portion["mended"], portion["row"].field("text"))
+        p_values = [_p_value(found) for found in _segments(model, texts)]
         return [portion["row"].filter(_scores(np.array(p_values), significance) < 0.5)]
 
-    rows = docs.select(F.struct("*").alias("row"), readable("text"))
+    mended = F.when(F.is_valid_utf8("text"), None).otherwise(readable("text"))
+    rows = docs.select(F.struct("*").alias("row"), mended.alias("mended"))
     return map_portions(rows, clean_rows, rows.select("row").schema.toDDL()).select("row.*")
 
 
