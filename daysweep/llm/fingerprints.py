@@ -17,8 +17,7 @@ KMER_TOKENS = 6
 SMER_TOKENS = 2
 
 # Thai, Japanese kana and Chinese characters. These scripts set no spaces, so each is a token.
-_UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}"
-_TOKEN = rf"[^\x00-\x20{_UNSPACED}]+|[{_UNSPACED}]"
+_UNSPACED = r"[\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}]"
 _DIGITS = 8
 
 
@@ -52,7 +51,8 @@ def syncmer_anchors(text: Column, k: int = KMER_TOKENS, s: int = SMER_TOKENS) ->
         whole = F.filter(F.array(_anchor(F.lit(0), tokens)), lambda _: F.size(tokens) > 0)
         return _let(chosen, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), _UNSPACED, " $0 ")
+    words = F.array_remove(F.split(spaced, r"\s"), "")
     return _let(F.transform(words, lambda word: F.xxhash64(word)), of_tokens)
 
 
@@ -67,12 +67,8 @@ def fingerprint(anchors: Column) -> Column:
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of two fingerprints' distinct anchors that both have; 1 if both are empty."""
-
-    def distinct(printed: Column) -> Column:
-        return F.size(F.array_distinct(F.split(printed, " ")))
-
-    either = distinct(F.concat(left, F.lit(" "), right))
-    return _let(either, lambda n_either: (distinct(left) + distinct(right) - n_either) / n_either)
+    anchors = F.split(left, " "), F.split(right, " ")
+    return F.size(F.array_intersect(*anchors)) / F.size(F.array_union(*anchors))
 
 
 def aligned_passages(left: Column, right: Column, k: int = KMER_TOKENS) -> Column:
