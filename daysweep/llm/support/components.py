@@ -30,9 +30,8 @@ def connected_components(stars: DataFrame, scratch: Scratch) -> DataFrame:
     choose other links for the same components.
     """
     stars = scratch.store(stars.select("node", "root").filter(F.col("node") != F.col("root")))
-    while not _are_disjoint(stars):
-        above = stars.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        skipping = stars.join(scratch.store(above), "root", "left").select(
+    while (unsettled := scratch.store(_unsettled(stars))).count():
+        skipping = stars.join(unsettled.toDF("root", "above"), "root", "left").select(
             "node", F.coalesce("above", "root").alias("root")
         )
         dealt = skipping.repartition("node").sortWithinPartitions("node", "root")
@@ -44,8 +43,8 @@ def _contract(links: pa.RecordBatch) -> Columns:
     return as_stars(links["node"].to_numpy(), links["root"].to_numpy())
 
 
-def _are_disjoint(stars: DataFrame) -> bool:
-    """Whether every node that has a root is at the end of no other link."""
-    ends = stars.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "id"))
-    uses = ends.groupBy("id").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("n"))
-    return uses.filter((F.col("is_leaf") == 1) & (F.col("n") > 1)).count() == 0
+def _unsettled(stars: DataFrame) -> DataFrame:
+    """The nodes that have a root and are also at the end of another link, with their least root."""
+    ends = stars.union(stars.select("root", F.lit(None)))
+    uses = ends.groupBy("node").agg(F.min("root").alias("root"), F.count("*").alias("n"))
+    return uses.filter(F.col("root").isNotNull() & (F.col("n") > 1)).drop("n")
