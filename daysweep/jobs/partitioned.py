@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from daysweep.errors import InvalidArgument, TableChanged
 from daysweep.functions.columns import column, field_of
-from daysweep.functions.matching import calendar_day, is_expired
+from daysweep.functions.matching import DATE, calendar_day, date_type, is_expired
 from daysweep.jobs.attempt import Attempt
 from daysweep.jobs.change import Guard, PendingPurge
 from daysweep.jobs.counting import confirm_counts
@@ -108,36 +108,35 @@ def purge_partitions(attempt: Attempt, expiry: Expiry, scope: Column | None) ->
 def day_dropper(
     run: Run, table: StoredTable, expiry: Expiry, guard: Guard, thorough: Deleter
 ) -> Deleter:
-    """For a table stored by day: count the range once, then drop each day without a Spark job.
+    """For steps of one day: count the range once, then drop each day without a Spark job.
 
-    A day that has changed since the count is left to `thorough`, which counts it again.
+    That needs exactly one partition per day. Other tables are left to `thorough`, and so is a day
+    that had no files when it was counted or has changed since.
     """
     rows = table.read()
-    expired = table.partitions().where(is_expired(rows, expiry))
-    names = defaultdict(list)
-    for day, name in expired.select(calendar_day(rows, expiry), PARTITION_NAME).collect():
-        names[day].append(name)
+    if len(table.partition_columns) > 1 or date_type(rows, expiry.column) != DATE:
+        return thorough
+    expired = deleted_rows(table.partitions(), expiry)
+    name_of = dict(expired.select(column(expiry.column), PARTITION_NAME).collect())
     counted = defaultdict(set)
     for path in files_of(deleted_rows(rows, expiry)):
         counted[parent_of(path)].add(path)
-    folder_of = _folders(table, [name for own in names.values() for name in own], counted)
+    folder_of = _folders(table, name_of.values(), counted)
     n_rows = dict(expired_per_day(rows, expiry).collect())
 
     def drop_day(step: Expiry) -> dict[date, int]:
-        day = step.start
-        if not folder_of.keys() >= set(names[day]):
+        day, name = step.start, name_of.get(step.start)
+        if name not in folder_of or day not in n_rows:
             return thorough(step)
-        folders = [folder_of[name] for name in names[day]]
-        files = frozenset().union(*(counted[folder] for folder in folders))
-        guard(PendingPurge(table.name, step, deleted_rows(rows, step), n_rows.get(day, 0), files))
-        if not folders:
-            return {}
+        folder = folder_of[name]
+        files = frozenset(counted[folder])
+        guard(PendingPurge(table.name, step, deleted_rows(rows, step), n_rows[day], files))
         with run.lock(table):
-            listed = {f"{at}/{name}" for at in folders for name in run.storage.glob(at, "[^._]*")}
+            listed = {f"{folder}/{entry}" for entry in run.storage.glob(folder, "[^._]*")}
             if listed == files and table.current() == table:
                 run.retire(table, [] if table.managed else files)
-                table.drop_partitions(names[day])
-                return {day: n_rows[day]} if day in n_rows else {}
+                table.drop_partitions([name])
+                return {day: n_rows[day]}
         return thorough(step)
 
     return drop_day

@@ -118,11 +118,13 @@ def test_a_day_with_nothing_but_a_subfolder_is_refused(run, step_days):
     assert (table.read().count(), logged(run)) == (7, [])
 
 
-def test_a_day_loaded_since_the_count_is_counted_again(run):
-    run.store("plays", plays(run.spark), ["date_time"])
-    late = [plays(run.spark, [(9, date(2016, 7, 13))])]
+@pytest.mark.parametrize("partition_by", [["date_time"], ["date_time", "shelf"]])
+def test_days_loaded_since_the_count_are_counted_again(run, partition_by):
+    run.store("plays", plays(run.spark).withColumn("shelf", F.lit(1)), partition_by)
+    rows = plays(run.spark, [(9, date(2016, 7, day)) for day in (12, 13)])
+    late = [rows.withColumn("shelf", F.lit(2))]
     options = {"step_days": 1, "guard": lambda _: late and run.append("plays", late.pop())}
-    assert purge_table(run, "plays", JULY, **options).n_deleted == 4
+    assert purge_table(run, "plays", JULY, **options).n_deleted == 5
     assert ids(run.read("plays")) == SURVIVING_IDS
 
 
