@@ -1,6 +1,9 @@
 """Arguments are checked strictly, and ranges are plain calendar arithmetic."""
 
+import json
+from dataclasses import replace
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -93,3 +96,14 @@ def test_adjoining_days_become_a_plain_range():
     assert on_day("2016-12-31") == Expiry("2016-12-31", "2017-01-01")
     with pytest.raises(InvalidArgument):
         on_day(date.max)
+
+
+def test_a_rule_covers_those_with_fewer_days_and_the_same_matching():
+    week = Expiry("2016-07-11", "2016-07-18", zone="Europe/Berlin")
+    scattered = week.on_days(["2016-07-11", "2016-07-13"])
+    rules = [week, scattered, week.on_days([])]
+    rules += [week.until("2016-07-12"), week.starting("2016-07-10")]
+    for one, other in product(rules, rules):
+        assert one.covers(other) == (set(one.days()) >= set(other.days()))
+        assert Expiry(**json.loads(json.dumps(one.as_plain()))) == one
+    assert not week.covers(replace(week, match="day"))

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from threading import Event
 
@@ -194,6 +195,15 @@ def test_a_batch_rewrites_only_the_shard_of_its_log(run, follower, configure):
     assert n_lines == [(log_id, 1 + (log_id == 7)) for log_id in range(1, 41)]
 
 
+def test_long_running_streams_do_not_pile_up_folders(run, follower, tmp_path):
+    follower.deliver(*[log_of(run.spark, JULY_LOG)] * 5).work_off()
+    load = partial(load_unexpired, run, table="plays", expiry=JULY)
+    loader = Feed(tmp_path / "plays", lambda rows, schedule: load(rows, schedule=schedule))
+    loader.deliver(*[plays(run.spark)] * 5).work_off()
+    beside = [run.storage.glob(run.table(name).versions_folder, "*") for name in ("done", "plays")]
+    assert list(map(len, beside)) == [3, 2]
+
+
 def test_the_service_skips_bad_requests_and_misses_no_good_one(run, tmp_path, layout):
     policy = Policy(("plays",), JULY, default_table="plays")
     feed = Feed(tmp_path, lambda queue, schedule: serve_requests(run, queue, policy, schedule))
