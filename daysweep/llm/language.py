@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daysweep.errors import InvalidArgument
 from daysweep.llm.support.arguments import at_least, share
 from daysweep.llm.support.arrays import offsets_of, run_starts
 from daysweep.llm.support.batches import Columns, map_groups, map_portions, map_stream
@@ -72,7 +73,8 @@ def fit_languages(
         F.col("lang").cast("string"), readable("text")
     )
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_CENTROIDS + 1).collect())
-    at_least(len(sizes) * centroids_per_language, MAX_CENTROIDS=MAX_CENTROIDS)
+    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
+        raise InvalidArgument(f"these languages would need more than {MAX_CENTROIDS} centroids")
     idf = _inverse_document_frequencies(labelled.select("text"), sum(sizes.values()))
 
     size_of = F.map_from_arrays(
