@@ -37,9 +37,9 @@ _LAST_ID = np.iinfo(np.int64).max
 _HIGHEST_COUNT = np.iinfo(np.uint8).max
 _WINDOWS_PER_SORT = 1 << 17
 
-_ANCHORS = "part long, block long, anchors binary, counts binary"
-_STRETCHES = "part long, block long, text binary, n_windows binary, ids binary, lots binary"
-_ANSWERS = "block long, part long, answers binary"
+_ANCHORS = "part int, block long, anchors binary, counts binary"
+_STRETCHES = "part int, block long, text binary, n_windows binary, ids binary, lots binary"
+_ANSWERS = "block long, part int, answers binary"
 _REMOVALS = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -97,7 +97,10 @@ def find_repeats(
     anchors = map_groups(blocks, ["block"], partial(_ask_for_anchors, layout), _ANCHORS)
     kinds = map_groups(anchors, ["part"], partial(_classify_anchors, layout), _ANSWERS)
     stretches = map_cogroups(blocks, kinds, "block", partial(_ask_for_windows, layout), _STRETCHES)
-    verdicts = map_groups(stretches, ["part"], partial(_judge_windows, layout), _ANSWERS)
+    # Sorting is the heaviest step, and hashing would give some tasks several parts and others none.
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_turn = stretches.repartitionById(min(n_parts, max(fewest, n_tasks)), "part")
+    verdicts = map_groups(in_turn, ["part"], partial(_judge_windows, layout), _ANSWERS)
     answers = kinds.withColumn("is_verdict", F.lit(False)).union(
         verdicts.withColumn("is_verdict", F.lit(True))
     )
