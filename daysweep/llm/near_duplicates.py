@@ -159,7 +159,7 @@ def _verified_components(
     crowded = followers.filter(F.col("total") > block_bytes / _SMALL_BLOCKS_PER_BLOCK)
     graded = followers.join(_oddities(crowded, needed, similarity), "doc_id", "left")
     cohorts = _with_total(_in_cohorts(graded, joined, scratch), "cohort", scratch)
-    more_links = links_in(_still_apart(cohorts, block_bytes, scratch))
+    more_links = links_in(_seats(_visits(cohorts, scratch), block_bytes))
     return connected_components(joined.union(more_links), scratch)
 
 
@@ -204,29 +204,37 @@ def _in_cohorts(followers: DataFrame, joined: DataFrame, scratch: Scratch) -> Da
     )
 
 
-def _still_apart(cohorts: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
-    """Seat each document with every block of each cohort in which it may have an open candidate."""
+def _visits(cohorts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each document once for every cohort in which it may have a candidate yet to meet."""
 
     def if_common(name: str) -> Column:
-        return F.when(F.min(name) == F.max(name), F.min(name)).alias(f"their_{name}")
+        return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
 
-    def differs(name: str) -> Column:
-        return ~F.col(name).eqNullSafe(F.col(f"their_{name}"))
+    def is_open(their: Column) -> Column:
+        is_settled = their["root"].eqNullSafe(F.col("root")) | their["met"].eqNullSafe(F.col("met"))
+        return ~is_settled & (F.coalesce(their["oddity"] + F.col("oddity"), F.lit(0)) < 2)
+
+    def address(their: Column) -> Column:
+        return F.struct(*(their[name].alias(f"their_{name}") for name in ("cohort", "total")))
 
     entries = _by_bucket(cohorts)
-    present = entries.groupBy("bucket", F.col("cohort").alias("their_cohort")).agg(
-        *map(if_common, ("total", "root", "met", "oddity"))
-    )
-    n_theirs = _n_blocks(F.col("their_total"), F.col("total"), block_bytes)
-    visits = (
+    summary = F.struct("cohort", *map(if_common, ("total", "root", "met", "oddity")))
+    summaries = entries.groupBy("bucket", "cohort").agg(summary.alias("summary"))
+    present = summaries.groupBy("bucket").agg(F.collect_list("summary").alias("present"))
+    return (
         entries.join(scratch.store(present), "bucket")
-        .filter(differs("root") & differs("met"))
-        .filter(F.coalesce(F.col("oddity") + F.col("their_oddity"), F.lit(0)) < 2)
-        .select("doc_id", "root", "cohort", "total", "their_cohort", "their_total")
-        .distinct()
-        .withColumn("their_block", F.explode(F.sequence(F.lit(0), n_theirs - 1)))
-        .withColumn("block", _own_block(F.col("their_total"), block_bytes))
+        .withColumn("open", F.transform(F.filter("present", is_open), address))
+        .groupBy("doc_id", "root", "cohort", "total")
+        .agg(F.array_distinct(F.flatten(F.collect_set("open"))).alias("open"))
+        .select("doc_id", "root", "cohort", "total", F.inline("open"))
     )
+
+
+def _seats(visits: DataFrame, block_bytes: int) -> DataFrame:
+    """Seat each visitor with every block of the cohort that it visits."""
+    n_theirs = _n_blocks(F.col("their_total"), F.col("total"), block_bytes)
+    visits = visits.withColumn("block", _own_block(F.col("their_total"), block_bytes))
+    visits = visits.withColumn("their_block", F.explode(F.sequence(F.lit(0), n_theirs - 1)))
     sides = F.xxhash64("cohort", "block"), F.xxhash64("their_cohort", "their_block")
     tile = F.xxhash64(F.least(*sides), F.greatest(*sides))
     return visits.select(tile.alias("tile"), "doc_id", "root")
