@@ -3,10 +3,12 @@
 A source's target is first met with whole copies of all its documents. For the rest, each document
 gets an inclusion probability p in proportion to its importance, and is certain if that reaches 1.
 The others are ranked by u / (1 - u) over p / (1 - p), for a uniform u (Rosén, 1997). The sample is
-the head of that ranking. Its size is fixed in words, since the target is.
+the head of that ranking. Its size is fixed in words, since the target is. Where its last document
+would overshoot, the next ones that fit stand in for it if they come nearer.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +18,9 @@ from daysweep.llm.support.scratch import Scratch, stored
 from daysweep.llm.support.windows import sum_before
 from daysweep.llm.support.words import word_count
 
-# Importance is rounded to so many grades per doubling, which bounds a source's distinct values.
+# Importances and sizes are rounded to so many grades per doubling, which leaves under a thousand.
 _GRADES_PER_DOUBLING = 16
+_OFFERS_PER_GRADE = 16
 # The end of a sample is narrowed down to one in so many parts of the ranking, so many times over.
 _PARTS = 1024
 _NARROWINGS = 2
@@ -69,17 +72,19 @@ def mix_sources(
     at_least(0, budget=budget)
     at_least(1, max_copies=max_copies)
     importance = F.least(F.greatest(F.nanvl("importance", F.lit(0.0)), F.lit(1e-9)), F.lit(1e9))
-    grade = F.pow(2.0, F.round(F.log2(importance) * _GRADES_PER_DOUBLING) / _GRADES_PER_DOUBLING)
-    docs = sizes.select("doc_id", "source", "size", _key(), grade.alias("grade"))
+    docs = sizes.select("doc_id", "source", "size", _key(), _grade(importance))
     with Scratch(sizes.sparkSession) as scratch:
         grades = scratch.store(docs.groupBy("key", "grade").agg(F.sum("size").alias("size")))
         plans = scratch.store(_plans(grades, _targets(grades, weights, budget, max_copies)))
-        ranked = docs.join(plans, "key").withColumn("rank", _pareto_rank(seed))
-        ends = scratch.store(plans.join(_last_ranks(ranked, plans, scratch), "key", "left"))
-        is_drawn = F.coalesce(_pareto_rank(seed) < F.col("end"), F.lit(False))
-        copies = F.when(F.col("size") > 0, F.col("whole") + is_drawn.cast("int")).otherwise(0)
+        rank = _pareto_rank(seed)
+        ranked = docs.filter(F.col("size") > 0).join(plans, "key").withColumn("rank", rank)
+        ends = _with_closing_ranks(_last_ranks(ranked, plans, scratch), ranked, scratch)
+        samples = scratch.store(plans.join(ends, "key", "left"))
+        is_drawn = (rank < F.col("end")) | F.array_contains("closing", rank)
+        drawn = F.coalesce(is_drawn.cast("int"), F.lit(0))
+        copies = F.when(F.col("size") > 0, F.col("whole") + drawn).otherwise(0)
         return stored(
-            docs.join(ends, "key").select(
+            docs.join(samples, "key").select(
                 *("doc_id", "source", "size", "source_size", "target"),
                 copies.cast("int").alias("copies"),
                 (copies * F.col("size")).alias("taken"),
@@ -104,6 +109,11 @@ def _key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key")
 
 
+def _grade(value: Column) -> Column:
+    steps = F.round(F.log2(value) * _GRADES_PER_DOUBLING)
+    return F.pow(2.0, steps / _GRADES_PER_DOUBLING).alias("grade")
+
+
 def _targets(grades: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     given = weights.groupBy(_key()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     sources = (
@@ -157,37 +167,63 @@ def _pareto_rank(seed: int) -> Column:
     uniform = (bits + 0.5) / float(1 << 52)
     inclusion = F.least(F.col("level") * F.col("grade"), F.lit(1.0))
     against = uniform * (1 - inclusion)
-    return against / (against + inclusion * (1 - uniform))
+    return F.least(against / (against + inclusion * (1 - uniform)), F.lit(1 - 2.0**-53))
 
 
 def _last_ranks(ranked: DataFrame, plans: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per source, the rank below which the words come nearest to its amount.
+    """Per source, the rank at which the words reach its amount, and the `gap` before that `end`.
 
     No source is sorted. Histograms of its ranks narrow the search to a millionth of them.
     """
-    # The key is made anew, or Spark would keep each source in one task from the join onwards.
-    docs = ranked.filter(F.col("size") > 0).select(_key(), "rank", "size")
+    docs, rank = _spread(ranked), F.col("rank")
     search = plans.filter(F.col("amount") > 0).select("key", "amount", F.lit(0).alias("part"))
-    rank = F.least("rank", F.lit(1 - 2.0**-53))
-
-    def inside(depth: int, place: Column) -> DataFrame:
-        """The words at each place within the part that is searched, and the amount left there."""
-        placed = docs.withColumn("part", F.floor(rank * _PARTS**depth))
+    parts = [F.floor(rank * _PARTS**depth) for depth in range(_NARROWINGS + 1)]
+    for depth, (part, place) in enumerate(pairwise([*parts, rank])):
+        placed = docs.withColumns({"part": part, "place": place})
         remaining = placed.join(search, ["key", "part"], "semi") if depth else placed
-        words = remaining.groupBy("key", "part", place.alias("place")).agg(
-            F.sum("size").alias("size")
-        )
+        words = remaining.groupBy("key", "part", "place").agg(F.sum("size").alias("size"))
         before = sum_before("size", Window.partitionBy("key").orderBy("place"))
-        return words.join(search, ["key", "part"]).withColumn("amount", F.col("amount") - before)
-
-    for depth in range(_NARROWINGS):
-        reached = inside(depth, F.floor(rank * _PARTS ** (depth + 1))).filter(F.col("amount") > 0)
         search = scratch.store(
-            reached.groupBy("key").agg(
-                F.min("amount").alias("amount"), F.max("place").alias("part")
-            )
+            words.join(search, ["key", "part"])
+            .withColumn("amount", F.col("amount") - before)
+            .filter(F.col("amount") > 0)
+            .groupBy("key")
+            .agg(F.min("amount").alias("amount"), F.max("place").alias("part"))
         )
-    is_left_out = F.col("size") / 2 > F.col("amount")
-    end_of_part = (F.col("part") + 1) / _PARTS**_NARROWINGS
-    end = F.min(F.when(is_left_out, F.col("place")).otherwise(end_of_part))
-    return inside(_NARROWINGS, rank).groupBy("key").agg(end.alias("end"))
+    return search.withColumnsRenamed({"amount": "gap", "part": "end"})
+
+
+def _with_closing_ranks(ends: DataFrame, ranked: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the ranks that come nearest to `closing` each gap: the end's, or later ones that fit.
+
+    Each grade of size offers a few of its best-ranked documents, so a source's queue is bounded.
+    """
+    undrawn = _spread(ranked.join(ends, "key").filter(F.col("rank") >= F.col("end")))
+    lot = F.pmod(F.xxhash64("rank"), F.lit(_OFFERS_PER_GRADE)).alias("lot")
+    best = undrawn.groupBy("key", _grade(F.col("size")), lot).agg(F.min("rank").alias("rank"))
+    queues = (
+        _spread(ranked)
+        .join(scratch.store(best), ["key", "rank"], "semi")
+        .groupBy("key", "rank")
+        .agg(F.sum("size").alias("size"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("queue"))
+    )
+
+    def choice(gap: Column, ranks: Column) -> Column:
+        return F.struct(gap.alias("gap"), ranks.alias("ranks"))
+
+    def take_if_it_fits(so_far: Column, offer: Column) -> Column:
+        more = choice(so_far["gap"] - offer["size"], F.array_append(so_far["ranks"], offer["rank"]))
+        return F.when(offer["size"] <= so_far["gap"], more).otherwise(so_far)
+
+    nothing = choice(F.col("gap"), F.array().cast("array<double>"))
+    fitting, last = F.aggregate("queue", nothing, take_if_it_fits), F.col("queue")[0]
+    is_nearer = fitting["gap"] < last["size"] - F.col("gap")
+    closing = F.when(is_nearer, fitting["ranks"]).otherwise(F.array(last["rank"]))
+    return ends.join(queues, "key").select("key", "end", closing.alias("closing"))
+
+
+def _spread(ranked: DataFrame) -> DataFrame:
+    """The key is made anew, or Spark would keep each source in one task from a join onwards."""
+    return ranked.select(_key(), "rank", "size")

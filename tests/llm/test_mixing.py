@@ -60,6 +60,17 @@ def test_every_source_ends_within_half_a_document_of_its_target(spark, budget):
         assert abs(row.copies - row.target / row.source_size) < 1
 
 
+def test_shorter_documents_stand_in_for_a_long_one_that_would_overshoot(spark):
+    sizes = sizes_of(spark, 4000, "id % 20", "IF(id < 20, 5000, 1 + id DIV 20)")
+    sources = mix(sizes.union(sizes), budget=0.3).groupBy("source", "target").sum("taken")
+    assert all(abs(taken - target) <= 20 for _, target, taken in sources.collect())
+
+
+def test_a_long_document_is_taken_where_the_others_cannot_come_as_near(spark):
+    sizes = sizes_of(spark, 11, "'one'", "IF(id = 0, 1000, 1)")
+    assert mix(sizes, budget=0.9).where("doc_id = 0").first().copies == 1
+
+
 def test_documents_are_drawn_in_proportion_to_their_importance(spark):
     sizes = sizes_of(spark, 40_000, "'one'", "10", "get(array(1, 2, 4, 100), CAST(id % 4 AS int))")
     drawn = mix(sizes, budget=0.6).groupBy(F.col("doc_id") % 4).sum("copies")
