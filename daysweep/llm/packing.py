@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from daysweep.llm.support.arguments import at_least
 from daysweep.llm.support.arrays import offsets_of, owners_of, ranges
-from daysweep.llm.support.batches import Columns, binary_array, map_portions, map_stream
+from daysweep.llm.support.batches import (
+    Columns,
+    binary_array,
+    dealt_in_turn,
+    map_portions,
+    map_stream,
+)
 from daysweep.llm.support.scratch import stored
 from daysweep.llm.support.words import readable
 from daysweep.llm.tokens import ENCODING_BYTES, encoder_for, tokenizer_path
@@ -97,7 +103,8 @@ def pack_pieces(
 
     Pieces are dealt at random into shards of about `shard_pieces`, so that no source or document
     weighs on one task. A packer gets its shard in waves of about `wave_pieces`, each longest first:
-    the short pieces then fill the gaps that the long ones left. At 1, the order is random.
+    the short pieces then fill the gaps that the long ones left. At 1, the order is random. A task
+    packs its shards one after the other, so tasks need not multiply with the shards.
     """
     at_least(1, open_bins=open_bins, wave_pieces=wave_pieces, shard_pieces=shard_pieces)
     pieces = pieces.drop("sequence_id", "offset")
@@ -112,11 +119,9 @@ def pack_pieces(
 
     n_shards = max(1, -(-n_pieces // shard_pieces))
     n_waves = max(1, -(-n_pieces // (n_shards * wave_pieces)))
-    queued = (
-        drawn.withColumns({"shard": F.pmod("lot", F.lit(n_shards)), "length": length})
-        .repartitionById(n_shards, F.col("shard").cast("int"))
-        .sortWithinPartitions("shard", F.pmod(F.xxhash64("lot"), n_waves), F.desc("length"), "lot")
-    )
+    shard, wave = F.pmod("lot", F.lit(n_shards)).cast("int"), F.pmod(F.xxhash64("lot"), n_waves)
+    dealt = dealt_in_turn(drawn.withColumns({"shard": shard, "length": length}), "shard", n_shards)
+    queued = dealt.sortWithinPartitions("shard", wave, F.desc("length"), "lot")
     schema = f"{drawn.select('row').schema.toDDL()}, sequence_id long, offset long"
     placed = map_stream(queued, partial(_pack, capacity, open_bins), schema)
     return placed.select("row.*", "sequence_id", "offset")

@@ -30,7 +30,15 @@ from daysweep.llm.stretches import Stretches, by_anchor, one_by_one
 from daysweep.llm.suffix_array import WORD_BYTES, longest_previous_factors
 from daysweep.llm.support.arguments import at_least
 from daysweep.llm.support.arrays import offsets_of, ranges, run_starts, runs, sums_between
-from daysweep.llm.support.batches import Columns, binary_array, flat_bytes, map_cogroups, map_groups
+from daysweep.llm.support.batches import (
+    Columns,
+    binary_array,
+    dealt_in_turn,
+    fewest_tasks,
+    flat_bytes,
+    map_cogroups,
+    map_groups,
+)
 
 _UNIQUE, _SHARED, _FREQUENT = range(3)
 _LAST_ID = np.iinfo(np.int64).max
@@ -88,7 +96,7 @@ def find_repeats(
     )
     weight = F.coalesce(F.length("text"), F.lit(0)) + min_bytes
     n_bytes = rows.agg(F.sum(weight)).first()[0] or 0
-    fewest = 4 * docs.sparkSession.sparkContext.defaultParallelism
+    fewest = fewest_tasks(docs.sparkSession)
     n_blocks, n_parts = (max(fewest, -(-n_bytes // size)) for size in (block_bytes, part_bytes))
     layout = _Layout(min_bytes, n_parts, frequent_count)
 
@@ -97,9 +105,7 @@ def find_repeats(
     anchors = map_groups(blocks, ["block"], partial(_ask_for_anchors, layout), _ANCHORS)
     kinds = map_groups(anchors, ["part"], partial(_classify_anchors, layout), _ANSWERS)
     stretches = map_cogroups(blocks, kinds, "block", partial(_ask_for_windows, layout), _STRETCHES)
-    # Sorting is the heaviest step, and hashing would give some tasks several parts and others none.
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_turn = stretches.repartitionById(min(n_parts, max(fewest, n_tasks)), "part")
+    in_turn = dealt_in_turn(stretches, "part", n_parts)
     verdicts = map_groups(in_turn, ["part"], partial(_judge_windows, layout), _ANSWERS)
     answers = kinds.withColumn("is_verdict", F.lit(False)).union(
         verdicts.withColumn("is_verdict", F.lit(True))

@@ -105,6 +105,21 @@ def map_pooled_groups(
     return map_stream(rows.repartition(key).sortWithinPartitions(key), run, schema, pool_bytes)
 
 
+def fewest_tasks(spark: SparkSession) -> int:
+    """Enough tasks to keep all cores busy until near the end of a stage."""
+    return 4 * spark.sparkContext.defaultParallelism
+
+
+def dealt_in_turn(rows: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """Deal the groups of an int key from 0 to `n_keys` - 1 to the session's number of tasks.
+
+    Hashing would give some tasks several groups and others none.
+    """
+    spark = rows.sparkSession
+    n_tasks = max(fewest_tasks(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(min(n_keys, n_tasks), key)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """Arrow's form of a schema in Spark's DDL."""
     return to_arrow_schema(StructType.fromDDL(schema))

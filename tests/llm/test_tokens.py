@@ -24,6 +24,7 @@ from daysweep.llm import (
     truncated_totals,
 )
 from daysweep.llm.packing import OpenBins
+from daysweep.llm.support.batches import fewest_tasks
 from daysweep.llm.tokens import Encoder, encoder_for, tokenizer_path
 from tests.helpers import bag, flaky
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
@@ -133,6 +134,18 @@ def test_shards_pack_about_as_well_as_one_unbounded_packer_given_sorted_pieces(s
     assert max(bag(placed.select(F.spark_partition_id())).values()) < 11_000
 
 
+def test_many_shards_share_few_tasks_and_no_sequence(spark):
+    pieces = spark.range(5000).withColumn("length", 1 + F.pmod(F.hash("id"), 2048))
+    placed = pack_pieces(pieces, shard_pieces=10).withColumn("task", F.spark_partition_id())
+    rows = sorted(placed.collect(), key=lambda row: (row.sequence_id, row.offset))
+    assert len({row.task for row in rows}) == fewest_tasks(spark)
+    assert sorted(row.id for row in rows) == list(range(5000))
+    for _, own in groupby(rows, lambda row: row.sequence_id):
+        offsets, lengths = zip(*((row.offset, row.length) for row in own))
+        *starts, end = accumulate(lengths, initial=0)
+        assert (list(offsets), end <= 2048) == (starts, True)
+
+
 @pytest.mark.parametrize("length", [None, 0, 2049])
 def test_pieces_that_fit_no_sequence_are_refused(spark, length):
     with pytest.raises(InvalidArgument):
