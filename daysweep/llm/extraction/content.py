@@ -9,13 +9,14 @@ from dataclasses import dataclass
 
 from daysweep.llm.extraction.markup import checksum, read_page
 from daysweep.llm.extraction.vocabulary import HEADING_TAGS, PROSE_TAGS, TABLE_TAGS
-from daysweep.llm.extraction.wrappers import MAX_WITNESSES, Pattern, generalise
+from daysweep.llm.extraction.wrappers import MAX_WITNESSES, TEXT, Pattern, generalise
 
 # A list of like records, such as comments or teasers, counts for this much of its text.
 _RECORD_WEIGHT = 0.1
 # With this share of an element's weight, its own prose or its headline's part is the article.
 _ARTICLE_SHARE = 0.25
 _MOST_LINKED = 0.6
+_SIGNATURE_SHARE = 0.25
 # Some sites put the whole page into one form, which then has at least this share of its texts.
 _PAGE_FORM_SHARE = 0.8
 
@@ -44,6 +45,11 @@ class _Region:
         is_run = pattern.repeated and not self.record_weight and not self.headline_weight
         return bool(pattern.slot) or pattern.tag in PROSE_TAGS or is_run
 
+    @property
+    def is_linked(self) -> bool:
+        """Whether it consists mostly of links."""
+        return self.n_linked > _MOST_LINKED * self.n_chars
+
     @property
     def body_weight(self) -> float:
         """The weight without the headline."""
@@ -100,6 +106,8 @@ def _measure(pattern: Pattern, n_blocks: int) -> _Region | None:
     region.has_main |= pattern.tag == "article" and region.headline_weight > 0
     if _is_record_list(region):
         region.weight = region.record_weight = region.weight * _RECORD_WEIGHT
+    elif _is_titled_list(region):
+        region.weight = max(region.record_weight, region.weight * _RECORD_WEIGHT)
     region.is_furniture = pattern.is_furniture and not _is_frame(region, n_blocks)
     return region
 
@@ -126,8 +134,24 @@ def _is_record_list(region: _Region) -> bool:
     if pattern.tag in TABLE_TAGS or pattern.tag in PROSE_TAGS - {"li"}:
         return False
     if pattern.parts[0].tag in ("h2", "h3") and pattern.tag != "article":
+        return any(part.is_linked for part in region.parts[:1])
+    return _is_signed(region) or any(_is_field(part, pattern) for part in pattern.parts)
+
+
+def _is_titled_list(region: _Region) -> bool:
+    """Whether containers repeat under a heading that never changes, such as "Readers say"."""
+    if len(region.parts) < 2 or region.headline_weight or region.has_main:
         return False
-    return any(_is_field(part, pattern) for part in pattern.parts)
+    heading, *items = region.parts
+    is_fixed = heading.pattern.tag in HEADING_TAGS - {"h1"} and not heading.weight
+    are_containers = all(item.pattern.tag not in PROSE_TAGS | {TEXT} for item in items)
+    return is_fixed and not heading.n_linked and are_containers and items[0].pattern.repeated
+
+
+def _is_signed(item: _Region) -> bool:
+    """Whether a few bare words, such as a reader's name, stand before its paragraphs."""
+    tags = [part.pattern.tag for part in item.parts[:2]]
+    return tags == [TEXT, "p"] and item.parts[0].n_chars < _SIGNATURE_SHARE * item.n_chars
 
 
 def _is_field(part: Pattern, container: Pattern) -> bool:
@@ -163,7 +187,14 @@ def _step_inwards(region: _Region) -> _Region | None:
     is_divided = label not in ("div", "td", "tr", "table") and any(
         part.pattern.label == label and part.weight for part in containers[1:]
     )
-    return None if is_divided else containers[0]
+    return None if is_divided or _is_headed_body(region, containers[0]) else containers[0]
+
+
+def _is_headed_body(region: _Region, body: _Region) -> bool:
+    """Whether the region is just a lesser heading and the body of text that it belongs to."""
+    first, *rest = (part for part in region.parts if part.weight)
+    is_headed = first.pattern.tag in ("h2", "h3") and len(rest) == 1
+    return is_headed and not body.headline_weight and not _step_inwards(body)
 
 
 def _kept_blocks(
@@ -186,7 +217,7 @@ def _is_insert(part: _Region, article: _Region) -> bool:
     if tag in TABLE_TAGS - {"table"} or tag in PROSE_TAGS - {"ol", "ul"}:
         return False
     is_records = 2 * part.record_weight > part.weight and article.body_weight > part.weight
-    return is_records or part.n_linked > _MOST_LINKED * part.n_chars
+    return is_records or part.is_linked
 
 
 def _witnesses_needed(element: _Region, article: _Region) -> float:

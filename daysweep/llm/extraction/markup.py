@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from functools import lru_cache
+from heapq import nlargest
 from html import unescape
 from typing import NamedTuple
 from zlib import crc32
@@ -20,6 +21,8 @@ from daysweep.llm.extraction.wrappers import TEXT, Pattern, Slot, fold_repetitio
 
 # Elements below this depth still separate and mark their texts, but add no level.
 MAX_DEPTH = 48
+# A page is known by its headline and so many of its longest texts. One might be the template's.
+_TELLING_BLOCKS = 3
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -55,6 +58,7 @@ class _Tag(NamedTuple):
     label: str
     is_furniture: bool
     is_block: bool
+    leads_away: bool
 
 
 def read_page(html: str) -> Page:
@@ -93,7 +97,9 @@ def _read_tag(markup: str) -> _Tag:
     )
     label = ".".join([name, *(_SERIAL_NUMBER.sub("", each) for each in names.split()[:1])])
     is_block = (is_furniture or name in BLOCK_TAGS or "-" in name) and name not in VOID_TAGS
-    return _Tag(name, markup[0] == "/", label + "!" * is_furniture, is_furniture, is_block)
+    label += "!" * is_furniture
+    leads_away = not attributes.get("href", "#").startswith("#")
+    return _Tag(name, markup[0] == "/", label, is_furniture, is_block, leads_away)
 
 
 _read_short_tag = lru_cache(maxsize=1 << 14)(_read_tag)
@@ -102,8 +108,10 @@ _read_short_tag = lru_cache(maxsize=1 << 14)(_read_tag)
 class _Reader:
     def __init__(self) -> None:
         self._blocks: list[str] = []
+        self._plain_blocks: list[str] = []
         self._open = [Pattern("page", "page")]
         self._n_open: Counter[str] = Counter()
+        self._n_furniture = 0
         self._n_deep_furniture = 0
         self._pieces: list[str] = []
         self._in_link = False
@@ -131,11 +139,13 @@ class _Reader:
             ):
                 self._close()
                 self._in_link = False
+            self._n_furniture += tag.is_furniture
             self._n_deep_furniture += tag.is_furniture and len(self._open) > MAX_DEPTH
             self._open.append(Pattern(tag.name, tag.label, tag.is_furniture))
             self._n_open[tag.name] += 1
         elif tag.name == "a":
-            self._in_link = not tag.closes
+            is_own_anchor = self._open[-1].tag in HEADING_TAGS and not tag.leads_away
+            self._in_link = not (tag.closes or is_own_anchor)
         elif tag.is_block or tag.name in ("br", "hr"):
             self._pieces.append(" ")
 
@@ -144,7 +154,8 @@ class _Reader:
         while len(self._open) > 1:
             self._close()
         # Copies of an article agree in this, and so do not make its text look like the template's.
-        self._witnesses.append(checksum(self._headline + max(self._blocks, key=len, default="")))
+        longest = nlargest(_TELLING_BLOCKS, self._plain_blocks or self._blocks, key=len)
+        self._witnesses.append(checksum(self._headline + "".join(longest)))
         root = self._open[0]
         root.parts = fold_repetitions(root.parts)
         return Page(self._blocks, root)
@@ -160,6 +171,8 @@ class _Reader:
             parent = self._open[min(len(self._open) - 1, MAX_DEPTH)]
             parent.parts.append(Pattern(TEXT, TEXT, slot=slot))
             self._blocks.append(text)
+            if not self._n_furniture:
+                self._plain_blocks.append(text)
             if self._open[-1].tag == "h1":
                 self._headline = text
         self._pieces, self._n_linked = [], 0
@@ -167,6 +180,7 @@ class _Reader:
     def _close(self) -> str:
         element = self._open.pop()
         self._n_open[element.tag] -= 1
+        self._n_furniture -= element.is_furniture
         self._n_deep_furniture -= element.is_furniture and len(self._open) > MAX_DEPTH
         if element.parts:
             element.parts = fold_repetitions(element.parts)

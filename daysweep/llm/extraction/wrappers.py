@@ -6,6 +6,7 @@ partner is a repetition if it resembles its neighbour, and optional otherwise.
 
 import heapq
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from itertools import groupby
 
@@ -16,6 +17,8 @@ MAX_WITNESSES = 8
 
 # So many like containers in a row are a list even before a second page shows their number to vary.
 _LEAST_LIST = 6
+# Fewer suffice if they all have the same fields.
+_LEAST_RECORDS = 3
 # Only a slot that is known from one long page has more fixed texts than this.
 _MAX_LITERALS = 128
 
@@ -35,6 +38,11 @@ class Slot:
     witnesses: list[int]
     blocks: list[int] = field(default_factory=list)
 
+    @property
+    def is_linked(self) -> bool:
+        """Whether most of its text lies in links."""
+        return 2 * self.n_linked > self.n_chars
+
 
 @dataclass(slots=True)
 class Pattern:
@@ -68,7 +76,7 @@ def generalise(one: Pattern, other: Pattern, *, siblings: bool = False) -> Patte
                 generalise(left, right, siblings=siblings)
                 if left and right
                 else replace(left or right, optional=True)
-                for left, right in _align(one.parts, other.parts)
+                for left, right in _align(*_without_passing_names(one.parts, other.parts))
             ]
         )
     optional, repeated = one.optional or other.optional, one.repeated or other.repeated
@@ -158,12 +166,30 @@ def _labels_agree(one: list[Pattern], other: list[Pattern]) -> bool:
     return labels == [part.label for part in other] and len(set(labels)) == len(labels)
 
 
+def _without_passing_names(*sides: list[Pattern]) -> Sequence[list[Pattern]]:
+    """Names with digits, of which two sides share none, are made anew for each page."""
+    own, theirs = ({part.label for part in parts if _is_numbered(part)} for parts in sides)
+    return list(map(_unnumbered, sides)) if own.isdisjoint(theirs) else sides
+
+
+def _is_numbered(part: Pattern) -> bool:
+    return any(map(str.isdigit, part.label.partition(".")[2]))
+
+
+def _unnumbered(parts: list[Pattern]) -> list[Pattern]:
+    def bare(part: Pattern) -> Pattern:
+        label = part.tag + "!" * part.is_furniture
+        return replace(part, label=label, parts=_unnumbered(part.parts))
+
+    return [bare(part) if _is_numbered(part) else part for part in parts]
+
+
 def _traits(pattern: Pattern) -> set:
     """What tells elements of one label apart: the labels and the fixed texts right inside them."""
     traits: set = {part.label for part in pattern.parts}
     for part in pattern.parts:
         if part.slot:
-            traits.update(part.slot.literals, [2 * part.slot.n_linked > part.slot.n_chars])
+            traits.update(part.slot.literals, [part.slot.is_linked])
     return traits
 
 
@@ -207,11 +233,17 @@ def _repetition(turns: list[Pattern]) -> Pattern:
     return folded
 
 
+def _is_prose(part: Pattern) -> bool:
+    """Whether it is running text, or a section or named container that holds nothing else."""
+    if part.tag in ("div", "section") and part.label != "div":
+        return all(inner.slot or inner.tag in PROSE_TAGS for inner in part.parts)
+    return bool(part.slot) or part.tag in PROSE_TAGS
+
+
 def _fold_prose(parts: list[Pattern]) -> list[Pattern]:
     """Prose that recurs makes a group of all that lies between: p h2 p ul p is (p h2? ul?)+."""
-    last = {
-        part.label: place for place, part in enumerate(parts) if part.slot or part.tag in PROSE_TAGS
-    }
+    others = {part.label for part in parts if not _is_prose(part)}
+    last = {part.label: place for place, part in enumerate(parts) if part.label not in others}
     folded, start = [], 0
     while start < len(parts):
         turns: dict[str, list[Pattern]] = {}
@@ -228,13 +260,23 @@ def _fold_prose(parts: list[Pattern]) -> list[Pattern]:
 
 def _shape(part: Pattern) -> tuple:
     """Equal for containers that may be turns of one list. Bare divs must begin alike, too."""
-    return part.label, part.label == "div" and part.parts and part.parts[0].label
+    if part.label != "div" or not part.parts:
+        return (part.label,)
+    first = part.parts[0]
+    return part.label, first.label, first.slot and first.slot.is_linked
 
 
 def _fold_containers(parts: list[Pattern]) -> list[Pattern]:
     folded = []
     for _, group in groupby(parts, _shape):
         turns = list(group)
-        varies = len(turns) >= _LEAST_LIST or any(turn.optional or turn.repeated for turn in turns)
-        folded += [_repetition(turns)] if varies else turns
+        folded += [_repetition(turns)] if _is_list(turns) else turns
     return folded
+
+
+def _is_list(turns: list[Pattern]) -> bool:
+    if len(turns) >= _LEAST_LIST or any(turn.optional or turn.repeated for turn in turns):
+        return True
+    fields = turns[0].parts
+    has_fields = len(turns) >= _LEAST_RECORDS and len(fields) > 1
+    return has_fields and all(_labels_agree(fields, turn.parts) for turn in turns)
