purge_with_archive: restart without searching the table

Symptom: A restart scanned the table once more just to learn that the stopped run had already archived every expired row.
Evidence: On 3,200,000 input rows, that stage decoded the file name of each expired row for an anti join that kept none. It took 3 CPU seconds, as much as writing the survivors.
Fix: When the handover note covers the same files and days, nothing can be missing, so the scan is skipped. New files or a wider range are searched as before, and the archive is still counted before the table changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 495 -> 386 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.37 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1889 -> 1149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.86 -> 14.82 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 557 -> 394 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.28 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -98,7 +98,7 @@ def hand_over(
     target, expiry = run.table(keeper.table), pending.expiry
     missing = _not_consigned(deleted_rows(pending.rows, expiry), earlier)
     folders = [each.folder for each in earlier]
-    if n_missing := missing.count() if earlier else pending.n_deleted:
+    if n_missing := _count_missing(missing, pending, earlier):
         with preparing(run, target, keeper.contents(missing, expiry)) as version:
             n_prepared = keeper.accounts_for(version.staged.read(), expiry)
             confirm_counts(target.name, n_missing, prepared=n_prepared)
@@ -129,6 +129,15 @@ def close_handover(table: StoredTable) -> StoredTable:
     return table.with_note(_HANDOVER, None) if has_handover_note(table) else table
 
 
+def _count_missing(missing: DataFrame, pending: PendingPurge, earlier: list[Consignment]) -> int:
+    """Rows are read only if files or days have been added since an earlier handover."""
+    if not earlier:
+        return pending.n_deleted
+    if any(pending.files <= each.files and each.expiry.covers(pending.expiry) for each in earlier):
+        return 0
+    return missing.count()
+
+
 def _not_consigned(expired: DataFrame, earlier: list[Consignment]) -> DataFrame:
     if not earlier:
         return expired

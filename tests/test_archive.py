@@ -1,8 +1,10 @@
 """Wherever an archiving run stops, the next one neither loses nor doubles a row."""
 
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from daysweep import (
     CountMismatch,
@@ -15,14 +17,17 @@ from daysweep import (
     purge_table,
     stop_at,
 )
+from daysweep.jobs import handover
 from daysweep.jobs.archive import Archive
 from daysweep.sources.catalog import StoredTable
+from daysweep.sources.datasets import small_frame
 from daysweep.sources.storage import Storage
 from tests.helpers import (
     ALL_IDS,
     EXPIRED_IDS,
     JULY,
     SURVIVING_IDS,
+    bag,
     data_files,
     dying_after,
     ids,
@@ -57,6 +62,25 @@ def test_stop_restart_and_repeat(run, archive):
     assert archive.read().schema == run.read("plays").schema
 
 
+def test_a_restart_over_the_same_files_does_not_search_their_rows(run, archive, monkeypatch):
+    stop_between_the_writes(run)
+    failing = F.raise_error(F.lit("a row was traced to its file")).cast("string")
+    monkeypatch.setattr(handover, "source_file", lambda: failing)
+    assert move(later_run(run)).n_deleted == 3
+    assert contents(run) == (SURVIVING_IDS, EXPIRED_IDS)
+
+
+@pytest.mark.parametrize("staying", [[], [(None, None, None)] * 2 + [(1, "", JULY.end)]])
+def test_a_restart_keeps_null_empty_and_repeated_rows(run, staying):
+    going = [(None, None, JULY.start)] * 2 + [(1, "", JULY.start), (1, None, JULY.start)]
+    schema = "id int, platform string, date_time date"
+    run.store("plays", small_frame(run.spark, going + staying, schema))
+    create_archive(run, "plays", "archive")
+    stop_between_the_writes(run)
+    assert [move(run).n_deleted, move(run).n_deleted] == [4, 0]
+    assert (bag(run.read("plays")), bag(run.read("archive"))) == (Counter(staying), Counter(going))
+
+
 @pytest.mark.parametrize("first_run", [stop_between_the_writes, move])
 def test_late_rows_equal_to_archived_ones_are_archived_too(run, archive, first_run):
     first_run(run)
