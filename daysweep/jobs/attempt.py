purge_with_archive: copy no survivors for a stopped step

Symptom: A run stopped by stop_at wrote and counted all survivors, discarded them, and left the restart to do the same again.
Evidence: On 3,200,000 input rows the survivor write ran twice, each time reading 3,180,000 rows and writing 1,454,449, and so did the two counts that confirm it.
Fix: The answer of stop_at follows from the step's days, so a step that it refuses now fills and confirms the archive and stops without making the copy. Other guards are still asked once, just before the switch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 495 -> 386 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.37 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1889 -> 1149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.86 -> 14.82 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 557 -> 394 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.90 -> 2.28 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
-from daysweep.jobs.change import Guard, PendingPurge
+from daysweep.jobs.change import Guard, PendingPurge, StopDay
 from daysweep.jobs.handover import (
     Keeper,
     check_completes,
@@ -39,20 +39,35 @@ class Attempt:
         """Raise UnfinishedHandover if the change must wait for another. Call it before writing."""
         check_completes(self._consigned, self._keeper, pending)
 
+    def stop_if_due(
+        self, pending: PendingPurge, check_files: Callable[[], None] | None = None
+    ) -> None:
+        """Raise PurgeStopped if the guard is sure to, so that no survivors are copied in vain.
+
+        The keeper gets its rows first, as it does before any other answer of the guard.
+        """
+        if isinstance(self.guard, StopDay) and self.guard.stops(pending.expiry):
+            self._hand_over_and_ask(pending, check_files)
+
     @contextmanager
     def committing(
         self, pending: PendingPurge, check_files: Callable[[], None] | None = None
     ) -> Iterator[None]:
         """Satisfy the keeper and the guard, then lock the table for the block that changes it."""
+        self._hand_over_and_ask(pending, check_files)
+        with self._unchanged(check_files):
+            yield
+            close_handover(self.table)
+
+    def _hand_over_and_ask(
+        self, pending: PendingPurge, check_files: Callable[[], None] | None
+    ) -> None:
         unchanged = partial(self._unchanged, check_files)
         if self._keeper and pending.n_deleted:
             self.table = hand_over(
                 self.run, self.table, self._keeper, pending, self._consigned, unchanged
             )
         self.guard(pending)
-        with unchanged():
-            yield
-            close_handover(self.table)
 
     @contextmanager
     def _unchanged(self, check_files: Callable[[], None] | None = None) -> Iterator[None]:

@@ -52,14 +52,24 @@ def no_guard(pending: PendingPurge) -> None:
     """Let every change through."""
 
 
-def stop_at(day: date) -> Guard:
-    """A guard that lets the steps before a day through, and stops the first that reaches it."""
+@dataclass(frozen=True)
+class StopDay:
+    """A guard whose answer follows from a step's days, and so is known before any row is copied."""
 
-    def guard(pending: PendingPurge) -> None:
-        if pending.expiry.end > day:
+    day: date
+
+    def __call__(self, pending: PendingPurge) -> None:
+        if self.stops(pending.expiry):
             raise PurgeStopped(f"stopped for {pending.table} at {pending.expiry.start}")
 
-    return guard
+    def stops(self, step: Expiry) -> bool:
+        """Whether the step reaches the day."""
+        return step.end > self.day
+
+
+def stop_at(day: date) -> StopDay:
+    """A guard that lets the steps before a day through, and stops the first that reaches it."""
+    return StopDay(day)
 
 
 @dataclass(frozen=True)

@@ -92,6 +92,7 @@ def purge_partitions(attempt: Attempt, expiry: Expiry, scope: Column | None) ->
             raise TableChanged(f"{table.name} was written to while it was being purged")
 
     attempt.check_allowed(pending)
+    attempt.stop_if_due(pending, check_files)
     cut_rows = rows.where(table.among(changes.cuts))
     left_behind = files_of(cut_rows) if table.managed else changes.files
     with run.staging(table) if changes.cuts else nullcontext() as version:

@@ -35,6 +35,7 @@ def rewrite_table(attempt: Attempt, expiry: Expiry) -> dict[date, int]:
         return deleted
 
     attempt.check_allowed(pending)
+    attempt.stop_if_due(pending)
     with run.staging(table) as version:
         version.staged.insert(surviving_rows(rows, expiry))
         rows_before, n_kept = count_rows(rows, version.staged.read())

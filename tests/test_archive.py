@@ -62,6 +62,40 @@ def test_stop_restart_and_repeat(run, archive):
     assert archive.read().schema == run.read("plays").schema
 
 
+@pytest.mark.parametrize("partition_by", [[], ["shelf"]])
+def test_a_stop_and_its_restart_write_each_row_once(run, monkeypatch, partition_by):
+    run.store("plays", plays(run.spark).withColumn("shelf", F.lit(1)), partition_by)
+    create_archive(run, "plays", "archive")
+    insert, written = StoredTable.insert, []
+
+    def note_and_insert(table, rows):
+        written.append(ids(rows))
+        insert(table, rows)
+
+    monkeypatch.setattr(StoredTable, "insert", note_and_insert)
+    stop_between_the_writes(run)
+    assert (written, contents(run)) == ([EXPIRED_IDS], (ALL_IDS, EXPIRED_IDS))
+    move(run)
+    assert (written, contents(run)) == ([EXPIRED_IDS, SURVIVING_IDS], (SURVIVING_IDS, EXPIRED_IDS))
+
+
+def test_a_callers_own_guard_is_asked_once_when_all_is_written(run):
+    table = run.store("plays", plays(run.spark))
+    create_archive(run, "plays", "archive")
+    seen = []
+
+    def watch_and_stop(pending):
+        staged = table.read_files(run.storage.files_under(table.versions_folder))
+        seen.append((ids(staged), contents(run)))
+        raise PurgeStopped("not now")
+
+    with pytest.raises(PurgeStopped):
+        move(run, guard=watch_and_stop)
+    assert seen == [(SURVIVING_IDS, (ALL_IDS, EXPIRED_IDS))]
+    move(run)
+    assert contents(run) == (SURVIVING_IDS, EXPIRED_IDS)
+
+
 def test_a_restart_over_the_same_files_does_not_search_their_rows(run, archive, monkeypatch):
     stop_between_the_writes(run)
     failing = F.raise_error(F.lit("a row was traced to its file")).cast("string")

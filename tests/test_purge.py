@@ -98,6 +98,28 @@ def test_a_run_that_is_out_of_time_begins_no_work(run, stored_plays, monkeypatch
     assert (ids(run.read("plays")), logged(run)) == (ALL_IDS, [])
 
 
+def test_a_step_that_reaches_the_stop_day_copies_nothing(run, stored_plays, monkeypatch):
+    monkeypatch.setattr(StoredTable, "insert", lambda *_: pytest.fail("the table was copied"))
+    with pytest.raises(PurgeStopped):
+        purge_table(run, "plays", JULY, guard=stop_at(THIRD))
+    assert (ids(run.read("plays")), logged(run)) == (ALL_IDS, [])
+
+
+@pytest.mark.parametrize("partition_by", [[], ["shelf"]])
+def test_an_unforeseen_stop_discards_the_copy(run, partition_by):
+    run.store("plays", plays(run.spark).withColumn("shelf", F.lit(1)), partition_by)
+    files = data_files(run.tables_folder)
+
+    def stop_after_the_copy(pending):
+        assert data_files(run.tables_folder).keys() > files.keys()
+        raise PurgeStopped("not now")
+
+    with pytest.raises(PurgeStopped):
+        purge_table(run, "plays", JULY, guard=stop_after_the_copy)
+    assert (ids(run.read("plays")), logged(run)) == (ALL_IDS, [])
+    assert data_files(run.tables_folder) == files
+
+
 def test_logging_ahead_shows_the_day_of_a_stop(run, stored_plays):
     seen = []
 
